@@ -8,9 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A-?[0-9]+\z"
-_HASHTAG = r"#([\p{L}\p{M}\p{Nd}_]+)"
+_WORD = r"([\p{L}\p{M}\p{Nd}_]+)"
+_HASHTAG = f"#{_WORD}"
 _MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]+)"
 _LINK = r"(https?://\S*)"
+_ADDRESS = r"(https?://|@)\S*"
 
 
 def parse_integer(text: Column, data_type: str) -> Column:
@@ -45,3 +47,9 @@ def links_in(text: Column | str) -> Column:
     """The distinct web links of a text, without the punctuation that trails them."""
     found = F.regexp_extract_all(text, F.lit(_LINK))
     return F.array_distinct(F.transform(found, lambda link: F.rtrim(link, F.lit("/.,"))))
+
+
+def words_in(text: Column | str) -> Column:
+    """The distinct words of a text in order, lower-cased, leaving out links and mentions."""
+    prose = F.regexp_replace(F.lower(text), _ADDRESS, " ")
+    return F.array_distinct(F.regexp_extract_all(prose, F.lit(_WORD)))

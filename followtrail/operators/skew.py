@@ -55,6 +55,19 @@ def salted_join(
     `sized_like` is a table with the same spread of keys that is cheaper to scan than `facts`.
     """
     hot = hot_groups(facts if sized_like is None else sized_like, keys)
+    return join_around(hot, facts, lookup, keys, how, spread_by=spread_by)
+
+
+def join_around(
+    hot: Column | None,
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+) -> DataFrame:
+    """`salted_join` with the result of `hot_groups` given, for several joins on the same keys."""
     if hot is None:
         return facts.join(lookup, list(keys), how)
     salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")

@@ -29,12 +29,13 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{Folder(spark, shared_folder(spark)).new_temporary('followtrail').uri}/{label}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and read them back, which cuts their lineage.
 
     Unlike a checkpoint, a written table gives later plans its true size and lets them read only
-    the columns they use.
+    the columns they use. `spark` is the session that reads them, by default their own.
     """
-    location = scratch_location(rows.sparkSession, "rows")
+    spark = spark or rows.sparkSession
+    location = scratch_location(spark, "rows")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

@@ -53,7 +53,7 @@ def _day_of_folder(folder: str) -> str | None:
 
 
 class Commit(TypedDict):
-    """The content of a commit file: each table's folders, and those a derived table has seen."""
+    """The content of a commit file: each table's folders, and how far each consumer has got."""
 
     folders: dict[str, list[str]]
     bookmarks: dict[str, list[str]]
@@ -83,6 +83,10 @@ class Version:
         rows = self._read(table, self._folders_with(table, days))
         return rows.where(stored_day(table.by_day_of).isin(sorted(days)))
 
+    def days(self, table: Table) -> set[str]:
+        """The days that have folders of their own."""
+        return {day for name in self.folders.get(table.name, []) if (day := _day_of_folder(name))}
+
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return table.read(self.spark, *self._locate(folders))
 
@@ -115,7 +119,7 @@ class Draft(Version):
         return self._swap(table, self.folders.get(table.name, []), rows)
 
     def replace_days(self, table: Table, days: Collection[str], rows: DataFrame) -> None:
-        """Make `rows`, which must fall on `days`, the content of those days."""
+        """Store `rows` in place of the rows of some days, and leave all other days alone."""
         old = self._folders_with(table, days)
         mixed = self._read(table, [name for name in old if _day_of_folder(name) is None])
         other_days = mixed.where(~stored_day(table.by_day_of).isin(sorted(days)))
