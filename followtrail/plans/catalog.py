@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from followtrail.content import queries as content
 from followtrail.history import queries as history
 from followtrail.ingest import queries as ingest
+from followtrail.models import queries as models
 from followtrail.monitoring import queries as monitoring
+from followtrail.network import queries as network
 from followtrail.plans import queries as plans
 from followtrail.registry import queries as registry
+from followtrail.streaming import queries as streaming
 from followtrail.trends import queries as trends
 
 Query = Callable[..., DataFrame]
@@ -28,4 +31,6 @@ def _public_functions(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = _public_functions(plans, registry, ingest, history, monitoring, trends, content)
+QUERIES = _public_functions(
+    plans, registry, ingest, history, streaming, monitoring, trends, content, network, models
+)

@@ -50,9 +50,9 @@ def inserted_accounts(accounts: DataFrame, changes: DataFrame, last_id: int) ->
     )
 
 
-def with_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each account beside the change to its name, if there is one."""
-    return salted_join(accounts, changes, ["username"], "left", spread_by="id")
+def with_changes(accounts: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
+    """Each account beside the change to its name."""
+    return salted_join(accounts, changes, ["username"], how, spread_by="id")
 
 
 def update_status(accounts: DataFrame, changes: DataFrame) -> DataFrame:
