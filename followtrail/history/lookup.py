@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.json import json_object
@@ -34,9 +34,13 @@ def account_history(accounts: DataFrame, profiles: DataFrame, username: str) ->
     ).select("account_id", "recency", "status", "snapshot_id", *PROFILE_FIELDS, "checked_at")
 
 
+def profile_document() -> Column:
+    """A named snapshot as the JSON record that is handed out."""
+    return json_object("username", *PROFILE_FIELDS, iso_text("checked_at").alias("checked_at"))
+
+
 def history_documents(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every snapshot's `id` and its JSON `document`, under its account's name if that is known."""
     names = accounts.select(F.col("id").alias("account_id"), "username")
-    document = json_object("username", *PROFILE_FIELDS, iso_text("checked_at").alias("checked_at"))
     named = salted_join(profiles, names, ["account_id"], "left", spread_by="id")
-    return named.select("id", document.alias("document"))
+    return named.select("id", profile_document().alias("document"))

@@ -72,21 +72,26 @@ def _outcome() -> Column:
     )
 
 
-def with_profile(responses: DataFrame) -> DataFrame:
-    """Add the `outcome` and the profile fields to every row, without a shuffle."""
-    fields = [
-        F.when(is_ok(), F.col(name)).otherwise(default).alias(name)
-        for name, default in FAILED_PROFILE.items()
-    ]
+def with_raw_profile(responses: DataFrame) -> DataFrame:
+    """Add `is_json`, `user`, the profile fields as the vendor gave them, and the `outcome`."""
     return (
         with_user(responses)
         .withColumn("raw_count", json.value_at("user", f"$.{COUNT_KEY}.count"))
         .withColumns(_profile_fields())
         .withColumn("outcome", json.evaluated_once(_outcome()))
-        .select(*responses.columns, "outcome", *fields)
+        .drop("raw_count")
     )
 
 
+def with_profile(responses: DataFrame) -> DataFrame:
+    """Add the `outcome` and the profile, or `FAILED_PROFILE`, to every row, without a shuffle."""
+    fields = [
+        F.when(is_ok(), F.col(name)).otherwise(default).alias(name)
+        for name, default in FAILED_PROFILE.items()
+    ]
+    return with_raw_profile(responses).select(*responses.columns, "outcome", *fields)
+
+
 def extract_profiles(responses: DataFrame) -> DataFrame:
     """One flat record per response. Copies are dropped last, so that no body is shuffled."""
     columns = ["response_id", "username", "fetched_at", "outcome", *PROFILE_FIELDS]

@@ -1,3 +1,3 @@
 -- The history after a run.
--- uses: incremental_ingest
-SELECT * FROM profiles UNION ALL SELECT * FROM incremental_ingest
+-- uses: append_snapshots
+SELECT * FROM profiles UNION ALL SELECT * FROM append_snapshots

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.functions.time import MICROSECOND, slot_start
+from followtrail.functions.time import from_utc_instant
 from followtrail.ingest.extract import HTTP_ERROR, is_ok, with_profile
 from followtrail.sources.store import Store
 from followtrail.sources.tables import Table
@@ -44,7 +44,7 @@ def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | Non
             F.count_if(~is_ok() & ~is_http_error).alias("bad_bodies"),
             (F.count_if(~is_ok()) / F.count("*")).alias("failure_rate"),
         )
-        .withColumn("window_start", slot_start(F.unix_micros("window.start"), MICROSECOND))
+        .withColumn("window_start", from_utc_instant("window.start"))
         .select(FETCH_HEALTH.columns)
     )
     feed_draft(

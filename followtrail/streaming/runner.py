@@ -6,9 +6,8 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from followtrail.functions.time import EPOCH, instant, micros_between
+from followtrail.functions.time import to_utc_instant
 from followtrail.sources.files import Folder
 from followtrail.sources.scratch import materialize
 from followtrail.sources.store import Draft, Store
@@ -40,7 +39,7 @@ def first_deliveries(
     Without `max_delay` no row is ever too late and every key stays in the state store. With it,
     older keys are forgotten and rows that are later than that are dropped.
     """
-    stamped = stream.withColumn("event_time", F.timestamp_micros(micros_between(instant(EPOCH), time)))
+    stamped = stream.withColumn("event_time", to_utc_instant(time))
     if max_delay is not None:
         stamped = stamped.withWatermark("event_time", f"{max_delay.total_seconds():.0f} seconds")
     return stamped.dropDuplicates([key, "event_time"])

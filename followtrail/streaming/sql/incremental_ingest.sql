@@ -1,3 +1,3 @@
--- The snapshots that the responses add to the history.
--- uses: rebuilt_snapshots
-SELECT * FROM rebuilt_snapshots ANTI JOIN profiles USING (id)
+-- The appended snapshots once the stream has ended.
+-- uses: append_snapshots
+SELECT * FROM append_snapshots
