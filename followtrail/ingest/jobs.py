@@ -38,6 +38,7 @@ QUARANTINED_RESPONSE_LINES = Table("quarantined_response_lines", RESPONSE_LINES.
 QUARANTINED_DUMP_LINES = Table(
     "quarantined_dump_lines", {**PROFILE_DUMP.types, "outcome": "string"}
 )
+SEEN_DUMP_LINES = Table("seen_dump_lines", {"line_id": "bigint", "fingerprint": "bigint"})
 
 
 def publish_worklist(wanted: DataFrame, output: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -74,8 +75,8 @@ def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFra
     return compared
 
 
-def _quarantine_lines(draft: Draft, table: Table, lines: DataFrame) -> None:
-    draft.append(table, lines.join(draft.read(table), table.columns, "left_anti"))
+def _append_missing(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    return draft.append(table, rows.join(draft.read(table), table.columns, "left_anti"))
 
 
 def load_response_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def load_response_lines(store: Store, lines: DataFrame) -> DataFrame:
         checked = materialize(landing.check_response_lines(lines, draft.read(RESPONSES)))
         draft.append(RESPONSES, checked.where(F.col("outcome") == landing.LOADED))
         malformed = checked.where(F.col("outcome") == landing.MALFORMED)
-        _quarantine_lines(draft, QUARANTINED_RESPONSE_LINES, malformed)
+        _append_missing(draft, QUARANTINED_RESPONSE_LINES, malformed)
     return checked.drop("line_text")
 
 
@@ -95,7 +96,10 @@ def import_dump(store: Store, lines: DataFrame) -> DataFrame:
         checked = materialize(dump.check_dump_lines(lines, accounts, profiles))
         is_imported = F.col("outcome") == dump.IMPORTED
         draft.append(PROFILES, checked.where(is_imported))
-        _quarantine_lines(draft, QUARANTINED_DUMP_LINES, checked.where(~is_imported))
+        # On a rerun the imported lines are duplicates of themselves, but need no quarantine.
+        marked = lines.withColumn("fingerprint", F.xxhash64("line_text"))
+        unseen = _append_missing(draft, SEEN_DUMP_LINES, marked)
+        draft.append(QUARANTINED_DUMP_LINES, checked.where(~is_imported).join(unseen, "line_id"))
     return checked.drop("line_text")
 
 

@@ -16,6 +16,7 @@ from followtrail.registry.accounts import is_active
 from followtrail.registry.batches import ENTRY_ORDER, valid_entries
 
 CALL_TIMEOUT = timedelta(seconds=30)
+ALL = "all"
 
 
 def fetch_latency(
@@ -65,18 +66,29 @@ def vendor_usage(calls: DataFrame, runs: DataFrame) -> DataFrame:
     )
     # At most one row per origin is left in each of these windows.
     has_first_call = F.col("first") == F.min("first").over(Window.partitionBy("username", "day"))
-    return (
-        salted_join(calls.distinct(), runs, ["run_id"], "left", spread_by="call_id", sized_like=calls)
-        .groupBy("username", day_of("sent_at").cast("string").alias("day"), origin.alias("origin"))
+    with_runs = salted_join(
+        calls.distinct(), runs, ["run_id"], "left", spread_by="call_id", sized_like=calls
+    )
+    by_name = (
+        with_runs.withColumns({"day": day_of("sent_at").cast("string"), "origin": origin})
+        .groupBy("username", "day", "origin")
         .agg(F.count("*").alias("calls"), F.min(F.struct("sent_at", "call_id")).alias("first"))
         .withColumn("repeats", F.col("calls") - has_first_call.cast("int"))
-        .cube("day", "origin")
+    )
+    # This row counts for nothing, but gives a grand total even if there are no calls.
+    nothing = calls.sparkSession.range(1).withColumns(
+        {"day": F.lit(ALL), "origin": F.lit(ALL), "calls": F.lit(0), "repeats": F.lit(0)}
+    )
+    return (
+        by_name.withColumn("day", F.explode(F.array("day", F.lit(ALL))))
+        .withColumn("origin", F.explode(F.array("origin", F.lit(ALL))))
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("day", "origin")
         .agg(
             F.sum("calls").alias("calls"),
             F.sum("repeats").alias("repeat_calls"),
             F.count_distinct("username").alias("usernames"),
         )
-        .fillna("all", ["day", "origin"])
     )
 
 

@@ -39,7 +39,7 @@ def _best_in_cell(cell: pa.Table) -> pa.Table:
 
 
 def _with_buckets(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    def buckets(batch: pa.ListArray) -> pa.ListArray:
+    def buckets(batch: pa.Array) -> pa.Array:
         points = _matrix(batch)
         planes = np.random.default_rng(seed).normal(size=(points.shape[1], tables * bits))
         sides = (points @ planes > 0).reshape(len(points), tables, bits)
@@ -47,7 +47,7 @@ def _with_buckets(vectors: DataFrame, tables: int, bits: int, seed: int) -> Data
         starts = np.arange(0, numbers.size + 1, tables, dtype=np.int32)
         return pa.ListArray.from_arrays(starts, numbers.ravel())
 
-    hashed = F.arrow_udf(ship_by_value(buckets), "array<bigint>", F.ArrowUDFType.SCALAR)
+    hashed = F.arrow_udf(ship_by_value(buckets), "array<bigint>")
     return vectors.withColumn("buckets", hashed("vector"))
 
 

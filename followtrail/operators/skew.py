@@ -14,6 +14,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A group right at the limit is expected to be drawn this often, which sizes it to within 10%.
 _DRAWS_AT_LIMIT = 1_000
+# Salts land on partitions at random, so it takes several for each to come out even.
+_SALTS_PER_PARTITION = 8
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -70,7 +72,8 @@ def join_around(
     """`salted_join` with the result of `hot_groups` given, for several joins on the same keys."""
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
+    hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.when(hot, hot_salts).otherwise(1).cast("bigint")
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -36,7 +36,7 @@ def _is_turn(days: np.ndarray, counts: np.ndarray, is_end: np.ndarray) -> np.nda
     return kept
 
 
-def _simplify(curves: pa.ListArray) -> pa.ListArray:
+def _simplify(curves: pa.Array) -> pa.Array:
     points = curves.flatten()
     bounds = curves.offsets.to_numpy() - curves.offsets[0].as_py()
     is_end = np.zeros(len(points), dtype=bool)
@@ -50,7 +50,7 @@ def _simplify(curves: pa.ListArray) -> pa.ListArray:
 def turning_points(profiles: DataFrame) -> DataFrame:
     """The kept days of each account, each with the slope to the next one."""
     point_list = "array<struct<day: int, followers: int>>"
-    simplify = F.arrow_udf(ship_by_value(_simplify), point_list, F.ArrowUDFType.SCALAR)
+    simplify = F.arrow_udf(ship_by_value(_simplify), point_list)
     curve = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "followers")))
     following = F.get("turns", F.col("index") + 1)
     rise = gain_over(following["followers"], "turn.followers")

@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 from followtrail.operators.skew import HOT_GROUP_SETTING
 from followtrail.session import build_session
 from followtrail.sources.store import Store
-from tests.support import settings
+from followtrail.sources.tables import INPUT_TABLES
+from tests.odd_tables import write_odd_tables
+from tests.support import settings, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -38,15 +40,53 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def store(spark: SparkSession, tmp_path: Path) -> Store:
-    """A store without tables."""
-    return Store(spark, str(tmp_path / "store"))
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> Path:
+    """The sample tables at a scale that is quick, yet holds every kind of row."""
+    return data_root / "sf0.01"
 
 
-@pytest.fixture(params=["whole groups", "split groups"])
-def either_layout(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test twice: as usual, and with every group of over two rows split across tasks."""
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Small tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_rows(folder / f"{table.name}.parquet", table, [])
+    return folder
+
+
+@pytest.fixture
+def split_groups(spark: SparkSession) -> Iterator[None]:
+    """Treat groups of over two rows as hot, so that small tables are split across tasks."""
     split = {HOT_GROUP_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, split if request.param == "split groups" else {}):
+    with settings(spark, split):
         yield
+
+
+@pytest.fixture(params=["whole groups", "split groups"])
+def either_layout(request: pytest.FixtureRequest) -> None:
+    """Run a test both as usual and with groups split."""
+    if request.param == "split groups":
+        request.getfixturevalue("split_groups")
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> Path:
+    """Run a test on the sample tables, and on the odd ones with groups split."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("split_groups")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    """A store without tables."""
+    return Store(spark, str(tmp_path / "store"))

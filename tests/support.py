@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from followtrail.sources.files import Folder
 from followtrail.sources.listings import current_edition
 from followtrail.sources.store import Store
 from followtrail.sources.tables import Table
@@ -149,3 +154,45 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
+    """Stop the enclosed job just before, or just after, its nth commit to a store."""
+    create_text, commits = Folder.create_text, itertools.count(1)
+
+    def commit(folder: Folder, name: str, text: str) -> None:
+        stops = next(commits) == number
+        if after or not stops:
+            create_text(folder, name, text)
+        if stops:
+            raise Stopped("stopped by the test")
+
+    with mock.patch.object(Folder, "create_text", commit):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
+def attach(store: Store, data_dir: Path, *tables: Table) -> Store:
+    """Give a store some tables of a data folder."""
+    with store.change() as draft:
+        for table in tables:
+            draft.attach(table, str(data_dir / f"{table.name}.parquet"))
+    return store
+
+
+def contents(store: Store) -> dict[str, list[str]]:
+    """All rows of all tables of a store, read without Spark."""
+    version = store.current()
+    return {
+        name: sorted(
+            repr(row)
+            for location in version.locations(Table(name, {}))
+            for row in pq.read_table(location.removeprefix("file:"), partitioning=None).to_pylist()
+        )
+        for name in version.folders
+    }
