@@ -1,3 +1,3 @@
-"""Track social-media accounts on Spark: registry, snapshot history and what can be read from them."""
+"""Track social-media accounts on Spark: a registry, a snapshot history, and analyses of both."""
 
 __version__ = "0.1.0"

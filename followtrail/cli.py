@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from followtrail.plans.catalog import COMMANDS, QUERIES, STEPS
 from followtrail.session import build_session
+from followtrail.sources.listings import show_or_save
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -45,11 +46,7 @@ def _described(function: Callable) -> dict[str, str]:
 def _run_query(
     spark: SparkSession, *, query: Callable, data: str, output: str | None, **parameters: object
 ) -> None:
-    result = query(spark, data, **parameters)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    show_or_save(query(spark, data, **parameters), output)
 
 
 def build_parser() -> argparse.ArgumentParser:

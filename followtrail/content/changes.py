@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ FIELDS = ["full_name", "biography", "picture"]
 IMPACT_SPAN = timedelta(days=7)
 MAX_READING_AGE = timedelta(hours=48)
 
+_CHANGE_COLUMNS = ["snapshot_id", "field", "account_id", "changed_at"]
+
 
 def _contents(profiles: DataFrame) -> DataFrame:
     placed = profiles.dropna(subset=["account_id", "checked_at"])
@@ -60,32 +64,45 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_changes(profiles: DataFrame) -> DataFrame:
-    """One row per changed field. Null and empty values are a fetch's misses, not changes."""
+def _changed_snapshots(profiles: DataFrame) -> DataFrame:
+    """The snapshots that change something, each with the list of its `changes`."""
     present = _contents(profiles).withColumns({name: F.nullif(name, F.lit("")) for name in FIELDS})
     earlier = {f"old_{name}": last_known(name) for name in FIELDS}
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(f"old_{name}").alias("old_value"),
-            F.col(name).alias("new_value"),
+    differs = {name: F.col(name) != F.col(f"old_{name}") for name in FIELDS}
+    changes = [
+        F.when(
+            differs[name],
+            F.struct(
+                F.lit(name).alias("field"),
+                F.col(f"old_{name}").alias("old_value"),
+                F.col(name).alias("new_value"),
+            ),
         )
         for name in FIELDS
     ]
     return (
         in_order(present, ["account_id"], READING_ORDER, **earlier)
-        .select("account_id", *READING_ORDER, F.inline(F.array(*comparisons)))
-        .where(F.col("old_value") != F.col("new_value"))
-        .withColumnsRenamed({"id": "snapshot_id", "checked_at": "changed_at"})
-        .select("snapshot_id", "field", "account_id", "changed_at", "old_value", "new_value")
+        .where(reduce(or_, differs.values()))
+        .select(
+            F.col("id").alias("snapshot_id"),
+            "account_id",
+            F.col("checked_at").alias("changed_at"),
+            F.array_compact(F.array(*changes)).alias("changes"),
+        )
     )
 
 
+def profile_changes(profiles: DataFrame) -> DataFrame:
+    """One row per changed field. Null and empty values are a fetch's misses, not changes."""
+    changes = _changed_snapshots(profiles).select("*", F.inline("changes"))
+    return changes.select(*_CHANGE_COLUMNS, "old_value", "new_value")
+
+
 def change_impact(profiles: DataFrame, span: timedelta = IMPACT_SPAN) -> DataFrame:
     """The follower gain in the span before and after each change; null where counts are stale."""
-    change = ["snapshot_id", "field", "account_id", "changed_at"]
+    changed = _changed_snapshots(profiles).withColumn("changes", F.col("changes.field"))
     probes = (
-        materialize(profile_changes(profiles).select(change))
+        materialize(changed)
         .withColumn("spans_later", F.explode(F.lit([-1, 0, 1])))
         .withColumn("at", F.col("changed_at") + F.lit(span) * F.col("spans_later"))
     )
@@ -96,6 +113,11 @@ def change_impact(profiles: DataFrame, span: timedelta = IMPACT_SPAN) -> DataFra
     )
     return (
         asof_join(probes, readings(profiles), ["account_id"], "at", "checked_at")
-        .groupBy(change)
-        .agg(gain_over(then, before).alias("gain_before"), gain_over(after, then).alias("gain_after"))
+        .groupBy(changed.columns)
+        .agg(
+            gain_over(then, before).alias("gain_before"),
+            gain_over(after, then).alias("gain_after"),
+        )
+        .withColumn("field", F.explode("changes"))
+        .select(*_CHANGE_COLUMNS, "gain_before", "gain_after")
     )

@@ -30,7 +30,8 @@ PROFILE_VERSIONS = Table(
 def rebuild_versions(store: Store) -> DataFrame:
     """Write the table of profile versions from the stored history, and return it."""
     with store.change() as draft:
-        return draft.replace(PROFILE_VERSIONS, profile_versions(draft.read(PROFILES)))
+        draft.replace(PROFILE_VERSIONS, profile_versions(draft.read(PROFILES)))
+    return store.read(PROFILE_VERSIONS)
 
 
 def propose_accounts(store: Store, requests: DataFrame, output: str, now: datetime) -> DataFrame:

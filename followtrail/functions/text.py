@@ -44,9 +44,10 @@ def mentions_in(text: Column | str) -> Column:
 
 
 def links_in(text: Column | str) -> Column:
-    """The distinct web links of a text, without the punctuation that trails them."""
+    """The distinct web links of a text, without the punctuation that trails them; never null."""
     found = F.regexp_extract_all(text, F.lit(_LINK))
-    return F.array_distinct(F.transform(found, lambda link: F.rtrim(link, F.lit("/.,"))))
+    links = F.array_distinct(F.transform(found, lambda link: F.rtrim(link, F.lit("/.,"))))
+    return F.when(F.contains(text, F.lit("://")), links).otherwise(F.array())
 
 
 def words_in(text: Column | str) -> Column:

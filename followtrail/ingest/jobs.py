@@ -48,6 +48,15 @@ def publish_worklist(wanted: DataFrame, output: str, target: str = DEFAULT_TARGE
     return requests
 
 
+def _store_fetches(draft: Draft, responses: DataFrame, run_time: datetime) -> DataFrame:
+    fetches = materialize(tracked_fetches(draft.read(ACCOUNTS), responses))
+    quarantined = draft.read(QUARANTINED_RESPONSES)
+    failures = not_yet_stored(fetches.where(~is_ok()), quarantined, "response_id")
+    draft.append(QUARANTINED_RESPONSES, failures)
+    snapshots = not_yet_stored(as_snapshots(fetches, run_time), draft.read(PROFILES), "id")
+    return draft.append(PROFILES, snapshots)
+
+
 def ingest(
     store: Store, responses: DataFrame, run_time: datetime, starter_names: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,12 +66,14 @@ def ingest(
     """
     bootstrap(store, run_time, starter_names)
     with store.change() as draft:
-        fetches = materialize(tracked_fetches(draft.read(ACCOUNTS), responses))
-        quarantined = draft.read(QUARANTINED_RESPONSES)
-        failures = not_yet_stored(fetches.where(~is_ok()), quarantined, "response_id")
-        draft.append(QUARANTINED_RESPONSES, failures)
-        snapshots = not_yet_stored(as_snapshots(fetches, run_time), draft.read(PROFILES), "id")
-        return draft.append(PROFILES, snapshots)
+        return _store_fetches(draft, responses, run_time)
+
+
+def ingest_loaded(store: Store, run_time: datetime) -> DataFrame:
+    """`ingest` for the responses that were loaded into the store since the last such run."""
+    bootstrap(store, run_time)
+    with store.change() as draft:
+        return _store_fetches(draft, draft.take_unseen(RESPONSES, "ingest"), run_time)
 
 
 def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFrame:
@@ -108,7 +119,7 @@ def erase(store: Store, requests: DataFrame) -> DataFrame:
 
     Returns the counts per name.
     """
-    limits = erasure.erasure_limits(requests)
+    limits = materialize(erasure.erasure_limits(requests))
     logs = [
         (RESPONSES, erasure.RESPONSE_LOG),
         (QUARANTINED_RESPONSES, erasure.RESPONSE_LOG),

@@ -21,9 +21,8 @@ def tracked_fetches(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     Of several active accounts with one name, the lowest id gets the responses. Only failed
     responses keep their body, for the quarantine.
     """
-    owners = active_accounts(accounts).groupBy("username").agg(
-        F.min("account_id").alias("account_id")
-    )
+    by_name = active_accounts(accounts).groupBy("username")
+    owners = by_name.agg(F.min("account_id").alias("account_id"))
     fetches = with_profile(responses).withColumn("body", F.when(~is_ok(), F.col("body"))).distinct()
     return salted_join(fetches, owners, ["username"], spread_by="response_id", sized_like=responses)
 

@@ -28,7 +28,8 @@ def failure_tallies(responses: DataFrame, cutoff: datetime) -> DataFrame:
     is_earlier, fails = F.col("fetched_at") < instant(cutoff), ~is_ok()
     age = micros_between("fetched_at", instant(cutoff)) / (HALF_LIFE // MICROSECOND)
     weight = F.when(is_earlier, F.pow(0.5, F.least(age, F.lit(_MAX_HALF_LIVES))))
-    tallies = response_outcomes(responses).groupBy("username").agg(
+    by_name = response_outcomes(responses).groupBy("username")
+    tallies = by_name.agg(
         F.count_if(is_earlier).alias("responses"),
         F.count_if(is_earlier & fails).alias("failures"),
         F.sum(weight).alias("recent_responses"),

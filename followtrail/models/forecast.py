@@ -24,7 +24,7 @@ _MISREADING_FACTOR = 3.0
 
 
 def fit_drift(closes: DataFrame, first_day: date) -> DataFrame:
-    """Each well-observed account's `level` on its `last_day` before `first_day`, and its `drift`."""
+    """Each well-observed account's `drift`, and its `level` on its last day before `first_day`."""
     age = F.datediff(F.lit(first_day), "day")
     rate = gain_over("followers", F.lag("followers").over(by_period())) / F.datediff(
         "day", F.lag("day").over(by_period())

@@ -62,10 +62,12 @@ def biography_niches(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     biographies = materialize(current_biographies(accounts, profiles))
     uses = materialize(_topic_uses(biographies))
+    # Decimals add up to the same total in any order, so ties break the same way in every run.
+    weight = F.log1p(biographies.count() / F.col("users")).cast("decimal(12,6)")
     votes = (
         salted_join(uses, _learn_niches(uses), ["topic"], spread_by="account_id")
         .groupBy("account_id", "niche")
-        .agg(F.sum(F.log1p(biographies.count() / F.col("users")).cast("decimal(12,6)")).alias("votes"))
+        .agg(F.sum(weight).alias("votes"))
         .withColumn("fit", F.col("votes") / F.sum("votes").over(Window.partitionBy("account_id")))
     )
     chosen = last_per_group(votes, ["account_id"], ["votes", "niche"])

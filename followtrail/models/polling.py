@@ -36,15 +36,15 @@ _MIN_RATE = 1e-6
 def observed_change(profiles: DataFrame) -> DataFrame:
     """Each account's total `change`, over how many `days`, and its last `followers`."""
     texts = [F.col("full_name"), F.col("biography"), picture_of("profile_pic_url")]
-    fingerprints = {f"text_{n}": F.when(text != "", F.xxhash64(text)) for n, text in enumerate(texts)}
+    hashes = {f"text_{n}": F.when(text != "", F.xxhash64(text)) for n, text in enumerate(texts)}
     usable = profiles.where(F.col("checked_at").isNotNull() & (F.col("follower_count") >= 0))
-    checks = usable.withColumns({"day": day_of("checked_at"), **fingerprints}).select(
-        "account_id", "day", *READING_ORDER, "follower_count", *fingerprints
+    checks = usable.withColumns({"day": day_of("checked_at"), **hashes}).select(
+        "account_id", "day", *READING_ORDER, "follower_count", *hashes
     )
     size = F.log1p("follower_count")
     move = F.abs(size - F.coalesce(F.lag(size).over(by_period()), size))
     edits = sum(
-        F.when(F.col(name) != F.lag(name).over(by_period()), 1).otherwise(0) for name in fingerprints
+        F.when(F.col(name) != F.lag(name).over(by_period()), 1).otherwise(0) for name in hashes
     )
     return (
         last_per_group(checks, ["account_id", "day"], READING_ORDER)
@@ -64,8 +64,9 @@ def _priorities(
     chances = with_failure_chance(failure_tallies(responses, now)).select(
         "username", (1 - F.col("failure_chance")).alias("success_chance")
     )
+    active = active_accounts(accounts)
     known = materialize(
-        salted_join(active_accounts(accounts), chances, ["username"], "left", spread_by="account_id")
+        salted_join(active, chances, ["username"], "left", spread_by="account_id")
         .join(observed_change(profiles), "account_id", "left")
         .fillna({"success_chance": 1.0, "change": 0.0, "days": 0, "followers": 0})
     )
@@ -96,6 +97,7 @@ def poll_schedule(
     share = F.col("priority") / total if total else F.lit(1 / size)
     calls = floor + (budget - floor * size) * share
     phase = F.pmod(F.xxhash64("account_id"), F.lit(10_000)) / 10_000
+    first_wait = F.lit(timedelta(minutes=1)) * F.floor(phase * 24 * 60 / calls)
     return rated.select(
         "account_id",
         "username",
@@ -103,7 +105,5 @@ def poll_schedule(
         "success_chance",
         calls.alias("calls_per_day"),
         (24 / calls).alias("interval_hours"),
-        (instant(now) + F.lit(timedelta(minutes=1)) * F.floor(phase * 24 * 60 / calls)).alias(
-            "next_fetch_at"
-        ),
+        (instant(now) + first_wait).alias("next_fetch_at"),
     )

@@ -39,8 +39,9 @@ def with_segment(growths: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         return growths.withColumn("segment", F.lit(1))
     points = VectorAssembler(inputCols=WEEKS, outputCol="features").transform(growths)
     # A fixed layout makes the choice of starting points repeatable.
-    laid_out = points.repartition(shuffle_partitions(growths.sparkSession), "account_id")
-    model = KMeans(k=segments, maxIter=50, seed=seed).fit(laid_out.sortWithinPartitions("account_id"))
+    partitions = shuffle_partitions(growths.sparkSession)
+    laid_out = points.repartition(partitions, "account_id").sortWithinPartitions("account_id")
+    model = KMeans(k=segments, maxIter=50, seed=seed).fit(laid_out)
     centres = model.clusterCenters()
     by_growth = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_growth), F.col("prediction")).cast("int")

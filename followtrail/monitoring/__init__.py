@@ -1 +1 @@
-"""How the fetching itself is doing: runs, failures, vendor calls and changes in the vendor's JSON."""
+"""How the fetching itself is doing: runs, failures, calls and changes in the vendor's JSON."""

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import slot_of, slot_start
-from followtrail.ingest.extract import is_http_ok, is_ok, response_outcomes, with_profile
-from followtrail.operators.ordered import in_order, running_count, with_position
+from followtrail.ingest.extract import OK, is_http_ok, is_ok, response_outcomes, with_profile
+from followtrail.operators.ordered import in_order, previous_row, running_count, with_position
 from followtrail.operators.skew import salted_join
 from followtrail.sources.scratch import materialize
 
 OUTAGE_SLOT = timedelta(minutes=10)
 PREVIEW_LENGTH = 500
+RETRY_WAITS = {
+    "up_to_minute": timedelta(minutes=1),
+    "up_to_hour": timedelta(hours=1),
+    "up_to_day": timedelta(days=1),
+}
 
 
 def failure_streaks(responses: DataFrame, min_failures: int = 2) -> DataFrame:
@@ -51,6 +56,29 @@ def failure_streaks(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
+def retry_yield(responses: DataFrame) -> DataFrame:
+    """How often the next fetch of a name succeeds, by the kind of failure and the time waited."""
+    dated = responses.where(F.col("fetched_at").isNotNull())
+    paired = in_order(
+        response_outcomes(dated),
+        ["username"],
+        ["fetched_at", "response_id"],
+        sized_like=dated,
+        before=previous_row("outcome", "fetched_at"),
+    )
+    pause = F.col("fetched_at") - F.col("before.fetched_at")
+    waited = F.coalesce(
+        *(F.when(pause <= F.lit(limit), label) for label, limit in RETRY_WAITS.items()),
+        F.lit("longer"),
+    )
+    return (
+        paired.where(F.col("before.outcome") != OK)
+        .groupBy(F.col("before.outcome").alias("failure"), waited.alias("waited"))
+        .agg(F.count("*").alias("retries"), F.count_if(is_ok()).alias("successes"))
+        .withColumn("success_rate", F.col("successes") / F.col("retries"))
+    )
+
+
 def vendor_outages(responses: DataFrame, slot: timedelta = OUTAGE_SLOT) -> DataFrame:
     """Each series of adjacent time slots in which most responses were HTTP errors."""
     answers = responses.where(F.col("fetched_at").isNotNull()).select(

@@ -47,6 +47,11 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.failure_streaks(load(spark, data_dir, RESPONSES))
 
 
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which failures are worth paying for a retry, and after how long."""
+    return failures.retry_yield(load(spark, data_dir, RESPONSES))
+
+
 def vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which most calls failed, across all names."""
     return failures.vendor_outages(load(spark, data_dir, RESPONSES))

@@ -43,7 +43,8 @@ class RunCalendar:
             candidates = salted_join(dated, self._run_days, ["run_day"], spread_by=time)
         has_begun = F.col("triggered_at") <= F.col(time)
         has_ended = F.coalesce(F.col("ends_at") <= F.col(time), F.lit(False))
-        return candidates.where(has_begun & ~has_ended).select(*rows.columns, "run_id", "run_number")
+        matched = candidates.where(has_begun & ~has_ended)
+        return matched.select(*rows.columns, "run_id", "run_number")
 
 
 def run_report(runs: DataFrame, responses: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -29,13 +29,14 @@ def _marks(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every picture and link that each registered account has ever had, as `kind` and `text`."""
     picture = picture_of("profile_pic_url")
     own_picture = _mark("picture", F.when(~picture.endswith(PLACEHOLDER_PICTURE), picture))
-    links = F.transform(links_in(F.coalesce("biography", F.lit(""))), lambda url: _mark("link", url))
-    return (
+    links = F.transform(links_in("biography"), lambda link: _mark("link", link))
+    marks = (
         profiles.select("account_id", F.inline(F.array_append(links, own_picture)))
         .where(F.col("text") != "")
         .distinct()
-        .join(accounts.select(F.col("id").alias("account_id")), "account_id")
     )
+    registered = accounts.select(F.col("id").alias("account_id"))
+    return salted_join(marks, registered, ["account_id"], spread_by="text", sized_like=profiles)
 
 
 def linked_groups(accounts: DataFrame, profiles: DataFrame) -> DataFrame:

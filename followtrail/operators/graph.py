@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from followtrail.operators.skew import hot_groups, join_around, salted_join
 from followtrail.sources.scratch import materialize
 
-# A multiple of the lengths of short cycles (2, 3, 4 and 6), which extrapolation then solves exactly.
+# A multiple of the lengths of short cycles (2, 3, 4 and 6), which extrapolation solves exactly.
 _RANK_STEPS = 12
 
 
@@ -158,16 +158,15 @@ def pagerank(
     Nodes without outgoing edges pass their score to everyone alike, which only scales the result.
     So each node starts with one unit, only what flows along edges is iterated, and the scores are
     normalised at the end. If one more step would change no node by more than e, then no node is off
-    by more than e times its value, which gives the rule for stopping.
+    by more than e times its value, which gives the rule for stopping. `edges` is read three times.
     """
-    edges = materialize(edges.select("source", "target"))
     hubs = hot_groups(edges, ["source"])
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     flows = materialize(join_around(hubs, edges, shares, ["source"], spread_by="target"))
     held = 1 + F.coalesce("received", F.lit(0.0))
 
     def step(received: DataFrame) -> DataFrame:
-        senders = received.toDF("source", "received").hint("shuffle_hash")
+        senders = received.toDF("source", "received").hint("merge")
         sent = join_around(hubs, flows, senders, ["source"], "left", spread_by="target")
         inflow = F.sum(F.col("share") * held).alias("received")
         return sent.groupBy(F.col("target").alias("node")).agg(inflow)

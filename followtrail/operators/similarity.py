@@ -32,10 +32,9 @@ def _best_in_cell(cell: pa.Table) -> pa.Table:
     ids, vectors = cell["id"].to_numpy(), _matrix(cell["vector"].combine_chunks())
     seekers = np.flatnonzero(cell["seeks"].to_numpy())
     similarities = vectors[seekers] @ vectors.T
-    rows = np.arange(len(seekers))
-    similarities[rows, seekers] = -np.inf
-    best = similarities.argmax(axis=1)
-    return pa.table({"id": ids[seekers], "partner": ids[best], "similarity": similarities[rows, best]})
+    similarities[np.arange(len(seekers)), seekers] = -np.inf
+    partners, best = ids[similarities.argmax(axis=1)], similarities.max(axis=1)
+    return pa.table({"id": ids[seekers], "partner": partners, "similarity": best})
 
 
 def _with_buckets(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:

@@ -16,6 +16,18 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 _DRAWS_AT_LIMIT = 1_000
 # Salts land on partitions at random, so it takes several for each to come out even.
 _SALTS_PER_PARTITION = 8
+# A table of at most this many bytes per row of the limit, 4 MB by default, is one task's work.
+_SMALL_BYTES_PER_ROW = 40
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's size limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -27,6 +39,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    if _estimated_bytes(rows) <= limit * _SMALL_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _DRAWS_AT_LIMIT / limit)
     group = F.xxhash64(*keys)
     largest = (
@@ -52,10 +66,14 @@ def salted_join(
 ) -> DataFrame:
     """Join many facts to few lookup rows per key; `how` is inner or one of the left joins.
 
-    Facts with a hot key are dealt over all partitions by their `spread_by` column, and only the
-    lookup rows of those keys are repeated. The keys must have the same types on both sides.
+    A small lookup is broadcast, which moves no facts. Otherwise facts with a hot key are dealt over
+    all partitions by their `spread_by` column, and only the lookup rows of those keys are repeated.
+    The keys must have the same types on both sides.
+
     `sized_like` is a table with the same spread of keys that is cheaper to scan than `facts`.
     """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     hot = hot_groups(facts if sized_like is None else sized_like, keys)
     return join_around(hot, facts, lookup, keys, how, spread_by=spread_by)
 

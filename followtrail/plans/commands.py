@@ -1,7 +1,8 @@
 """The jobs by location, as a scheduler calls them. Each is a command of the same name.
 
 `store` is the folder of the tables that the jobs maintain. `data` may be a store or a plain folder
-of `<table>.parquet`. Inputs are Parquet; with `text`, they are the landed files themselves.
+of `<table>.parquet`. Inputs are Parquet; with `text`, they are the landed files themselves. Where
+`responses` is optional, it defaults to those loaded into the store.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from followtrail.ingest import jobs as ingesting
 from followtrail.ingest.worklist import DEFAULT_TARGET, unfetched_accounts
 from followtrail.models import jobs as models
 from followtrail.plans.cycle import run_cycle
+from followtrail.plans.stored_tables import table_named
 from followtrail.registry import jobs as registry
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources import tables
 from followtrail.sources.datasets import load
+from followtrail.sources.listings import show_or_save
 from followtrail.sources.store import Store
 from followtrail.sources.tables import (
     ACCOUNT_BATCHES,
@@ -42,6 +45,10 @@ def _batches(spark: SparkSession, location: str, text: bool) -> DataFrame:
     return read_batch_files(spark, location) if text else ACCOUNT_BATCHES.read(spark, location)
 
 
+def _responses(store: Store, location: str | None) -> DataFrame:
+    return RESPONSES.read(store.spark, location) if location else store.read(RESPONSES)
+
+
 def _delay(hours: float | None) -> timedelta | None:
     return None if hours is None else timedelta(hours=hours)
 
@@ -56,7 +63,7 @@ def bootstrap(
 def attach(spark: SparkSession, *, store: str, table: str, location: str) -> None:
     """Make existing Parquet data part of a stored table without copying it."""
     with Store(spark, store).change() as draft:
-        draft.attach(tables.named(table), location)
+        draft.attach(table_named(table), location)
 
 
 def upsert(
@@ -86,9 +93,10 @@ def merge_duplicates(spark: SparkSession, *, store: str) -> None:
     registry.merge_duplicates(Store(spark, store))
 
 
-def pause_vanished(spark: SparkSession, *, store: str, responses: str) -> None:
+def pause_vanished(spark: SparkSession, *, store: str, responses: str | None = None) -> None:
     """Pause the active accounts whose profile no longer exists."""
-    registry.pause_vanished(Store(spark, store), RESPONSES.read(spark, responses))
+    target = Store(spark, store)
+    registry.pause_vanished(target, _responses(target, responses))
 
 
 def worklist(
@@ -121,14 +129,23 @@ def import_dump(spark: SparkSession, *, store: str, lines: str, text: bool = Fal
     ingesting.import_dump(Store(spark, store), rows)
 
 
-def ingest(spark: SparkSession, *, store: str, responses: str, run_time: datetime) -> None:
+def ingest(
+    spark: SparkSession, *, store: str, run_time: datetime, responses: str | None = None
+) -> None:
     """Store a snapshot for each new, successful response of an active account."""
-    ingesting.ingest(Store(spark, store), RESPONSES.read(spark, responses), run_time)
+    target = Store(spark, store)
+    if responses:
+        ingesting.ingest(target, RESPONSES.read(spark, responses), run_time)
+    else:
+        ingesting.ingest_loaded(target, run_time)
 
 
-def reprocess(spark: SparkSession, *, store: str, responses: str, run_time: datetime) -> None:
+def reprocess(
+    spark: SparkSession, *, store: str, run_time: datetime, responses: str | None = None
+) -> None:
     """Backfill and repair the history from raw responses."""
-    ingesting.reprocess(Store(spark, store), RESPONSES.read(spark, responses), run_time)
+    target = Store(spark, store)
+    ingesting.reprocess(target, _responses(target, responses), run_time)
 
 
 def erase(spark: SparkSession, *, store: str, requests: str) -> None:
@@ -179,7 +196,7 @@ def compact(
     spark: SparkSession, *, store: str, table: str = PROFILES.name, days: Sequence[str] = ()
 ) -> None:
     """Rewrite a table, or only the given days of it, into few files."""
-    history.compact(Store(spark, store), tables.named(table), days or None)
+    history.compact(Store(spark, store), table_named(table), days or None)
 
 
 def thin(spark: SparkSession, *, store: str, cutoff: datetime) -> None:
@@ -196,6 +213,11 @@ def refresh(spark: SparkSession, *, store: str, versions: bool = False) -> None:
         content.rebuild_versions(target)
 
 
+def show(spark: SparkSession, *, store: str, table: str, output: str | None = None) -> None:
+    """Show the first rows of a stored table, such as a quarantine, or copy it to `output`."""
+    show_or_save(Store(spark, store).read(table_named(table)), output)
+
+
 def obsolete(spark: SparkSession, *, store: str) -> None:
     """Print the folders that the store no longer uses."""
     for folder in Store(spark, store).obsolete_folders():
@@ -204,7 +226,8 @@ def obsolete(spark: SparkSession, *, store: str) -> None:
 
 def propose(spark: SparkSession, *, store: str, requests: str, output: str, now: datetime) -> None:
     """Write batches that would register the handles that tracked accounts mention."""
-    content.propose_accounts(Store(spark, store), DELETE_REQUESTS.read(spark, requests), output, now)
+    unwanted = DELETE_REQUESTS.read(spark, requests)
+    content.propose_accounts(Store(spark, store), unwanted, output, now)
 
 
 def forecast(spark: SparkSession, *, data: str, first_day: date, output: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import instant
+from followtrail.history.jobs import LATEST_SNAPSHOTS
 from followtrail.registry import delete, duplicates, replay, upsert, vanished
 from followtrail.registry.accounts import ACTIVE, largest_id, list_accounts
 from followtrail.registry.batches import read_entries, unusable_entries
@@ -133,7 +134,9 @@ def _drop_accounts(draft: Draft, removed: DataFrame) -> None:
 
 
 def _drop_snapshots(draft: Draft, removed: DataFrame) -> None:
-    draft.rewrite(PROFILES, removed, lambda rows: delete.history_without(rows, removed))
+    with draft.in_step(LATEST_SNAPSHOTS, source=PROFILES):
+        for table in (PROFILES, LATEST_SNAPSHOTS):
+            draft.rewrite(table, removed, lambda rows: delete.history_without(rows, removed))
 
 
 def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
@@ -157,9 +160,9 @@ def replay_changes(store: Store, batches: DataFrame, requests: DataFrame) -> Non
         draft.append(REPLAYED_CHANGES, batches.unionByName(requests, allowMissingColumns=True))
         accounts, entries = draft.read(ACCOUNTS), read_entries(batches)
         replayed = replay.replay_registry(accounts, entries, requests, last_issued_id(draft))
-        left = draft.replace(ACCOUNTS, replayed)
-        gone = accounts.join(left, "id", "left_anti").select(F.col("id").alias("account_id"))
-        _drop_snapshots(draft, draft.append(RETIRED_IDS, gone))
+        draft.replace(ACCOUNTS, replayed)
+        gone = accounts.select("id").join(draft.read(ACCOUNTS), "id", "left_anti")
+        _drop_snapshots(draft, draft.append(RETIRED_IDS, gone.toDF("account_id")))
 
 
 def merge_duplicates(store: Store) -> DataFrame:

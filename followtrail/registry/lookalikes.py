@@ -21,10 +21,12 @@ def plain_form(username: Column | str) -> Column:
 
 def _one_edit_apart(forms: DataFrame) -> DataFrame:
     """Each pair of forms at distance 1, once, as `plain` and `other`."""
+    # Spark sizes the rests like the forms they came from, so it is told not to broadcast them.
     rests = (
         forms.where(F.col("plain") != "")
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("plain"))))
         .withColumn("rest", F.overlay("plain", F.lit(""), "at", 1))
+        .hint("merge")
     )
     other_rests = rests.withColumnRenamed("plain", "other")
     replaced = rests.join(other_rests, ["rest", "at"]).where(F.col("plain") < F.col("other"))

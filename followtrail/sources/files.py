@@ -53,9 +53,16 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._path.suffix(f"/{name}")):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def new_temporary(self, label: str) -> Folder:
-        """Make a fresh subfolder, which is removed again when the application ends."""
-        made = self / f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(made._path)
-        self._fs.deleteOnExit(made._path)
-        return made
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/followtrail-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,6 +1,6 @@
-"""JSON Lines output for readers outside Spark.
+"""Output for readers outside Spark.
 
-Each publication goes into the next numbered edition below the output location. Readers take the
+Each JSON listing goes into the next numbered edition below its location. Readers take the
 last complete edition, so they never see half a listing and a stopped job harms nothing.
 """
 
@@ -44,3 +44,11 @@ def current_edition(spark: SparkSession, location: str) -> str | None:
         if output.has(f"{name}/_SUCCESS"):
             return f"{output.uri}/{name}"
     return None
+
+
+def show_or_save(rows: DataFrame, location: str | None) -> None:
+    """Write the rows to a new Parquet folder or, without a location, print the first of them."""
+    if location:
+        rows.write.parquet(location)
+    else:
+        rows.show(truncate=40)

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followtrail.sources.files import Folder
+from followtrail.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -25,8 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location whose content lasts as long as the application."""
-    return f"{Folder(spark, shared_folder(spark)).new_temporary('followtrail').uri}/{label}"
+    """An unused location that lasts as long as the enclosing `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return f"{folder.uri}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch space that the enclosed work takes, for work that stores its results."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import TypedDict
@@ -24,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import day_of
+from followtrail.operators.skew import fits_broadcast
 from followtrail.sources.files import Folder
 from followtrail.sources.tables import Table
 
 UNDATED = "undated"
 
 _DAY_COLUMN = "stored_day"
-_FOLDER_OF_FILE = rf"([^/]+/[0-9a-f]{{32}}(/{_DAY_COLUMN}=[^/]+)?)/[^/]+$"
+_WRITE_ID = "[0-9a-f]{32}"
+_FOLDER_OF_FILE = rf"([^/]+/{_WRITE_ID}(/{_DAY_COLUMN}=[^/]+)?)/[^/]+$"
 
 
 def stored_day(time: Column | str) -> Column:
@@ -52,11 +55,19 @@ def _day_of_folder(folder: str) -> str | None:
     return day if found else None
 
 
+def _day_folders(root: Folder, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in (root / write).names() if name.startswith(_DAY_COLUMN)]
+
+
 class Commit(TypedDict):
-    """The content of a commit file: each table's folders, and how far each consumer has got."""
+    """The content of a commit file."""
 
     folders: dict[str, list[str]]
-    bookmarks: dict[str, list[str]]
+    """The folders of each table."""
+    seen: dict[str, list[str]]
+    """For each incremental reader, the folders that it has taken in."""
+    last_batches: dict[str, int]
+    """For each stream, the last micro-batch that was applied."""
 
 
 class Version:
@@ -66,7 +77,8 @@ class Version:
         self.spark = spark
         self.root = root
         self.folders = dict(commit["folders"])
-        self.bookmarks = dict(commit["bookmarks"])
+        self.seen = dict(commit["seen"])
+        self.last_batches = dict(commit["last_batches"])
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, with or without rows."""
@@ -111,19 +123,21 @@ class Draft(Version):
         self.folders[table.name] = list(dict.fromkeys(self.folders.get(table.name, []) + uris))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back from their new folder."""
-        return self._swap(table, [], rows)
+        """Add rows, and return them as read back from their new folders."""
+        new = self._write(table, rows)
+        self._swap(table, [], new)
+        return self._read(table, new)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as read back."""
-        return self._swap(table, self.folders.get(table.name, []), rows)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        self.folders[table.name] = self._write(table, rows)
 
     def replace_days(self, table: Table, days: Collection[str], rows: DataFrame) -> None:
         """Store `rows` in place of the rows of some days, and leave all other days alone."""
         old = self._folders_with(table, days)
         mixed = self._read(table, [name for name in old if _day_of_folder(name) is None])
         other_days = mixed.where(~stored_day(table.by_day_of).isin(sorted(days)))
-        self._swap(table, old, rows.select(table.columns).unionByName(other_days))
+        self._swap(table, old, self._write(table, rows.select(table.columns).union(other_days)))
 
     def rewrite(
         self,
@@ -134,18 +148,26 @@ class Draft(Version):
         """Change some rows, at the cost of rewriting only the folders that hold them.
 
         `touching` names those rows by a condition or by a table of key values. `revise` is given
-        all rows of their folders and returns the rows to store instead.
+        all rows of their folders and returns the rows to store instead. If the keys are few enough
+        to be broadcast, rows go from the old files to the new ones without a shuffle.
         """
         old = self._folders_holding(table, touching)
         if old:
-            self._swap(table, old, revise(self._read(table, old)))
+            in_place = isinstance(touching, DataFrame) and fits_broadcast(touching)
+            self._write_over(table, old, revise(self._read(table, old)), in_place)
 
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, replacing the stored ones with the same key. `rows` is read three times."""
         keys = rows.select(*key)
         old = self._folders_holding(table, keys)
         others = self._read(table, old).join(keys, list(key), "left_anti")
-        self._swap(table, old, others.unionByName(rows.select(table.columns)))
+        self._write_over(table, old, others.unionByName(rows.select(table.columns)), in_place=False)
+
+    def take_unseen(self, table: Table, reader: str) -> DataFrame:
+        """The rows of the folders that the table has gained since the reader's last call."""
+        seen, now = self.seen.get(reader, []), self.folders.get(table.name, [])
+        self.seen[reader] = now
+        return self._read(table, sorted(set(now).difference(seen)))
 
     def catch_up(self, derived: Table, source: Table) -> DataFrame:
         """The rows of `source` that the table derived from it must now take in.
@@ -153,11 +175,18 @@ class Draft(Version):
         Usually these are the rows appended since the last call. The first time, or if rows seen
         before have been rewritten since, the derived table is emptied and all rows are returned.
         """
-        seen, now = self.bookmarks.get(derived.name), self.folders.get(source.name, [])
-        if seen is None or not set(seen).issubset(now):
-            seen = self.folders[derived.name] = []
-        self.bookmarks[derived.name] = now
-        return self._read(source, sorted(set(now).difference(seen)))
+        seen = self.seen.get(derived.name)
+        if seen is None or not set(seen).issubset(self.folders.get(source.name, [])):
+            self.seen[derived.name] = self.folders[derived.name] = []
+        return self.take_unseen(source, derived.name)
+
+    @contextmanager
+    def in_step(self, derived: Table, source: Table) -> Iterator[None]:
+        """Declare that the block changes both tables alike, so that no rebuild becomes due."""
+        was_current = self.seen.get(derived.name) == self.folders.get(source.name, [])
+        yield
+        if was_current:
+            self.seen[derived.name] = self.folders.get(source.name, [])
 
     def _folders_holding(self, table: Table, touching: Column | DataFrame) -> list[str]:
         folders = self.folders.get(table.name, [])
@@ -174,23 +203,31 @@ class Draft(Version):
         outside = not found.issubset(folders)
         return [name for name in folders if name in found or (outside and _is_attached(name))]
 
-    def _swap(self, table: Table, old: Collection[str], rows: DataFrame) -> DataFrame:
-        new = self._write(table, rows.select(table.columns))
+    def _swap(self, table: Table, old: Collection[str], new: list[str]) -> None:
         dropped = set(old)
         kept = [name for name in self.folders.get(table.name, []) if name not in dropped]
         self.folders[table.name] = kept + new
-        return self._read(table, new)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write_over(self, table: Table, old: list[str], rows: DataFrame, in_place: bool) -> None:
+        """Replace folders in their own layout. Rows that stayed `in_place` need no regrouping."""
+        days = [_day_of_folder(name) for name in old]
+        by_day, regroup = any(days) or not old, not (in_place and all(days))
+        self._swap(table, old, self._write(table, rows, by_day=by_day, regroup=regroup))
+
+    def _write(
+        self, table: Table, rows: DataFrame, *, by_day: bool = True, regroup: bool = True
+    ) -> list[str]:
         name = f"{table.name}/{uuid4().hex}"
-        target = self.root / name
-        if table.by_day_of is None:
+        target, rows = self.root / name, rows.select(table.columns)
+        if not (by_day and table.by_day_of):
             rows.write.parquet(target.uri)
             return [name]
-        # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-        by_day = rows.withColumn(_DAY_COLUMN, stored_day(table.by_day_of))
-        by_day.hint("rebalance", _DAY_COLUMN).write.partitionBy(_DAY_COLUMN).parquet(target.uri)
-        return [f"{name}/{day}" for day in target.names() if day.startswith(_DAY_COLUMN)]
+        rows = rows.withColumn(_DAY_COLUMN, stored_day(table.by_day_of))
+        if regroup:
+            # Each day gets few files, yet a day that is too large for one task is split.
+            rows = rows.hint("rebalance", _DAY_COLUMN)
+        rows.write.partitionBy(_DAY_COLUMN).parquet(target.uri)
+        return _day_folders(self.root, name)
 
 
 class Store:
@@ -218,7 +255,7 @@ class Store:
         number, before = self._last_commit()
         draft = Draft(self.spark, self.root, before)
         yield draft
-        after = Commit(folders=draft.folders, bookmarks=draft.bookmarks)
+        after = Commit(folders=draft.folders, seen=draft.seen, last_batches=draft.last_batches)
         if after != before:
             self._commits.create_text(f"{number + 1:010d}.json", json.dumps(after))
 
@@ -227,19 +264,19 @@ class Store:
 
         Deleted and erased rows stay on disk until these folders are removed.
         """
-        folders = self.current().folders
-        used = {name for names in folders.values() for name in names}
-        obsolete = []
-        for table in folders:
-            for write in (f"{table}/{name}" for name in (self.root / table).names()):
-                days = [day for day in (self.root / write).names() if day.startswith(_DAY_COLUMN)]
-                parts = [f"{write}/{day}" for day in days] or [write]
-                obsolete += [f"{self.root.uri}/{part}" for part in parts if part not in used]
-        return obsolete
+        used = {name for names in self.current().folders.values() for name in names}
+        writes = [
+            f"{table}/{name}"
+            for table in self.root.names()
+            for name in (self.root / table).names()
+            if re.fullmatch(_WRITE_ID, name)
+        ]
+        written = [name for write in writes for name in _day_folders(self.root, write) or [write]]
+        return [f"{self.root.uri}/{name}" for name in written if name not in used]
 
     def _last_commit(self) -> tuple[int, Commit]:
         commits = [name for name in self._commits.names() if name.endswith(".json")]
         if not commits:
-            return 0, Commit(folders={}, bookmarks={})
+            return 0, Commit(folders={}, seen={}, last_batches={})
         last = commits[-1]
         return int(last.removesuffix(".json")), json.loads(self._commits.read_text(last))

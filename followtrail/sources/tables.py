@@ -112,11 +112,3 @@ PROFILE_FIELDS = ["follower_count", "profile_pic_url", "full_name", "biography"]
 MAX_USERNAME_LENGTH = 255
 MAX_STATUS_LENGTH = 50
 MAX_FULL_NAME_LENGTH = 255
-
-
-def named(name: str) -> Table:
-    """The input table of this name."""
-    by_name = {table.name: table for table in INPUT_TABLES}
-    if name not in by_name:
-        raise ValueError(f"unknown table {name!r}; choose one of {', '.join(by_name)}")
-    return by_name[name]

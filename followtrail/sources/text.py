@@ -8,24 +8,18 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import from_utc_instant
 from followtrail.operators.ordered import with_position
 
-# No task reads this many lines, so the line ids of different file blocks cannot meet.
-_BLOCK_STRIDE = 2**33
-
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line with its `file_name` and a `line_id` that rises by file path and position."""
-    block = ["file_path", "file_block_start"]
+    """Every line with its `file_name` and a `line_id` that counts through the files by path."""
     lines = spark.read.text(location).select(
-        "value",
+        F.col("value").alias("line_text"),
         "_metadata.file_name",
-        *(f"_metadata.{name}" for name in block),
-        F.pmod(F.monotonically_increasing_id(), F.lit(_BLOCK_STRIDE)).alias("serial"),
-    )
-    blocks = with_position(lines.select(block).distinct(), block, "block")
-    line_id = F.col("block") * _BLOCK_STRIDE + F.col("serial")
-    return lines.join(blocks, block).select(
-        line_id.alias("line_id"), "file_name", F.col("value").alias("line_text")
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
     )
+    numbered = with_position(lines, ["file_path", "file_block_start", "serial"], "line_id")
+    return numbered.select("line_id", "file_name", "line_text")
 
 
 def read_batch_files(spark: SparkSession, location: str) -> DataFrame:

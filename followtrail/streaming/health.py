@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.time import from_utc_instant
 from followtrail.ingest.extract import HTTP_ERROR, is_ok, with_profile
-from followtrail.sources.store import Store
+from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import Table
 from followtrail.streaming.runner import feed_draft, first_deliveries
 
@@ -29,6 +29,10 @@ FETCH_HEALTH = Table(
 )
 
 
+def _merge_windows(draft: Draft, windows: DataFrame) -> None:
+    draft.merge(FETCH_HEALTH, windows, ["window_start"])
+
+
 def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | None = None) -> None:
     """Keep the counts of every hour-long window current, each response counting once."""
     dated = with_profile(responses.dropna(subset="fetched_at"))
@@ -47,6 +51,4 @@ def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | Non
         .withColumn("window_start", from_utc_instant("window.start"))
         .select(FETCH_HEALTH.columns)
     )
-    feed_draft(
-        counts, store, "health", lambda draft, rows: draft.merge(FETCH_HEALTH, rows, ["window_start"])
-    )
+    feed_draft(counts, store, "health", _merge_windows)

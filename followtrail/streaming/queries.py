@@ -11,7 +11,7 @@ from followtrail import defaults
 from followtrail.history.counts import with_snapshot_count
 from followtrail.history.jobs import LATEST_SNAPSHOTS
 from followtrail.registry.accounts import largest_id
-from followtrail.sources.datasets import load, plain_location, trial_store
+from followtrail.sources.datasets import plain_location, trial_store
 from followtrail.sources.scratch import scratch_location
 from followtrail.sources.tables import (
     ACCOUNT_BATCHES,

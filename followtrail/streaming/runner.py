@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followtrail.functions.time import to_utc_instant
 from followtrail.sources.files import Folder
-from followtrail.sources.scratch import materialize
+from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import Table
 
@@ -66,11 +66,14 @@ def _run(
     query.awaitTermination()
 
 
-def feed_job(stream: DataFrame, store: Store, name: str, job: Callable[[DataFrame], object]) -> None:
+def feed_job(
+    stream: DataFrame, store: Store, name: str, job: Callable[[DataFrame], object]
+) -> None:
     """Run a job on each micro-batch. After a stop it may see the last one again."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        job(batch)
+        with scratch_scope():
+            job(batch)
 
     _run(stream, store, name, handle)
 
@@ -85,10 +88,10 @@ def feed_draft(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows, bookmark = materialize(batch, store.spark), f"stream:{name}"
-        with store.change() as draft:
-            if draft.bookmarks.get(bookmark) != [str(number)]:
+        with scratch_scope(), store.change() as draft:
+            rows = materialize(batch, store.spark)
+            if draft.last_batches.get(name) != number:
                 change(draft, rows)
-                draft.bookmarks[bookmark] = [str(number)]
+                draft.last_batches[name] = number
 
     _run(stream, store, name, handle)

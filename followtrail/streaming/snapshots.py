@@ -32,8 +32,8 @@ def stream_latest(store: Store, profiles: DataFrame) -> None:
 def top_accounts(version: Version, places: int = TOP_PLACES) -> DataFrame:
     """The most followed active accounts by the stored latest snapshots, each with its `place`."""
     current = current_profiles(version.read(ACCOUNTS), version.read(LATEST_SNAPSHOTS))
-    fields = ["account_id", "username", "follower_count", "checked_at"]
-    entry = F.struct(-F.col("follower_count").cast("bigint"), "username", F.struct(*fields).alias("row"))
+    row = F.struct("account_id", "username", "follower_count", "checked_at").alias("row")
+    entry = F.struct(-F.col("follower_count").cast("bigint"), "username", row)
     return (
         current.dropna(subset="follower_count")
         .orderBy(most_followed_first())

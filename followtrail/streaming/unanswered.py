@@ -58,7 +58,8 @@ def _merge_events(draft: Draft, events: DataFrame) -> None:
     calls = events.dropna(subset="call_id").select(UNANSWERED_CALLS.columns)
     answered = draft.append(ANSWERED_SLOTS, _answered_slots(events.dropna(subset="fetched_at")))
     days = stored_days(calls.select("sent_at").union(answered.select("slot")), "sent_at")
-    waiting = draft.read(UNANSWERED_CALLS, days).unionByName(calls).withColumn("slot", _slot("sent_at"))
+    stored = draft.read(UNANSWERED_CALLS, days)
+    waiting = stored.unionByName(calls).withColumn("slot", _slot("sent_at"))
     matched = salted_join(
         waiting.distinct(),
         _combined(draft.read(ANSWERED_SLOTS, days)),

@@ -45,10 +45,11 @@ def follower_growth(accounts: DataFrame, profiles: DataFrame, now: datetime) ->
 
 
 def follower_trend(profiles: DataFrame) -> DataFrame:
-    """The least-squares line through each account's daily closes: its slope and how well it fits."""
+    """The least-squares line through each account's daily closes: its slope and its fit."""
     day = F.unix_date("day")
     varies = F.min("followers") < F.max("followers")
-    lines = daily_closes(profiles).groupBy("account_id").agg(
+    by_account = daily_closes(profiles).groupBy("account_id")
+    lines = by_account.agg(
         F.count("*").alias("days"),
         F.when(varies, F.regr_slope("followers", day)).otherwise(0.0).alias("slope"),
         F.when(varies, F.regr_r2("followers", day)).alias("r_squared"),
@@ -86,7 +87,7 @@ def follower_milestones(profiles: DataFrame) -> DataFrame:
 
 
 def growth_streaks(profiles: DataFrame) -> DataFrame:
-    """Each account's longest series of consecutive growing days, the latest of equally long ones."""
+    """Each account's longest series of consecutive growing days, the latest on ties."""
     # Among growing days, the date minus the position stays the same as long as none is missed.
     streak = F.date_sub("day", F.row_number().over(by_period()))
     return (

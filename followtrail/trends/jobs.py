@@ -20,4 +20,5 @@ def refresh_sketches(store: Store) -> DataFrame:
         merged = both.groupBy("day").agg(
             F.sum("snapshots").alias("snapshots"), F.hll_union_agg("sketch").alias("sketch")
         )
-        return draft.replace(DAILY_SKETCHES, merged)
+        draft.replace(DAILY_SKETCHES, merged)
+    return store.read(DAILY_SKETCHES)

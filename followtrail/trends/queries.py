@@ -18,6 +18,11 @@ def follower_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.follower_deltas(load(spark, data_dir, PROFILES))
 
 
+def misread_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots whose count is a one-off spike or dip, and so most likely wrong."""
+    return sequence.misread_counts(load(spark, data_dir, PROFILES))
+
+
 def follower_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's largest loss from an earlier peak, and when it recovered."""
     return sequence.follower_drawdown(load(spark, data_dir, PROFILES))

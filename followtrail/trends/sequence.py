@@ -7,16 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.functions.time import (
-    EPOCH,
-    MICROSECOND,
-    instant,
-    micros_between,
-    slot_of,
-    slot_start,
-)
+from followtrail.functions.time import EPOCH, MICROSECOND, instant, micros_between
 from followtrail.operators.ordered import (
     in_order,
+    next_row,
     previous_row,
     running_max,
     running_min,
@@ -28,6 +22,10 @@ from followtrail.trends.readings import READING_ORDER, gain_over, readings
 
 HALF_LIFE = timedelta(days=7)
 
+# A count is far off if it differs from its neighbours by this factor plus this many followers.
+MISREADING_FACTOR = 3
+MISREADING_MARGIN = 100
+
 # In half-lives. Weights double with each, and a double holds about 2^1023, so they are reckoned
 # anew in every era. Each era starts early enough for what came before to have faded by 2^-100.
 _ERA = 900
@@ -49,6 +47,31 @@ def follower_deltas(profiles: DataFrame) -> DataFrame:
     )
 
 
+def misread_counts(profiles: DataFrame) -> DataFrame:
+    """The readings that are far off while the ones before and after agree with each other.
+
+    The vendor has misreported such a count, which distorts gains, drawdowns and the leaderboard.
+    """
+    rows = readings(profiles)
+    flanked = in_order(
+        rows,
+        ["account_id"],
+        READING_ORDER,
+        before=previous_row("follower_count"),
+        after=next_row("follower_count"),
+    ).select(
+        *rows.columns,
+        F.col("before.follower_count").alias("previous_count"),
+        F.col("after.follower_count").alias("next_count"),
+    )
+    count = F.col("follower_count").cast("bigint")
+    low, high = (f("previous_count", "next_count").cast("bigint") for f in (F.least, F.greatest))
+    neighbours_agree = (high - low) * 10 <= high
+    is_spike = count >= high * MISREADING_FACTOR + MISREADING_MARGIN
+    is_dip = low >= count * MISREADING_FACTOR + MISREADING_MARGIN
+    return flanked.dropna().where(neighbours_agree & (is_spike | is_dip))
+
+
 def follower_drawdown(profiles: DataFrame) -> DataFrame:
     """Each account's largest loss from an earlier peak, and when it was made good."""
     rows = readings(profiles)
@@ -81,11 +104,11 @@ def follower_drawdown(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _weight(time: str, half_life: timedelta) -> Column:
+def _weight(micros: str, half_life: int) -> Column:
     """Two to the half-lives since the start of the row's era, at full precision."""
-    whole = slot_of(time, half_life)
-    part = micros_between(slot_start(whole, half_life), time) / (half_life // MICROSECOND)
-    return F.pow(2.0, whole - F.col("era") * _ERA) * F.pow(2.0, part)
+    since = F.col(micros) - F.col("era") * (_ERA * half_life)
+    whole, part = F.call_function("div", since, F.lit(half_life)), since % half_life / half_life
+    return F.pow(2.0, whole) * F.pow(2.0, part)
 
 
 def smoothed_followers(profiles: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
@@ -94,27 +117,29 @@ def smoothed_followers(profiles: DataFrame, half_life: timedelta = HALF_LIFE) ->
     The average lags behind the count by the sum of all earlier steps, each faded by the time since
     it began. That turns the usual recurrence into a running sum, which can be split across tasks.
     """
-    rows = readings(profiles)
+    life, order = half_life // MICROSECOND, ["micros", "id"]
+    micros = micros_between(instant(EPOCH), "checked_at")
+    rows = readings(profiles).withColumn("micros", micros).drop("checked_at")
     paired = in_order(
         rows,
         ["account_id"],
-        READING_ORDER,
-        before=previous_row("checked_at", "follower_count"),
+        order,
+        before=previous_row("micros", "follower_count"),
         lowest=running_min("follower_count"),
         highest=running_max("follower_count"),
     )
-    age = slot_of("checked_at", half_life)
+    age = F.col("micros") / life
     own_era, coming_era = F.floor(age / _ERA), F.floor((age + _RUN_UP) / _ERA)
-    step = gain_over("follower_count", "before.follower_count")
     eras = F.explode(F.sequence(own_era, coming_era))
+    step = gain_over("follower_count", "before.follower_count")
     summed = in_order(
         paired.withColumn("era", eras),
         ["account_id", "era"],
-        READING_ORDER,
+        order,
         sized_like=rows.withColumn("era", eras),
-        steps=running_sum(F.coalesce(step * _weight("before.checked_at", half_life), F.lit(0.0))),
-    )
-    smoothed = F.col("follower_count") - F.col("steps") / _weight("checked_at", half_life)
-    return summed.where(F.col("era") == own_era).select(
-        "id", "account_id", F.least(F.greatest(smoothed, "lowest"), "highest").alias("smoothed")
+        steps=running_sum(F.coalesce(step * _weight("before.micros", life), F.lit(0.0))),
     )
+    smoothed = F.col("follower_count") - F.col("steps") / _weight("micros", life)
+    # Rounding must not carry the average outside the counts seen so far.
+    bounded = F.least(F.greatest(smoothed, "lowest"), "highest").alias("smoothed")
+    return summed.where(F.col("era") == own_era).select("id", "account_id", bounded)

@@ -56,7 +56,7 @@ def weekly_summary(profiles: DataFrame) -> DataFrame:
 
 
 def moving_averages(profiles: DataFrame) -> DataFrame:
-    """Trailing means of the daily closes. Missed days are skipped, and every day weighs the same."""
+    """Trailing means of the daily closes. Missed days are skipped; every day weighs the same."""
     by_day = Window.partitionBy("account_id").orderBy("day_number")
     spans = {days: by_day.rangeBetween(1 - days, 0) for days in MOVING_AVERAGE_DAYS}
     means = {f"mean_{days}d": F.avg("followers").over(span) for days, span in spans.items()}

@@ -50,7 +50,8 @@ def rank_history(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
         "week_start", "followers", (ahead + 1).alias("follower_rank")
     )
     gained = period_before("follower_rank", "week_start", 7) - F.col("follower_rank")
-    return salted_join(standings, ranks, ["week_start", "followers"], spread_by="account_id").select(
+    ranked = salted_join(standings, ranks, ["week_start", "followers"], spread_by="account_id")
+    return ranked.select(
         "week_start", "account_id", "followers", "follower_rank", gained.alias("places_gained")
     )
 
@@ -74,10 +75,11 @@ def top_movers(accounts: DataFrame, profiles: DataFrame, places: int = 10) -> Da
 def peer_growth(accounts: DataFrame, profiles: DataFrame, month: date) -> DataFrame:
     """Each active account's growth in a month beside that of the accounts of its size class."""
     read_in, chosen = month_of("checked_at"), F.lit(month.replace(day=1))
+    start, end = last_count(read_in < chosen), last_count(read_in == chosen)
     growths = materialize(
         readings(profiles)
         .groupBy("account_id")
-        .agg(last_count(read_in < chosen).alias("start"), last_count(read_in == chosen).alias("end"))
+        .agg(start.alias("start"), end.alias("end"))
         .where((F.col("start") > 0) & F.col("end").isNotNull())
         .join(active_accounts(accounts), "account_id", "left_semi")
         .select(

@@ -24,7 +24,8 @@ def _is_turn(days: np.ndarray, counts: np.ndarray, is_end: np.ndarray) -> np.nda
         left, right = anchors[stretch - 1], anchors[stretch]
         # Distances are multiplied by the stretch's length, which keeps them whole numbers.
         length, rise = days[right] - days[left], counts[right] - counts[left]
-        distance = np.abs((counts[inner] - counts[left]) * length - rise * (days[inner] - days[left]))
+        on_line = counts[left] * length + rise * (days[inner] - days[left])
+        distance = np.abs(counts[inner] * length - on_line)
         height = np.maximum(counts[left], counts[right])
         is_far = (distance > length) & (distance * _TOLERANCE_PARTS > height * length)
         greatest = np.zeros(anchors.size, dtype=np.int64)

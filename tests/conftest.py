@@ -65,8 +65,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
 
 @pytest.fixture
 def split_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat groups of over two rows as hot, so that small tables are split across tasks."""
-    split = {HOT_GROUP_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Handle small tables like huge ones: no broadcasts, and groups of over two rows are hot."""
+    split = {
+        HOT_GROUP_SETTING: "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, split):
         yield
 

@@ -207,7 +207,8 @@ def pagerank(nodes: list[int], edges: set[tuple]) -> dict[int, float]:
     moves[:, [i for i, node in enumerate(nodes) if not outgoing[node]]] = 1 / size
     for source, target in edges:
         moves[nodes.index(target), nodes.index(source)] = 1 / outgoing[source]
-    return dict(zip(nodes, np.linalg.solve(np.eye(size) - 0.85 * moves, np.full(size, 0.15 / size))))
+    scores = np.linalg.solve(np.eye(size) - 0.85 * moves, np.full(size, 0.15 / size))
+    return dict(zip(nodes, scores))
 
 
 def modularity(edges: set[tuple], community: dict[int, int]) -> float:

@@ -18,6 +18,7 @@ NAMES = [
     *["bo\u0308", "b😀", 'q"\\/\t', "velquorin.daily", "cy.d", "di_", "x" * 255],
 ]
 STATUSES = ["active"] * 7 + ["Active", "active ", "paused", "", None]
+STARTERS = ["cron", "manual", "Cron", None]
 COUNTS = [None, -5, -1, 0, 0, 1, 99, 100, 900, 999, 1000, 1000, 1100, 10**6, 10**9, 2**31 - 1]
 PICTURES = [None, "", "?x", "p/blank.jpg?1", *(f"p/{n}.jpg?s={n % 3}?t" for n in range(900))]
 FULL_NAMES = [None, "", "Ann", "Ann", "Ann", "ann ", "😀" * 255]
@@ -87,11 +88,12 @@ class _Generator:
             "FOLLOWers": self.pick([{"count": "7"}, {"count": 2**63}, {"Count": 1}, 1.5]),
         }
         text = json.dumps({key: value for key, value in user.items() if self.random.random() < 0.9})
-        odd = [None, "", "<html>", "null", '{"results":[]}', body_of(text)[:-1], body_of(text) + "]"]
+        sound = body_of(text)
+        odd = [None, "", "<html>", "null", '{"results":[]}', sound[:-1], sound + "]"]
         repeated = body_of('{"edge_followed_by":{"count":1},"edge_followed_by":{"count":2}}')
         if name in ("a", "an", "nan", "anna", "di_"):
-            return self.pick([body_of(None)] * 5 + [body_of(text)])
-        return self.pick([body_of(text)] * 20 + [*odd, repeated, body_of({}), body_of([])])
+            return self.pick([body_of(None)] * 5 + [sound])
+        return self.pick([sound] * 20 + [*odd, repeated, body_of({}), body_of([])])
 
     def response(self, id: int) -> tuple:
         name, time = self.name(), self.recent()
@@ -149,10 +151,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "fetch_calls": make.redelivered(
             [(id, make.pick([None, 1, 2, 3, 99]), make.name(), make.recent()) for id in range(400)]
         ),
-        "scrape_runs": [
-            (id, time, ["cron", "manual", "Cron", None][id % 4]) for id, time in enumerate(run_times)
-        ],
-        "account_batches": make.redelivered([(id, make.recent(), make.batch()) for id in range(40)]),
+        "scrape_runs": [(id, time, STARTERS[id % 4]) for id, time in enumerate(run_times)],
+        "account_batches": make.redelivered([(n, make.recent(), make.batch()) for n in range(40)]),
         "delete_requests": make.redelivered([(id, make.name(), make.recent()) for id in range(18)]),
         "profile_dump": [(n, make.dump_line()) for n in range(300)],
         "account_reviews": [

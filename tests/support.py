@@ -62,7 +62,8 @@ def snapshot(id: int, account_id: int | None, count: int | None, time: str | Non
 
 def _arrow(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.types.items()})
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:
@@ -78,7 +79,8 @@ def write_rows(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
 
 def read_rows(data_dir: Path, table: Table) -> list[tuple]:
     """A table of a data folder, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(data_dir / f"{table.name}.parquet").to_pylist()]
+    records = pq.read_table(data_dir / f"{table.name}.parquet").to_pylist()
+    return [tuple(record.values()) for record in records]
 
 
 def fill(store: Store, table: Table, rows: Iterable[Sequence]) -> None:

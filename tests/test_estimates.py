@@ -31,7 +31,7 @@ def test_accounts_checked(spark, data_dir):
         return pytest.approx(exact, rel=0.03)
 
     assert rows_of(approx_accounts_checked(spark, str(data_dir))) == [
-        (day, len(checks[day]), *(reach(day, span) for span in (1, 7, 30))) for day in sorted(checks)
+        (day, len(checks[day]), *(reach(day, n) for n in (1, 7, 30))) for day in sorted(checks)
     ]
 
 

@@ -29,7 +29,7 @@ PROFILES = {
         user(profile_pic_url_hd=None, profile_pic_url="sd", full_name=None),
         (10, None, None, ""),
     ),
-    "empty hd picture wins": (user(0, profile_pic_url_hd="", profile_pic_url="sd"), (0, "", "", "")),
+    "empty hd wins": (user(0, profile_pic_url_hd="", profile_pic_url="sd"), (0, "", "", "")),
     "null count": (user(None), (None, "", "", "")),
     "negative count": (user(-5), (-5, "", "", "")),
     "quoted count": (user("123"), (123, "", "", "")),
@@ -86,7 +86,12 @@ def test_failures_carry_their_reason_and_spare_other_rows(spark, outcome):
 
 
 def test_moved_counters_are_reported(spark):
-    moved = {"Followers": {"count": "7"}, "edge_follow": {"count": 1.5}, "follows": 3, "x": {"count": 1}}
+    moved = {
+        "Followers": {"count": "7"},
+        "edge_follow": {"count": 1.5},
+        "follows": 3,
+        "posts": {"count": 1},
+    }
     responses = frame(spark, RESPONSES, [(1, "ann", 200, body_of(moved), None)])
     assert rows_of(follow_key_audit(responses)) == [
         (1, "Followers", 7, False),

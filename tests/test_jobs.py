@@ -111,12 +111,14 @@ def test_lookup_of_an_unchecked_and_an_unknown_name(loaded):
 def test_exports_parse_back_to_the_stored_text(spark, tmp_path):
     text = 'a/"b"\\\n\t\x01\x7f é😀'
     accounts = frame(spark, ACCOUNTS, [(1, text, "active", None)])
-    history.export_history(accounts, frame(spark, PROFILES, [(1, 1, 0, "", None, text, NOW)]), str(tmp_path))
+    profiles = frame(spark, PROFILES, [(1, 1, 0, "", None, text, NOW)])
+    history.export_history(accounts, profiles, str(tmp_path))
     assert [list(row.values()) for row in records(spark, tmp_path)] == [
         [text, 0, "", None, text, "2024-04-15T00:00:00"]
     ]
     ingesting.publish_worklist(active_accounts(accounts), str(tmp_path), "page")
-    compact = json.dumps({"target": "page", "query": text}, ensure_ascii=False, separators=(",", ":"))
+    request = {"target": "page", "query": text}
+    compact = json.dumps(request, ensure_ascii=False, separators=(",", ":"))
     assert published_lines(spark, tmp_path) == [compact]
 
 
@@ -182,7 +184,8 @@ def test_vanished_accounts_are_paused(spark, loaded):
     gone, there = (200, body_of(None)), (200, body_with_count(1))
     answers = {"ann": [there, gone, (500, None), gone, gone], "bo": [gone, gone, there, gone, gone]}
     fetches = [(name, *answer, NOW) for name in answers for answer in answers[name]]
-    registry.pause_vanished(loaded, frame(spark, RESPONSES, [(n, *f) for n, f in enumerate(fetches)]))
+    responses = frame(spark, RESPONSES, [(id, *fetch) for id, fetch in enumerate(fetches)])
+    registry.pause_vanished(loaded, responses)
     assert rows_of(loaded.read(ACCOUNTS)) == [(1, "ann", "paused", at("01-01")), *REGISTRY[1:]]
 
 
@@ -203,7 +206,7 @@ def test_a_run_stores_successes_and_quarantines_failures(spark, loaded):
 
 
 def test_reprocessing_corrects_and_backfills(spark, loaded):
-    responses = frame(spark, RESPONSES, [(id, "ann", 200, body_with_count(7), NOW) for id in (1, 20)])
+    responses = frame(spark, RESPONSES, [(n, "ann", 200, body_with_count(7), NOW) for n in (1, 20)])
     assert rows_of(ingesting.reprocess(loaded, responses, NOW), "id", "action") == [
         (1, "corrected"),
         (20, "inserted"),
@@ -234,23 +237,29 @@ def test_dump_lines_are_imported_or_quarantined(spark, loaded):
 def test_erasure_reaches_responses_quarantine_and_calls(spark, loaded):
     events = [(1, "ann", NOW), (2, "ann", at("04-16")), (3, "bo", NOW)]
     fill(loaded, FETCH_CALLS, [(id, None, name, time) for id, name, time in events])
-    fill(loaded, RESPONSES, [(id, n, 500, "x", time) for id, n, time in [*events, (4, "ann", None)]])
+    events.append((4, "ann", None))
+    fill(loaded, RESPONSES, [(id, name, 500, "x", time) for id, name, time in events])
     ingesting.ingest(loaded, loaded.read(RESPONSES), NOW)
     ingesting.erase(loaded, deletes(spark, "ann"))
     for table in (RESPONSES, ingesting.QUARANTINED_RESPONSES, FETCH_CALLS):
         assert [row[0] for row in rows_of(loaded.read(table))] == [2, 3]
 
 
-def test_latest_table_follows_appends_and_rewrites(spark, loaded):
+def test_latest_table_follows_appends_deletes_and_corrections(spark, loaded):
     history.refresh_latest(loaded)
-    arrivals = [snapshot(20, 1, 1, "01-01"), snapshot(21, 2, 2, "03-01"), snapshot(22, 4, 3, "03-01")]
-    fill(loaded, PROFILES, arrivals)
+    late = snapshot(20, 1, 1, "01-01")
+    fill(loaded, PROFILES, [late, snapshot(21, 2, 2, "03-01"), snapshot(22, 4, 3, "03-01")])
     assert rows_of(history.refresh_latest(loaded), "id", "action") == [
         (21, "replaced"),
         (22, "inserted"),
     ]
     assert history.refresh_latest(loaded).isEmpty()
     registry.apply_deletes(loaded, deletes(spark, "bo"))
+    assert loaded.read(history.LATEST_SNAPSHOTS).where("account_id = 2").isEmpty()
+    assert history.refresh_latest(loaded).isEmpty()
+
+    backdated = frame(spark, RESPONSES, [(2, "ann", 200, body_with_count(7), at("01-01"))])
+    ingesting.reprocess(loaded, backdated, NOW)
     history.refresh_latest(loaded)
     expected = rows_of(latest_snapshots(loaded.read(PROFILES)))
     assert rows_of(loaded.read(history.LATEST_SNAPSHOTS)) == expected

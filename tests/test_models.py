@@ -37,6 +37,10 @@ def report(spark, folder):
     return [json.loads(line) for line in published_lines(spark, folder)]
 
 
+def detector_inputs(spark, data_dir):
+    return [load(spark, str(data_dir), table) for table in (ACCOUNTS, PROFILES, ACCOUNT_REVIEWS)]
+
+
 def march(account, counts):
     return [snapshot(account * 100 + d, account, n, f"03-{d:02d}") for d, n in enumerate(counts, 1)]
 
@@ -77,7 +81,8 @@ def test_failure_chances_beat_the_overall_rate(spark, sample_dir, tmp_path):
     cutoff, responses = at("04-11"), load(spark, str(sample_dir), RESPONSES)
     result = rows_of(jobs.predict_failures(responses, cutoff, str(tmp_path)))
     chance = {row[0]: row[1] for row in result}
-    fetches = [(r[1], r[2], r[3] != "ok") for r in spec_rows("extract_profiles", sample_dir) if r[2]]
+    extracted = spec_rows("extract_profiles", sample_dir)
+    fetches = [(name, time, outcome != "ok") for _, name, time, outcome, *_ in extracted if time]
     assert set(chance) == {name for name, time, _ in fetches if time < cutoff}
     later = [(name, failed) for name, time, failed in fetches if time >= cutoff and name in chance]
     tally = Counter(later)
@@ -110,7 +115,7 @@ def test_labels_are_the_latest_verdicts(spark, odd_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_detector_ranks_held_out_accounts_and_can_be_reloaded(spark, data_root, tmp_path, scale):
-    tables = [load(spark, str(data_root / scale), t) for t in (ACCOUNTS, PROFILES, ACCOUNT_REVIEWS)]
+    tables = detector_inputs(spark, data_root / scale)
     model = str(tmp_path / "model")
     scored = jobs.train_detector(*tables, at("04-10"), model, str(tmp_path))
     tested = rows_of(scored.where("subset = 'test'"), "label", "score")
@@ -122,7 +127,7 @@ def test_detector_ranks_held_out_accounts_and_can_be_reloaded(spark, data_root,
 
 
 def test_detector_never_sees_test_labels(spark, sample_dir, tmp_path):
-    *tables, reviews = (load(spark, str(sample_dir), t) for t in (ACCOUNTS, PROFILES, ACCOUNT_REVIEWS))
+    *tables, reviews = detector_inputs(spark, sample_dir)
     is_held_out = F.col("reviewed_at") >= instant(at("04-10"))
     flipped = reviews.withColumn("bought_followers", F.col("bought_followers") != is_held_out)
     first, second = (
@@ -169,7 +174,10 @@ def test_niches_follow_topics_and_not_filler(spark, either_layout):
 
 @pytest.mark.parametrize(
     ("query", "spec"),
-    [(queries.biography_niches, "join_latest"), (queries.adaptive_poll_schedule, "active_accounts")],
+    [
+        (queries.biography_niches, "join_latest"),
+        (queries.adaptive_poll_schedule, "active_accounts"),
+    ],
 )
 def test_no_account_is_left_out(spark, data_dir, query, spec):
     expected = sorted(row[:1] for row in spec_rows(spec, data_dir))

@@ -46,7 +46,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = random.Random(0).sample(range(-100, 300), 400)
     edges = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (400, 400), (399, 300)]
     nodes = range(-100, 402)
-    assert_same_rows(connected_components(*graph(spark, nodes, edges)), naive.components(nodes, edges))
+    found = connected_components(*graph(spark, nodes, edges))
+    assert_same_rows(found, naive.components(nodes, edges))
 
 
 def test_pagerank_with_cycles_of_any_length_a_hub_and_dead_ends(spark):
@@ -60,7 +61,7 @@ def test_pagerank_with_cycles_of_any_length_a_hub_and_dead_ends(spark):
 
 
 def test_communities_recover_loosely_joined_cliques(spark):
-    cliques = [edge for first in range(0, 36, 6) for edge in combinations(range(first, first + 6), 2)]
+    cliques = [edge for n in range(0, 36, 6) for edge in combinations(range(n, n + 6), 2)]
     _, edges = graph(spark, [], cliques + [(n, n + 7) for n in range(0, 30, 6)])
     assert rows_of(communities(undirected(edges))) == [(n, n - n % 6, 6) for n in range(36)]
 

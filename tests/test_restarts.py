@@ -59,4 +59,5 @@ def test_a_cycle_stopped_after_every_step_ends_like_an_unbroken_one(spark, odd_d
             run(broken, tmp_path / "broken")
     run(broken, tmp_path / "broken")
     assert contents(broken) == contents(unbroken)
-    assert published_lines(spark, tmp_path / "broken") == published_lines(spark, tmp_path / "unbroken")
+    leaderboard = published_lines(spark, tmp_path / "unbroken")
+    assert published_lines(spark, tmp_path / "broken") == leaderboard

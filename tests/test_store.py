@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followtrail.sources.datasets import load, trial_store
 from followtrail.sources.listings import current_edition, publish_json
-from followtrail.sources.scratch import materialize, shared_folder
+from followtrail.sources.scratch import materialize, scratch_scope, shared_folder
 from followtrail.sources.store import UNDATED, Store
 from followtrail.sources.tables import ACCOUNTS, PROFILES
 from tests.support import Stopped, fill, frame, published_lines, rows_of, snapshot, write_rows
@@ -69,7 +69,8 @@ def test_only_folders_with_changed_rows_are_rewritten(spark, tmp_path):
     with store.change() as draft:
         draft.merge(PROFILES, frame(spark, PROFILES, [moved]), ["id"])
     assert rows_of(store.read(PROFILES)) == [*HISTORY[:2], moved, HISTORY[3]]
-    assert [*before - set(store.current().locations(PROFILES))] == touched == store.obsolete_folders()
+    assert [*before - set(store.current().locations(PROFILES))] == touched
+    assert store.obsolete_folders() == touched
     assert rows_of(reader) == HISTORY
 
 
@@ -114,6 +115,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_its_own_scratch_space(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(kept).inputFiles()
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert rows_of(kept) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

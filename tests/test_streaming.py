@@ -91,7 +91,8 @@ def test_leaderboard(spark, store, landing, sample_dir, tmp_path):
     attach(store, sample_dir, ACCOUNTS, PROFILES)
     options = {"run_time": at("04-15"), "leaderboard": str(tmp_path / "top"), "files_per_batch": 1}
     landing(commands.stream_ingest, {"responses": RESPONSES}, **options).run_roughly(sample_dir)
-    published = [tuple(json.loads(line).values()) for line in published_lines(spark, tmp_path / "top")]
+    lines = published_lines(spark, tmp_path / "top")
+    published = [tuple(json.loads(line).values()) for line in lines]
     expected = sorted(spec_rows("stream_leaderboard", sample_dir))
     assert published == [(*row[:-1], row[-1] and row[-1].isoformat()) for row in expected]
 
@@ -104,7 +105,8 @@ def test_latest(store, landing, odd_dir):
 def test_upserts_keep_their_ids(store, landing, odd_dir):
     attach(store, odd_dir, ACCOUNTS)
     issued = set(rows_of(store.read(ACCOUNTS), "id", "username"))
-    for _ in landing(commands.stream_upserts, {"batches": ACCOUNT_BATCHES}).deliver_roughly(odd_dir):
+    stream = landing(commands.stream_upserts, {"batches": ACCOUNT_BATCHES})
+    for _ in stream.deliver_roughly(odd_dir):
         earlier, issued = issued, set(rows_of(store.read(ACCOUNTS), "id", "username"))
         assert earlier <= issued and len(dict(issued)) == len(issued)
     expected = [row[1:] for row in spec_rows("upsert_accounts", odd_dir)]
@@ -157,7 +159,8 @@ def test_a_late_call_unites_two_bursts_across_midnight(store, landing):
     stream.deliver(calls=calls(-12, -5, 15, 16)).start()
     assert rows_of(stored_bursts(store.current()), "calls") == [(2,), (2,)]
     stream.deliver(calls=calls(5)).start()
-    assert rows_of(stored_bursts(store.current())) == [("ann", at("04-01 23:48"), at("04-02 00:16"), 5)]
+    united = ("ann", at("04-01 23:48"), at("04-02 00:16"), 5)
+    assert rows_of(stored_bursts(store.current())) == [united]
 
 
 def test_a_late_response_answers_a_call_of_the_day_before(store, landing):
