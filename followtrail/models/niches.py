@@ -19,6 +19,7 @@ from followtrail.operators.skew import salted_join
 from followtrail.sources.scratch import materialize
 
 NO_NICHE = "none"
+MIN_USERS = 2
 TOPICS_IN_NAME = 3
 
 
@@ -32,7 +33,7 @@ def _topic_uses(biographies: DataFrame) -> DataFrame:
 
 
 def _learn_niches(uses: DataFrame) -> DataFrame:
-    """Each topic's `niche`, named after its most used topics, and its number of `users`.
+    """Each shared topic's `niche`, named after its most used topics, and its number of `users`.
 
     Only neighbouring topics of a biography are linked, so the graph grows with the text.
     """
@@ -41,6 +42,7 @@ def _learn_niches(uses: DataFrame) -> DataFrame:
     topics = materialize(
         uses.groupBy("topic", node.alias("node"))
         .agg(F.count("*").alias("users"))
+        .where(F.col("users") >= MIN_USERS)
         .join(communities(undirected(edges)), "node", "left")
         .select("topic", "users", F.coalesce("group", "node").alias("group"))
     )
