@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A-?[0-9]+\z"
 _WORD = r"([\p{L}\p{M}\p{Nd}_]+)"
 _HASHTAG = f"#{_WORD}"
-_MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]+)"
-_LINK = r"(https?://\S*)"
+_MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]*[A-Za-z0-9_])"
+_LINK = r"(https?:(?=//)(\S*[^\s/.,])?)"
 _ADDRESS = r"(https?://|@)\S*"
 
 
@@ -39,14 +39,12 @@ def hashtags_in(text: Column | str) -> Column:
 def mentions_in(text: Column | str) -> Column:
     """The distinct handles that a text mentions, lower-cased. E-mail addresses are no mentions."""
     found = F.regexp_extract_all(text, F.lit(_MENTION))
-    handles = F.transform(found, lambda handle: F.lower(F.rtrim(handle, F.lit("."))))
-    return F.array_remove(F.array_distinct(handles), "")
+    return F.array_distinct(F.transform(found, lambda handle: F.lower(handle)))
 
 
 def links_in(text: Column | str) -> Column:
     """The distinct web links of a text, without the punctuation that trails them; never null."""
-    found = F.regexp_extract_all(text, F.lit(_LINK))
-    links = F.array_distinct(F.transform(found, lambda link: F.rtrim(link, F.lit("/.,"))))
+    links = F.array_distinct(F.regexp_extract_all(text, F.lit(_LINK)))
     return F.when(F.contains(text, F.lit("://")), links).otherwise(F.array())
 
 
