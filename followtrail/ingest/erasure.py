@@ -28,7 +28,9 @@ def erasure_limits(requests: DataFrame) -> DataFrame:
 
 def _with_erased(rows: DataFrame, log: Log, limits: DataFrame, how: str) -> DataFrame:
     time, limit = F.col(log.time), F.col("erased_until")
-    marked = salted_join(rows, limits, ["username"], how, spread_by=log.id)
+    # Copies of a row count separately here, so they stay as spread out as they were read.
+    place = F.struct(log.id, F.spark_partition_id())
+    marked = salted_join(rows, limits, ["username"], how, spread_by=place)
     return marked.withColumn("erased", limit.isNotNull() & (time.isNull() | (time <= limit)))
 
 

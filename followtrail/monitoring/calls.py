@@ -30,7 +30,7 @@ def fetch_latency(
     sent = calls.select("call_id", "username", "sent_at").distinct()
     paired = asof_join(
         sent,
-        answers,
+        answers.distinct(),
         ["username"],
         "sent_at",
         "fetched_at",

@@ -61,7 +61,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to few lookup rows per key; `how` is inner or one of the left joins.
@@ -85,7 +85,7 @@ def join_around(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
 ) -> DataFrame:
     """`salted_join` with the result of `hot_groups` given, for several joins on the same keys."""
     if hot is None:

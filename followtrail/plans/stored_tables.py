@@ -30,7 +30,9 @@ STORED_TABLES = [
     alerts.CLOSING_READINGS,
     alerts.FOLLOWER_ALERTS,
     bursts.CALL_SPANS,
+    bursts.GROUPED_CALLS,
     health.FETCH_HEALTH,
+    health.COUNTED_RESPONSES,
     unanswered.ANSWERED_SLOTS,
     unanswered.UNANSWERED_CALLS,
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import slot_of
 from followtrail.sources.store import Draft, Store, Version, stored_days
 from followtrail.sources.tables import Table
-from followtrail.streaming.runner import feed_draft, first_deliveries
+from followtrail.streaming.runner import feed_distinct
 
 MAX_GAP = timedelta(minutes=10)
 
@@ -30,6 +30,9 @@ CALL_SPANS = Table(
     },
     by_day_of="ended_at",
 )
+GROUPED_CALLS = Table(
+    "grouped_calls", {"call_id": "bigint", "sent_at": "timestamp_ntz"}, by_day_of="sent_at"
+)
 
 
 def _pieces(calls: DataFrame) -> DataFrame:
@@ -67,8 +70,7 @@ def _merge_calls(draft: Draft, calls: DataFrame) -> None:
 
 def stream_bursts(store: Store, calls: DataFrame, max_delay: timedelta | None = None) -> None:
     """Keep the stored bursts current as calls arrive."""
-    distinct = first_deliveries(calls.drop("run_id"), "call_id", "sent_at", max_delay)
-    feed_draft(distinct.select("username", "sent_at"), store, "bursts", _merge_calls)
+    feed_distinct(calls.drop("run_id"), store, "bursts", _merge_calls, GROUPED_CALLS, max_delay)
 
 
 def stored_bursts(version: Version) -> DataFrame:

@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.functions.time import from_utc_instant
 from followtrail.ingest.extract import HTTP_ERROR, is_ok, with_profile
 from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import Table
-from followtrail.streaming.runner import feed_draft, first_deliveries
+from followtrail.streaming.runner import feed_distinct
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
@@ -27,28 +26,44 @@ FETCH_HEALTH = Table(
         "failure_rate": "double",
     },
 )
+COUNTED_RESPONSES = Table(
+    "counted_responses",
+    {"response_id": "bigint", "fetched_at": "timestamp_ntz"},
+    by_day_of="fetched_at",
+)
 
-
-def _merge_windows(draft: Draft, windows: DataFrame) -> None:
-    draft.merge(FETCH_HEALTH, windows, ["window_start"])
+_COUNTS = ["responses", "ok_responses", "http_errors", "bad_bodies"]
 
 
-def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | None = None) -> None:
-    """Keep the counts of every hour-long window current, each response counting once."""
-    dated = with_profile(responses.dropna(subset="fetched_at"))
-    outcomes = dated.select("response_id", "fetched_at", "outcome")
+def _window_counts(outcomes: DataFrame) -> DataFrame:
     is_http_error = F.col("outcome") == HTTP_ERROR
-    counts = (
-        first_deliveries(outcomes, "response_id", "fetched_at", max_delay)
-        .groupBy(F.window("event_time", WINDOW, SLIDE))
+    return (
+        outcomes.groupBy(F.window("fetched_at", WINDOW, SLIDE))
         .agg(
             F.count("*").alias("responses"),
             F.count_if(is_ok()).alias("ok_responses"),
             F.count_if(is_http_error).alias("http_errors"),
             F.count_if(~is_ok() & ~is_http_error).alias("bad_bodies"),
-            (F.count_if(~is_ok()) / F.count("*")).alias("failure_rate"),
         )
-        .withColumn("window_start", from_utc_instant("window.start"))
-        .select(FETCH_HEALTH.columns)
+        .select(F.col("window.start").alias("window_start"), *_COUNTS)
     )
-    feed_draft(counts, store, "health", _merge_windows)
+
+
+def _add_outcomes(draft: Draft, outcomes: DataFrame) -> None:
+    """The table has one row per quarter of an hour, so it is simply written anew."""
+    failures = F.col("responses") - F.col("ok_responses")
+    totals = (
+        draft.read(FETCH_HEALTH)
+        .unionByName(_window_counts(outcomes), allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .withColumn("failure_rate", failures / F.col("responses"))
+    )
+    draft.replace(FETCH_HEALTH, totals)
+
+
+def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | None = None) -> None:
+    """Keep the counts of every hour-long window current, each response counting once."""
+    dated = with_profile(responses.dropna(subset="fetched_at"))
+    outcomes = dated.select("response_id", "fetched_at", "outcome")
+    feed_distinct(outcomes, store, "health", _add_outcomes, COUNTED_RESPONSES, max_delay)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from followtrail.functions.time import to_utc_instant
 from followtrail.sources.files import Folder
 from followtrail.sources.scratch import materialize, scratch_scope
-from followtrail.sources.store import Draft, Store
+from followtrail.sources.store import Draft, Store, stored_days
 from followtrail.sources.tables import Table
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -31,20 +31,6 @@ def arrivals(
     return reader.parquet(location).select(table.columns)
 
 
-def first_deliveries(
-    stream: DataFrame, key: str, time: str, max_delay: timedelta | None = None
-) -> DataFrame:
-    """Each row once, however often it is delivered, with its time as the instant `event_time`.
-
-    Without `max_delay` no row is ever too late and every key stays in the state store. With it,
-    older keys are forgotten and rows that are later than that are dropped.
-    """
-    stamped = stream.withColumn("event_time", to_utc_instant(time))
-    if max_delay is not None:
-        stamped = stamped.withWatermark("event_time", f"{max_delay.total_seconds():.0f} seconds")
-    return stamped.dropDuplicates([key, "event_time"])
-
-
 def _run(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
@@ -95,3 +81,32 @@ def feed_draft(
                 draft.last_batches[name] = number
 
     _run(stream, store, name, handle)
+
+
+def feed_distinct(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    change: Callable[[Draft, DataFrame], object],
+    seen: Table,
+    max_delay: timedelta | None = None,
+) -> None:
+    """Like `feed_draft`, but pass on each row only the first time that it is delivered.
+
+    `seen` has the rows' id and time columns and remembers them by day. Copies share their time, so
+    a micro-batch reads only the days that it falls on, and no row is ever too late. With
+    `max_delay`, ids are instead kept in Spark's state for that long, and later rows are dropped.
+    """
+
+    def change_by_new_rows(draft: Draft, rows: DataFrame) -> None:
+        earlier = draft.read(seen, stored_days(rows, seen.by_day_of))
+        new = materialize(rows.distinct().join(earlier, seen.columns, "left_anti"))
+        draft.append(seen, new)
+        change(draft, new)
+
+    if max_delay is None:
+        feed_draft(stream, store, name, change_by_new_rows)
+    else:
+        stamped = stream.withColumn("event_time", to_utc_instant(seen.by_day_of))
+        recent = stamped.withWatermark("event_time", f"{max_delay.total_seconds():.0f} seconds")
+        feed_draft(recent.dropDuplicates().drop("event_time"), store, name, change)
