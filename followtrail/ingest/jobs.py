@@ -69,9 +69,9 @@ def ingest(
         return _store_fetches(draft, responses, run_time)
 
 
-def ingest_loaded(store: Store, run_time: datetime) -> DataFrame:
+def ingest_loaded(store: Store, run_time: datetime, starter_names: Sequence[str] = ()) -> DataFrame:
     """`ingest` for the responses that were loaded into the store since the last such run."""
-    bootstrap(store, run_time)
+    bootstrap(store, run_time, starter_names)
     with store.change() as draft:
         return _store_fetches(draft, draft.take_unseen(RESPONSES, "ingest"), run_time)
 

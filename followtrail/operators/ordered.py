@@ -139,8 +139,8 @@ def in_order(
     windowed = {name: measure.within(window) for name, measure in measures.items()}
     if hot is None:
         return rows.withColumns(windowed)
-    stitched = _stitch(_slices(rows.where(hot), [*keys, *order]), keys, measures)
-    return rows.where(~hot).withColumns(windowed).unionByName(stitched)
+    stitched = _stitch(_slices(rows.where(hot.includes), [*keys, *order]), keys, measures)
+    return rows.where(~hot.includes).withColumns(windowed).unionByName(stitched)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

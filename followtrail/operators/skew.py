@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,16 @@ _SALTS_PER_PARTITION = 8
 _SMALL_BYTES_PER_ROW = 40
 
 
+@dataclass(frozen=True)
+class HotGroups:
+    """The oversized groups of a table, as expressions over its key columns."""
+
+    includes: Column
+    """Whether the row belongs to one of them."""
+    salts: Column
+    """Into how many parts to deal the row's group: by its size, and 1 unless it is hot."""
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -30,8 +42,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of oversized groups, or None if there are none.
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that exceed the session's limit, or None if there are none.
 
     Sizes are estimated in one pass over the key columns. They only decide how work is laid out, so
     an error in them cannot change a result. At most two groups per shuffle partition are singled
@@ -41,18 +53,23 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     if _estimated_bytes(rows) <= limit * _SMALL_BYTES_PER_ROW:
         return None
-    fraction = min(1.0, _DRAWS_AT_LIMIT / limit)
+    fraction, partitions = min(1.0, _DRAWS_AT_LIMIT / limit), shuffle_partitions(spark)
     group = F.xxhash64(*keys)
-    largest = (
+    sizes = dict(
         rows.select(group.alias("group"))
         .sample(fraction=fraction, seed=0)
-        .groupBy("group")
+        .rollup("group")
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .take(2 * shuffle_partitions(spark))
+        .take(1 + 2 * partitions)
     )
-    return group.isin([row.group for row in largest]) if largest else None
+    total = sizes.pop(None, 0)
+    if not sizes:
+        return None
+    salts = [math.ceil(_SALTS_PER_PARTITION * partitions * size / total) for size in sizes.values()]
+    is_hot, salts_of = group.isin(list(sizes)), F.map_from_arrays(F.lit(list(sizes)), F.lit(salts))
+    return HotGroups(is_hot, F.when(is_hot, salts_of[group]).otherwise(1).cast("bigint"))
 
 
 def salted_join(
@@ -79,7 +96,7 @@ def salted_join(
 
 
 def join_around(
-    hot: Column | None,
+    hot: HotGroups | None,
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -90,8 +107,6 @@ def join_around(
     """`salted_join` with the result of `hot_groups` given, for several joins on the same keys."""
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    salts = F.when(hot, hot_salts).otherwise(1).cast("bigint")
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

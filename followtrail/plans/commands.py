@@ -130,14 +130,19 @@ def import_dump(spark: SparkSession, *, store: str, lines: str, text: bool = Fal
 
 
 def ingest(
-    spark: SparkSession, *, store: str, run_time: datetime, responses: str | None = None
+    spark: SparkSession,
+    *,
+    store: str,
+    run_time: datetime,
+    responses: str | None = None,
+    starters: Sequence[str] = (),
 ) -> None:
     """Store a snapshot for each new, successful response of an active account."""
     target = Store(spark, store)
     if responses:
-        ingesting.ingest(target, RESPONSES.read(spark, responses), run_time)
+        ingesting.ingest(target, RESPONSES.read(spark, responses), run_time, starters)
     else:
-        ingesting.ingest_loaded(target, run_time)
+        ingesting.ingest_loaded(target, run_time, starters)
 
 
 def reprocess(
@@ -281,7 +286,7 @@ def stream_ingest(
 
 
 def stream_latest(spark: SparkSession, *, store: str, profiles: str) -> None:
-    """Merge newly arrived snapshots into the table of latest ones."""
+    """Keep the table of latest snapshots for a history that arrives outside the store."""
     snapshots.stream_latest(Store(spark, store), arrivals(spark, PROFILES, profiles))
 
 

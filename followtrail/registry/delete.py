@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.history.counts import with_snapshot_count
 from followtrail.operators.ordered import in_order, row_number
 from followtrail.operators.skew import salted_join
+from followtrail.sources.scratch import materialize
 
 DELETED = "deleted"
 NOT_FOUND = "not_found"
@@ -18,22 +18,33 @@ def in_deletion_order(accounts: DataFrame) -> DataFrame:
     return in_order(accounts, ["username"], ["id"], turn=row_number())
 
 
+def _matched(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct request with the `account_id` that it removes, if any."""
+    asked = in_order(
+        requests.distinct(), ["username"], ["requested_at", "request_id"], turn=row_number()
+    )
+    names = requests.select("username").distinct()
+    named = salted_join(accounts, names, ["username"], "left_semi", spread_by="id")
+    return asked.join(in_deletion_order(named), ["username", "turn"], "left").select(
+        "request_id", "username", F.col("id").alias("account_id")
+    )
+
+
 def delete_outcomes(requests: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each distinct request, the account that it removes and the size of that history."""
-    asked = in_order(
-        requests.distinct(),
-        ["username"],
-        ["requested_at", "request_id"],
-        sized_like=requests,
-        turn=row_number(),
+    matched = materialize(_matched(requests, accounts))
+    found = matched.where(F.col("account_id").isNotNull())
+    sizes = (
+        salted_join(profiles, found.select("account_id"), ["account_id"], spread_by="id")
+        .groupBy("account_id")
+        .agg(F.count("*").alias("snapshots_removed"))
     )
-    held = with_snapshot_count(in_deletion_order(accounts), profiles)
-    return asked.join(held, ["username", "turn"], "left").select(
-        "request_id",
-        "username",
-        F.when(F.col("id").isNull(), NOT_FOUND).otherwise(DELETED).alias("outcome"),
-        F.col("id").alias("account_id"),
-        F.coalesce("snapshots", F.lit(0)).alias("snapshots_removed"),
+    deleted = found.join(sizes, "account_id", "left").withColumn("outcome", F.lit(DELETED))
+    missed = matched.where(F.col("account_id").isNull()).withColumn("outcome", F.lit(NOT_FOUND))
+    return (
+        deleted.unionByName(missed, allowMissingColumns=True)
+        .select("request_id", "username", "outcome", "account_id", "snapshots_removed")
+        .fillna(0, ["snapshots_removed"])
     )
 
 

@@ -106,6 +106,8 @@ class Version:
         return [name if _is_attached(name) else f"{self.root.uri}/{name}" for name in folders]
 
     def _folders_with(self, table: Table, days: Collection[str]) -> list[str]:
+        if table.by_day_of is None:
+            raise ValueError(f"{table.name} is not stored by day")
         wanted = {None, *days}
         return [name for name in self.folders.get(table.name, []) if _day_of_folder(name) in wanted]
 
@@ -118,7 +120,7 @@ class Draft(Version):
         self.folders.setdefault(table.name, [])
 
     def attach(self, table: Table, *locations: str) -> None:
-        """Make existing Parquet data part of the table without copying it. It is never changed."""
+        """Make Parquet data part of the table without copying it. It must then stay as it is."""
         uris = [Folder(self.spark, location).uri for location in locations]
         self.folders[table.name] = list(dict.fromkeys(self.folders.get(table.name, []) + uris))
 

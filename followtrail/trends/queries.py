@@ -65,7 +65,7 @@ def follower_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follower_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each account first passed a round number of followers."""
+    """When each account first passed 1,000 followers, 10,000 and so on."""
     return growth.follower_milestones(load(spark, data_dir, PROFILES))
 
 

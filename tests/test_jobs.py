@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from followtrail.content.jobs import propose_accounts
 from followtrail.history import jobs as history
 from followtrail.history.latest import latest_snapshots
 from followtrail.history.lookup import account_history
 from followtrail.ingest import jobs as ingesting
+from followtrail.plans import commands
 from followtrail.registry import jobs as registry
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources.tables import (
@@ -67,8 +67,8 @@ def records(spark, output):
     return [json.loads(line) for line in published_lines(spark, output)]
 
 
-def deletes(spark, *names, first_id=1):
-    return frame(spark, DELETE_REQUESTS, [(id, n, NOW) for id, n in enumerate(names, first_id)])
+def deletes(spark, *names):
+    return frame(spark, DELETE_REQUESTS, [(id, n, NOW) for id, n in enumerate(names)])
 
 
 def test_starters_go_only_into_a_new_registry(store):
@@ -278,6 +278,8 @@ def test_compacting_a_day_leaves_the_others(loaded):
 def test_proposed_batches_register_the_discovered_handles(spark, loaded, tmp_path):
     fill(loaded, PROFILES, [(10, 1, 5, "", "", "@Bo @new.one @left @other", NOW)])
     output = str(tmp_path / "batches")
-    propose_accounts(loaded, deletes(spark, "Left"), output, NOW)
+    requests = str(tmp_path / "requests")
+    deletes(spark, "Left").write.parquet(requests)
+    commands.propose(spark, store=loaded.root.uri, requests=requests, output=output, now=NOW)
     registry.apply_batches(loaded, ACCOUNT_BATCHES.read(spark, output))
     assert [row[1] for row in rows_of(loaded.read(ACCOUNTS))[7:]] == ["new.one", "other"]

@@ -124,7 +124,8 @@ def test_quantiles_are_exact_and_ignore_nulls(spark, either_layout):
 
 
 def test_only_oversized_groups_are_hot(skewed):
-    assert rows_of(skewed.where(hot_groups(skewed, ["key"])).select("key").distinct()) == [(0,)]
+    hot = hot_groups(skewed, ["key"])
+    assert rows_of(skewed.where(hot.includes | (hot.salts > 1)).select("key").distinct()) == [(0,)]
     assert hot_groups(skewed, ["id"]) is None
 
 
