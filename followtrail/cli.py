@@ -38,6 +38,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         )
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _described(function: Callable) -> dict[str, str]:
     summary = inspect.getdoc(function).splitlines()[0]
     return {"help": summary, "description": summary}
@@ -53,6 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands and queries."""
     parser = argparse.ArgumentParser(prog="followtrail")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name.replace("_", "-"), **_described(function))
@@ -73,5 +81,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
-    run, master = options.pop("run"), options.pop("master")
-    run(SparkSession.getActiveSession() or build_session(master), **options)
+    run, master, settings = options.pop("run"), options.pop("master"), dict(options.pop("conf"))
+    run(SparkSession.getActiveSession() or build_session(master, settings), **options)

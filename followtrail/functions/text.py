@@ -43,9 +43,8 @@ def mentions_in(text: Column | str) -> Column:
 
 
 def links_in(text: Column | str) -> Column:
-    """The distinct web links of a text, without the punctuation that trails them; never null."""
-    links = F.array_distinct(F.regexp_extract_all(text, F.lit(_LINK)))
-    return F.when(F.contains(text, F.lit("://")), links).otherwise(F.array())
+    """The distinct web links of a text, without the punctuation that trails them."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_LINK)))
 
 
 def words_in(text: Column | str) -> Column:

@@ -1,7 +1,10 @@
-"""Check a database text export of the history against the table's types, key and foreign key."""
+"""Check database text exports against their table's types, key and foreign key."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,14 @@ from followtrail.functions.time import parse_time
 from followtrail.operators.keyed import with_novelty
 from followtrail.operators.skew import salted_join
 from followtrail.sources.scratch import materialize
-from followtrail.sources.tables import MAX_FULL_NAME_LENGTH, PROFILES
+from followtrail.sources.tables import (
+    ACCOUNTS,
+    MAX_FULL_NAME_LENGTH,
+    MAX_STATUS_LENGTH,
+    MAX_USERNAME_LENGTH,
+    PROFILES,
+    Table,
+)
 
 IMPORTED = "imported"
 
@@ -19,6 +29,13 @@ _NULL = r"\N"
 _ESCAPED_BACKSLASH = r"\\"
 _ESCAPES = {r"\t": "\t", r"\n": "\n", r"\r": "\r"}
 
+_REQUIRED = {"id", "username"}
+_MAX_LENGTHS = {
+    "username": MAX_USERNAME_LENGTH,
+    "status": MAX_STATUS_LENGTH,
+    "full_name": MAX_FULL_NAME_LENGTH,
+}
+
 
 def _unescape_piece(piece: Column) -> Column:
     for escape, character in _ESCAPES.items():
@@ -33,46 +50,60 @@ def _decode_field(field: Column) -> Column:
     return F.when(~field.contains("\\"), field).when(field != _NULL, unescaped)
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
+def _typed(text: Column, data_type: str) -> Column:
+    if data_type == "timestamp_ntz":
+        return parse_time(text, " ")
+    return text if data_type == "string" else parse_integer(text, data_type)
+
+
+def _is_bad(name: str, text: Column) -> Column:
+    is_unread = F.col(name).isNull() & (text.isNotNull() | F.lit(name in _REQUIRED))
+    return is_unread | (F.length(text) > _MAX_LENGTHS[name]) if name in _MAX_LENGTHS else is_unread
+
+
+def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The typed columns of each line, and its `fault` if it cannot be stored."""
-    text = {name: F.get("fields", index) for index, name in enumerate(PROFILES.columns)}
-    parsed = {
-        "id": parse_integer(text["id"], "bigint"),
-        "account_id": parse_integer(text["account_id"], "bigint"),
-        "follower_count": parse_integer(text["follower_count"], "int"),
-        "checked_at": parse_time(text["checked_at"], " "),
-    }
-    has_bad_value = text["id"].isNull() | (F.length("full_name") > MAX_FULL_NAME_LENGTH)
-    for name in parsed:
-        has_bad_value |= text[name].isNotNull() & F.col(name).isNull()
-    fault = F.when(F.size("fields") != len(text), "bad_line").when(has_bad_value, "bad_value")
+    texts = {name: F.get("fields", index) for index, name in enumerate(table.columns)}
+    has_bad_value = reduce(or_, (_is_bad(name, text) for name, text in texts.items()))
+    fault = F.when(F.size("fields") != len(texts), "bad_line").when(has_bad_value, "bad_value")
     return (
         lines.withColumn("fields", F.transform(F.split("line_text", "\t"), _decode_field))
-        .withColumns(text | parsed)
+        .withColumns({name: _typed(text, table.types[name]) for name, text in texts.items()})
         .withColumn("fault", fault)
         .drop("fields")
     )
 
 
 def _check_accounts(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Fault the lines of unknown accounts. A faulty line gives up its claim to its id."""
+    """Fault the lines of unknown accounts."""
     registered = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("registered"))
     is_unknown = F.col("account_id").isNotNull() & F.col("registered").isNull()
     return (
         salted_join(parsed, registered, ["account_id"], "left", spread_by="line_id")
         .withColumn("fault", F.coalesce("fault", F.when(is_unknown, "unknown_account")))
-        .withColumn("id", F.when(F.col("fault").isNull(), F.col("id")))
         .drop("registered")
     )
 
 
-def check_dump_lines(lines: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+def _with_outcome(parsed: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """Each line's `outcome`, with the decoded columns if it is imported and its text if not."""
-    checked = materialize(_check_accounts(_parse_lines(lines), accounts))
+    # A faulty line has no claim to its id.
+    claims = materialize(parsed.withColumn("id", F.when(F.col("fault").isNull(), F.col("id"))))
     is_imported = F.col("novelty").eqNullSafe("new")
-    return with_novelty(checked, profiles, "id", "line_id").select(
+    return with_novelty(claims, stored, "id", "line_id").select(
         "line_id",
         F.coalesce("fault", F.when(is_imported, IMPORTED).otherwise("duplicate")).alias("outcome"),
-        *(F.when(is_imported, F.col(name)).alias(name) for name in PROFILES.columns),
+        *(F.when(is_imported, F.col(name)).alias(name) for name in table.columns),
         F.when(~is_imported, F.col("line_text")).alias("line_text"),
     )
+
+
+def check_profile_lines(lines: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The outcome of each line of an export of the history."""
+    parsed = _check_accounts(_parse_lines(lines, PROFILES), accounts)
+    return _with_outcome(parsed, PROFILES, profiles)
+
+
+def check_account_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The outcome of each line of an export of the registry. Names may repeat; ids may not."""
+    return _with_outcome(_parse_lines(lines, ACCOUNTS), ACCOUNTS, accounts)

@@ -100,18 +100,28 @@ def load_response_lines(store: Store, lines: DataFrame) -> DataFrame:
     return checked.drop("line_text")
 
 
+def _store_dump(draft: Draft, table: Table, lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    checked, is_imported = materialize(outcomes), F.col("outcome") == dump.IMPORTED
+    draft.append(table, checked.where(is_imported))
+    # On a rerun the imported lines are duplicates of themselves, but need no quarantine.
+    marked = lines.withColumn("fingerprint", F.xxhash64("line_text"))
+    unseen = _append_missing(draft, SEEN_DUMP_LINES, marked)
+    draft.append(QUARANTINED_DUMP_LINES, checked.where(~is_imported).join(unseen, "line_id"))
+    return checked.drop("line_text")
+
+
 def import_dump(store: Store, lines: DataFrame) -> DataFrame:
     """Append the sound, new lines of a text export to the history. Returns every line's outcome."""
     with store.change() as draft:
-        accounts, profiles = draft.read(ACCOUNTS), draft.read(PROFILES)
-        checked = materialize(dump.check_dump_lines(lines, accounts, profiles))
-        is_imported = F.col("outcome") == dump.IMPORTED
-        draft.append(PROFILES, checked.where(is_imported))
-        # On a rerun the imported lines are duplicates of themselves, but need no quarantine.
-        marked = lines.withColumn("fingerprint", F.xxhash64("line_text"))
-        unseen = _append_missing(draft, SEEN_DUMP_LINES, marked)
-        draft.append(QUARANTINED_DUMP_LINES, checked.where(~is_imported).join(unseen, "line_id"))
-    return checked.drop("line_text")
+        outcomes = dump.check_profile_lines(lines, draft.read(ACCOUNTS), draft.read(PROFILES))
+        return _store_dump(draft, PROFILES, lines, outcomes)
+
+
+def import_accounts(store: Store, lines: DataFrame) -> DataFrame:
+    """`import_dump` for an export of the registry, whose accounts keep their ids."""
+    with store.change() as draft:
+        outcomes = dump.check_account_lines(lines, draft.read(ACCOUNTS))
+        return _store_dump(draft, ACCOUNTS, lines, outcomes)
 
 
 def erase(store: Store, requests: DataFrame) -> DataFrame:

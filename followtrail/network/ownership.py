@@ -26,15 +26,19 @@ def _mark(kind: str, text: Column) -> Column:
 
 
 def _marks(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every picture and link that each registered account has ever had, as `kind` and `text`."""
-    picture = picture_of("profile_pic_url")
-    own_picture = _mark("picture", F.when(~picture.endswith(PLACEHOLDER_PICTURE), picture))
-    links = F.transform(links_in("biography"), lambda link: _mark("link", link))
-    marks = (
-        profiles.select("account_id", F.inline(F.array_append(links, own_picture)))
-        .where(F.col("text") != "")
-        .distinct()
-    )
+    """Every picture and link that each registered account has ever had, as `kind` and `text`.
+
+    Most snapshots repeat the one before, so only distinct biographies are searched.
+    """
+    picture, biography = picture_of("profile_pic_url"), F.col("biography")
+    looks = profiles.select(
+        "account_id",
+        F.when(~picture.endswith(PLACEHOLDER_PICTURE), picture).alias("picture"),
+        F.when(biography.contains("://"), biography).alias("biography"),
+    ).distinct()
+    links = F.transform(F.coalesce(links_in(biography), F.array()), lambda url: _mark("link", url))
+    own = F.array_append(links, _mark("picture", F.col("picture")))
+    marks = looks.select("account_id", F.inline(own)).where(F.col("text") != "").distinct()
     registered = accounts.select(F.col("id").alias("account_id"))
     return salted_join(marks, registered, ["account_id"], spread_by="text", sized_like=profiles)
 

@@ -132,9 +132,10 @@ def in_order(
     """Add one column per measure, computed over each group of `keys` in the given order.
 
     `rows` is read more than once. If that is costly, either materialize it first or pass as
-    `sized_like` a cheaper table with the same spread of keys.
+    `sized_like` a cheaper table with the same spread of the keys, or of the leading ones.
     """
-    hot = hot_groups(rows if sized_like is None else sized_like, keys)
+    sized = rows if sized_like is None else sized_like
+    hot = hot_groups(sized, [key for key in keys if key in sized.columns])
     window = Window.partitionBy(*keys).orderBy(*order)
     windowed = {name: measure.within(window) for name, measure in measures.items()}
     if hot is None:

@@ -123,6 +123,12 @@ def load_responses(spark: SparkSession, *, store: str, lines: str, text: bool =
     ingesting.load_response_lines(Store(spark, store), rows)
 
 
+def import_accounts(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> None:
+    """Move a database text export into the registry, keeping the accounts' ids."""
+    rows = read_lines(spark, lines) if text else tables.PROFILE_DUMP.read(spark, lines)
+    ingesting.import_accounts(Store(spark, store), rows)
+
+
 def import_dump(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> None:
     """Move a database text export into the history."""
     rows = read_lines(spark, lines) if text else tables.PROFILE_DUMP.read(spark, lines)

@@ -130,13 +130,12 @@ def smoothed_followers(profiles: DataFrame, half_life: timedelta = HALF_LIFE) ->
     )
     age = F.col("micros") / life
     own_era, coming_era = F.floor(age / _ERA), F.floor((age + _RUN_UP) / _ERA)
-    eras = F.explode(F.sequence(own_era, coming_era))
     step = gain_over("follower_count", "before.follower_count")
     summed = in_order(
-        paired.withColumn("era", eras),
+        paired.withColumn("era", F.explode(F.sequence(own_era, coming_era))),
         ["account_id", "era"],
         order,
-        sized_like=rows.withColumn("era", eras),
+        sized_like=rows,
         steps=running_sum(F.coalesce(step * _weight("before.micros", life), F.lit(0.0))),
     )
     smoothed = F.col("follower_count") - F.col("steps") / _weight("micros", life)

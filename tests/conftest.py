@@ -19,9 +19,9 @@ from tests.support import settings, write_rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session that retries tasks, in a daylight-saving zone that must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -234,6 +234,20 @@ def test_dump_lines_are_imported_or_quarantined(spark, loaded):
     ]
 
 
+def test_exported_accounts_keep_their_ids(spark, loaded):
+    lines = {
+        "40\tann\t\\N\t2024-01-02 03:04:05.6": "imported",
+        "41\t\\N\tactive\t\\N": "bad_value",
+        f"42\thal\t{'x' * 51}\t\\N": "bad_value",
+        "40\tivy\tactive\t\\N": "duplicate",
+        "1\tjo\tactive\t\\N": "duplicate",
+        "\\.": "bad_line",
+    }
+    outcomes = ingesting.import_accounts(loaded, frame(spark, PROFILE_DUMP, enumerate(lines)))
+    assert rows_of(outcomes, "line_id", "outcome") == list(enumerate(lines.values()))
+    assert rows_of(loaded.read(ACCOUNTS)) == [*REGISTRY, (40, "ann", None, at("01-02 03:04:05.6"))]
+
+
 def test_erasure_reaches_responses_quarantine_and_calls(spark, loaded):
     events = [(1, "ann", NOW), (2, "ann", at("04-16")), (3, "bo", NOW)]
     fill(loaded, FETCH_CALLS, [(id, None, name, time) for id, name, time in events])

@@ -1,11 +1,21 @@
 """A job that is stopped changes nothing, and a job that is run again adds nothing."""
 
 import pytest
+from pyspark import TaskContext
 
 from followtrail.plans import commands
+from followtrail.plans.cycle import run_cycle
+from followtrail.sources.datasets import load
 from followtrail.sources.store import Store
-from followtrail.sources.tables import ACCOUNTS, FETCH_CALLS, PROFILES, RESPONSES
-from tests.support import at, attach, contents, published_lines, stop_at_commit
+from followtrail.sources.tables import (
+    ACCOUNT_BATCHES,
+    ACCOUNTS,
+    DELETE_REQUESTS,
+    FETCH_CALLS,
+    PROFILES,
+    RESPONSES,
+)
+from tests.support import assert_meets_spec, at, attach, contents, published_lines, stop_at_commit
 
 INPUTS = {"batches": "account_batches", "requests": "delete_requests", "responses": "responses"}
 JOBS = {
@@ -61,3 +71,18 @@ def test_a_cycle_stopped_after_every_step_ends_like_an_unbroken_one(spark, odd_d
     assert contents(broken) == contents(unbroken)
     leaderboard = published_lines(spark, tmp_path / "unbroken")
     assert published_lines(spark, tmp_path / "broken") == leaderboard
+
+
+def test_tasks_that_die_halfway_change_no_result(spark, store, odd_dir, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task killed by the test")
+
+    inputs = [
+        load(spark, str(odd_dir), table).mapInArrow(die_once, table.schema)
+        for table in (ACCOUNT_BATCHES, DELETE_REQUESTS, RESPONSES)
+    ]
+    attach(store, odd_dir, ACCOUNTS, PROFILES)
+    leaderboard = run_cycle(store, *inputs, str(tmp_path / "out"), at("04-15"))
+    assert_meets_spec(leaderboard, "tracking_cycle", odd_dir)
