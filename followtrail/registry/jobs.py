@@ -93,7 +93,7 @@ def last_issued_id(version: Version) -> int:
 
 def _unapplied(version: Version, rows: DataFrame, log: Table, key: str) -> DataFrame:
     applied = version.read(log).select(key).union(version.read(REPLAYED_CHANGES).select(key))
-    return rows.distinct().join(applied.dropna(), key, "left_anti")
+    return materialize(rows.distinct().join(applied.dropna(), key, "left_anti"))
 
 
 def unapplied_batches(version: Version, batches: DataFrame) -> DataFrame:

@@ -35,15 +35,15 @@ def _touched_accounts(draft: Draft, changes: DataFrame) -> DataFrame:
     everyone = accounts.join(draft.read(DECIDING_ENTRIES), "id", "left").unionByName(
         inserted.withColumn("inserted", F.lit(True)), allowMissingColumns=True
     )
-    decider = F.greatest("decider", "last")
+    is_late = F.col("last") < F.col("decider")
     backdated = F.when(F.col("inserted"), F.least("created_at", "first.received_at"))
     return upsert.with_changes(everyone, changes, "inner").select(
         "id",
         "username",
-        decider["status"].alias("status"),
+        F.when(is_late, F.col("status")).otherwise(F.col("last.status")).alias("status"),
         F.coalesce(backdated, "created_at").alias("created_at"),
         F.coalesce("inserted", F.lit(False)).alias("inserted"),
-        decider.alias("decider"),
+        F.greatest("decider", "last").alias("decider"),
     )
 
 

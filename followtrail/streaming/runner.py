@@ -13,6 +13,7 @@ from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Draft, Store, stored_days
 from followtrail.sources.tables import Table
 
+_ANY_AGE = "36500d"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,7 +26,8 @@ def arrivals(
         # Spark only streams from folders and patterns, so a single file is named by a pattern.
         folder, _, name = Folder(spark, location).uri.rpartition("/")
         location = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark ignores files that were written a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location).select(table.columns)

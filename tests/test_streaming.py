@@ -1,6 +1,7 @@
 """Streams end where their batch forms do, whatever the order, split, repeats and stops."""
 
 import json
+import os
 import random
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import pytest
 
 from followtrail.history.jobs import LATEST_SNAPSHOTS
 from followtrail.plans import commands
+from followtrail.registry.jobs import pause_vanished
 from followtrail.sources.tables import (
     ACCOUNT_BATCHES,
     ACCOUNTS,
@@ -25,6 +27,9 @@ from tests.support import (
     assert_same_rows,
     at,
     attach,
+    batch_of,
+    body_of,
+    frame,
     published_lines,
     read_rows,
     rows_of,
@@ -143,6 +148,24 @@ def test_unanswered(store, landing, odd_dir):
     assert_meets_spec(store.read(UNANSWERED_CALLS), "stream_unanswered_calls", odd_dir)
 
 
+def test_a_file_counts_however_old_it_is(store, landing, tmp_path):
+    stream = landing(commands.stream_latest, {"profiles": PROFILES})
+    stream.deliver(profiles=[snapshot(1, 1, 10, "03-01")]).start()
+    stream.deliver(profiles=[snapshot(2, 2, 10, "03-01")])
+    os.utime(tmp_path / "profiles/2.parquet", (0, 0))
+    stream.start()
+    assert rows_of(store.read(LATEST_SNAPSHOTS), "id") == [(1,), (2,)]
+
+
+def test_a_late_batch_backdates_an_account_but_leaves_its_status(store, landing):
+    stream = landing(commands.stream_upserts, {"batches": ACCOUNT_BATCHES})
+    stream.deliver(batches=[(2, at("04-02"), batch_of("ann"))]).start()
+    misses = [(id, "ann", 200, body_of(None), at("04-03")) for id in range(3)]
+    pause_vanished(store, frame(store.spark, RESPONSES, misses))
+    stream.deliver(batches=[(1, at("04-01"), batch_of("ann"))]).start()
+    assert rows_of(store.read(ACCOUNTS)) == [(1, "ann", "paused", at("04-01"))]
+
+
 def test_a_late_reading_withdraws_the_next_days_alert(store, landing):
     stream = landing(commands.stream_alerts, {"profiles": PROFILES})
     stream.deliver(profiles=[snapshot(1, 1, 1000, "03-01"), snapshot(2, 1, 1100, "03-02")]).start()
