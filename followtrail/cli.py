@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -82,4 +83,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     run, master, settings = options.pop("run"), options.pop("master"), dict(options.pop("conf"))
-    run(SparkSession.getActiveSession() or build_session(master, settings), **options)
+    tally = run(SparkSession.getActiveSession() or build_session(master, settings), **options)
+    if tally is not None:
+        print(json.dumps(tally))

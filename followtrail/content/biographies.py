@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followtrail.functions.ids import derived_id
 from followtrail.functions.json import json_object
 from followtrail.functions.text import ascii_lower, hashtags_in, mentions_in
 from followtrail.functions.time import instant, week_of
@@ -79,8 +80,7 @@ def discover_accounts(accounts: DataFrame, profiles: DataFrame, requests: DataFr
 def as_batches(handles: DataFrame, received_at: datetime) -> DataFrame:
     """Account batches that would register the handles.
 
-    A batch's id is a negative hash of its document. It cannot meet the ids of ordinary batches, and
-    a proposal that is made twice is applied once.
+    A batch's id derives from its document, so a proposal that is made twice is applied once.
     """
     chunk = F.floor((F.col("position") - 1) / ENTRIES_PER_BATCH)
     entries = F.sort_array(F.collect_list(F.struct(F.col("handle").alias("username"))))
@@ -89,7 +89,7 @@ def as_batches(handles: DataFrame, received_at: datetime) -> DataFrame:
         .groupBy(chunk)
         .agg(json_object(entries.alias("accounts")).alias("body"))
         .select(
-            F.xxhash64("body").bitwiseOR(-(2**63)).alias("batch_id"),
+            derived_id("body").alias("batch_id"),
             instant(received_at).alias("received_at"),
             "body",
         )

@@ -27,6 +27,13 @@ def tracked_fetches(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     return salted_join(fetches, owners, ["username"], spread_by="response_id", sized_like=responses)
 
 
+def silent_accounts(accounts: DataFrame, responses: DataFrame) -> DataFrame:
+    """The active accounts whose name has no response at all, with that as their `outcome`."""
+    active, answered = active_accounts(accounts), responses.select("username").distinct()
+    silent = salted_join(active, answered, ["username"], "left_anti", spread_by="account_id")
+    return silent.withColumn("outcome", F.lit(NO_RESPONSE))
+
+
 def as_snapshots(fetches: DataFrame, run_time: datetime) -> DataFrame:
     """History rows for the successful fetches.
 

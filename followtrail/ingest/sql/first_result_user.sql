@@ -1,5 +1,6 @@
 -- The keys of each user.
 -- uses: response_users
 SELECT response_id,
-       coalesce(array_to_string(list_sort(list_distinct(json_keys(user_object))), ','), '') AS user_keys
+       coalesce(array_to_string(list_sort(list_distinct(json_keys(user_object))), ','), '')
+           AS user_keys
 FROM response_users WHERE user_object IS NOT NULL

@@ -1,4 +1,7 @@
--- Each response of an active name with the lowest such account.
+-- Each response of an active name with the lowest such account, and the accounts without one.
 -- uses: extract_profiles, active_accounts
 SELECT response_id, min(account_id) AS account_id, username, outcome
 FROM extract_profiles JOIN active_accounts USING (username) GROUP BY ALL
+UNION ALL
+SELECT NULL, account_id, username, 'no_response'
+FROM active_accounts ANTI JOIN responses USING (username)

@@ -5,7 +5,8 @@ WITH last_run AS (
 ), in_run AS (
     SELECT * FROM extract_profiles WHERE fetched_at >= (SELECT triggered_at FROM last_run)
 )
-SELECT account_id, username, (SELECT run_id FROM last_run) AS run_id, count(response_id) AS attempts,
+SELECT account_id, username, (SELECT run_id FROM last_run) AS run_id,
+       count(response_id) AS attempts,
        coalesce(last(outcome ORDER BY fetched_at, response_id), 'no_response') AS last_outcome
 FROM active_accounts LEFT JOIN in_run USING (username)
 GROUP BY account_id, username HAVING count(*) FILTER (outcome = 'ok') = 0

@@ -10,5 +10,6 @@ WITH fields AS (
     QUALIFY row_number() OVER (PARTITION BY response_id, key_name ORDER BY m.id DESC) = 1
 )
 SELECT response_id, fetched_at, key_name, type, field ->> '$' AS text, count_type, count_text,
-       if(regexp_full_match(count_text, '-?[0-9]+'), try_cast(count_text AS BIGINT), NULL) AS count_value
+       if(regexp_full_match(count_text, '-?[0-9]+'), try_cast(count_text AS BIGINT), NULL)
+           AS count_value
 FROM fields LEFT JOIN counts USING (response_id, key_name)

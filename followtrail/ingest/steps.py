@@ -76,10 +76,12 @@ def drop_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses that belong to an active account, with that account and their outcome."""
+    """The active accounts' responses with their outcome, and the accounts that have none."""
     accounts, responses = load(spark, data_dir, ACCOUNTS), load(spark, data_dir, RESPONSES)
     fetches = snapshots.tracked_fetches(accounts, responses)
-    return fetches.select("response_id", "account_id", "username", "outcome")
+    silent = snapshots.silent_accounts(accounts, responses)
+    both = fetches.unionByName(silent, allowMissingColumns=True)
+    return both.select("response_id", "account_id", "username", "outcome")
 
 
 def stamp_time(

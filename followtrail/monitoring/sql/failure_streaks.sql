@@ -6,7 +6,9 @@ WITH ordered AS (
     FROM extract_profiles WHERE fetched_at IS NOT NULL
     WINDOW w AS (PARTITION BY username ORDER BY fetched_at, response_id)
 )
-SELECT first(response_id ORDER BY nth) AS first_response_id, username, min(fetched_at) AS started_at,
-       max(fetched_at) AS ended_at, count(*) AS failures, last(outcome ORDER BY nth) AS last_outcome,
+SELECT first(response_id ORDER BY nth) AS first_response_id, username,
+       min(fetched_at) AS started_at,
+       max(fetched_at) AS ended_at, count(*) AS failures,
+       last(outcome ORDER BY nth) AS last_outcome,
        last(next_at ORDER BY nth) AS recovered_at
 FROM ordered WHERE outcome <> 'ok' GROUP BY username, series HAVING count(*) >= 2

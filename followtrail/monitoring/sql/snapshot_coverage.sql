@@ -6,7 +6,8 @@ WITH due AS (
         WHERE p.account_id = a.id AND checked_at >= triggered_at AND checked_at < ends_at
     ) AS covered
     FROM accounts a JOIN run_periods
-        ON triggered_at < TIMESTAMP '2024-04-01' AND triggered_at >= coalesce(created_at, '-infinity')
+        ON triggered_at < TIMESTAMP '2024-04-01'
+            AND triggered_at >= coalesce(created_at, '-infinity')
 ), spells AS (
     SELECT *, count(*) FILTER (covered) OVER (PARTITION BY account_id ORDER BY run_number) AS spell
     FROM due
@@ -15,5 +16,6 @@ WITH due AS (
     FROM spells GROUP BY account_id, spell
 )
 SELECT account_id, coalesce(sum(runs), 0)::BIGINT AS runs_due,
-       coalesce(sum(runs - missed), 0)::BIGINT AS runs_covered, coalesce(max(missed), 0) AS longest_gap
+       coalesce(sum(runs - missed), 0)::BIGINT AS runs_covered,
+       coalesce(max(missed), 0) AS longest_gap
 FROM active_accounts LEFT JOIN counted USING (account_id) GROUP BY account_id

@@ -3,6 +3,8 @@
 `store` is the folder of the tables that the jobs maintain. `data` may be a store or a plain folder
 of `<table>.parquet`. Inputs are Parquet; with `text`, they are the landed files themselves. Where
 `responses` is optional, it defaults to those loaded into the store.
+
+Commands that take rows in return a count of what became of them, for the scheduler's log.
 """
 
 from __future__ import annotations
@@ -10,9 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from followtrail.content import jobs as content
+from followtrail.functions.ids import derived_id
+from followtrail.functions.time import instant
 from followtrail.history import jobs as history
 from followtrail.history.latest import latest_snapshots
 from followtrail.ingest import jobs as ingesting
@@ -40,6 +45,16 @@ from followtrail.streaming import registry as streamed_registry
 from followtrail.streaming.runner import arrivals
 from followtrail.trends.jobs import refresh_sketches
 
+Tally = dict[str, int]
+
+
+def _tally(rows: DataFrame, outcome: Column | str) -> Tally:
+    return dict(sorted(rows.groupBy(outcome).count().collect()))
+
+
+def _lines(spark: SparkSession, table: tables.Table, location: str, text: bool) -> DataFrame:
+    return read_lines(spark, location) if text else table.read(spark, location)
+
 
 def _batches(spark: SparkSession, location: str, text: bool) -> DataFrame:
     return read_batch_files(spark, location) if text else ACCOUNT_BATCHES.read(spark, location)
@@ -68,18 +83,28 @@ def attach(spark: SparkSession, *, store: str, table: str, location: str) -> Non
 
 def upsert(
     spark: SparkSession, *, store: str, batches: str, text: bool = False, replies: str | None = None
-) -> None:
+) -> Tally:
     """Apply account batches to the registry, and optionally write their replies as JSON."""
     target, documents = Store(spark, store), _batches(spark, batches, text)
-    registry.apply_batches(target, documents)
+    answered = registry.apply_batches(target, documents)
     if replies:
-        answers = target.read(registry.BATCH_REPLIES).join(documents, "batch_id", "left_semi")
-        registry.publish_replies(answers, replies)
+        ids = documents.select("batch_id").distinct()
+        registry.publish_replies(target.read(registry.BATCH_REPLIES).join(ids, "batch_id"), replies)
+    return _tally(answered, F.when(F.col("refused"), "refused").otherwise("accepted"))
 
 
-def delete(spark: SparkSession, *, store: str, requests: str) -> None:
+def delete(spark: SparkSession, *, store: str, requests: str) -> Tally:
     """Delete the requested accounts together with their history."""
-    registry.apply_deletes(Store(spark, store), DELETE_REQUESTS.read(spark, requests))
+    outcomes = registry.apply_deletes(Store(spark, store), DELETE_REQUESTS.read(spark, requests))
+    return _tally(outcomes, "outcome")
+
+
+def delete_names(spark: SparkSession, *, store: str, names: Sequence[str], now: datetime) -> Tally:
+    """Delete an account of each name. Repeating the command with the same time deletes no more."""
+    name = F.explode(F.lit(list(names))).alias("username")
+    asked = spark.range(1).select(name, instant(now).alias("requested_at"))
+    requests = asked.select(derived_id("username", "requested_at").alias("request_id"), "*")
+    return _tally(registry.apply_deletes(Store(spark, store), requests), "outcome")
 
 
 def replay(spark: SparkSession, *, store: str, batches: str, requests: str) -> None:
@@ -88,15 +113,15 @@ def replay(spark: SparkSession, *, store: str, batches: str, requests: str) -> N
     registry.replay_changes(Store(spark, store), *changes)
 
 
-def merge_duplicates(spark: SparkSession, *, store: str) -> None:
+def merge_duplicates(spark: SparkSession, *, store: str) -> Tally:
     """Merge the accounts that share a name, and their histories."""
-    registry.merge_duplicates(Store(spark, store))
+    return {"merged": registry.merge_duplicates(Store(spark, store)).count()}
 
 
-def pause_vanished(spark: SparkSession, *, store: str, responses: str | None = None) -> None:
+def pause_vanished(spark: SparkSession, *, store: str, responses: str | None = None) -> Tally:
     """Pause the active accounts whose profile no longer exists."""
     target = Store(spark, store)
-    registry.pause_vanished(target, _responses(target, responses))
+    return {"paused": registry.pause_vanished(target, _responses(target, responses)).count()}
 
 
 def worklist(
@@ -117,22 +142,22 @@ def worklist(
     ingesting.publish_worklist(wanted, output, target)
 
 
-def load_responses(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> None:
+def load_responses(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> Tally:
     """Load landed JSON Lines into the stored responses."""
-    rows = read_lines(spark, lines) if text else tables.RESPONSE_LINES.read(spark, lines)
-    ingesting.load_response_lines(Store(spark, store), rows)
+    rows = _lines(spark, tables.RESPONSE_LINES, lines, text)
+    return _tally(ingesting.load_response_lines(Store(spark, store), rows), "outcome")
 
 
-def import_accounts(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> None:
+def import_accounts(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> Tally:
     """Move a database text export into the registry, keeping the accounts' ids."""
-    rows = read_lines(spark, lines) if text else tables.PROFILE_DUMP.read(spark, lines)
-    ingesting.import_accounts(Store(spark, store), rows)
+    rows = _lines(spark, tables.PROFILE_DUMP, lines, text)
+    return _tally(ingesting.import_accounts(Store(spark, store), rows), "outcome")
 
 
-def import_dump(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> None:
+def import_dump(spark: SparkSession, *, store: str, lines: str, text: bool = False) -> Tally:
     """Move a database text export into the history."""
-    rows = read_lines(spark, lines) if text else tables.PROFILE_DUMP.read(spark, lines)
-    ingesting.import_dump(Store(spark, store), rows)
+    rows = _lines(spark, tables.PROFILE_DUMP, lines, text)
+    return _tally(ingesting.import_dump(Store(spark, store), rows), "outcome")
 
 
 def ingest(
@@ -142,21 +167,22 @@ def ingest(
     run_time: datetime,
     responses: str | None = None,
     starters: Sequence[str] = (),
-) -> None:
+) -> Tally:
     """Store a snapshot for each new, successful response of an active account."""
     target = Store(spark, store)
     if responses:
-        ingesting.ingest(target, RESPONSES.read(spark, responses), run_time, starters)
+        added = ingesting.ingest(target, RESPONSES.read(spark, responses), run_time, starters)
     else:
-        ingesting.ingest_loaded(target, run_time, starters)
+        added = ingesting.ingest_loaded(target, run_time, starters)
+    return {"stored": added.count()}
 
 
 def reprocess(
     spark: SparkSession, *, store: str, run_time: datetime, responses: str | None = None
-) -> None:
+) -> Tally:
     """Backfill and repair the history from raw responses."""
     target = Store(spark, store)
-    ingesting.reprocess(target, _responses(target, responses), run_time)
+    return _tally(ingesting.reprocess(target, _responses(target, responses), run_time), "action")
 
 
 def erase(spark: SparkSession, *, store: str, requests: str) -> None:

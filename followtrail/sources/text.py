@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followtrail.functions.ids import derived_id
 from followtrail.functions.time import from_utc_instant
 from followtrail.operators.ordered import with_position
 
@@ -25,11 +26,11 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_batch_files(spark: SparkSession, location: str) -> DataFrame:
     """Each file as one account batch, received when it was last modified (in UTC).
 
-    Its id is a negative hash of its path and that time, so a file is applied once until it changes.
+    Its id derives from its path and that time, so a file is applied once until it changes.
     """
     modified = F.col("_metadata.file_modification_time")
     return spark.read.text(location, wholetext=True).select(
-        F.xxhash64("_metadata.file_path", modified).bitwiseOR(-(2**63)).alias("batch_id"),
+        derived_id("_metadata.file_path", modified).alias("batch_id"),
         from_utc_instant(modified).alias("received_at"),
         F.col("value").alias("body"),
     )

@@ -6,7 +6,8 @@ WITH counts AS (
            arg_max(follower_count, nth) FILTER (month_start = DATE '2024-03-01') AS closing
     FROM readings SEMI JOIN active_accounts USING (account_id) GROUP BY account_id
 ), growths AS (
-    SELECT account_id, length(opening::VARCHAR)::INT AS tier, (closing - opening) / opening AS growth
+    SELECT account_id, length(opening::VARCHAR)::INT AS tier,
+           (closing - opening) / opening AS growth
     FROM counts WHERE opening > 0 AND closing IS NOT NULL
 )
 SELECT *, median(growth) OVER (PARTITION BY tier) AS tier_median,

@@ -32,7 +32,7 @@ def land(path, *lines):
     path.write_text("".join(f"{line}\n" for line in lines))
 
 
-def test_from_text_files_to_the_leaderboard(spark, run, tmp_path):
+def test_from_text_files_to_the_leaderboard(spark, run, tmp_path, capsys):
     response = {"response_id": 7, "username": "bo", "http_status": 200, "body": body_with_count(50)}
     land(tmp_path / "batches/first.json", json.dumps(json.loads(batch_of("bo", "ann")), indent=2))
     land(tmp_path / "dump/old.txt", "1\t1\t20\t\tAnn\t\\N\t2023-12-29 02:00:57.09")
@@ -61,6 +61,18 @@ def test_from_text_files_to_the_leaderboard(spark, run, tmp_path):
     ]
     assert sorted(published("export", "follower_count")) == [[20], [50]]
 
+    for _ in range(2):
+        run("delete-names --store ~/store --names ann zed --now 2024-04-03")
+    assert rows_of(Store(spark, str(tmp_path / "store")).read(PROFILES), "id") == [(7,)]
+    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
+        {"accepted": 1},
+        {"imported": 1},
+        {"loaded": 1, "malformed": 1},
+        {"stored": 1},
+        {"deleted": 1, "not_found": 1},
+        {},
+    ]
+
 
 def test_upkeep_of_attached_history(spark, run, odd_dir, tmp_path, capsys):
     run(f"attach --store ~/store --table profiles --location {odd_dir}/profiles.parquet")
