@@ -15,13 +15,17 @@ WITH removed AS (
     SELECT response_id, account_id, follower_count, profile_pic_url, full_name, biography,
            coalesce(fetched_at, TIMESTAMP '2024-04-15')
     FROM extract_profiles
-    JOIN (SELECT username, min(account_id) AS account_id FROM active GROUP BY username) USING (username)
+    JOIN (SELECT username, min(account_id) AS account_id FROM active GROUP BY username)
+        USING (username)
     WHERE outcome = 'ok' AND response_id NOT IN (SELECT id FROM kept)
 ), latest AS (
     SELECT * FROM history
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY checked_at DESC NULLS FIRST, id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id ORDER BY checked_at DESC NULLS FIRST, id DESC
+    ) = 1
 )
-SELECT row_number() OVER (ORDER BY follower_count DESC NULLS FIRST, username, account_id) AS list_position,
+SELECT row_number() OVER (ORDER BY follower_count DESC NULLS FIRST, username, account_id)
+           AS list_position,
        account_id, username, follower_count, profile_pic_url, full_name, biography,
        replace(strftime(checked_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS checked_at
 FROM active JOIN latest USING (account_id)
