@@ -18,25 +18,26 @@ from followtrail.registry.accounts import active_accounts
 from followtrail.sources.tables import PROFILE_FIELDS
 
 
-def _recency() -> Column:
-    return F.struct(F.col("checked_at").isNull().alias("undated"), "checked_at", "id")
+def _recency() -> list[Column | str]:
+    return [F.col("checked_at").isNull().alias("undated"), "checked_at", "id"]
 
 
 def latest_snapshots(profiles: DataFrame) -> DataFrame:
     """The newest snapshot of every account id, registered or not."""
     owned = profiles.where(F.col("account_id").isNotNull())
-    return last_per_group(owned, ["account_id"], [_recency()])
+    return last_per_group(owned, ["account_id"], _recency())
 
 
 def newer_snapshots(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that become their account's newest, with the `action` inserted or replaced."""
-    held = latest.select("account_id", _recency().alias("held"))
+    recency = F.struct(*_recency())
+    held = latest.select("account_id", recency.alias("held"))
     is_first = F.col("held").isNull()
     action = F.when(is_first, "inserted").otherwise("replaced")
     return (
         latest_snapshots(arrivals)
         .join(held, "account_id", "left")
-        .where(is_first | (_recency() > F.col("held")))
+        .where(is_first | (recency > F.col("held")))
         .select(*arrivals.columns, action.alias("action"))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.json import json_object
 from followtrail.ingest.extract import NO_RESPONSE, is_ok, response_outcomes
+from followtrail.operators.keyed import within_id_range
 from followtrail.operators.skew import salted_join
 from followtrail.registry.accounts import active_accounts
 
@@ -23,7 +24,9 @@ def unfetched_accounts(accounts: DataFrame, responses: DataFrame, runs: DataFram
     """The active accounts without a successful response since the last run was triggered."""
     last_run = F.max(F.struct("triggered_at", "run_id"))
     run_id, started = runs.agg(last_run["run_id"], last_run["triggered_at"].cast("string")).first()
-    in_run = responses.where(F.col("fetched_at") >= F.lit(started).cast("timestamp_ntz"))
+    is_in_run = F.col("fetched_at") >= F.lit(started).cast("timestamp_ntz")
+    # Parquet scans cannot skip by zoneless times, so the run's id range keeps old bodies unread.
+    in_run = within_id_range(responses, responses.where(is_in_run), "response_id").where(is_in_run)
     progress = (
         response_outcomes(in_run)
         .groupBy("username")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import day_of
+from followtrail.operators.keyed import within_id_range
 from followtrail.operators.skew import fits_broadcast
 from followtrail.sources.files import Folder
 from followtrail.sources.tables import Table
@@ -199,6 +200,8 @@ class Draft(Version):
             rows = rows.where(touching)
         else:
             key = touching.columns
+            if not fits_broadcast(touching):
+                rows = within_id_range(rows, touching, key[0])
             rows = rows.select("_file", *key).distinct().join(touching, key, "left_semi")
         folder = F.regexp_extract("_file", _FOLDER_OF_FILE, 1)
         found = {row[0] for row in rows.select(folder).distinct().collect()}

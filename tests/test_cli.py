@@ -2,11 +2,13 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from followtrail.cli import build_parser, main
+from followtrail.plans.catalog import COMMANDS, QUERIES, STEPS
 from followtrail.sources.store import Store
 from followtrail.sources.tables import ACCOUNTS, PROFILES
 from followtrail.sources.text import read_lines
@@ -107,6 +109,14 @@ def test_queries_take_their_parameters(run, odd_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "movers")["place"].to_pylist()) == {1}
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    readme, guide = ((root / name).read_text("utf-8") for name in ("README.md", "docs/queries.md"))
+    batch_commands = [name.replace("_", "-") for name in COMMANDS if not name.startswith("stream")]
+    assert [name for name in batch_commands if name not in readme] == []
+    assert [name for name in QUERIES | STEPS if f"`{name}`" not in guide] == []
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["thin", "--store", "somewhere"])
