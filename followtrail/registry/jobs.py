@@ -106,11 +106,14 @@ def unapplied_requests(version: Version, requests: DataFrame) -> DataFrame:
     return _unapplied(version, requests, DELETE_OUTCOMES, "request_id")
 
 
-def answer_batches(draft: Draft, batches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Log how the batches fare against the draft's registry, and return their replies."""
+def answer_batches(draft: Draft, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log how the batches fare against the draft's registry. Returns their changes and replies."""
+    entries = materialize(read_entries(batches))
+    changes = materialize(upsert.collapse_entries(entries))
     draft.append(QUARANTINED_ENTRIES, unusable_entries(entries, batches))
-    outcomes = draft.append(ENTRY_OUTCOMES, upsert.entry_outcomes(entries, draft.read(ACCOUNTS)))
-    return draft.append(BATCH_REPLIES, upsert.batch_replies(batches, entries, outcomes))
+    judged = upsert.entry_outcomes(entries, changes, draft.read(ACCOUNTS))
+    outcomes = draft.append(ENTRY_OUTCOMES, judged)
+    return changes, draft.append(BATCH_REPLIES, upsert.batch_replies(batches, entries, outcomes))
 
 
 def apply_batches(store: Store, batches: DataFrame) -> DataFrame:
@@ -120,9 +123,7 @@ def apply_batches(store: Store, batches: DataFrame) -> DataFrame:
         fresh = unapplied_batches(draft, batches)
         if fresh.isEmpty():
             return BATCH_REPLIES.read(store.spark)
-        entries = materialize(read_entries(fresh))
-        replies = answer_batches(draft, fresh, entries)
-        changes = upsert.collapse_entries(entries)
+        changes, replies = answer_batches(draft, fresh)
         merged = upsert.upsert_accounts(draft.read(ACCOUNTS), changes, last_issued_id(draft))
         draft.replace(ACCOUNTS, merged)
     return replies

@@ -24,6 +24,10 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_entries(load(spark, data_dir, ACCOUNT_BATCHES)))
 
 
+def _outcomes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    return upsert.entry_outcomes(entries, upsert.collapse_entries(entries), accounts)
+
+
 def list_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered account, newest first."""
     output = scratch_location(spark, "accounts")
@@ -48,13 +52,13 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch entry adds an account, updates one or is rejected, and why."""
-    return upsert.entry_outcomes(_entries(spark, data_dir), load(spark, data_dir, ACCOUNTS))
+    return _outcomes(_entries(spark, data_dir), load(spark, data_dir, ACCOUNTS))
 
 
 def upsert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to each batch: how many names it adds and how many it skips."""
     entries = _entries(spark, data_dir)
-    outcomes = upsert.entry_outcomes(entries, load(spark, data_dir, ACCOUNTS))
+    outcomes = _outcomes(entries, load(spark, data_dir, ACCOUNTS))
     batches = load(spark, data_dir, ACCOUNT_BATCHES)
     replies = materialize(upsert.batch_replies(batches, entries, outcomes))
     jobs.publish_replies(replies, scratch_location(spark, "replies"))

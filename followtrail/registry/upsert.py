@@ -67,9 +67,9 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, last_id: int) -> Da
     return update_status(accounts, changes).unionByName(inserted)
 
 
-def entry_outcomes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+def entry_outcomes(entries: DataFrame, changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Whether each entry added an account, updated one or was rejected, and the reason."""
-    inserts = new_names(collapse_entries(entries), accounts).select(
+    inserts = new_names(changes, accounts).select(
         "first.batch_id", "first.entry_index", F.lit(True).alias("inserts")
     )
     rejected, updates = F.col("verdict") != VALID, F.col("inserts").isNull()

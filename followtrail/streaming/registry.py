@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.registry import jobs, upsert
-from followtrail.registry.batches import read_entries
 from followtrail.sources.scratch import materialize
 from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import ACCOUNTS, Table
@@ -48,10 +47,8 @@ def _touched_accounts(draft: Draft, changes: DataFrame) -> DataFrame:
 
 
 def _merge_batches(draft: Draft, batches: DataFrame) -> None:
-    fresh = jobs.unapplied_batches(draft, batches)
-    entries = materialize(read_entries(fresh))
-    jobs.answer_batches(draft, fresh, entries)
-    touched = materialize(_touched_accounts(draft, upsert.collapse_entries(entries)))
+    changes, _ = jobs.answer_batches(draft, jobs.unapplied_batches(draft, batches))
+    touched = materialize(_touched_accounts(draft, changes))
     draft.merge(ACCOUNTS, touched, ["id"])
     draft.merge(DECIDING_ENTRIES, touched, ["id"])
 
