@@ -9,7 +9,7 @@ from followtrail.functions.json import json_object
 from followtrail.functions.time import iso_text
 from followtrail.operators.keyed import within_id_range
 from followtrail.operators.ordered import in_order, row_number
-from followtrail.operators.skew import salted_join
+from followtrail.operators.skew import measured, salted_join
 from followtrail.registry.accounts import lookup_account
 from followtrail.sources.tables import PROFILE_FIELDS
 
@@ -19,7 +19,8 @@ def account_history(accounts: DataFrame, profiles: DataFrame, username: str) ->
 
     An account without snapshots gives one row with null snapshot columns.
     """
-    found = lookup_account(accounts, username).select(F.col("id").alias("account_id"), "status")
+    named = lookup_account(accounts, username)
+    found = measured(named.select(F.col("id").alias("account_id"), "status"))
     nearby = within_id_range(profiles, found, "account_id").withColumnRenamed("id", "snapshot_id")
     numbered = in_order(
         salted_join(nearby, found, ["account_id"], spread_by="snapshot_id"),

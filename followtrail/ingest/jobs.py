@@ -17,6 +17,7 @@ from followtrail.ingest.extract import is_ok
 from followtrail.ingest.snapshots import as_snapshots, compare_with_history, tracked_fetches
 from followtrail.ingest.worklist import DEFAULT_TARGET, with_payload
 from followtrail.operators.keyed import not_yet_stored
+from followtrail.operators.skew import measured
 from followtrail.registry.jobs import bootstrap
 from followtrail.sources.listings import publish_lines
 from followtrail.sources.scratch import materialize
@@ -82,7 +83,8 @@ def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFra
         fetches = tracked_fetches(draft.read(ACCOUNTS), responses)
         rebuilt = materialize(as_snapshots(fetches, run_time))
         compared = materialize(compare_with_history(rebuilt, draft.read(PROFILES)))
-        draft.merge(PROFILES, compared.where(F.col("action") != "unchanged"), ["id"])
+        draft.merge(PROFILES, measured(compared.where(F.col("action") == "corrected")), ["id"])
+        draft.append(PROFILES, compared.where(F.col("action") == "inserted"))
     return compared
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import instant
 from followtrail.ingest.extract import NO_RESPONSE, is_ok, response_outcomes, with_profile
 from followtrail.operators.keyed import within_id_range
-from followtrail.operators.skew import salted_join
+from followtrail.operators.skew import measured, salted_join
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources.tables import PROFILE_FIELDS, PROFILES
 
@@ -56,7 +56,8 @@ def compare_with_history(snapshots: DataFrame, profiles: DataFrame) -> DataFrame
         .when(F.col("stored") == whole_row, "unchanged")
         .otherwise("corrected")
     )
-    return snapshots.join(stored, "id", "left").select(*PROFILES.columns, action.alias("action"))
+    compared = snapshots.join(measured(stored), "id", "left")
+    return compared.select(*PROFILES.columns, action.alias("action"))
 
 
 def ingest_summary(accounts: DataFrame, responses: DataFrame) -> DataFrame:

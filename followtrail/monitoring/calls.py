@@ -57,14 +57,15 @@ def fetch_latency(
 def vendor_usage(calls: DataFrame, runs: DataFrame) -> DataFrame:
     """Calls, repeats and names by day and origin, with subtotals under `all`.
 
-    Every call for a name after its first of the day is a repeat, whatever the origin.
+    Every call for a name after its first of the day is a repeat, whatever the origin. Once calls
+    are counted by name, day and origin, each name's few rows are brought together, and its repeats
+    and subtotals need no further shuffle.
     """
     origin = (
         F.when(F.col("run_id").isNull(), "on_demand")
         .when(F.col("started_by").isin("cron", "manual"), F.col("started_by"))
         .otherwise("unknown")
     )
-    # At most one row per origin is left in each of these windows.
     has_first_call = F.col("first") == F.min("first").over(Window.partitionBy("username", "day"))
     with_runs = salted_join(
         calls.distinct(), runs, ["run_id"], "left", spread_by="call_id", sized_like=calls
@@ -73,21 +74,26 @@ def vendor_usage(calls: DataFrame, runs: DataFrame) -> DataFrame:
         with_runs.withColumns({"day": day_of("sent_at").cast("string"), "origin": origin})
         .groupBy("username", "day", "origin")
         .agg(F.count("*").alias("calls"), F.min(F.struct("sent_at", "call_id")).alias("first"))
+        .repartition("username")
         .withColumn("repeats", F.col("calls") - has_first_call.cast("int"))
     )
+    with_subtotals = (
+        by_name.withColumn("day", F.explode(F.array("day", F.lit(ALL))))
+        .withColumn("origin", F.explode(F.array("origin", F.lit(ALL))))
+        .groupBy("username", "day", "origin")
+        .agg(F.sum("calls").alias("calls"), F.sum("repeats").alias("repeats"))
+    )
     # This row counts for nothing, but gives a grand total even if there are no calls.
     nothing = calls.sparkSession.range(1).withColumns(
         {"day": F.lit(ALL), "origin": F.lit(ALL), "calls": F.lit(0), "repeats": F.lit(0)}
     )
     return (
-        by_name.withColumn("day", F.explode(F.array("day", F.lit(ALL))))
-        .withColumn("origin", F.explode(F.array("origin", F.lit(ALL))))
-        .unionByName(nothing, allowMissingColumns=True)
+        with_subtotals.unionByName(nothing, allowMissingColumns=True)
         .groupBy("day", "origin")
         .agg(
             F.sum("calls").alias("calls"),
             F.sum("repeats").alias("repeat_calls"),
-            F.count_distinct("username").alias("usernames"),
+            F.count("username").alias("usernames"),
         )
     )
 

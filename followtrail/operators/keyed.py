@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.operators.skew import salted_join
+from followtrail.operators.skew import measured, salted_join
 
 
 def last_per_group(
@@ -33,7 +33,7 @@ def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose id is not in `stored`. `rows` is read twice and must not repeat an id."""
-    taken = within_id_range(stored, rows, key).select(key)
+    taken = measured(within_id_range(stored, rows, key).select(key))
     return rows.join(taken, key, "left_anti").select(rows.columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.session import shuffle_partitions
+from followtrail.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.followtrail.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -42,6 +43,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with their true size known, for a join side that a filter has probably made small.
+
+    Spark's estimates ignore filters, and it would shuffle the other side before finding out.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """The groups that exceed the session's limit, or None if there are none.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.operators.skew import salted_join
+from followtrail.operators.skew import measured, salted_join
 from followtrail.registry.accounts import is_active
 
 
@@ -22,7 +22,7 @@ def duplicate_usernames(accounts: DataFrame) -> DataFrame:
 
 def account_merges(accounts: DataFrame) -> DataFrame:
     """Each surplus `account_id` with its `survivor_id`, the lowest id of the same name."""
-    survivors = duplicate_usernames(accounts).select("username", "first_id")
+    survivors = measured(duplicate_usernames(accounts).select("username", "first_id"))
     return (
         salted_join(accounts, survivors, ["username"], spread_by="id")
         .where(F.col("id") != F.col("first_id"))

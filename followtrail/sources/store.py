@@ -164,7 +164,8 @@ class Draft(Version):
         keys = rows.select(*key)
         old = self._folders_holding(table, keys)
         others = self._read(table, old).join(keys, list(key), "left_anti")
-        self._write_over(table, old, others.unionByName(rows.select(table.columns)), in_place=False)
+        merged = others.unionByName(rows.select(table.columns))
+        self._write_over(table, old, merged, in_place=fits_broadcast(keys))
 
     def take_unseen(self, table: Table, reader: str) -> DataFrame:
         """The rows of the folders that the table has gained since the reader's last call."""
