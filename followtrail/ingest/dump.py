@@ -58,7 +58,9 @@ def _typed(text: Column, data_type: str) -> Column:
 
 def _is_bad(name: str, text: Column) -> Column:
     is_unread = F.col(name).isNull() & (text.isNotNull() | F.lit(name in _REQUIRED))
-    return is_unread | (F.length(text) > _MAX_LENGTHS[name]) if name in _MAX_LENGTHS else is_unread
+    if name not in _MAX_LENGTHS:
+        return is_unread
+    return is_unread | (F.length(text) > _MAX_LENGTHS[name])
 
 
 def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:

@@ -159,7 +159,8 @@ def replay_changes(store: Store, batches: DataFrame, requests: DataFrame) -> Non
     with store.change() as draft:
         batches, requests = unapplied_batches(draft, batches), unapplied_requests(draft, requests)
         draft.append(REPLAYED_CHANGES, batches.unionByName(requests, allowMissingColumns=True))
-        accounts, entries = draft.read(ACCOUNTS), read_entries(batches)
+        accounts, entries = draft.read(ACCOUNTS), materialize(read_entries(batches))
+        draft.append(QUARANTINED_ENTRIES, unusable_entries(entries, batches))
         replayed = replay.replay_registry(accounts, entries, requests, last_issued_id(draft))
         draft.replace(ACCOUNTS, replayed)
         gone = accounts.select("id").join(draft.read(ACCOUNTS), "id", "left_anti")

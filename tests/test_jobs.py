@@ -171,6 +171,15 @@ def test_a_deleted_id_is_not_issued_again(spark, loaded):
     assert rows_of(loaded.read(ACCOUNTS))[-1] == (8, "gus", "active", NOW)
 
 
+def test_a_replay_gives_a_returning_name_a_fresh_account(spark, loaded):
+    batches = [(1, at("04-16"), batch_of("ann")), (2, NOW, batch_of("bo")), (3, NOW, "{")]
+    requests = deletes(spark, "ann", "bo")
+    registry.replay_changes(loaded, frame(spark, ACCOUNT_BATCHES, batches), requests)
+    assert rows_of(loaded.read(ACCOUNTS)) == [*REGISTRY[2:], (8, "ann", "active", at("04-16"))]
+    assert rows_of(loaded.read(PROFILES)) == HISTORY[4:]
+    assert rows_of(loaded.read(registry.QUARANTINED_ENTRIES), "body") == [("{",)]
+
+
 def test_merging_moves_snapshots_to_the_lowest_id(loaded):
     fill(loaded, ACCOUNTS, [(8, "ann", "paused", NOW)])
     fill(loaded, PROFILES, [snapshot(10, 8, 1, "02-05"), snapshot(11, 99, 1, "02-05")])
