@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from followtrail.session import settings
 from followtrail.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "FOLLOWTRAIL_LOCAL_SCRATCH"
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
@@ -19,14 +23,15 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may go without one; it then uses the machine's temporary folder.
+    Only a session without executors of its own may go without one. It then uses the folder that the
+    application names in the environment, or else its warehouse.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
@@ -53,9 +58,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` now and read them back, which cuts their lineage.
 
     Unlike a checkpoint, a written table gives later plans its true size and lets them read only
-    the columns they use. `spark` is the session that reads them, by default their own.
+    the columns they use. The shuffle files that led to it are freed at once. `spark` is the session
+    that reads the rows, by default their own.
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from followtrail.operators.skew import HOT_GROUP_SETTING
-from followtrail.session import build_session
+from followtrail.session import build_session, settings
 from followtrail.sources.store import Store
 from followtrail.sources.tables import INPUT_TABLES
 from tests.odd_tables import write_odd_tables
-from tests.support import settings, write_rows
+from tests.support import write_rows
 
 
 @pytest.fixture(scope="session")

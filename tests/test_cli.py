@@ -9,6 +9,7 @@ import pytest
 
 from followtrail.cli import build_parser, main
 from followtrail.plans.catalog import COMMANDS, QUERIES, STEPS
+from followtrail.session import settings
 from followtrail.sources.store import Store
 from followtrail.sources.tables import ACCOUNTS, PROFILES
 from followtrail.sources.text import read_lines
@@ -18,7 +19,6 @@ from tests.support import (
     published_lines,
     read_rows,
     rows_of,
-    settings,
     spec_rows,
 )
 

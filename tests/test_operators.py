@@ -14,7 +14,8 @@ from followtrail.operators import ordered
 from followtrail.operators.asof import asof_join
 from followtrail.operators.ranks import distribution, median, percentile
 from followtrail.operators.skew import HOT_GROUP_SETTING, hot_groups, salted_join
-from tests.support import assert_same_rows, rows_of, settings
+from followtrail.session import settings
+from tests.support import assert_same_rows, rows_of
 
 few_examples = hypothesis_settings(
     max_examples=8,
