@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,7 +54,14 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _store(rows: DataFrame, location: str, compression: str | None) -> None:
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(location, compression=compression)
+
+
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` now and read them back, which cuts their lineage.
 
     Unlike a checkpoint, a written table gives later plans its true size and lets them read only
@@ -63,6 +70,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(location)
+    _store(rows, location, compression)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and discard all other scratch space that it took."""
+    location = scratch_location(spark, "rows")
+    with scratch_scope():
+        _store(rows := build(), location, None)
     return spark.read.schema(rows.schema).parquet(location)
