@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.llm.mixing import repeating_weights
 from followtrail.llm.packing.tokens import token_pieces
+from followtrail.llm.quality.classifier import QualityModel, train_quality_model
+from followtrail.llm.tables import DOCUMENTS, LABELS
+from followtrail.sources.datasets import load
 
 SEQUENCE_LENGTH = 4096
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -19,6 +22,17 @@ MIXTURE_SCALE = 1.5
 MOST_COPIES = 2
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third that no model learns from, to measure it on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that a data folder's labelled documents teach, but for the held-out ones."""
+    labels = load(spark, data_dir, LABELS).where(~is_held_out())
+    return train_quality_model(load(spark, data_dir, DOCUMENTS), labels)
+
+
 def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces. The folder defaults to the variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
