@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followtrail.llm.dedup.exact_repeats import remove_repeated_bytes
+from followtrail.llm.dedup.fuzzy_passages import remove_passages
+from followtrail.llm.dedup.jaccard_join import JaccardJoin
 from followtrail.llm.mixing import plan_mixture, word_count
 from followtrail.llm.packing.sequences import pack_pieces
-from followtrail.llm.recipe import SEQUENCE_LENGTH, mixture_options, sequence_pieces
+from followtrail.llm.recipe import (
+    SEQUENCE_LENGTH,
+    is_held_out,
+    mixture_options,
+    quality_model,
+    sequence_pieces,
+)
+from followtrail.llm.search.adaptive_index import AdaptiveIndex
+from followtrail.llm.search.voronoi_join import exact_top_k
 from followtrail.llm.sharding import assign_shards, shard_of
-from followtrail.llm.tables import DOCUMENTS
+from followtrail.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from followtrail.llm.warc.pages import archive_pages, restore_pages, sha1_base32
 from followtrail.sources.datasets import load
-from followtrail.sources.scratch import materialize
+from followtrail.sources.scratch import materialize, scratch_location
 
 
 def _utf8(column: str) -> Column:
@@ -45,3 +59,67 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mixture(sizes, **mixture_options(F.col("size")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and predicted label, and whether training left it out."""
+    score = quality_model(spark, data_dir).score("text").alias("score")
+    scored = load(spark, data_dir, DOCUMENTS).select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
+    """How much of each document lies in long repeated strings, with a digest of what remains."""
+    size = F.octet_length(_utf8("text")).cast("bigint")
+    return remove_repeated_bytes(load(spark, data_dir, DOCUMENTS), min_bytes).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near duplicates, and its class of documents with equal sets."""
+    return JaccardJoin(load(spark, data_dir, DOCUMENTS)).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that earlier ones have, and where those came from."""
+    cleaned = remove_passages(load(spark, data_dir, DOCUMENTS))
+    return cleaned.select("doc_id", "removed_words", "text", "passages")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and report each page's payload as it is read back."""
+
+    def summary(payload: Column) -> Column:
+        return F.struct(
+            F.length(payload).cast("bigint").alias("payload_bytes"),
+            sha1_base32(payload).alias("payload_digest"),
+        )
+
+    location = scratch_location(spark, "archives")
+    archive_pages(load(spark, data_dir, PAGES), location, datetime.now(UTC))
+    restored = restore_pages(spark, location, summary)
+    return restored.select("page_id", "content.*", "record_type", "refers_to")
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The k best integer inner products, in steps of 1/256, for ids divisible by `every`."""
+
+    def quantized(x: Column) -> Column:
+        return F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256))
+
+    vectors = load(spark, data_dir, EMBEDDINGS)
+    vectors = vectors.withColumn("embedding", F.transform("embedding", quantized))
+    return exact_top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def approximate_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
+    """The k best inner products that an index of all vectors finds for ids divisible by `every`."""
+    vectors = load(spark, data_dir, EMBEDDINGS)
+    return AdaptiveIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
