@@ -151,14 +151,13 @@ def _lengthen_anchors(segments: DataFrame, length: int, width: int) -> DataFrame
     reach = F.sequence(F.floor((anchor - windows + 1) / width), F.floor(anchor / width))
     last = (anchor - F.col("part") * width).cast("int")
     first, stop = F.greatest(last - width + 1, F.lit(0)), F.least(last + 1, windows)
-    return segments.withColumn("part", F.explode(reach)).withColumns(
-        {
-            "key": F.xxhash64("part", F.substring("data", last + 1, length - width + 1)),
-            "start": F.col("start") + first,
-            "anchor": anchor - first,
-            "data": F.substring("data", first + 1, stop - first + length - 1),
-        }
-    )
+    parts = {
+        "key": F.xxhash64("part", F.substring("data", last + 1, length - width + 1)),
+        "start": F.col("start") + first,
+        "anchor": anchor - first,
+        "data": F.substring("data", first + 1, stop - first + length - 1),
+    }
+    return segments.withColumn("part", F.explode(reach)).withColumns(parts).drop("part")
 
 
 def _blocks(segments: DataFrame, length: int, block_segments: int) -> DataFrame:
