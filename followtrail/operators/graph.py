@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.operators.skew import hot_groups, join_around, salted_join
-from followtrail.sources.scratch import materialize
+from followtrail.sources.scratch import materialize, materialized_alone
 
 # A multiple of the lengths of short cycles (2, 3, 4 and 6), which extrapolation solves exactly.
 _RANK_STEPS = 12
@@ -79,6 +79,7 @@ def _final_groups(nodes: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     return named.select("node", F.col("name").alias("group"), "size")
 
 
+@materialized_alone
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `group`, the lowest node it is connected to, and that group's `size`.
 
@@ -98,7 +99,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _community_moves(graph: _Graph, total: float) -> DataFrame:
-    """Each community's next `group` and the modularity `gain` of going there.
+    """Each community's next `group`.
 
     A community turns to the neighbour it is most densely tied to. It joins that neighbour if this
     is the larger one and stays put itself, so communities only ever grow along an edge.
@@ -114,28 +115,27 @@ def _community_moves(graph: _Graph, total: float) -> DataFrame:
         (observed / expected).alias("density"),
         lot.alias("lot"),
         F.when(own < other, F.col("target")).alias("host"),
-        (2 * (observed - expected)).alias("gain"),
     )
     wishes = (
         graph.with_both_ends(volumes)
         .groupBy(F.col("source").alias("target"))
         .agg(F.max(F.when(~_is_loop() & (observed > expected), offer)).alias("best"))
-        .select("target", F.coalesce("best.host", "target").alias("source"), "best.gain")
+        .select("target", F.coalesce("best.host", "target").alias("source"))
     )
     restless = wishes.where(~_is_loop()).select(F.col("target").alias("source"), F.lit(True))
     moves = ~_is_loop() & F.col("restless").isNull()
     return graph.join(wishes, restless.toDF("source", "restless")).select(
         F.col("target").alias("node"),
         F.when(moves, F.col("source")).otherwise(F.col("target")).alias("group"),
-        F.when(moves, F.col("gain")).otherwise(0.0).alias("gain"),
     )
 
 
-def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
+@materialized_alone
+def communities(links: DataFrame) -> DataFrame:
     """Each linked `node` with its community's lowest node as `group`, and the community's `size`.
 
     `links` is the result of `undirected`. Neighbouring communities merge greedily by modularity,
-    many at a time, until a pass gains less than `min_gain`. Every community is connected, and the
+    many at a time, until no merger would raise it further. Every community is connected, and the
     same links always give the same result.
     """
     graph, passes = _Graph(links), []
@@ -143,13 +143,14 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     total = graph.links.agg(F.sum("weight")).first()[0]
     while total:
         moves = materialize(_community_moves(graph, total))
-        passes.append(moves.drop("gain"))
-        if moves.agg(F.sum("gain")).first()[0] <= min_gain:
+        passes.append(moves)
+        if moves.where("node != group").isEmpty():
             break
         graph = _Graph(graph.contracted(moves))
     return _final_groups(nodes, passes)
 
 
+@materialized_alone
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:

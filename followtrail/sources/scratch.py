@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +81,13 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
     with scratch_scope():
         _store(rows := build(), location, None)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialized_alone(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """`materialize_alone` as a decorator, for a function whose first argument is a DataFrame."""
+
+    @wraps(function)
+    def stored(rows: DataFrame, *arguments, **options) -> DataFrame:
+        return materialize_alone(rows.sparkSession, lambda: function(rows, *arguments, **options))
+
+    return stored
