@@ -21,6 +21,7 @@ from followtrail.sources.scratch import materialize
 TILE_ROWS = 2_048
 
 _MIN_BITS = 4
+_DEEPEST_LEVEL = 2
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -37,17 +38,25 @@ def _best_in_cell(cell: pa.Table) -> pa.Table:
     return pa.table({"id": ids[seekers], "partner": partners, "similarity": best})
 
 
-def _with_buckets(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
+def _same_side_chance(similarity: float) -> float:
+    return 1 - math.acos(similarity) / math.pi
+
+
+def _placed(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
+    """Each vector with its `bucket` in each table."""
+
     def buckets(batch: pa.Array) -> pa.Array:
         points = _matrix(batch)
         planes = np.random.default_rng(seed).normal(size=(points.shape[1], tables * bits))
         sides = (points @ planes > 0).reshape(len(points), tables, bits)
-        numbers = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        weights = np.random.default_rng(seed).integers(2**63, size=bits + tables)
+        numbers = sides @ weights[:bits] + weights[bits:]
         starts = np.arange(0, numbers.size + 1, tables, dtype=np.int32)
         return pa.ListArray.from_arrays(starts, numbers.ravel())
 
     hashed = F.arrow_udf(ship_by_value(buckets), "array<bigint>")
-    return vectors.withColumn("buckets", hashed("vector"))
+    stored = materialize(vectors.select("id", "vector", "seeks", hashed("vector").alias("bucket")))
+    return stored.withColumn("bucket", F.explode("bucket"))
 
 
 def _cell(seeker_tile: Column, member_tile: Column) -> Column:
@@ -90,29 +99,29 @@ def best_partners(
 ) -> DataFrame:
     """For each `id` and unit `vector`, a `partner` with a cosine `similarity` above the minimum.
 
-    Except with `miss_chance`, the partner is within `tolerance` of the best possible one. Vectors
-    that a first quick look already pairs that closely stop seeking, which keeps a crowd of near
-    copies from being compared with itself in full.
+    Except with `miss_chance`, the partner is within `tolerance` of the best possible one. A first
+    quick look gives most vectors of a crowd a good partner, and then only one that is better by the
+    tolerance matters. Where none can be, the vector stops seeking. Otherwise its buckets are split
+    by as many more planes as so close a partner withstands, which breaks the crowd apart.
     """
     vectors = materialize(vectors)
-    size = vectors.count()
-    bits = max(_MIN_BITS, math.ceil(math.log2(1 + 2 * size / tile_rows)))
-    collision = (1 - math.acos(min_similarity) / math.pi) ** bits
+    bits = max(_MIN_BITS, math.ceil(math.log2(1 + 2 * vectors.count() / tile_rows)))
+    collision = _same_side_chance(min_similarity) ** bits
     tables = math.ceil(math.log(miss_chance) / math.log1p(-collision))
-    hashed = materialize(_with_buckets(vectors, tables, bits, seed))
-
-    first_table = {"bucket": F.col("buckets")[0], "seeks": F.lit(True)}
-    glance = _search(hashed.withColumns(first_table), tile_rows, whole_buckets=False)
-    settled = materialize(glance.where(F.col("similarity") >= max(1 - tolerance, min_similarity)))
-    all_tables = hashed.join(settled, "id", "left").select(
-        "id",
-        "vector",
-        F.col("partner").isNull().alias("seeks"),
-        F.explode("buckets").alias("bucket"),
-    )
+
+    everyone = _placed(vectors.withColumn("seeks", F.lit(True)), 1, bits, seed)
+    found = materialize(_search(everyone, tile_rows, whole_buckets=False))
+    # Each level needs a partner at half the angle or less, so it takes twice the planes.
+    needed = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
+    halvings = F.floor(F.log2(math.acos(min_similarity) / F.acos(needed)))
+    level = F.when(needed < 1, F.least(F.greatest(halvings, F.lit(0)), F.lit(_DEEPEST_LEVEL)))
+    levels = found.select("id", level.alias("level"))
+    for (depth,) in sorted(levels.select("level").dropna().distinct().collect()):
+        seeking = vectors.join(levels, "id").withColumn("seeks", F.col("level").eqNullSafe(depth))
+        placed = _placed(seeking, tables, bits << depth, seed + 1 + depth)
+        found = found.unionByName(_search(placed, tile_rows, whole_buckets=True))
     return (
-        settled.unionByName(_search(all_tables, tile_rows, whole_buckets=True))
-        .where(F.col("similarity") >= min_similarity)
+        found.where(F.col("similarity") >= min_similarity)
         .groupBy("id")
         .agg(F.max(F.struct("similarity", "partner")).alias("best"))
         .select("id", "best.partner", F.least("best.similarity", F.lit(1.0)).alias("similarity"))

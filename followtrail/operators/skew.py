@@ -21,6 +21,7 @@ _DRAWS_AT_LIMIT = 1_000
 _SALTS_PER_PARTITION = 8
 # A table of at most this many bytes per row of the limit, 4 MB by default, is one task's work.
 _SMALL_BYTES_PER_ROW = 40
+_ROWS_PER_LANE = 100
 
 
 @dataclass(frozen=True)
@@ -51,28 +52,29 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotGroups | None:
     """The groups that exceed the session's limit, or None if there are none.
 
     Sizes are estimated in one pass over the key columns. They only decide how work is laid out, so
     an error in them cannot change a result. At most two groups per shuffle partition are singled
     out: any further one is smaller than half an average partition and needs no help.
+    If the groups are counted already, with a row each, `counts` names the column of their sizes.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    if _estimated_bytes(rows) <= limit * _SMALL_BYTES_PER_ROW:
+    if counts is None and _estimated_bytes(rows) <= limit * _SMALL_BYTES_PER_ROW:
         return None
-    fraction, partitions = min(1.0, _DRAWS_AT_LIMIT / limit), shuffle_partitions(spark)
-    group = F.xxhash64(*keys)
-    sizes = dict(
-        rows.select(group.alias("group"))
-        .sample(fraction=fraction, seed=0)
-        .rollup("group")
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(1 + 2 * partitions)
-    )
+    group, partitions = F.xxhash64(*keys), shuffle_partitions(spark)
+    if counts is None:
+        fraction = min(1.0, _DRAWS_AT_LIMIT / limit)
+        drawn = rows.select(group.alias("group")).sample(fraction=fraction, seed=0)
+        sized = drawn.rollup("group").agg((F.count("*") / fraction).alias("size"))
+    else:
+        large = rows.select(F.when(F.col(counts) > limit, group).alias("group"), counts)
+        sized = large.rollup("group").agg(F.sum(counts).alias("size"))
+    # The total has no group and is the largest size, so it is put in last.
+    largest = sized.where(F.col("size") > limit).orderBy(F.desc("size")).take(1 + 2 * partitions)
+    sizes = dict(reversed(largest))
     total = sizes.pop(None, 0)
     if not sizes:
         return None
@@ -119,3 +121,27 @@ def join_around(
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def pairing_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: Column | str
+) -> DataFrame:
+    """An inner join for keys that many rows have on both sides. `left` is read twice.
+
+    A few thousand such rows make millions of pairs, long before their key counts as hot. So every
+    key's left rows are dealt into small lanes, each of which meets the right rows in its own task.
+    """
+    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("_lanes"))
+    crowded = materialize(lanes.where("_lanes > 1"))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    partitions = shuffle_partitions(left.sparkSession)
+    count = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(_SALTS_PER_PARTITION * partitions))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        sized = salted_join(rows, crowded, keys, "left", spread_by=F.struct(*rows.columns))
+        # A stated number of partitions is not merged again for being small before the join.
+        return sized.withColumn("_lane", lane).drop("_lanes").repartition(partitions, *keys, "_lane")
+
+    one, every = F.pmod(F.xxhash64(spread_by), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return dealt(left, one).join(dealt(right, every), [*keys, "_lane"]).drop("_lane")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.text import ascii_lower
+from followtrail.operators.skew import pairing_join
 from followtrail.sources.scratch import materialize
 
 
@@ -29,7 +30,8 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
         .hint("merge")
     )
     other_rests = rests.withColumnRenamed("plain", "other")
-    replaced = rests.join(other_rests, ["rest", "at"]).where(F.col("plain") < F.col("other"))
+    replaced = pairing_join(rests, other_rests, ["rest", "at"], spread_by="plain")
+    replaced = replaced.where(F.col("plain") < F.col("other"))
     shorter = forms.select(F.col("plain").alias("other"))
     dropped = rests.join(shorter, F.col("rest") == F.col("other"))
     return replaced.select("plain", "other").union(dropped.select("plain", "other").distinct())
@@ -41,11 +43,11 @@ def lookalike_usernames(accounts: DataFrame) -> DataFrame:
     names = materialize(distinct.withColumn("plain", plain_form("username")))
     forms = names.groupBy("plain").count()
     same = forms.where(F.col("count") > 1).select("plain", F.col("plain").alias("other"))
-    pairs = same.union(_one_edit_apart(forms.select("plain")))
+    pairs = materialize(same.union(_one_edit_apart(forms.select("plain"))))
     distance = (F.col("plain") != F.col("other")).cast("int")
+    named = pairing_join(names, pairs, ["plain"], spread_by="username")
     return (
-        pairs.join(names, "plain")
-        .join(names.toDF("other_name", "other"), "other")
+        pairing_join(names.toDF("other_name", "other"), named, ["other"], spread_by="other_name")
         .where((distance == 1) | (F.col("username") < F.col("other_name")))
         .select(
             F.least("username", "other_name").alias("username_a"),

@@ -6,9 +6,12 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from followtrail.network import queries
+from followtrail.operators import similarity
 from followtrail.operators.graph import communities, connected_components, pagerank, undirected
 from followtrail.operators.similarity import best_partners
 from followtrail.sources.tables import ACCOUNTS
@@ -36,9 +39,9 @@ def assert_near_best(found, ids, similarities):
     np.fill_diagonal(similarities, -1)
     place, best = {id: n for n, id in enumerate(ids)}, similarities.max(axis=1)
     assert len({row[0] for row in found}) == len(found)
-    for id, partner, similarity in found:
-        assert 0.9 <= similarity == pytest.approx(similarities[place[id], place[partner]], abs=1e-9)
-    close = sum(similarity >= best[place[id]] - 0.02 for id, _, similarity in found)
+    for id, partner, value in found:
+        assert 0.9 <= value == pytest.approx(similarities[place[id], place[partner]], abs=1e-9)
+    close = sum(value >= best[place[id]] - 0.02 for id, _, value in found)
     assert close >= 0.95 * (best >= 0.9).sum()
 
 
@@ -66,6 +69,29 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert rows_of(communities(undirected(edges))) == [(n, n - n % 6, 6) for n in range(36)]
 
 
+def test_communities_of_a_dense_graph_grow_to_the_end(spark):
+    cliques = [edge for n in range(0, 1200, 300) for edge in combinations(range(n, n + 300), 2)]
+    edges = spark.createDataFrame(pa.table(list(zip(*cliques)), ["source", "target"]))
+    assert rows_of(communities(undirected(edges))) == [(n, n - n % 300, 300) for n in range(1200)]
+
+
+def test_a_crowd_just_short_of_settling_is_split_and_finds_its_partners(spark, monkeypatch):
+    points = 1 + 0.24 * np.random.default_rng(0).normal(size=(2000, 28))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "id bigint, vector array<double>")
+    search, compared = similarity._search, []
+
+    def counted(placed, tile_rows, whole_buckets):
+        sizes = placed.groupBy("bucket").agg(F.count_if("seeks") * F.count("*")).collect()
+        compared.append(whole_buckets * sum(size for _, size in sizes))
+        return search(placed, tile_rows, whole_buckets=whole_buckets)
+
+    monkeypatch.setattr(similarity, "_search", counted)
+    found = rows_of(best_partners(vectors, 0.9, 0.02, tile_rows=64))
+    assert_near_best(found, range(len(points)), points @ points.T)
+    assert sum(compared) < 2.5 * len(points) ** 2
+
+
 def test_partners_are_found_among_crowds_of_copies(spark, split_groups):
     draw = np.random.default_rng(0)
     loners = draw.normal(size=(400, 28))
