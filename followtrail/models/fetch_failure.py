@@ -40,7 +40,7 @@ def failure_tallies(responses: DataFrame, cutoff: datetime) -> DataFrame:
     return materialize(tallies.where(F.col("responses") > 0))
 
 
-def _fit_prior(tallies: DataFrame) -> tuple[float, float]:
+def fit_prior(tallies: DataFrame) -> tuple[float, float]:
     """The mean failure rate of names, and the number of responses that it is worth."""
     rate = F.col("failures") / F.col("responses")
     mean, variance, noise = tallies.agg(
@@ -55,7 +55,7 @@ def _fit_prior(tallies: DataFrame) -> tuple[float, float]:
 
 def with_failure_chance(tallies: DataFrame) -> DataFrame:
     """Add `failure_chance`, from the responses before the cut-off alone."""
-    mean, strength = _fit_prior(tallies)
+    mean, strength = fit_prior(tallies)
     chance = (F.col("recent_failures") + strength * mean) / (F.col("recent_responses") + strength)
     return tallies.withColumn("failure_chance", chance)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.text import picture_of
 from followtrail.functions.time import day_of, instant
-from followtrail.models.fetch_failure import failure_tallies, with_failure_chance
+from followtrail.models.fetch_failure import failure_tallies, fit_prior, with_failure_chance
 from followtrail.operators.keyed import last_per_group
 from followtrail.operators.skew import salted_join
 from followtrail.registry.accounts import active_accounts
@@ -61,14 +61,16 @@ def observed_change(profiles: DataFrame) -> DataFrame:
 def _priorities(
     accounts: DataFrame, profiles: DataFrame, responses: DataFrame, now: datetime
 ) -> DataFrame:
-    chances = with_failure_chance(failure_tallies(responses, now)).select(
+    tallies, so_far = failure_tallies(responses, now), profiles.where(F.col("checked_at") <= instant(now))
+    chances = with_failure_chance(tallies).select(
         "username", (1 - F.col("failure_chance")).alias("success_chance")
     )
     active = active_accounts(accounts)
     known = materialize(
         salted_join(active, chances, ["username"], "left", spread_by="account_id")
-        .join(observed_change(profiles), "account_id", "left")
-        .fillna({"success_chance": 1.0, "change": 0.0, "days": 0, "followers": 0})
+        .join(observed_change(so_far), "account_id", "left")
+        .fillna({"change": 0.0, "days": 0, "followers": 0})
+        .fillna({"success_chance": 1 - fit_prior(tallies)[0]})
     )
     common_rate = known.agg(F.try_divide(F.sum("change"), F.sum("days"))).first()[0] or _MIN_RATE
     rate = (F.col("change") + _PRIOR_DAYS * common_rate) / (F.col("days") + _PRIOR_DAYS)

@@ -14,9 +14,6 @@ from followtrail.operators.skew import salted_join
 from followtrail.registry.accounts import is_active
 from followtrail.sources.scratch import materialize
 
-# Five narrow columns each, so some 50 MB.
-MAX_BROADCAST_RUN_DAYS = 1_000_000
-
 
 class RunCalendar:
     """Tells which run a time belongs to, through an equi-join on the day."""
@@ -30,17 +27,14 @@ class RunCalendar:
         days = F.sequence(day_of("triggered_at"), day_of(F.coalesce("ends_at", "triggered_at")))
         periods = numbered.join(ends, "run_number", "left")
         self._run_days = materialize(periods.withColumn("run_day", F.explode(days)))
-        self._size, self._last_day = self._run_days.agg(F.count("*"), F.max("run_day")).first()
+        self._last_day = self._run_days.agg(F.max("run_day")).first()[0]
 
     def with_run(self, rows: DataFrame, time: str) -> DataFrame:
         """Add `run_id` and `run_number`, leaving out rows without a time or before all runs."""
         # The last run never ends, so later days are looked up under its day.
         day = F.least(day_of(time), F.lit(self._last_day))
         dated = rows.where(F.col(time).isNotNull()).withColumn("run_day", day)
-        if self._size <= MAX_BROADCAST_RUN_DAYS:
-            candidates = dated.join(F.broadcast(self._run_days), "run_day")
-        else:
-            candidates = salted_join(dated, self._run_days, ["run_day"], spread_by=time)
+        candidates = salted_join(dated, self._run_days, ["run_day"], spread_by=time)
         has_begun = F.col("triggered_at") <= F.col(time)
         has_ended = F.coalesce(F.col("ends_at") <= F.col(time), F.lit(False))
         matched = candidates.where(has_begun & ~has_ended)

@@ -28,10 +28,3 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_meets_spec(result, name, empty_dir)
     else:
         assert result.collect() == []
-
-
-@pytest.mark.usefixtures("split_groups")
-@pytest.mark.parametrize("name", ["run_report", "snapshot_coverage"])
-def test_with_too_many_runs_to_broadcast(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("followtrail.monitoring.runs.MAX_BROADCAST_RUN_DAYS", 0)
-    assert_meets_spec(QUERIES[name](spark, str(odd_dir)), name, odd_dir)
