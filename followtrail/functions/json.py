@@ -6,12 +6,15 @@ a struct cannot tell an absent key from a null one, nor the number 5 from the st
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.text import parse_integer
 
-_END_MARK = "followtrail:end"
+# Drawn anew in each process, so that no text can bring it along.
+_END_MARK = uuid4().hex
 
 
 def with_json(rows: DataFrame, text: Column, path: str, name: str) -> DataFrame:

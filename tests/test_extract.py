@@ -43,7 +43,10 @@ FAILURES = {
     "http_error": [(500, user()), (201, user()), (None, None)],
     "bad_json": [
         (200, body)
-        for body in [None, "", " ", '{"results":[', user() + " x", user() + "]", user() + ",1"]
+        for body in [
+            *[None, "", " ", '{"results":[', user() + " x", user() + "]", user() + ",1"],
+            user() + ',"followtrail:end"] junk',
+        ]
     ],
     "no_user": [
         (200, body)
