@@ -11,11 +11,17 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from followtrail import defaults
 from followtrail.plans.catalog import COMMANDS, QUERIES, STEPS
 from followtrail.session import build_session
 from followtrail.sources.listings import show_or_save
+from followtrail.sources.scratch import scratch_scope
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+_NOT_FOR_REAL_DATA = [
+    inspect.Parameter.empty,
+    *(value for name, value in vars(defaults).items() if name.isupper()),
+]
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -28,7 +34,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, action="store_true")
             continue
         kind = next(iter(typing.get_args(hint)), hint)
-        required = parameter.default is parameter.empty
+        required = any(parameter.default is value for value in _NOT_FOR_REAL_DATA)
         parser.add_argument(
             flag,
             type=_PARSERS.get(kind, kind),
@@ -83,6 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     run, master, settings = options.pop("run"), options.pop("master"), dict(options.pop("conf"))
-    tally = run(SparkSession.getActiveSession() or build_session(master, settings), **options)
+    with scratch_scope():
+        tally = run(SparkSession.getActiveSession() or build_session(master, settings), **options)
     if tally is not None:
         print(json.dumps(tally))

@@ -1,4 +1,7 @@
-"""What the queries assume when a parameter is not given. Jobs on a store take no such defaults."""
+"""The times and the name that fit the sample tables, with which a query can be tried from Python.
+
+Other data needs its own. So jobs on a store have no such defaults, and the command line asks.
+"""
 
 from datetime import date, datetime
 
@@ -6,6 +9,7 @@ RUN_TIME = datetime(2024, 4, 15)
 REPORT_TIME = datetime(2024, 4, 1)
 LOOK_BACK_TO = datetime(2024, 3, 1)
 THIN_BEFORE = datetime(2024, 3, 4)
+RETAIN_FROM = datetime(2024, 4, 8)
 FAILURES_KNOWN_UNTIL = datetime(2024, 4, 11)
 REVIEWS_KNOWN_UNTIL = datetime(2024, 4, 10)
 

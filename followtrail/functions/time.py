@@ -62,11 +62,6 @@ def slot_start(slot: Column | str, width: timedelta) -> Column:
     return instant(EPOCH) + F.lit(width) * _column(slot)
 
 
-def to_utc_instant(time: Column | str) -> Column:
-    """A zoneless time read as UTC, for watermarks, which only accept zoned timestamps."""
-    return F.timestamp_micros(micros_between(instant(EPOCH), time))
-
-
 def from_utc_instant(moment: Column | str) -> Column:
     """The zoneless UTC time of a zoned timestamp."""
     return slot_start(F.unix_micros(moment), MICROSECOND)

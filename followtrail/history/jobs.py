@@ -5,27 +5,41 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from followtrail.history import retention
-from followtrail.history.latest import leaderboard, newer_snapshots
+from followtrail.history.latest import latest_snapshots, leaderboard, newer_snapshots
 from followtrail.history.lookup import history_documents
-from followtrail.sources.listings import publish_json, publish_lines
+from followtrail.sources.datasets import load
+from followtrail.sources.listings import publish_lines, publish_numbered
 from followtrail.sources.scratch import materialize
 from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import PROFILES, Table
 
-LATEST_SNAPSHOTS = Table("latest_snapshots", PROFILES.types)
+LATEST_SNAPSHOTS = Table("latest_snapshots", PROFILES.types, by_bucket_of="account_id")
 
 
-def merge_latest(draft: Draft, arrivals: DataFrame) -> DataFrame:
-    """Merge snapshots into the table of latest ones, and return those that got in."""
-    winners = materialize(newer_snapshots(draft.read(LATEST_SNAPSHOTS), arrivals))
+def merge_latest(draft: Draft, arrivals: DataFrame, table: Table = LATEST_SNAPSHOTS) -> DataFrame:
+    """Merge snapshots into a table of latest ones, and return those that got in."""
+    if not draft.locations(table):
+        first = draft.append(table, latest_snapshots(arrivals))
+        return newer_snapshots(table.read(draft.spark), first)
+    newest = materialize(latest_snapshots(arrivals), draft.spark)
+    winners = materialize(newer_snapshots(draft.read_buckets(table, newest), newest))
     if not winners.isEmpty():
-        draft.merge(LATEST_SNAPSHOTS, winners, ["account_id"])
+        draft.merge(table, winners, ["account_id"])
     return winners
 
 
+def load_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's newest snapshot. Of a refreshed store, only newer history is read."""
+    stored = Store(spark, data_dir).current()
+    newer = stored.backlog(LATEST_SNAPSHOTS, source=PROFILES)
+    if newer is None:
+        return latest_snapshots(load(spark, data_dir, PROFILES))
+    return latest_snapshots(stored.read(LATEST_SNAPSHOTS).union(newer))
+
+
 def refresh_latest(store: Store) -> DataFrame:
     """Bring the table of latest snapshots up to date, and return the rows that changed.
 
@@ -39,28 +53,27 @@ def refresh_latest(store: Store) -> DataFrame:
 def compact(store: Store, table: Table, days: Collection[str] | None = None) -> None:
     """Rewrite a table, or some of its days, into few files. Attached data is laid out by day."""
     with store.change() as draft:
-        if days is None:
-            draft.replace(table, draft.read(table))
-        else:
-            draft.replace_days(table, days, draft.read(table, days))
+        draft.compact(table, days)
 
 
 def thin(store: Store, cutoff: datetime) -> None:
-    """Keep one snapshot per account and week before the cut-off. Later days are not touched."""
-    with store.change() as draft:
-        old = retention.can_be_thinned(cutoff)
-        draft.rewrite(PROFILES, old, lambda rows: retention.thin_history(rows, cutoff))
+    """Keep one snapshot per account and week before the cut-off. Thin weeks are not rewritten."""
+    with store.change() as draft, draft.in_step(LATEST_SNAPSHOTS, source=PROFILES):
+        days = retention.days_to_thin(draft.read_period(PROFILES, None, cutoff.date()), cutoff)
+        if days:
+            old = retention.can_be_thinned(cutoff)
+            draft.rewrite(PROFILES, old, lambda rows: retention.thin_history(rows, cutoff), days)
 
 
 def publish_leaderboard(accounts: DataFrame, latest: DataFrame, output: str) -> DataFrame:
     """Write the leaderboard in order as JSON, and return it."""
-    listing = leaderboard(accounts, latest).orderBy("list_position")
-    publish_json(listing, output)
+    listing = leaderboard(accounts, latest)
+    publish_numbered(listing, "list_position", output)
     return listing
 
 
 def export_history(accounts: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
     """Write every snapshot as a line of JSON, and return the documents with their ids."""
-    documents = history_documents(accounts, profiles)
+    documents = materialize(history_documents(accounts, profiles))
     publish_lines(documents.select("document"), output)
     return documents

@@ -29,14 +29,13 @@ def latest_snapshots(profiles: DataFrame) -> DataFrame:
 
 
 def newer_snapshots(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that become their account's newest, with the `action` inserted or replaced."""
+    """Of one arrival per account, those that are its newest, as `action` inserted or replaced."""
     recency = F.struct(*_recency())
     held = latest.select("account_id", recency.alias("held"))
     is_first = F.col("held").isNull()
     action = F.when(is_first, "inserted").otherwise("replaced")
     return (
-        latest_snapshots(arrivals)
-        .join(held, "account_id", "left")
+        arrivals.join(held, "account_id", "left")
         .where(is_first | (recency > F.col("held")))
         .select(*arrivals.columns, action.alias("action"))
     )

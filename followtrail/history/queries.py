@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
 from followtrail.history import audits, jobs, latest
+from followtrail.history.export import export_tables
 from followtrail.history.lookup import account_history
 from followtrail.history.retention import day_summary
 from followtrail.ingest.jobs import ingest
-from followtrail.sources.datasets import load, trial_store
+from followtrail.sources.datasets import load, load_period, trial_store
 from followtrail.sources.scratch import scratch_location
 from followtrail.sources.tables import ACCOUNTS, PROFILES, RESPONSES
 
@@ -22,16 +23,16 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard: each active account's newest snapshot, most followed first."""
-    accounts, profiles = _tables(spark, data_dir)
-    output = scratch_location(spark, "leaderboard")
-    return jobs.publish_leaderboard(accounts, latest.latest_snapshots(profiles), output)
+    accounts, output = load(spark, data_dir, ACCOUNTS), scratch_location(spark, "leaderboard")
+    return jobs.publish_leaderboard(accounts, jobs.load_latest(spark, data_dir), output)
 
 
 def leaderboard_as_of(
     spark: SparkSession, data_dir: str, *, moment: datetime = defaults.LOOK_BACK_TO
 ) -> DataFrame:
     """The leaderboard of today's active accounts as it stood at an earlier moment."""
-    return latest.leaderboard_as_of(*_tables(spark, data_dir), moment)
+    profiles = load_period(spark, data_dir, PROFILES, last=moment.date())
+    return latest.leaderboard_as_of(load(spark, data_dir, ACCOUNTS), profiles, moment)
 
 
 def refresh_latest_table(
@@ -58,6 +59,11 @@ def export_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_history(*_tables(spark, data_dir), scratch_location(spark, "export"))
 
 
+def export_database_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account and snapshot as a line of a database text export, or why it cannot be one."""
+    return export_tables(*_tables(spark, data_dir), scratch_location(spark, "dump"))
+
+
 def store_history_by_day(
     spark: SparkSession, data_dir: str, *, compact_day: date = defaults.COMPACT_DAY
 ) -> DataFrame:
@@ -86,7 +92,9 @@ def stale_accounts(
     spark: SparkSession, data_dir: str, *, now: datetime = defaults.REPORT_TIME, hours: int = 48
 ) -> DataFrame:
     """The active accounts whose leaderboard entry is out of date or missing."""
-    return audits.stale_accounts(*_tables(spark, data_dir), now, timedelta(hours=hours))
+    accounts = load(spark, data_dir, ACCOUNTS)
+    profiles = load_period(spark, data_dir, PROFILES, last=now.date())
+    return audits.stale_accounts(accounts, profiles, now, timedelta(hours=hours))
 
 
 def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.time import instant, week_of
 from followtrail.operators.keyed import last_per_group
-from followtrail.sources.store import stored_day
+from followtrail.sources.store import stored_day, stored_days
 
 
 def can_be_thinned(cutoff: datetime) -> Column:
@@ -18,6 +18,14 @@ def can_be_thinned(cutoff: datetime) -> Column:
     return is_old & F.col("account_id").isNotNull()
 
 
+def days_to_thin(profiles: DataFrame, cutoff: datetime) -> set[str]:
+    """All days of the weeks in which some account has more than one snapshot to thin."""
+    old = profiles.where(can_be_thinned(cutoff))
+    crowded = old.groupBy("account_id", week_of("checked_at").alias("week")).count().where("count > 1")
+    days = F.explode(F.array(*(F.date_add("week", n) for n in range(7))))
+    return stored_days(crowded.select(days.alias("day")), "day")
+
+
 def thin_history(profiles: DataFrame, cutoff: datetime) -> DataFrame:
     """The history with only each account's last snapshot per week before the cut-off."""
     old = profiles.where(can_be_thinned(cutoff)).withColumn("week", week_of("checked_at"))

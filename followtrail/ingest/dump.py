@@ -8,46 +8,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followtrail.functions.dump_text import decode_line
 from followtrail.functions.text import parse_integer
 from followtrail.functions.time import parse_time
 from followtrail.operators.keyed import with_novelty
 from followtrail.operators.skew import salted_join
 from followtrail.sources.scratch import materialize
-from followtrail.sources.tables import (
-    ACCOUNTS,
-    MAX_FULL_NAME_LENGTH,
-    MAX_STATUS_LENGTH,
-    MAX_USERNAME_LENGTH,
-    PROFILES,
-    Table,
-)
+from followtrail.sources.tables import ACCOUNTS, MAX_LENGTHS, PROFILES, Table
 
 IMPORTED = "imported"
 
-# How the export writes a null, a backslash and the characters that would break a line apart.
-_NULL = r"\N"
-_ESCAPED_BACKSLASH = r"\\"
-_ESCAPES = {r"\t": "\t", r"\n": "\n", r"\r": "\r"}
-
 _REQUIRED = {"id", "username"}
-_MAX_LENGTHS = {
-    "username": MAX_USERNAME_LENGTH,
-    "status": MAX_STATUS_LENGTH,
-    "full_name": MAX_FULL_NAME_LENGTH,
-}
-
-
-def _unescape_piece(piece: Column) -> Column:
-    for escape, character in _ESCAPES.items():
-        piece = F.replace(piece, F.lit(escape), F.lit(character))
-    return piece
-
-
-def _decode_field(field: Column) -> Column:
-    """Splitting at escaped backslashes first keeps their second half from starting an escape."""
-    pieces = F.split(field, rf"\Q{_ESCAPED_BACKSLASH}\E")
-    unescaped = F.array_join(F.transform(pieces, _unescape_piece), "\\")
-    return F.when(~field.contains("\\"), field).when(field != _NULL, unescaped)
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -58,9 +29,9 @@ def _typed(text: Column, data_type: str) -> Column:
 
 def _is_bad(name: str, text: Column) -> Column:
     is_unread = F.col(name).isNull() & (text.isNotNull() | F.lit(name in _REQUIRED))
-    if name not in _MAX_LENGTHS:
+    if name not in MAX_LENGTHS:
         return is_unread
-    return is_unread | (F.length(text) > _MAX_LENGTHS[name])
+    return is_unread | (F.length(text) > MAX_LENGTHS[name])
 
 
 def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -69,7 +40,7 @@ def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     has_bad_value = reduce(or_, (_is_bad(name, text) for name, text in texts.items()))
     fault = F.when(F.size("fields") != len(texts), "bad_line").when(has_bad_value, "bad_value")
     return (
-        lines.withColumn("fields", F.transform(F.split("line_text", "\t"), _decode_field))
+        lines.withColumn("fields", decode_line("line_text"))
         .withColumns({name: _typed(text, table.types[name]) for name, text in texts.items()})
         .withColumn("fault", fault)
         .drop("fields")

@@ -20,7 +20,7 @@ from followtrail.operators.keyed import not_yet_stored
 from followtrail.operators.skew import measured
 from followtrail.registry.jobs import bootstrap
 from followtrail.sources.listings import publish_lines
-from followtrail.sources.scratch import materialize
+from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Draft, Store
 from followtrail.sources.tables import (
     ACCOUNTS,
@@ -39,7 +39,7 @@ QUARANTINED_RESPONSE_LINES = Table("quarantined_response_lines", RESPONSE_LINES.
 QUARANTINED_DUMP_LINES = Table(
     "quarantined_dump_lines", {**PROFILE_DUMP.types, "outcome": "string"}
 )
-SEEN_DUMP_LINES = Table("seen_dump_lines", {"line_id": "bigint", "fingerprint": "bigint"})
+SEEN_LINES = Table("seen_lines", {"origin": "bigint", "fingerprint": "bigint"})
 
 
 def publish_worklist(wanted: DataFrame, output: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -49,11 +49,18 @@ def publish_worklist(wanted: DataFrame, output: str, target: str = DEFAULT_TARGE
     return requests
 
 
-def _store_fetches(draft: Draft, responses: DataFrame, run_time: datetime) -> DataFrame:
-    fetches = materialize(tracked_fetches(draft.read(ACCOUNTS), responses))
-    quarantined = draft.read(QUARANTINED_RESPONSES)
-    failures = not_yet_stored(fetches.where(~is_ok()), quarantined, "response_id")
+def quarantine_failures(draft: Draft, fetches: DataFrame) -> None:
+    """Set the failed fetches aside, each once."""
+    failures = fetches.where(~is_ok())
+    if draft.locations(QUARANTINED_RESPONSES):
+        failures = not_yet_stored(failures, draft.read(QUARANTINED_RESPONSES), "response_id")
     draft.append(QUARANTINED_RESPONSES, failures)
+
+
+@scratch_scope()
+def _store_fetches(draft: Draft, responses: DataFrame, run_time: datetime) -> DataFrame:
+    fetches = materialize(tracked_fetches(draft.read(ACCOUNTS), responses), draft.spark)
+    quarantine_failures(draft, fetches)
     snapshots = not_yet_stored(as_snapshots(fetches, run_time), draft.read(PROFILES), "id")
     return draft.append(PROFILES, snapshots)
 
@@ -88,8 +95,14 @@ def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFra
     return compared
 
 
-def _append_missing(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    return draft.append(table, rows.join(draft.read(table), table.columns, "left_anti"))
+def _first_sightings(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Log the lines, and return the `line_id` of those that no earlier load has logged."""
+    origin = F.col("origin" if "origin" in lines.columns else "line_id").alias("origin")
+    fingerprint = F.xxhash64(*lines.drop("origin", "line_id").columns).alias("fingerprint")
+    marked = lines.select("line_id", origin, fingerprint)
+    unseen = materialize(marked.join(draft.read(SEEN_LINES), SEEN_LINES.columns, "left_anti"))
+    draft.append(SEEN_LINES, unseen)
+    return unseen.select("line_id")
 
 
 def load_response_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -98,7 +111,8 @@ def load_response_lines(store: Store, lines: DataFrame) -> DataFrame:
         checked = materialize(landing.check_response_lines(lines, draft.read(RESPONSES)))
         draft.append(RESPONSES, checked.where(F.col("outcome") == landing.LOADED))
         malformed = checked.where(F.col("outcome") == landing.MALFORMED)
-        _append_missing(draft, QUARANTINED_RESPONSE_LINES, malformed)
+        unseen = _first_sightings(draft, lines.join(malformed, "line_id", "left_semi"))
+        draft.append(QUARANTINED_RESPONSE_LINES, malformed.join(unseen, "line_id"))
     return checked.drop("line_text")
 
 
@@ -106,8 +120,7 @@ def _store_dump(draft: Draft, table: Table, lines: DataFrame, outcomes: DataFram
     checked, is_imported = materialize(outcomes), F.col("outcome") == dump.IMPORTED
     draft.append(table, checked.where(is_imported))
     # On a rerun the imported lines are duplicates of themselves, but need no quarantine.
-    marked = lines.withColumn("fingerprint", F.xxhash64("line_text"))
-    unseen = _append_missing(draft, SEEN_DUMP_LINES, marked)
+    unseen = _first_sightings(draft, lines)
     draft.append(QUARANTINED_DUMP_LINES, checked.where(~is_imported).join(unseen, "line_id"))
     return checked.drop("line_text")
 

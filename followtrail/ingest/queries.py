@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
 from followtrail.ingest import extract, jobs, snapshots
-from followtrail.ingest.worklist import DEFAULT_TARGET, unfetched_accounts
+from followtrail.ingest.worklist import DEFAULT_TARGET, load_unfetched
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources.datasets import load, trial_store
 from followtrail.sources.scratch import materialize, scratch_location
@@ -20,7 +20,6 @@ from followtrail.sources.tables import (
     PROFILES,
     RESPONSE_LINES,
     RESPONSES,
-    SCRAPE_RUNS,
 )
 
 
@@ -36,12 +35,7 @@ def resume_stopped_run(
     spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """The active accounts that the last run still has to fetch."""
-    wanted = unfetched_accounts(
-        load(spark, data_dir, ACCOUNTS),
-        load(spark, data_dir, RESPONSES),
-        load(spark, data_dir, SCRAPE_RUNS),
-    )
-    output = scratch_location(spark, "worklist")
+    wanted, output = load_unfetched(spark, data_dir), scratch_location(spark, "worklist")
     return jobs.publish_worklist(materialize(wanted), output, target).drop("payload")
 
 

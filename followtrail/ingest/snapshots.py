@@ -10,28 +10,37 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import instant
 from followtrail.ingest.extract import NO_RESPONSE, is_ok, response_outcomes, with_profile
 from followtrail.operators.keyed import within_id_range
-from followtrail.operators.skew import measured, salted_join
+from followtrail.operators.skew import fits_broadcast, measured, salted_join
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources.tables import PROFILE_FIELDS, PROFILES
 
 
+def distinct_fetches(responses: DataFrame) -> DataFrame:
+    """The distinct responses, extracted. Only failed ones keep their body, for the quarantine."""
+    return with_profile(responses).withColumn("body", F.when(~is_ok(), F.col("body"))).distinct()
+
+
 def tracked_fetches(accounts: DataFrame, responses: DataFrame) -> DataFrame:
-    """The distinct responses for active names, extracted and with their `account_id`.
+    """The `distinct_fetches` for active names, with the lowest such `account_id`.
 
-    Of several active accounts with one name, the lowest id gets the responses. Only failed
-    responses keep their body, for the quarantine.
+    Untracked names are dropped before their bodies are parsed, unless that would shuffle bodies.
     """
-    by_name = active_accounts(accounts).groupBy("username")
-    owners = by_name.agg(F.min("account_id").alias("account_id"))
-    fetches = with_profile(responses).withColumn("body", F.when(~is_ok(), F.col("body"))).distinct()
+    active = active_accounts(accounts)
+    owners = active.groupBy("username").agg(F.min("account_id").alias("account_id"))
+    if fits_broadcast(owners):
+        return distinct_fetches(responses.join(F.broadcast(owners), "username"))
+    fetches = distinct_fetches(responses)
     return salted_join(fetches, owners, ["username"], spread_by="response_id", sized_like=responses)
 
 
-def silent_accounts(accounts: DataFrame, responses: DataFrame) -> DataFrame:
-    """The active accounts whose name has no response at all, with that as their `outcome`."""
-    active, answered = active_accounts(accounts), responses.select("username").distinct()
+def account_outcomes(accounts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every active account with each response for its name, or with the outcome that it has none."""
+    active, outcomes = active_accounts(accounts), response_outcomes(responses).drop("fetched_at")
+    paired = salted_join(outcomes, active, ["username"], spread_by="response_id", sized_like=responses)
+    answered = responses.select("username").distinct()
     silent = salted_join(active, answered, ["username"], "left_anti", spread_by="account_id")
-    return silent.withColumn("outcome", F.lit(NO_RESPONSE))
+    silent = silent.withColumn("outcome", F.lit(NO_RESPONSE))
+    return paired.unionByName(silent, allowMissingColumns=True)
 
 
 def as_snapshots(fetches: DataFrame, run_time: datetime) -> DataFrame:

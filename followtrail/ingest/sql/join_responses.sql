@@ -1,7 +1,4 @@
--- Each response of an active name with the lowest such account, and the accounts without one.
+-- Each active account with every response for its name, if any.
 -- uses: extract_profiles, active_accounts
-SELECT response_id, min(account_id) AS account_id, username, outcome
-FROM extract_profiles JOIN active_accounts USING (username) GROUP BY ALL
-UNION ALL
-SELECT NULL, account_id, username, 'no_response'
-FROM active_accounts ANTI JOIN responses USING (username)
+SELECT response_id, account_id, username, coalesce(outcome, 'no_response') AS outcome
+FROM active_accounts LEFT JOIN extract_profiles USING (username)

@@ -42,9 +42,8 @@ def envelope_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_result_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the user in each response's first result."""
-    keys = F.array_join(F.sort_array(F.map_keys(json.members("user"))), ",")
-    return _of_users(spark, data_dir, keys.alias("user_keys"))
+    """The user in each response's first result, as compact JSON with its keys sorted."""
+    return _of_users(spark, data_dir, F.to_json("user").alias("user_json"))
 
 
 def follower_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +75,10 @@ def drop_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active accounts' responses with their outcome, and the accounts that have none."""
+    """Each active account with the outcome of every response for its name, or of having none."""
     accounts, responses = load(spark, data_dir, ACCOUNTS), load(spark, data_dir, RESPONSES)
-    fetches = snapshots.tracked_fetches(accounts, responses)
-    silent = snapshots.silent_accounts(accounts, responses)
-    both = fetches.unionByName(silent, allowMissingColumns=True)
-    return both.select("response_id", "account_id", "username", "outcome")
+    paired = snapshots.account_outcomes(accounts, responses)
+    return paired.select("response_id", "account_id", "username", "outcome")
 
 
 def stamp_time(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.functions.json import json_object
+from followtrail.functions.time import day_of
 from followtrail.ingest.extract import NO_RESPONSE, is_ok, response_outcomes
 from followtrail.operators.keyed import within_id_range
 from followtrail.operators.skew import salted_join
 from followtrail.registry.accounts import active_accounts
+from followtrail.sources.datasets import load, load_period
+from followtrail.sources.tables import ACCOUNTS, RESPONSES, SCRAPE_RUNS
 
 DEFAULT_TARGET = "profile"
 
@@ -20,6 +23,14 @@ def with_payload(wanted: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     return wanted.withColumn("payload", payload)
 
 
+def load_unfetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `unfetched_accounts` of a data folder. Of a store, only the run's days are opened."""
+    runs = load(spark, data_dir, SCRAPE_RUNS)
+    first_day = runs.agg(day_of(F.max("triggered_at"))).first()[0]
+    responses = load_period(spark, data_dir, RESPONSES, first=first_day)
+    return unfetched_accounts(load(spark, data_dir, ACCOUNTS), responses, runs)
+
+
 def unfetched_accounts(accounts: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The active accounts without a successful response since the last run was triggered."""
     last_run = F.max(F.struct("triggered_at", "run_id"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
 from followtrail.models import jobs, niches
 from followtrail.models.polling import poll_schedule
-from followtrail.sources.datasets import load
+from followtrail.sources.datasets import load, load_period
 from followtrail.sources.scratch import scratch_location
 from followtrail.sources.tables import ACCOUNT_REVIEWS, ACCOUNTS, PROFILES, RESPONSES
 
@@ -48,8 +48,8 @@ def growth_segments(
     spark: SparkSession, data_dir: str, *, start: date = defaults.FOUR_WEEKS_AFTER
 ) -> DataFrame:
     """Accounts clustered by the shape of their growth over four weeks."""
-    report = scratch_location(spark, "report")
-    return jobs.segment_accounts(load(spark, data_dir, PROFILES), start, report)
+    profiles = load_period(spark, data_dir, PROFILES, last=start + timedelta(weeks=4))
+    return jobs.segment_accounts(profiles, start, scratch_location(spark, "report"))
 
 
 def biography_niches(spark: SparkSession, data_dir: str) -> DataFrame:

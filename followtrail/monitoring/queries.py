@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
-from followtrail.monitoring import calls, drift, failures, runs
-from followtrail.registry.batches import read_entries
+from followtrail.monitoring import calls, deliveries, drift, failures, runs
+from followtrail.registry.batches import load_batches, read_entries
 from followtrail.sources.datasets import load
 from followtrail.sources.scratch import materialize
 from followtrail.sources.tables import (
-    ACCOUNT_BATCHES,
     ACCOUNTS,
+    CALL_DELIVERIES,
     FETCH_CALLS,
     PROFILES,
+    RESPONSE_DELIVERIES,
     RESPONSES,
     SCRAPE_RUNS,
 )
@@ -69,6 +70,15 @@ def fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.fetch_latency(load(spark, data_dir, FETCH_CALLS), load(spark, data_dir, RESPONSES))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late responses and calls arrive, and how many a watermark would drop."""
+    timed = [
+        deliveries.timed_deliveries(load(spark, data_dir, log), load(spark, data_dir, table), table)
+        for log, table in ((RESPONSE_DELIVERIES, RESPONSES), (CALL_DELIVERIES, FETCH_CALLS))
+    ]
+    return deliveries.delivery_delays(DataFrame.union(*timed))
+
+
 def vendor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid calls by day and origin, with subtotals and the calls spent on repeats."""
     log = load(spark, data_dir, FETCH_CALLS)
@@ -80,7 +90,7 @@ def untracked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.untracked_calls(
         load(spark, data_dir, FETCH_CALLS),
         load(spark, data_dir, ACCOUNTS),
-        materialize(read_entries(load(spark, data_dir, ACCOUNT_BATCHES))),
+        materialize(read_entries(load_batches(spark, data_dir))),
     )
 
 

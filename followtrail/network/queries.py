@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
 from followtrail.network import mentions, ownership
-from followtrail.sources.datasets import load
+from followtrail.sources.datasets import load, load_period
 from followtrail.sources.tables import ACCOUNTS, PROFILES
 
 
@@ -32,4 +32,5 @@ def co_moving_accounts(
     spark: SparkSession, data_dir: str, *, start: date = defaults.FOUR_WEEKS_AFTER
 ) -> DataFrame:
     """For each account, another whose followers rise and fall in step with its own."""
-    return ownership.co_moving_accounts(load(spark, data_dir, PROFILES), start)
+    profiles = load_period(spark, data_dir, PROFILES, last=start + timedelta(weeks=4))
+    return ownership.co_moving_accounts(profiles, start)

@@ -10,7 +10,7 @@ Commands that take rows in return a count of what became of them, for the schedu
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ from followtrail.content import jobs as content
 from followtrail.functions.ids import derived_id
 from followtrail.functions.time import instant
 from followtrail.history import jobs as history
-from followtrail.history.latest import latest_snapshots
+from followtrail.history.export import export_tables
 from followtrail.ingest import jobs as ingesting
-from followtrail.ingest.worklist import DEFAULT_TARGET, unfetched_accounts
+from followtrail.ingest.worklist import DEFAULT_TARGET, load_unfetched
 from followtrail.models import jobs as models
 from followtrail.plans.cycle import run_cycle
+from followtrail.plans.replay import replay_history
+from followtrail.plans.retention import enforce_retention
 from followtrail.plans.stored_tables import table_named
 from followtrail.registry import jobs as registry
 from followtrail.registry.accounts import active_accounts
@@ -64,10 +66,6 @@ def _responses(store: Store, location: str | None) -> DataFrame:
     return RESPONSES.read(store.spark, location) if location else store.read(RESPONSES)
 
 
-def _delay(hours: float | None) -> timedelta | None:
-    return None if hours is None else timedelta(hours=hours)
-
-
 def bootstrap(
     spark: SparkSession, *, store: str, now: datetime, starters: Sequence[str] = ()
 ) -> None:
@@ -93,9 +91,13 @@ def upsert(
     return _tally(answered, F.when(F.col("refused"), "refused").otherwise("accepted"))
 
 
-def delete(spark: SparkSession, *, store: str, requests: str) -> Tally:
-    """Delete the requested accounts together with their history."""
-    outcomes = registry.apply_deletes(Store(spark, store), DELETE_REQUESTS.read(spark, requests))
+def delete(spark: SparkSession, *, store: str, requests: str, replies: str | None = None) -> Tally:
+    """Delete the requested accounts with their history, and optionally write the replies as JSON."""
+    target, asked = Store(spark, store), DELETE_REQUESTS.read(spark, requests)
+    outcomes = registry.apply_deletes(target, asked)
+    if replies:
+        answered = target.read(registry.DELETE_OUTCOMES).join(asked, "request_id", "left_semi")
+        registry.publish_delete_replies(answered, replies)
     return _tally(outcomes, "outcome")
 
 
@@ -113,6 +115,27 @@ def replay(spark: SparkSession, *, store: str, batches: str, requests: str) -> N
     registry.replay_changes(Store(spark, store), *changes)
 
 
+def replay_all(
+    spark: SparkSession,
+    *,
+    store: str,
+    batches: str,
+    requests: str,
+    run_time: datetime,
+    responses: str | None = None,
+) -> None:
+    """Apply batches, delete requests and responses together in their true time order."""
+    target = Store(spark, store)
+    changes = ACCOUNT_BATCHES.read(spark, batches), DELETE_REQUESTS.read(spark, requests)
+    replay_history(target, *changes, _responses(target, responses), run_time)
+
+
+def follow_renames(spark: SparkSession, *, store: str, lookups: str) -> Tally:
+    """Join the accounts whose user has changed name, and their histories, under the new name."""
+    answers = tables.USER_LOOKUPS.read(spark, lookups)
+    return {"renamed": registry.follow_renames(Store(spark, store), answers).count()}
+
+
 def merge_duplicates(spark: SparkSession, *, store: str) -> Tally:
     """Merge the accounts that share a name, and their histories."""
     return {"merged": registry.merge_duplicates(Store(spark, store)).count()}
@@ -133,12 +156,7 @@ def worklist(
     resume: bool = False,
 ) -> None:
     """Write the vendor requests of a run; with `resume`, only those the last run still owes."""
-    accounts = load(spark, data, ACCOUNTS)
-    if resume:
-        runs = load(spark, data, tables.SCRAPE_RUNS)
-        wanted = unfetched_accounts(accounts, load(spark, data, RESPONSES), runs)
-    else:
-        wanted = active_accounts(accounts)
+    wanted = load_unfetched(spark, data) if resume else active_accounts(load(spark, data, ACCOUNTS))
     ingesting.publish_worklist(wanted, output, target)
 
 
@@ -190,6 +208,14 @@ def erase(spark: SparkSession, *, store: str, requests: str) -> None:
     ingesting.erase(Store(spark, store), DELETE_REQUESTS.read(spark, requests))
 
 
+def retain(
+    spark: SparkSession, *, store: str, requests: str, run_time: datetime, cutoff: datetime
+) -> Tally:
+    """Ingest, delete, erase, thin and compact, and count the rows that each table loses."""
+    asked = DELETE_REQUESTS.read(spark, requests)
+    return enforce_retention(Store(spark, store), asked, run_time, cutoff)
+
+
 def cycle(
     spark: SparkSession,
     *,
@@ -215,7 +241,7 @@ def cycle(
 
 def publish_leaderboard(spark: SparkSession, *, data: str, output: str) -> None:
     """Write the leaderboard in order as JSON Lines."""
-    latest = latest_snapshots(load(spark, data, PROFILES))
+    latest = history.load_latest(spark, data)
     history.publish_leaderboard(load(spark, data, ACCOUNTS), latest, output)
 
 
@@ -229,6 +255,12 @@ def export_history(spark: SparkSession, *, data: str, output: str) -> None:
     history.export_history(load(spark, data, ACCOUNTS), load(spark, data, PROFILES), output)
 
 
+def export_dump(spark: SparkSession, *, data: str, output: str) -> Tally:
+    """Write the registry and the history as database text exports, with what they leave out."""
+    exported = export_tables(load(spark, data, ACCOUNTS), load(spark, data, PROFILES), output)
+    return _tally(exported, F.concat_ws(" ", "table_name", "outcome"))
+
+
 def compact(
     spark: SparkSession, *, store: str, table: str = PROFILES.name, days: Sequence[str] = ()
 ) -> None:
@@ -317,44 +349,63 @@ def stream_ingest(
         snapshots.stream_ingest(Store(spark, store), stream, run_time)
 
 
-def stream_latest(spark: SparkSession, *, store: str, profiles: str) -> None:
-    """Keep the table of latest snapshots for a history that arrives outside the store."""
-    snapshots.stream_latest(Store(spark, store), arrivals(spark, PROFILES, profiles))
+def stream_latest(
+    spark: SparkSession, *, store: str, profiles: str, files_per_batch: int | None = None
+) -> None:
+    """Keep a table of latest snapshots for a history that arrives outside the store."""
+    stream = arrivals(spark, PROFILES, profiles, files_per_batch)
+    snapshots.stream_latest(Store(spark, store), stream)
 
 
-def stream_upserts(spark: SparkSession, *, store: str, batches: str) -> None:
+def stream_upserts(
+    spark: SparkSession, *, store: str, batches: str, files_per_batch: int | None = None
+) -> None:
     """Merge newly arrived batches into the registry, in whatever order they came."""
-    streamed_registry.stream_batches(Store(spark, store), arrivals(spark, ACCOUNT_BATCHES, batches))
+    stream = arrivals(spark, ACCOUNT_BATCHES, batches, files_per_batch)
+    streamed_registry.stream_batches(Store(spark, store), stream)
 
 
-def stream_deletes(spark: SparkSession, *, store: str, requests: str) -> None:
+def stream_deletes(
+    spark: SparkSession, *, store: str, requests: str, files_per_batch: int | None = None
+) -> None:
     """Apply newly arrived delete requests."""
-    stream = arrivals(spark, DELETE_REQUESTS, requests)
+    stream = arrivals(spark, DELETE_REQUESTS, requests, files_per_batch)
     streamed_registry.stream_deletes(Store(spark, store), stream)
 
 
-def stream_alerts(spark: SparkSession, *, store: str, profiles: str) -> None:
+def stream_alerts(
+    spark: SparkSession, *, store: str, profiles: str, files_per_batch: int | None = None
+) -> None:
     """Update the follower alerts from newly arrived snapshots."""
-    alerts.stream_alerts(Store(spark, store), arrivals(spark, PROFILES, profiles))
+    alerts.stream_alerts(Store(spark, store), arrivals(spark, PROFILES, profiles, files_per_batch))
 
 
 def stream_health(
-    spark: SparkSession, *, store: str, responses: str, max_delay_hours: float | None = None
+    spark: SparkSession, *, store: str, responses: str, files_per_batch: int | None = None
 ) -> None:
     """Update the sliding counts of fetch outcomes from newly arrived responses."""
-    stream = arrivals(spark, RESPONSES, responses)
-    health.stream_health(Store(spark, store), stream, _delay(max_delay_hours))
+    stream = arrivals(spark, RESPONSES, responses, files_per_batch)
+    health.stream_health(Store(spark, store), stream)
 
 
 def stream_bursts(
-    spark: SparkSession, *, store: str, calls: str, max_delay_hours: float | None = None
+    spark: SparkSession, *, store: str, calls: str, files_per_batch: int | None = None
 ) -> None:
     """Update the bursts from newly arrived calls."""
-    stream = arrivals(spark, FETCH_CALLS, calls)
-    bursts.stream_bursts(Store(spark, store), stream, _delay(max_delay_hours))
+    bursts.stream_bursts(Store(spark, store), arrivals(spark, FETCH_CALLS, calls, files_per_batch))
 
 
-def stream_unanswered(spark: SparkSession, *, store: str, calls: str, responses: str) -> None:
+def stream_unanswered(
+    spark: SparkSession,
+    *,
+    store: str,
+    calls: str,
+    responses: str,
+    files_per_batch: int | None = None,
+) -> None:
     """Update the unanswered calls from newly arrived calls and responses."""
-    streams = arrivals(spark, FETCH_CALLS, calls), arrivals(spark, RESPONSES, responses)
-    unanswered.stream_unanswered(Store(spark, store), *streams)
+    unanswered.stream_unanswered(
+        Store(spark, store),
+        arrivals(spark, FETCH_CALLS, calls, files_per_batch),
+        arrivals(spark, RESPONSES, responses, files_per_batch),
+    )

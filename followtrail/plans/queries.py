@@ -1,4 +1,4 @@
-"""The tracking cycle over a data folder, run in a trial store."""
+"""Whole cycles of jobs over a data folder, run in a trial store."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
+from followtrail.plans import replay, retention
 from followtrail.plans.cycle import run_cycle
 from followtrail.sources.datasets import load, trial_store
 from followtrail.sources.scratch import scratch_location
@@ -14,6 +15,7 @@ from followtrail.sources.tables import (
     ACCOUNT_BATCHES,
     ACCOUNTS,
     DELETE_REQUESTS,
+    FETCH_CALLS,
     PROFILES,
     RESPONSES,
 )
@@ -31,3 +33,26 @@ def tracking_cycle(
         scratch_location(spark, "leaderboard"),
         run_time,
     )
+
+
+def replay_history(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """The history after batches, deletes and responses have taken effect in their true order."""
+    store = trial_store(spark, data_dir, ACCOUNTS, PROFILES)
+    logs = (load(spark, data_dir, log) for log in (ACCOUNT_BATCHES, DELETE_REQUESTS, RESPONSES))
+    replay.replay_history(store, *logs, run_time)
+    return store.read(PROFILES)
+
+
+def retention_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = defaults.RUN_TIME,
+    cutoff: datetime = defaults.RETAIN_FROM,
+) -> DataFrame:
+    """The history after a scrape run, deletes, erasure, thinning, compaction and the next run."""
+    store = trial_store(spark, data_dir, ACCOUNTS, PROFILES, RESPONSES, FETCH_CALLS)
+    retention.enforce_retention(store, load(spark, data_dir, DELETE_REQUESTS), run_time, cutoff)
+    return store.read(PROFILES)

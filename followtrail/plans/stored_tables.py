@@ -5,10 +5,12 @@ from __future__ import annotations
 from followtrail.content import jobs as content
 from followtrail.history import jobs as history
 from followtrail.ingest import jobs as ingest
+from followtrail.plans.replay import REPLAYED_RESPONSES
 from followtrail.registry import jobs as registry
 from followtrail.sources.tables import INPUT_TABLES, Table
 from followtrail.streaming import alerts, bursts, health, unanswered
 from followtrail.streaming.registry import DECIDING_ENTRIES
+from followtrail.streaming.snapshots import STREAMED_LATEST
 from followtrail.trends import jobs as trends
 
 STORED_TABLES = [
@@ -22,11 +24,13 @@ STORED_TABLES = [
     ingest.QUARANTINED_RESPONSES,
     ingest.QUARANTINED_RESPONSE_LINES,
     ingest.QUARANTINED_DUMP_LINES,
-    ingest.SEEN_DUMP_LINES,
+    ingest.SEEN_LINES,
     history.LATEST_SNAPSHOTS,
     trends.DAILY_SKETCHES,
     content.PROFILE_VERSIONS,
+    REPLAYED_RESPONSES,
     DECIDING_ENTRIES,
+    STREAMED_LATEST,
     alerts.CLOSING_READINGS,
     alerts.FOLLOWER_ALERTS,
     bursts.CALL_SPANS,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.functions import json
 from followtrail.registry.accounts import ACTIVE
-from followtrail.sources.tables import MAX_STATUS_LENGTH, MAX_USERNAME_LENGTH
+from followtrail.sources.datasets import load
+from followtrail.sources.tables import ACCOUNT_BATCHES, MAX_STATUS_LENGTH, MAX_USERNAME_LENGTH
 
 VALID = "valid"
 REFUSED = "refused"
@@ -33,7 +34,7 @@ def _decoded(entry: Column, index: Column) -> Column:
 
 
 def decode_batches(batches: DataFrame) -> DataFrame:
-    """One row per entry. An omitted status means active; an explicit null stays null.
+    """One row per entry of distinct batches. An omitted status means active; a null stays null.
 
     A document of the wrong shape, or with one ill-typed entry, gives only a row with the index
     `WHOLE_BATCH`.
@@ -45,7 +46,7 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     )
     rows = F.when(F.forall(entries, _is_well_typed), F.transform(entries, _decoded))
     return (
-        json.with_json(batches.distinct(), F.col("body"), "$.accounts", "entries")
+        json.with_json(batches, F.col("body"), "$.accounts", "entries")
         .withColumn("entries", json.items(entries))
         .select("batch_id", "received_at", F.inline(rows.otherwise(F.array(refusal))))
         .select("batch_id", "entry_index", "received_at", "username", "status")
@@ -63,6 +64,11 @@ def read_entries(batches: DataFrame) -> DataFrame:
     return decode_batches(batches).withColumn("verdict", verdict)
 
 
+def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's batches, each once."""
+    return load(spark, data_dir, ACCOUNT_BATCHES).distinct()
+
+
 def valid_entries(entries: DataFrame) -> DataFrame:
     """The entries that take effect."""
     return entries.where(F.col("verdict") == VALID).drop("verdict")
@@ -70,6 +76,6 @@ def valid_entries(entries: DataFrame) -> DataFrame:
 
 def unusable_entries(entries: DataFrame, batches: DataFrame) -> DataFrame:
     """Rejected entries and refused batches with their `reason`; the latter with their body."""
-    bodies = batches.select("batch_id", F.lit(WHOLE_BATCH).alias("entry_index"), "body").distinct()
+    bodies = batches.select("batch_id", F.lit(WHOLE_BATCH).alias("entry_index"), "body")
     unusable = entries.where(F.col("verdict") != VALID).withColumnRenamed("verdict", "reason")
     return unusable.join(bodies, ["batch_id", "entry_index"], "left")

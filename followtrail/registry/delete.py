@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.operators.ordered import in_order, row_number
@@ -12,17 +12,19 @@ from followtrail.sources.scratch import materialize
 DELETED = "deleted"
 NOT_FOUND = "not_found"
 
+# The HTTP status, key and wording of the reply to a request that finds an account, and to any other.
+_DELETED_REPLY = 200, "message", "Account '%s' and all associated profile data deleted successfully"
+_NOT_FOUND_REPLY = 404, "detail", "Account '%s' not found"
+
 
 def in_deletion_order(accounts: DataFrame) -> DataFrame:
     """Add `turn`: a request removes one account, so the nth request for a name removes its nth."""
     return in_order(accounts, ["username"], ["id"], turn=row_number())
 
 
-def _matched(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each distinct request with the `account_id` that it removes, if any."""
-    asked = in_order(
-        requests.distinct(), ["username"], ["requested_at", "request_id"], turn=row_number()
-    )
+def match_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each of the distinct requests with the `account_id` that it removes, if any."""
+    asked = in_order(requests, ["username"], ["requested_at", "request_id"], turn=row_number())
     names = requests.select("username").distinct()
     named = salted_join(accounts, names, ["username"], "left_semi", spread_by="id")
     return asked.join(in_deletion_order(named), ["username", "turn"], "left").select(
@@ -30,27 +32,43 @@ def _matched(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(matched: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The matched requests with their outcome, given each account's `count` of snapshots."""
+    found = matched.dropna(subset="account_id").join(sizes, "account_id", "left")
+    missed = matched.where(F.col("account_id").isNull())
+    return found.unionByName(missed, allowMissingColumns=True).select(
+        "request_id",
+        "username",
+        F.when(F.col("account_id").isNull(), NOT_FOUND).otherwise(DELETED).alias("outcome"),
+        "account_id",
+        F.coalesce("count", F.lit(0)).alias("snapshots_removed"),
+    )
+
+
 def delete_outcomes(requests: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each distinct request, the account that it removes and the size of that history."""
-    matched = materialize(_matched(requests, accounts))
-    found = matched.where(F.col("account_id").isNotNull())
-    sizes = (
-        salted_join(profiles, found.select("account_id"), ["account_id"], spread_by="id")
-        .groupBy("account_id")
-        .agg(F.count("*").alias("snapshots_removed"))
-    )
-    deleted = found.join(sizes, "account_id", "left").withColumn("outcome", F.lit(DELETED))
-    missed = matched.where(F.col("account_id").isNull()).withColumn("outcome", F.lit(NOT_FOUND))
-    return (
-        deleted.unionByName(missed, allowMissingColumns=True)
-        .select("request_id", "username", "outcome", "account_id", "snapshots_removed")
-        .fillna(0, ["snapshots_removed"])
-    )
+    matched = materialize(match_requests(requests.distinct(), accounts))
+    owned = salted_join(profiles, removed_accounts(matched), ["account_id"], spread_by="id")
+    return with_outcome(matched, owned.groupBy("account_id").count())
+
+
+def delete_replies(matched: DataFrame) -> DataFrame:
+    """The reply to each matched request."""
+
+    def reply(status: int, key: str, wording: str) -> Column:
+        return F.struct(
+            F.lit(status).alias("http_status"),
+            F.lit(key).alias("reply_key"),
+            F.format_string(wording, "username").alias("reply_text"),
+        )
+
+    chosen = F.nvl2("account_id", reply(*_DELETED_REPLY), reply(*_NOT_FOUND_REPLY))
+    return matched.withColumn("reply", chosen).select("request_id", "username", "reply.*")
 
 
 def removed_accounts(outcomes: DataFrame) -> DataFrame:
     """The `account_id` of every account that the requests remove."""
-    return outcomes.where(F.col("outcome") == DELETED).select("account_id")
+    return outcomes.select("account_id").dropna()
 
 
 def registry_without(accounts: DataFrame, removed: DataFrame) -> DataFrame:

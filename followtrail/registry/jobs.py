@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.time import instant
 from followtrail.history.jobs import LATEST_SNAPSHOTS
-from followtrail.registry import delete, duplicates, replay, upsert, vanished
+from followtrail.registry import delete, duplicates, renames, replay, upsert, vanished
 from followtrail.registry.accounts import ACTIVE, largest_id, list_accounts
 from followtrail.registry.batches import read_entries, unusable_entries
-from followtrail.sources.listings import publish_json
-from followtrail.sources.scratch import materialize
+from followtrail.sources.listings import publish_json, publish_numbered, publish_once
+from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Draft, Store, Version
 from followtrail.sources.tables import ACCOUNTS, PROFILES, Table
 
@@ -93,7 +93,7 @@ def last_issued_id(version: Version) -> int:
 
 def _unapplied(version: Version, rows: DataFrame, log: Table, key: str) -> DataFrame:
     applied = version.read(log).select(key).union(version.read(REPLAYED_CHANGES).select(key))
-    return materialize(rows.distinct().join(applied.dropna(), key, "left_anti"))
+    return materialize(rows.distinct().join(applied.dropna(), key, "left_anti"), version.spark)
 
 
 def unapplied_batches(version: Version, batches: DataFrame) -> DataFrame:
@@ -116,6 +116,7 @@ def answer_batches(draft: Draft, batches: DataFrame) -> tuple[DataFrame, DataFra
     return changes, draft.append(BATCH_REPLIES, upsert.batch_replies(batches, entries, outcomes))
 
 
+@scratch_scope()
 def apply_batches(store: Store, batches: DataFrame) -> DataFrame:
     """Insert new names and overwrite the status of known ones. Returns the new replies."""
     with store.change() as draft:
@@ -134,47 +135,73 @@ def _drop_accounts(draft: Draft, removed: DataFrame) -> None:
     draft.rewrite(ACCOUNTS, ids, lambda rows: delete.registry_without(rows, removed))
 
 
-def _drop_snapshots(draft: Draft, removed: DataFrame) -> None:
+def _drop_snapshots(draft: Draft, removed: DataFrame) -> DataFrame:
+    """Returns the `count` of snapshots that each account loses."""
     with draft.in_step(LATEST_SNAPSHOTS, source=PROFILES):
-        for table in (PROFILES, LATEST_SNAPSHOTS):
-            draft.rewrite(table, removed, lambda rows: delete.history_without(rows, removed))
+        draft.rewrite(LATEST_SNAPSHOTS, removed, lambda rows: delete.history_without(rows, removed))
+        return draft.remove(PROFILES, removed)
 
 
+@scratch_scope()
 def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     """Remove the requested accounts and their snapshots. Returns the new requests' outcomes."""
     with store.change() as draft:
         fresh = unapplied_requests(draft, requests)
         if fresh.isEmpty():
             return DELETE_OUTCOMES.read(store.spark)
-        matched = delete.delete_outcomes(fresh, draft.read(ACCOUNTS), draft.read(PROFILES))
-        outcomes = draft.append(DELETE_OUTCOMES, matched)
-        removed = draft.append(RETIRED_IDS, delete.removed_accounts(outcomes))
-        _drop_snapshots(draft, removed)
+        matched = materialize(delete.match_requests(fresh, draft.read(ACCOUNTS)))
+        removed = draft.append(RETIRED_IDS, delete.removed_accounts(matched))
         _drop_accounts(draft, removed)
-    return outcomes
+        outcomes = delete.with_outcome(matched, _drop_snapshots(draft, removed))
+        return draft.append(DELETE_OUTCOMES, outcomes)
 
 
+def replay_in(draft: Draft, batches: DataFrame, requests: DataFrame) -> replay.Replay:
+    """`replay_changes` as part of a larger change."""
+    batches, requests = unapplied_batches(draft, batches), unapplied_requests(draft, requests)
+    draft.append(REPLAYED_CHANGES, batches.unionByName(requests, allowMissingColumns=True))
+    accounts, entries = draft.read(ACCOUNTS), materialize(read_entries(batches))
+    draft.append(QUARANTINED_ENTRIES, unusable_entries(entries, batches))
+    replayed = replay.Replay(accounts, entries, requests, last_issued_id(draft))
+    draft.replace(ACCOUNTS, replayed.final_accounts())
+    draft.append(RETIRED_IDS, replayed.short_lived_ids().toDF("account_id"))
+    gone = accounts.select("id").join(draft.read(ACCOUNTS), "id", "left_anti")
+    _drop_snapshots(draft, draft.append(RETIRED_IDS, gone.toDF("account_id")))
+    return replayed
+
+
+@scratch_scope()
 def replay_changes(store: Store, batches: DataFrame, requests: DataFrame) -> None:
     """Apply batches and delete requests in their true time order, skipping those applied before."""
     with store.change() as draft:
-        batches, requests = unapplied_batches(draft, batches), unapplied_requests(draft, requests)
-        draft.append(REPLAYED_CHANGES, batches.unionByName(requests, allowMissingColumns=True))
-        accounts, entries = draft.read(ACCOUNTS), materialize(read_entries(batches))
-        draft.append(QUARANTINED_ENTRIES, unusable_entries(entries, batches))
-        replayed = replay.replay_registry(accounts, entries, requests, last_issued_id(draft))
-        draft.replace(ACCOUNTS, replayed)
-        gone = accounts.select("id").join(draft.read(ACCOUNTS), "id", "left_anti")
-        _drop_snapshots(draft, draft.append(RETIRED_IDS, gone.toDF("account_id")))
+        replay_in(draft, batches, requests)
+
+
+def _fold_accounts(draft: Draft, merges: DataFrame) -> None:
+    """Remove each `account_id`, and give its snapshots to the `survivor_id`."""
+    if not merges.isEmpty():
+        surplus = draft.append(RETIRED_IDS, merges)
+        draft.rewrite(PROFILES, surplus, lambda rows: duplicates.move_snapshots(rows, merges))
+        _drop_accounts(draft, surplus)
+
+
+def follow_renames(store: Store, lookups: DataFrame) -> DataFrame:
+    """Join accounts whose user now has another name under that name. Returns the renames."""
+    with store.change() as draft:
+        found = materialize(renames.renamed_accounts(draft.read(ACCOUNTS), lookups))
+        stays = F.col("account_id") == F.col("kept_id")
+        names = found.where(stays).select(F.col("account_id").alias("id"), "new_username")
+        draft.rewrite(ACCOUNTS, names.select("id"), lambda rows: renames.with_new_names(rows, names))
+        merges = found.where(~stays).select("account_id", F.col("kept_id").alias("survivor_id"))
+        _fold_accounts(draft, merges)
+    return found
 
 
 def merge_duplicates(store: Store) -> DataFrame:
     """Fold accounts of the same name, with their histories, into one. Returns the merges made."""
     with store.change() as draft:
         merges = materialize(duplicates.account_merges(draft.read(ACCOUNTS)))
-        if not merges.isEmpty():
-            surplus = draft.append(RETIRED_IDS, merges)
-            draft.rewrite(PROFILES, surplus, lambda rows: duplicates.move_snapshots(rows, merges))
-            _drop_accounts(draft, surplus)
+        _fold_accounts(draft, merges)
     return merges
 
 
@@ -191,8 +218,8 @@ def pause_vanished(
 
 def publish_accounts(accounts: DataFrame, output: str) -> DataFrame:
     """Write the account listing in order as JSON, and return it."""
-    listing = list_accounts(accounts).orderBy("list_position")
-    publish_json(listing, output)
+    listing = list_accounts(accounts)
+    publish_numbered(listing, "list_position", output)
     return listing
 
 
@@ -200,3 +227,11 @@ def publish_replies(replies: DataFrame, output: str) -> None:
     """Write one JSON report per accepted batch."""
     accepted = replies.where(~F.col("refused"))
     publish_json(accepted.select("batch_id", "message", "added", "skipped"), output)
+
+
+def publish_delete_replies(matched: DataFrame, output: str) -> DataFrame:
+    """Write a JSON reply to each matched request that has none there yet. Returns all replies."""
+    replies = delete.delete_replies(matched)
+    body = F.create_map("reply_key", "reply_text").alias("body")
+    publish_once(replies.select("request_id", "http_status", body), "request_id", output)
+    return replies

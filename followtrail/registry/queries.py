@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.history.counts import inventory, with_snapshot_count
+from followtrail.operators.skew import salted_join
 from followtrail.registry import delete, duplicates, jobs, lookalikes, status, upsert
-from followtrail.registry.batches import read_entries, unusable_entries
+from followtrail.registry.batches import load_batches, read_entries, unusable_entries
 from followtrail.registry.vanished import MIN_MISSES
 from followtrail.sources.datasets import load, trial_store
 from followtrail.sources.scratch import materialize, scratch_location
@@ -17,11 +18,12 @@ from followtrail.sources.tables import (
     DELETE_REQUESTS,
     PROFILES,
     RESPONSES,
+    USER_LOOKUPS,
 )
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_entries(load(spark, data_dir, ACCOUNT_BATCHES)))
+    return materialize(read_entries(load_batches(spark, data_dir)))
 
 
 def _outcomes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def read_account_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the batch documents in list order, each with a verdict."""
     entries = _entries(spark, data_dir)
     with trial_store(spark, data_dir).change() as draft:
-        unusable = unusable_entries(entries, load(spark, data_dir, ACCOUNT_BATCHES))
+        unusable = unusable_entries(entries, load_batches(spark, data_dir))
         draft.append(jobs.QUARANTINED_ENTRIES, unusable)
     return entries
 
@@ -59,7 +61,7 @@ def upsert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to each batch: how many names it adds and how many it skips."""
     entries = _entries(spark, data_dir)
     outcomes = _outcomes(entries, load(spark, data_dir, ACCOUNTS))
-    batches = load(spark, data_dir, ACCOUNT_BATCHES)
+    batches = load(spark, data_dir, ACCOUNT_BATCHES).select("batch_id").distinct()
     replies = materialize(upsert.batch_replies(batches, entries, outcomes))
     jobs.publish_replies(replies, scratch_location(spark, "replies"))
     return replies.drop("added", "skipped")
@@ -81,6 +83,13 @@ def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delete_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to each delete request: its HTTP status, and the key and text of its body."""
+    requests = load(spark, data_dir, DELETE_REQUESTS).distinct()
+    matched = materialize(delete.match_requests(requests, load(spark, data_dir, ACCOUNTS)))
+    return jobs.publish_delete_replies(matched, scratch_location(spark, "replies"))
+
+
 def replay_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after batches and delete requests have taken effect in their true order."""
     store = trial_store(spark, data_dir, ACCOUNTS, PROFILES)
@@ -111,6 +120,16 @@ def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_snapshot_count(merged, store.read(PROFILES))
 
 
+def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose user has changed name, and the account that now holds the joined history."""
+    store = trial_store(spark, data_dir, ACCOUNTS, PROFILES)
+    renames = jobs.follow_renames(store, load(spark, data_dir, USER_LOOKUPS))
+    kept = renames.select(F.col("kept_id").alias("id")).distinct()
+    sizes = with_snapshot_count(kept, store.read(PROFILES)).withColumnRenamed("id", "kept_id")
+    counted = salted_join(renames, sizes, ["kept_id"], spread_by="account_id")
+    return counted.select(*renames.columns, "snapshots")
+
+
 def pause_vanished_accounts(
     spark: SparkSession, data_dir: str, *, min_misses: int = MIN_MISSES
 ) -> DataFrame:

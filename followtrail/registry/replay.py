@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.operators.ordered import in_order, previous_row, running_count, with_position
+from followtrail.operators.ordered import (
+    in_order,
+    last_known,
+    previous_row,
+    running_count,
+    running_min,
+    with_position,
+)
 from followtrail.operators.skew import salted_join
+from followtrail.registry.accounts import is_active
 from followtrail.registry.batches import valid_entries
 from followtrail.registry.delete import in_deletion_order
 from followtrail.sources.scratch import materialize
@@ -24,9 +32,7 @@ def _events(entries: DataFrame, requests: DataFrame) -> DataFrame:
     upserts = valid_entries(entries).withColumnsRenamed(
         {"received_at": "at", "batch_id": "source_id"}
     )
-    deletes = requests.distinct().withColumnsRenamed(
-        {"requested_at": "at", "request_id": "source_id"}
-    )
+    deletes = requests.withColumnsRenamed({"requested_at": "at", "request_id": "source_id"})
     events = upserts.unionByName(deletes, allowMissingColumns=True)
     return events.withColumn("is_delete", F.col("entry_index").isNull())
 
@@ -51,37 +57,71 @@ def _surviving_originals(accounts: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _surviving_inserts(events: DataFrame, totals: DataFrame, last_id: int) -> DataFrame:
-    sequenced = in_order(
-        events,
-        ["username"],
-        _EVENT_ORDER,
-        deletes_before=running_count(F.col("is_delete")),
-        before=previous_row("is_delete"),
-    )
+def _inserts(events: DataFrame, totals: DataFrame, last_id: int) -> DataFrame:
+    """Every account that an entry inserts. Those that are deleted again still use up an id."""
     follows_no_entry = F.coalesce("before.is_delete", F.lit(True))
-    candidates = sequenced.where(~F.col("is_delete") & follows_no_entry)
+    candidates = events.where(~F.col("is_delete") & follows_no_entry)
     inserts = salted_join(
         candidates, totals, ["username"], spread_by="source_id", sized_like=events
-    ).where(F.col("deletes_before") >= F.col("held"))
-    # Inserts that are deleted again still use up an id, so all of them are numbered first.
-    return (
-        with_position(inserts, _EVENT_ORDER, "arrival")
-        .where(F.col("deletes_before") == F.col("deletes"))
-        .select(
-            (F.col("arrival") + last_id).alias("id"),
-            "username",
-            "last.status",
-            F.col("at").alias("created_at"),
+    ).where(F.col("deletes_so_far") >= F.col("held"))
+    numbered = with_position(inserts, _EVENT_ORDER, "arrival")
+    return numbered.withColumn("id", F.col("arrival") + last_id)
+
+
+class Replay:
+    """What entries and distinct delete requests make of a registry. New ids follow `last_id`."""
+
+    def __init__(
+        self, accounts: DataFrame, entries: DataFrame, requests: DataFrame, last_id: int
+    ) -> None:
+        activates = F.when(~F.col("is_delete"), is_active())
+        events = in_order(
+            _events(entries, requests).withColumn("activates", activates),
+            ["username"],
+            _EVENT_ORDER,
+            deletes_so_far=running_count(F.col("is_delete")),
+            before=previous_row("is_delete"),
+            was_activated=last_known("activates"),
         )
-    )
+        self._accounts, self._events = accounts, materialize(events)
+        self._totals = materialize(_totals_by_name(self._events, accounts))
+        self._inserts = _inserts(self._events, self._totals, last_id)
 
+    def final_accounts(self) -> DataFrame:
+        """The accounts left at the end."""
+        inserted = self._inserts.where(F.col("deletes_so_far") == F.col("deletes")).select(
+            "id", "username", "last.status", F.col("at").alias("created_at")
+        )
+        return _surviving_originals(self._accounts, self._totals).unionByName(inserted)
+
+    def short_lived_ids(self) -> DataFrame:
+        """The ids of the accounts that are both inserted and deleted."""
+        return self._inserts.where(F.col("deletes_so_far") < F.col("deletes")).select("id")
+
+    def owners(self) -> DataFrame:
+        """For each name, its lowest active `account_id`, if any, from each event `at` on.
 
-def replay_registry(
-    accounts: DataFrame, entries: DataFrame, requests: DataFrame, last_id: int
-) -> DataFrame:
-    """The accounts left at the end. New ids follow `last_id` and are never reused."""
-    events = materialize(_events(entries, requests))
-    totals = materialize(_totals_by_name(events, accounts))
-    inserted = _surviving_inserts(events, totals, last_id)
-    return _surviving_originals(accounts, totals).unionByName(inserted)
+        A null time stands for the beginning. Of rows with equal times, the greatest holds.
+        """
+        originals = in_order(
+            in_deletion_order(self._accounts),
+            ["username"],
+            [F.desc("id")],
+            sized_like=self._accounts,
+            next_active=running_min(F.when(is_active(), F.col("id"))),
+        )
+        key = ["username", "deletes_so_far"]
+        lowest = materialize(
+            originals.withColumn("deletes_so_far", F.col("turn") - F.lit(1).cast("bigint"))
+            .select(*key, "id", "next_active", F.lit(True).alias("is_original"))
+            .unionByName(self._inserts.select(*key, "id"), allowMissingColumns=True)
+        )
+        # An entry sets the status of all the name's accounts, so after one only the lowest matters.
+        activated = F.coalesce("activates", F.when(F.col("is_original"), F.col("was_activated")))
+        owner = F.when(activated.isNull(), F.col("next_active")).when(activated, F.col("id"))
+        changes = salted_join(self._events, lowest, key, "left", spread_by="source_id")
+        beginnings = lowest.where("deletes_so_far = 0").select(
+            "username", F.col("next_active").alias("account_id")
+        )
+        changes = changes.select("username", *_EVENT_ORDER, owner.alias("account_id"))
+        return changes.unionByName(beginnings, allowMissingColumns=True)

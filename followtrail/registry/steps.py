@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from followtrail import defaults
 from followtrail.registry import accounts, batches, delete, upsert
 from followtrail.sources.datasets import load
-from followtrail.sources.tables import ACCOUNT_BATCHES, ACCOUNTS, DELETE_REQUESTS, PROFILES
+from followtrail.sources.scratch import materialize
+from followtrail.sources.tables import ACCOUNTS, DELETE_REQUESTS, PROFILES
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert.collapse_entries(batches.read_entries(load(spark, data_dir, ACCOUNT_BATCHES)))
+    return upsert.collapse_entries(batches.read_entries(batches.load_batches(spark, data_dir)))
 
 
 def _flat(changes: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def sort_by_created(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_account_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the well-formed batch documents, before their lengths are checked."""
-    decoded = batches.decode_batches(load(spark, data_dir, ACCOUNT_BATCHES))
+    decoded = batches.decode_batches(batches.load_batches(spark, data_dir))
     return decoded.where(F.col("entry_index") != batches.WHOLE_BATCH)
 
 
@@ -55,7 +56,7 @@ def default_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches and entries that the registry cannot take, as they are quarantined."""
-    documents = load(spark, data_dir, ACCOUNT_BATCHES)
+    documents = batches.load_batches(spark, data_dir)
     return batches.unusable_entries(batches.read_entries(documents), documents)
 
 
@@ -94,5 +95,5 @@ def update_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that outlast the delete requests."""
     profiles, requests = load(spark, data_dir, PROFILES), load(spark, data_dir, DELETE_REQUESTS)
-    outcomes = delete.delete_outcomes(requests, scan_accounts(spark, data_dir), profiles)
-    return delete.history_without(profiles, delete.removed_accounts(outcomes))
+    matched = delete.match_requests(requests.distinct(), scan_accounts(spark, data_dir))
+    return delete.history_without(profiles, materialize(delete.removed_accounts(matched)))

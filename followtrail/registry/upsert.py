@@ -107,7 +107,6 @@ def batch_replies(batches: DataFrame, entries: DataFrame, outcomes: DataFrame) -
     n_added, n_skipped = F.array_size(added).cast("bigint"), F.array_size(skipped).cast("bigint")
     return (
         batches.select("batch_id")
-        .distinct()
         .join(refusals, "batch_id", "left")
         .join(lists, "batch_id", "left")
         .select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail.sources.scratch import scratch_location
@@ -24,6 +26,19 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.read(spark, *_locations(spark, data_dir, table))
 
 
+def load_period(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    *,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """At least a table's dated rows within the days. Of a store, no other day is opened."""
+    stored = Store(spark, data_dir).current()
+    return stored.read_period(table, first, last) if stored.has(table) else load(spark, data_dir, table)
+
+
 def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A scratch store that starts out with the given tables, to run a job without changing them."""
     store = Store(spark, scratch_location(spark, "store"))

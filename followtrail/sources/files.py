@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A location on a Hadoop-compatible file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = _java(spark, _PATH)(location)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
         self.uri: str = self._path.toString()
@@ -20,11 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.uri}/{name}")
 
-    def names(self) -> list[str]:
-        """The sorted names of the files and folders inside."""
-        if not self._fs.isDirectory(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted paths inside that match a glob pattern, relative to this folder."""
+        found = self._fs.globStatus(_java(self._spark, _PATH)(_literally(self.uri) + f"/{pattern}"))
+        paths, depth = (entry.getPath().toString() for entry in found or []), pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def is_file(self) -> bool:
         """Whether the location turns out to be a single file."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from followtrail.functions.json import json_object
 from followtrail.sources.files import Folder
@@ -20,11 +21,15 @@ def _editions(output: Folder) -> list[str]:
     return [name for name in output.names() if _EDITION.fullmatch(name)]
 
 
+def _next_edition(spark: SparkSession, location: str) -> str:
+    output = Folder(spark, location)
+    last = max((int(name.removeprefix("edition-")) for name in _editions(output)), default=0)
+    return f"{output.uri}/edition-{last + 1:08d}"
+
+
 def publish_lines(lines: DataFrame, location: str) -> str:
     """Write a one-column table of texts as a new edition, and return the edition's location."""
-    output = Folder(lines.sparkSession, location)
-    last = max((int(name.removeprefix("edition-")) for name in _editions(output)), default=0)
-    edition = f"{output.uri}/edition-{last + 1:08d}"
+    edition = _next_edition(lines.sparkSession, location)
     lines.write.text(edition)
     return edition
 
@@ -37,13 +42,40 @@ def publish_json(rows: DataFrame, location: str) -> str:
     return publish_lines(rows.select(json_object(*rows.columns)), location)
 
 
+def publish_numbered(rows: DataFrame, position: str, location: str) -> str:
+    """`publish_json` in order for rows straight from `with_position`, without another shuffle.
+
+    Those lie in sorted files already. Each stretch of a file goes to a subfolder named after it, so
+    the part files are in order when they are read by their paths.
+    """
+    file = F.lpad(F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1), 7, "0")
+    roll = F.regexp_extract(F.input_file_name(), r"-(c\d+)\.[^/]*$", 1)
+    stretch = F.concat_ws("-", file, roll, F.lpad(F.input_file_block_start(), 13, "0"))
+    lines = rows.select(stretch.alias("stretch"), position, json_object(*rows.columns))
+    edition = _next_edition(rows.sparkSession, location)
+    ordered = lines.sortWithinPartitions("stretch", position).drop(position)
+    ordered.write.partitionBy("stretch").text(edition)
+    return edition
+
+
+def publish_once(rows: DataFrame, key: str, location: str) -> None:
+    """Add an edition with the rows whose integer `key` is in none so far. Readers take them all."""
+    spark = rows.sparkSession
+    if editions := complete_editions(spark, location):
+        published = spark.read.schema(f"{key} bigint").json(editions)
+        rows = rows.join(published, key, "left_anti").select(rows.columns)
+    publish_json(rows, location)
+
+
+def complete_editions(spark: SparkSession, location: str) -> list[str]:
+    """The locations of all editions that were written to the end, oldest first."""
+    output = Folder(spark, location)
+    return [f"{output.uri}/{name.partition('/')[0]}" for name in output.names("edition-*/_SUCCESS")]
+
+
 def current_edition(spark: SparkSession, location: str) -> str | None:
     """The location of the last complete edition, if there is one."""
-    output = Folder(spark, location)
-    for name in reversed(_editions(output)):
-        if output.has(f"{name}/_SUCCESS"):
-            return f"{output.uri}/{name}"
-    return None
+    return max(complete_editions(spark, location), default=None)
 
 
 def show_or_save(rows: DataFrame, location: str | None) -> None:

@@ -5,9 +5,10 @@ loses rows. Jobs therefore only write new folders. A small commit file, created
 folders make up each table from then on, so all of a job's changes appear together or not at all:
 
     <store>/_commits/0000000007.json
-    <store>/accounts/<write id>/part-*.parquet
-    <store>/profiles/<write id>/stored_day=2024-04-01/part-*.parquet
+    <store>/accounts/<write id>/stored_bucket=3-of-64/part-*.parquet
+    <store>/profiles/<write id>/stored_day=2024-04-01/stored_bucket=3-of-64/part-*.parquet
 
+Folders are small so that a change costs what it touches: its days, and its accounts' buckets.
 Nothing is ever deleted here; `Store.obsolete_folders` tells a retention job what may go. A store
 takes one writer at a time.
 """
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from typing import TypedDict
 from uuid import uuid4
 
@@ -26,15 +29,21 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.time import day_of
 from followtrail.operators.keyed import within_id_range
-from followtrail.operators.skew import fits_broadcast
+from followtrail.operators.skew import fits_broadcast, salted_join
 from followtrail.sources.files import Folder
+from followtrail.sources.scratch import materialize
 from followtrail.sources.tables import Table
 
 UNDATED = "undated"
+BUCKETS_SETTING = "spark.followtrail.accountBuckets"
+DEFAULT_BUCKETS = 64
+# So many consecutive ids share a bucket, which keeps a small registry from making tiny files.
+IDS_PER_STRIPE = 1 << 14
 
 _DAY_COLUMN = "stored_day"
+_BUCKET_COLUMN = "stored_bucket"
 _WRITE_ID = "[0-9a-f]{32}"
-_FOLDER_OF_FILE = rf"([^/]+/{_WRITE_ID}(/{_DAY_COLUMN}=[^/]+)?)/[^/]+$"
+_FOLDER_OF_FILE = rf"([^/]+/{_WRITE_ID}(/stored_[a-z]+=[^/]+)*)/[^/]+$"
 
 
 def stored_day(time: Column | str) -> Column:
@@ -47,17 +56,31 @@ def stored_days(rows: DataFrame, time: Column | str) -> set[str]:
     return {row[0] for row in rows.select(stored_day(time)).distinct().collect()}
 
 
+def _stored_bucket(account: str, buckets: int) -> Column:
+    stripe = F.call_function("div", F.coalesce(account, F.lit(0)), F.lit(IDS_PER_STRIPE))
+    return F.concat(F.pmod(stripe, buckets).cast("string"), F.lit(f"-of-{buckets}"))
+
+
 def _is_attached(folder: str) -> bool:
     return ":/" in folder
 
 
+def _label(folder: str, column: str) -> str | None:
+    _, found, rest = folder.rpartition(f"/{column}=")
+    return rest.partition("/")[0] if found else None
+
+
 def _day_of_folder(folder: str) -> str | None:
-    _, found, day = folder.rpartition(f"/{_DAY_COLUMN}=")
-    return day if found else None
+    return _label(folder, _DAY_COLUMN)
 
 
-def _day_folders(root: Folder, write: str) -> list[str]:
-    return [f"{write}/{name}" for name in (root / write).names() if name.startswith(_DAY_COLUMN)]
+def _leaf_folders(root: Folder, write: str, levels: int) -> list[str]:
+    return [f"{write}/{name}" for name in (root / write).names("/".join(["stored_*"] * levels))]
+
+
+def _swapped(folders: Sequence[str], old: Collection[str], new: list[str]) -> list[str]:
+    dropped = set(old)
+    return [name for name in folders if name not in dropped] + new
 
 
 class Commit(TypedDict):
@@ -96,10 +119,37 @@ class Version:
         rows = self._read(table, self._folders_with(table, days))
         return rows.where(stored_day(table.by_day_of).isin(sorted(days)))
 
+    def read_period(self, table: Table, first: date | None, last: date | None) -> DataFrame:
+        """At least the dated rows from the `first` day to the `last`; other days stay unopened."""
+
+        def is_inside(day: str) -> bool:
+            if not re.fullmatch(r"\d{4}-\d\d-\d\d", day):
+                return day != UNDATED
+            return str(first or "") <= day <= str(last or date.max)
+
+        return self._read(table, self._folders_with(table, [*filter(is_inside, self.days(table))]))
+
+    def read_buckets(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows of the accounts in `keys`; other buckets stay unopened."""
+        return self._read(table, self._folders_for(table, keys))
+
+    def backlog(self, derived: Table, source: Table) -> DataFrame | None:
+        """The rows of `source` that its derived table lacks, or None if that must be built anew."""
+        seen, now = self.seen.get(derived.name), self.folders.get(source.name, [])
+        if seen is None or not set(seen).issubset(now):
+            return None
+        return self._read(source, sorted(set(now).difference(seen)))
+
     def days(self, table: Table) -> set[str]:
         """The days that have folders of their own."""
         return {day for name in self.folders.get(table.name, []) if (day := _day_of_folder(name))}
 
+    def scattered_days(self, table: Table) -> set[str]:
+        """The days that compacting would bring into fewer folders."""
+        names = self.folders.get(table.name, [])
+        writes = Counter((_day_of_folder(name), _label(name, _BUCKET_COLUMN)) for name in names)
+        return {day for (day, _), count in writes.items() if day and count > 1}
+
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return table.read(self.spark, *self._locate(folders))
 
@@ -112,6 +162,16 @@ class Version:
         wanted = {None, *days}
         return [name for name in self.folders.get(table.name, []) if _day_of_folder(name) in wanted]
 
+    def _folders_for(self, table: Table, keys: DataFrame) -> list[str]:
+        labels = {name: _label(name, _BUCKET_COLUMN) for name in self.folders.get(table.name, [])}
+        used = set(labels.values()) - {None}
+        if len(used) < 2 or table.by_bucket_of not in keys.columns:
+            return list(labels)
+        counts = sorted({int(label.rpartition("-")[2]) for label in used})
+        buckets = F.explode(F.array(*(_stored_bucket(table.by_bucket_of, n) for n in counts)))
+        wanted = {None, *(row[0] for row in keys.select(buckets).distinct().collect())}
+        return [name for name, label in labels.items() if label in wanted]
+
 
 class Draft(Version):
     """The next version of a store. Reading from it shows the changes made so far."""
@@ -142,33 +202,54 @@ class Draft(Version):
         other_days = mixed.where(~stored_day(table.by_day_of).isin(sorted(days)))
         self._swap(table, old, self._write(table, rows.select(table.columns).union(other_days)))
 
+    def compact(self, table: Table, days: Collection[str] | None = None) -> None:
+        """Write the table's folders, or those that hold some days, anew into few files."""
+        old = self.folders.get(table.name, []) if days is None else self._folders_with(table, days)
+        self._renew(table, old, list(self.seen), lambda part: self._write(table, self._read(table, part)))
+
     def rewrite(
         self,
         table: Table,
         touching: Column | DataFrame,
         revise: Callable[[DataFrame], DataFrame],
+        days: Collection[str] | None = None,
     ) -> None:
         """Change some rows, at the cost of rewriting only the folders that hold them.
 
-        `touching` names those rows by a condition or by a table of key values. `revise` is given
-        all rows of their folders and returns the rows to store instead. If the keys are few enough
-        to be broadcast, rows go from the old files to the new ones without a shuffle.
+        `touching` names those rows by a table of key values, or by a condition that is looked for
+        in `days` alone if those are given. `revise` is given all rows of their folders and returns
+        the rows to store instead. If the keys are few enough to be broadcast, rows go from the old
+        files to the new ones without a shuffle.
         """
-        old = self._folders_holding(table, touching)
-        if old:
-            in_place = isinstance(touching, DataFrame) and fits_broadcast(touching)
-            self._write_over(table, old, revise(self._read(table, old)), in_place)
+        if isinstance(touching, Column):
+            among = self.folders.get(table.name, []) if days is None else self._folders_with(table, days)
+            hits = self._with_file(table, among).where(touching)
+            self._revise(table, self._folders_of(hits, among), revise, in_place=False)
+        else:
+            old = self._folders_holding(table, touching)
+            self._revise(table, old, revise, in_place=fits_broadcast(touching))
+
+    def remove(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Remove the rows with these keys, and return each key's `count` of them, if any."""
+        among, key = self._folders_for(table, keys), keys.columns
+        hits = materialize(self._hits(table, among, keys))
+
+        def without_keys(rows: DataFrame) -> DataFrame:
+            return salted_join(rows, keys, key, "left_anti", spread_by=table.columns[0])
+
+        self._revise(table, self._folders_of(hits, among), without_keys, fits_broadcast(keys))
+        return hits.groupBy(key).agg(F.sum("count").alias("count"))
 
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows, replacing the stored ones with the same key. `rows` is read three times."""
+        """Add rows, replacing the stored ones with the same key. `rows` is read several times."""
         keys = rows.select(*key)
         old = self._folders_holding(table, keys)
         others = self._read(table, old).join(keys, list(key), "left_anti")
         merged = others.unionByName(rows.select(table.columns))
-        self._write_over(table, old, merged, in_place=fits_broadcast(keys))
+        self._swap(table, old, self._write_like(table, old, merged, fits_broadcast(keys)))
 
     def take_unseen(self, table: Table, reader: str) -> DataFrame:
-        """The rows of the folders that the table has gained since the reader's last call."""
+        """The rows added since the reader's last call. Rewriting rows does not make them new."""
         seen, now = self.seen.get(reader, []), self.folders.get(table.name, [])
         self.seen[reader] = now
         return self._read(table, sorted(set(now).difference(seen)))
@@ -177,10 +258,9 @@ class Draft(Version):
         """The rows of `source` that the table derived from it must now take in.
 
         Usually these are the rows appended since the last call. The first time, or if rows seen
-        before have been rewritten since, the derived table is emptied and all rows are returned.
+        before have been changed since, the derived table is emptied and all rows are returned.
         """
-        seen = self.seen.get(derived.name)
-        if seen is None or not set(seen).issubset(self.folders.get(source.name, [])):
+        if self.backlog(derived, source) is None:
             self.seen[derived.name] = self.folders[derived.name] = []
         return self.take_unseen(source, derived.name)
 
@@ -192,48 +272,83 @@ class Draft(Version):
         if was_current:
             self.seen[derived.name] = self.folders.get(source.name, [])
 
-    def _folders_holding(self, table: Table, touching: Column | DataFrame) -> list[str]:
-        folders = self.folders.get(table.name, [])
-        if not folders:
+    def _with_file(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        return self._read(table, folders).withColumn("_file", file)
+
+    def _hits(self, table: Table, among: Sequence[str], keys: DataFrame) -> DataFrame:
+        """The `count` of each key's rows in each `_file`."""
+        rows, key = self._with_file(table, among), keys.columns
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys), key, "left_semi").groupBy("_file", *key).count()
+        counts = within_id_range(rows, keys, key[0]).groupBy("_file", *key).count()
+        return counts.join(keys, key, "left_semi")
+
+    def _folders_of(self, hits: DataFrame, among: Sequence[str]) -> list[str]:
+        if not among:
             return []
-        rows = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
-        if isinstance(touching, Column):
-            rows = rows.where(touching)
-        else:
-            key = touching.columns
-            if not fits_broadcast(touching):
-                rows = within_id_range(rows, touching, key[0])
-            rows = rows.select("_file", *key).distinct().join(touching, key, "left_semi")
         folder = F.regexp_extract("_file", _FOLDER_OF_FILE, 1)
-        found = {row[0] for row in rows.select(folder).distinct().collect()}
-        outside = not found.issubset(folders)
-        return [name for name in folders if name in found or (outside and _is_attached(name))]
+        found = {row[0] for row in hits.select(folder).distinct().collect()}
+        outside = not found.issubset(among)
+        return [name for name in among if name in found or (outside and _is_attached(name))]
+
+    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
+        among = self._folders_for(table, keys)
+        return among and self._folders_of(self._hits(table, among, keys), among)
 
     def _swap(self, table: Table, old: Collection[str], new: list[str]) -> None:
-        dropped = set(old)
-        kept = [name for name in self.folders.get(table.name, []) if name not in dropped]
-        self.folders[table.name] = kept + new
+        self.folders[table.name] = _swapped(self.folders.get(table.name, []), old, new)
+
+    def _renew(
+        self,
+        table: Table,
+        old: Sequence[str],
+        readers: Sequence[str],
+        write: Callable[[list[str]], list[str]],
+    ) -> None:
+        """Replace folders, keeping what the readers have seen apart from the rest, and seen."""
+        seen, parts = {reader: set(self.seen[reader]) for reader in readers}, defaultdict(list)
+        for name in old:
+            parts[tuple(reader for reader in readers if name in seen[reader])].append(name)
+        for seen_by, part in parts.items():
+            self._swap(table, part, new := write(part))
+            self.seen |= {reader: _swapped(self.seen[reader], part, new) for reader in seen_by}
+
+    def _revise(
+        self, table: Table, old: list[str], revise: Callable[[DataFrame], DataFrame], in_place: bool
+    ) -> None:
+        """Derived tables are not told of the new folders, so they notice the change."""
+
+        def write(part: list[str]) -> list[str]:
+            return self._write_like(table, part, revise(self._read(table, part)), in_place)
+
+        self._renew(table, old, [name for name in self.seen if name not in self.folders], write)
 
-    def _write_over(self, table: Table, old: list[str], rows: DataFrame, in_place: bool) -> None:
-        """Replace folders in their own layout. Rows that stayed `in_place` need no regrouping."""
-        days = [_day_of_folder(name) for name in old]
-        by_day, regroup = any(days) or not old, not (in_place and all(days))
-        self._swap(table, old, self._write(table, rows, by_day=by_day, regroup=regroup))
+    def _write_like(self, table: Table, old: list[str], rows: DataFrame, in_place: bool) -> list[str]:
+        """Write in the layout of `old` folders. Rows that stayed `in_place` need no regrouping."""
+        laid_out = [bool(_day_of_folder(name) or _label(name, _BUCKET_COLUMN)) for name in old]
+        flat = bool(table.by_day_of and old) and not any(laid_out)
+        return self._write(table, rows, flat=flat, regroup=not (in_place and all(laid_out)))
 
     def _write(
-        self, table: Table, rows: DataFrame, *, by_day: bool = True, regroup: bool = True
+        self, table: Table, rows: DataFrame, *, flat: bool = False, regroup: bool = True
     ) -> list[str]:
-        name = f"{table.name}/{uuid4().hex}"
-        target, rows = self.root / name, rows.select(table.columns)
-        if not (by_day and table.by_day_of):
-            rows.write.parquet(target.uri)
+        name, labels = f"{table.name}/{uuid4().hex}", {}
+        target, rows = f"{self.root.uri}/{name}", rows.select(table.columns)
+        if table.by_day_of:
+            labels[_DAY_COLUMN] = stored_day(table.by_day_of)
+        if table.by_bucket_of:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            labels[_BUCKET_COLUMN] = _stored_bucket(table.by_bucket_of, buckets)
+        if flat or not labels:
+            rows.write.parquet(target)
             return [name]
-        rows = rows.withColumn(_DAY_COLUMN, stored_day(table.by_day_of))
+        rows = rows.withColumns(labels)
         if regroup:
-            # Each day gets few files, yet a day that is too large for one task is split.
-            rows = rows.hint("rebalance", _DAY_COLUMN)
-        rows.write.partitionBy(_DAY_COLUMN).parquet(target.uri)
-        return _day_folders(self.root, name)
+            # Each folder gets few files, yet one that is too large for one task is split.
+            rows = rows.hint("rebalance", *labels)
+        rows.write.partitionBy(*labels).parquet(target)
+        return _leaf_folders(self.root, name, len(labels))
 
 
 class Store:
@@ -256,10 +371,13 @@ class Store:
     def change(self) -> Iterator[Draft]:
         """Collect changes in a draft and commit them if the block ends without an error.
 
+        A plain data folder becomes a store that starts out with its `<table>.parquet` attached.
         Raises `FileExistsError` if another writer has committed in the meantime.
         """
         number, before = self._last_commit()
         draft = Draft(self.spark, self.root, before)
+        for name in [] if number else self.root.names("*.parquet"):
+            draft.folders[name.removesuffix(".parquet")] = [f"{self.root.uri}/{name}"]
         yield draft
         after = Commit(folders=draft.folders, seen=draft.seen, last_batches=draft.last_batches)
         if after != before:
@@ -271,17 +389,16 @@ class Store:
         Deleted and erased rows stay on disk until these folders are removed.
         """
         used = {name for names in self.current().folders.values() for name in names}
-        writes = [
-            f"{table}/{name}"
-            for table in self.root.names()
-            for name in (self.root / table).names()
-            if re.fullmatch(_WRITE_ID, name)
+        writes = [name for name in self.root.names("*/*") if re.search(f"/{_WRITE_ID}$", name)]
+        written = [
+            name
+            for write in writes
+            for name in _leaf_folders(self.root, write, 2) or _leaf_folders(self.root, write, 1) or [write]
         ]
-        written = [name for write in writes for name in _day_folders(self.root, write) or [write]]
         return [f"{self.root.uri}/{name}" for name in written if name not in used]
 
     def _last_commit(self) -> tuple[int, Commit]:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        commits = self._commits.names("*.json")
         if not commits:
             return 0, Commit(folders={}, seen={}, last_batches={})
         last = commits[-1]

@@ -13,11 +13,13 @@ class Table:
     """A table's name and column types.
 
     `by_day_of` names the time column by whose day a store lays the rows out, if any.
+    `by_bucket_of` names the account id by which it keeps rows apart, within each day if it has days.
     """
 
     name: str
     types: Mapping[str, str]
     by_day_of: str | None = None
+    by_bucket_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -40,6 +42,7 @@ class Table:
 ACCOUNTS = Table(
     "accounts",
     {"id": "bigint", "username": "string", "status": "string", "created_at": "timestamp_ntz"},
+    by_bucket_of="id",
 )
 PROFILES = Table(
     "profiles",
@@ -53,6 +56,7 @@ PROFILES = Table(
         "checked_at": "timestamp_ntz",
     },
     by_day_of="checked_at",
+    by_bucket_of="account_id",
 )
 RESPONSES = Table(
     "responses",
@@ -93,6 +97,23 @@ ACCOUNT_REVIEWS = Table(
         "reviewed_at": "timestamp_ntz",
     },
 )
+RESPONSE_DELIVERIES = Table(
+    "response_deliveries",
+    {"delivery_id": "bigint", "response_id": "bigint", "arrived_at": "timestamp_ntz"},
+)
+CALL_DELIVERIES = Table(
+    "call_deliveries", {"delivery_id": "bigint", "call_id": "bigint", "arrived_at": "timestamp_ntz"}
+)
+USER_LOOKUPS = Table(
+    "user_lookups",
+    {
+        "lookup_id": "bigint",
+        "username": "string",
+        "http_status": "int",
+        "platform_id": "bigint",
+        "looked_up_at": "timestamp_ntz",
+    },
+)
 
 INPUT_TABLES = [
     ACCOUNTS,
@@ -105,6 +126,9 @@ INPUT_TABLES = [
     DELETE_REQUESTS,
     PROFILE_DUMP,
     ACCOUNT_REVIEWS,
+    RESPONSE_DELIVERIES,
+    CALL_DELIVERIES,
+    USER_LOOKUPS,
 ]
 PROFILE_FIELDS = ["follower_count", "profile_pic_url", "full_name", "biography"]
 
@@ -112,3 +136,8 @@ PROFILE_FIELDS = ["follower_count", "profile_pic_url", "full_name", "biography"]
 MAX_USERNAME_LENGTH = 255
 MAX_STATUS_LENGTH = 50
 MAX_FULL_NAME_LENGTH = 255
+MAX_LENGTHS = {
+    "username": MAX_USERNAME_LENGTH,
+    "status": MAX_STATUS_LENGTH,
+    "full_name": MAX_FULL_NAME_LENGTH,
+}

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from followtrail.functions.ids import derived_id
 from followtrail.functions.time import from_utc_instant
 from followtrail.operators.ordered import with_position
+from followtrail.operators.skew import measured, salted_join
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line with its `file_name` and a `line_id` that counts through the files by path."""
+    """Every line with its `file_name` and a `line_id` that counts through the files by path.
+
+    Further files shift those ids, so `origin` names the line by its path and place in that file.
+    """
     lines = spark.read.text(location).select(
         F.col("value").alias("line_text"),
         "_metadata.file_name",
@@ -20,7 +24,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
     )
     numbered = with_position(lines, ["file_path", "file_block_start", "serial"], "line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+    firsts = numbered.groupBy("file_path").agg(F.min("line_id").alias("first_id"))
+    origin = derived_id("file_path", F.col("line_id") - F.col("first_id")).alias("origin")
+    placed = salted_join(numbered, measured(firsts), ["file_path"], spread_by="line_id")
+    return placed.select("line_id", "file_name", "line_text", origin)
 
 
 def read_batch_files(spark: SparkSession, location: str) -> DataFrame:

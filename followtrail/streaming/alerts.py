@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import day_of
 from followtrail.operators.keyed import last_per_group
-from followtrail.sources.store import Draft, Store, stored_day, stored_days
+from followtrail.sources.scratch import materialize
+from followtrail.sources.store import Draft, Store, stored_day
 from followtrail.sources.tables import Table
 from followtrail.streaming.runner import feed_draft
 from followtrail.trends.readings import READING_ORDER, gain_over, period_before, readings
@@ -56,18 +54,16 @@ def sharp_changes(closing: DataFrame) -> DataFrame:
     ).where((change >= MIN_CHANGE) & (change * 100 >= threshold))
 
 
-def _shifted(days: Iterable[str], by: int) -> set[str]:
-    return {(date.fromisoformat(day) + timedelta(days=by)).isoformat() for day in days}
-
-
 def _merge_readings(draft: Draft, arrived: DataFrame) -> None:
-    days = stored_days(arrived, "day")
+    arrived = materialize(arrived, draft.spark)
+    around = arrived.select(*(stored_day(F.date_add("day", n)) for n in (-1, 0, 1))).distinct().collect()
+    before, days, after = ({labels[n] for labels in around} for n in range(3))
     candidates = draft.read(CLOSING_READINGS, days).unionByName(arrived)
     closing = last_per_group(candidates, ["account_id", "day"], READING_ORDER)
     draft.replace_days(CLOSING_READINGS, days, closing)
 
-    judged = days | _shifted(days, 1)
-    alerts = sharp_changes(draft.read(CLOSING_READINGS, judged | _shifted(days, -1)))
+    judged = days | after
+    alerts = sharp_changes(draft.read(CLOSING_READINGS, judged | before))
     draft.replace_days(FOLLOWER_ALERTS, judged, alerts.where(stored_day("day").isin(judged)))
 
 

@@ -61,16 +61,24 @@ def _united(spans: DataFrame) -> DataFrame:
 
 
 def _merge_calls(draft: Draft, calls: DataFrame) -> None:
-    reached = stored_days(calls, F.col("sent_at") - F.lit(MAX_GAP))
-    if reached:
-        days = {day for day in draft.days(CALL_SPANS) if day >= min(reached)}
-        spans = draft.read(CALL_SPANS, days).unionByName(_pieces(calls))
-        draft.replace_days(CALL_SPANS, days, _united(spans))
+    """Only the days are rewritten that hold a span within reach of its name's new calls."""
+    if not (reached := stored_days(calls, F.col("sent_at") - F.lit(MAX_GAP))):
+        return
+    reach = calls.groupBy("username").agg(
+        (F.min("sent_at") - F.lit(MAX_GAP)).alias("earliest"),
+        (F.max("sent_at") + F.lit(MAX_GAP)).alias("latest"),
+    )
+    days = {day for day in draft.days(CALL_SPANS) if day >= min(reached)}
+    if days:
+        near = draft.read(CALL_SPANS, days).join(reach, "username")
+        days = stored_days(near.where("ended_at >= earliest AND started_at <= latest"), "ended_at")
+    spans = draft.read(CALL_SPANS, days).unionByName(_pieces(calls))
+    draft.replace_days(CALL_SPANS, days, _united(spans))
 
 
-def stream_bursts(store: Store, calls: DataFrame, max_delay: timedelta | None = None) -> None:
+def stream_bursts(store: Store, calls: DataFrame) -> None:
     """Keep the stored bursts current as calls arrive."""
-    feed_distinct(calls.drop("run_id"), store, "bursts", _merge_calls, GROUPED_CALLS, max_delay)
+    feed_distinct(calls.drop("run_id"), store, "bursts", _merge_calls, GROUPED_CALLS)
 
 
 def stored_bursts(version: Version) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +60,8 @@ def _add_outcomes(draft: Draft, outcomes: DataFrame) -> None:
     draft.replace(FETCH_HEALTH, totals)
 
 
-def stream_health(store: Store, responses: DataFrame, max_delay: timedelta | None = None) -> None:
+def stream_health(store: Store, responses: DataFrame) -> None:
     """Keep the counts of every hour-long window current, each response counting once."""
     dated = with_profile(responses.dropna(subset="fetched_at"))
     outcomes = dated.select("response_id", "fetched_at", "outcome")
-    feed_distinct(outcomes, store, "health", _add_outcomes, COUNTED_RESPONSES, max_delay)
+    feed_distinct(outcomes, store, "health", _add_outcomes, COUNTED_RESPONSES)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from followtrail import defaults
 from followtrail.history.counts import with_snapshot_count
-from followtrail.history.jobs import LATEST_SNAPSHOTS
 from followtrail.registry.accounts import largest_id
 from followtrail.sources.datasets import plain_location, trial_store
 from followtrail.sources.scratch import scratch_location
@@ -44,7 +43,7 @@ def incremental_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's newest snapshot, kept current as snapshots arrive."""
     store = trial_store(spark, data_dir)
     snapshots.stream_latest(store, _stream(spark, data_dir, PROFILES))
-    return store.read(LATEST_SNAPSHOTS)
+    return store.read(snapshots.STREAMED_LATEST)
 
 
 def stream_leaderboard(

@@ -21,6 +21,7 @@ DECIDING_ENTRIES = Table(
             "struct<received_at: timestamp_ntz, batch_id: bigint, entry_index: int, status: string>"
         ),
     },
+    by_bucket_of="id",
 )
 
 

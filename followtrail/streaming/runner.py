@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followtrail.functions.time import to_utc_instant
 from followtrail.sources.files import Folder
 from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Draft, Store, stored_days
 from followtrail.sources.tables import Table
 
 _ANY_AGE = "36500d"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrivals(
@@ -36,22 +32,14 @@ def arrivals(
 def _run(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Run until the input is used up. State goes to disk unless the session chooses otherwise."""
-    conf = store.spark.conf
-    chosen = conf.get(_STATE_PROVIDER, None)
-    conf.set(_STATE_PROVIDER, chosen or _ROCKSDB)
-    try:
-        query = (
-            stream.writeStream.foreachBatch(handle)
-            .outputMode("update")
-            .option("checkpointLocation", f"{store.root.uri}/_streams/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_PROVIDER)
-    query.awaitTermination()
+    """Run until the input is used up."""
+    (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{store.root.uri}/_streams/{name}")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def feed_job(
@@ -71,15 +59,13 @@ def feed_draft(
 ) -> None:
     """Apply each micro-batch to the store exactly once.
 
-    Its number is committed together with its changes, so a replay after a stop is recognised. It is
-    written out first, which advances the stream's state once however often `change` reads it.
+    Its number is committed together with its changes, so a replay after a stop is recognised.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope(), store.change() as draft:
-            rows = materialize(batch, store.spark)
             if draft.last_batches.get(name) != number:
-                change(draft, rows)
+                change(draft, batch)
                 draft.last_batches[name] = number
 
     _run(stream, store, name, handle)
@@ -91,24 +77,18 @@ def feed_distinct(
     name: str,
     change: Callable[[Draft, DataFrame], object],
     seen: Table,
-    max_delay: timedelta | None = None,
 ) -> None:
     """Like `feed_draft`, but pass on each row only the first time that it is delivered.
 
     `seen` has the rows' id and time columns and remembers them by day. Copies share their time, so
-    a micro-batch reads only the days that it falls on, and no row is ever too late. With
-    `max_delay`, ids are instead kept in Spark's state for that long, and later rows are dropped.
+    a micro-batch reads only the days that it falls on, and no row is ever too late.
     """
 
     def change_by_new_rows(draft: Draft, rows: DataFrame) -> None:
+        rows = materialize(rows, store.spark)
         earlier = draft.read(seen, stored_days(rows, seen.by_day_of))
         new = materialize(rows.distinct().join(earlier, seen.columns, "left_anti"))
         draft.append(seen, new)
         change(draft, new)
 
-    if max_delay is None:
-        feed_draft(stream, store, name, change_by_new_rows)
-    else:
-        stamped = stream.withColumn("event_time", to_utc_instant(seen.by_day_of))
-        recent = stamped.withWatermark("event_time", f"{max_delay.total_seconds():.0f} seconds")
-        feed_draft(recent.dropDuplicates().drop("event_time"), store, name, change)
+    feed_draft(stream, store, name, change_by_new_rows)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import iso_text
 from followtrail.history.jobs import LATEST_SNAPSHOTS, merge_latest, refresh_latest
-from followtrail.history.latest import current_profiles, latest_snapshots, most_followed_first
+from followtrail.history.latest import current_profiles, most_followed_first
 from followtrail.ingest.jobs import ingest
 from followtrail.sources.listings import current_edition, publish_json
 from followtrail.sources.store import Store, Version
@@ -18,6 +20,9 @@ from followtrail.streaming.runner import feed_draft, feed_job
 
 TOP_PLACES = 100
 
+# Apart from the store's own latest snapshots, which are rebuilt from the store's own history.
+STREAMED_LATEST = replace(LATEST_SNAPSHOTS, name="streamed_latest")
+
 
 def stream_ingest(store: Store, responses: DataFrame, run_time: datetime) -> None:
     """The scheduled scrape run: store the responses that have arrived since the last start."""
@@ -26,7 +31,7 @@ def stream_ingest(store: Store, responses: DataFrame, run_time: datetime) -> Non
 
 def stream_latest(store: Store, profiles: DataFrame) -> None:
     """Keep each account's newest snapshot. Accounts never expire, and a late, older row loses."""
-    feed_draft(latest_snapshots(profiles), store, "latest", merge_latest)
+    feed_draft(profiles, store, STREAMED_LATEST.name, partial(merge_latest, table=STREAMED_LATEST))
 
 
 def top_accounts(version: Version, places: int = TOP_PLACES) -> DataFrame:

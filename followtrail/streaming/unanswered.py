@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import slot_of, slot_start
 from followtrail.monitoring.calls import CALL_TIMEOUT
 from followtrail.operators.skew import salted_join
+from followtrail.sources.scratch import materialize
 from followtrail.sources.store import Draft, Store, stored_days
 from followtrail.sources.tables import Table
 from followtrail.streaming.runner import feed_draft
@@ -55,6 +56,7 @@ def _answered_slots(responses: DataFrame) -> DataFrame:
 
 
 def _merge_events(draft: Draft, events: DataFrame) -> None:
+    events = materialize(events, draft.spark)
     calls = events.dropna(subset="call_id").select(UNANSWERED_CALLS.columns)
     answered = draft.append(ANSWERED_SLOTS, _answered_slots(events.dropna(subset="fetched_at")))
     days = stored_days(calls.select("sent_at").union(answered.select("slot")), "sent_at")

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from followtrail import defaults
-from followtrail.sources.datasets import load, trial_store
+from followtrail.sources.datasets import load, load_period, trial_store
 from followtrail.sources.tables import ACCOUNTS, PROFILES
 from followtrail.trends import audience, growth, jobs, sequence, series, standings
 from followtrail.trends.turning_points import turning_points
@@ -55,8 +55,8 @@ def follower_growth(
     spark: SparkSession, data_dir: str, *, now: datetime = defaults.REPORT_TIME
 ) -> DataFrame:
     """Each active account's followers and its gain over the last 1, 7 and 30 days."""
-    accounts = load(spark, data_dir, ACCOUNTS)
-    return growth.follower_growth(accounts, load(spark, data_dir, PROFILES), now)
+    profiles = load_period(spark, data_dir, PROFILES, last=now.date())
+    return growth.follower_growth(load(spark, data_dir, ACCOUNTS), profiles, now)
 
 
 def follower_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,8 @@ def peer_growth_percentile(
     spark: SparkSession, data_dir: str, *, month: date = defaults.PEER_MONTH
 ) -> DataFrame:
     """Each active account's growth in a month against accounts of similar size."""
-    accounts = load(spark, data_dir, ACCOUNTS)
-    return standings.peer_growth(accounts, load(spark, data_dir, PROFILES), month)
+    profiles = load_period(spark, data_dir, PROFILES, last=month.replace(day=1) + timedelta(days=30))
+    return standings.peer_growth(load(spark, data_dir, ACCOUNTS), profiles, month)
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,7 @@ def peer_growth(accounts: DataFrame, profiles: DataFrame, month: date) -> DataFr
     start, end = last_count(read_in < chosen), last_count(read_in == chosen)
     growths = materialize(
         readings(profiles)
+        .where(read_in <= chosen)
         .groupBy("account_id")
         .agg(start.alias("start"), end.alias("end"))
         .where((F.col("start") > 0) & F.col("end").isNotNull())

@@ -90,16 +90,23 @@ def import_lines(lines: Iterable[tuple], account_ids: set[int], taken: set[int])
             yield line_id, "imported", *row
 
 
-def replay(accounts: Iterable[tuple], entries: Iterable[tuple], requests: Iterable[tuple]) -> list:
-    """The registry after valid entries and delete requests have taken effect one at a time."""
+def replay(
+    accounts: Iterable[tuple],
+    entries: Iterable[tuple],
+    requests: Iterable[tuple],
+    fetches: Iterable[tuple] = (),
+) -> tuple[list, dict]:
+    """The registry after one event at a time, and the account of each (id, name, time) fetch."""
     registry = {id: [name, status, created] for id, name, status, created in accounts}
-    last_id = max(registry, default=0)
-    events = [
-        (time, 0, batch, index, name, status) for batch, index, time, name, status, *_ in entries
-    ] + [(time, 1, id, 0, name, None) for id, name, time in set(requests)]
-    for time, is_delete, _, _, name, status in sorted(events):
+    last_id, owners = max(registry, default=0), {}
+    events = [(time, 0, batch, n, name, status) for batch, n, time, name, status, *_ in entries]
+    events += [(time, 1, id, 0, name, None) for id, name, time in set(requests)]
+    events += [(time, 2, id, 0, name, None) for id, name, time in fetches]
+    for time, kind, source, _, name, status in sorted(events):
         holders = sorted(id for id, account in registry.items() if account[0] == name)
-        if is_delete:
+        if kind == 2:
+            owners[source] = next((id for id in holders if registry[id][1] == "active"), None)
+        elif kind == 1:
             if holders:
                 del registry[holders[0]]
         elif holders:
@@ -108,7 +115,7 @@ def replay(accounts: Iterable[tuple], entries: Iterable[tuple], requests: Iterab
         else:
             last_id += 1
             registry[last_id] = [name, status, time]
-    return [(id, *account) for id, account in registry.items()]
+    return [(id, *account) for id, account in registry.items()], owners
 
 
 def _edit_distance(a: str, b: str) -> int:

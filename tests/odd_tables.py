@@ -124,6 +124,13 @@ class _Generator:
         odd = [None, "[]", '{"accounts":{}}', '{"Accounts":[]}', batch_of(*entries, flaw), "{"]
         return self.pick([batch_of(*entries)] * 20 + odd)
 
+    def deliveries(self, record_ids: range) -> list[tuple]:
+        return [(id, self.pick(record_ids), self.or_null(self.recent())) for id in range(600)]
+
+    def lookup(self, id: int) -> tuple:
+        status, user = self.pick([200] * 5 + [500, None]), self.pick([None] * 3 + [*range(7)])
+        return (id, self.name(), status, user, self.or_null(self.recent()))
+
     def dump_line(self) -> str:
         def field(value: object) -> str:
             escapes = {"\\": r"\\", "\t": r"\t", "\n": r"\n"}
@@ -159,6 +166,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
             (id, make.random.randint(1, 26), make.pick([True, False, None]), make.recent())
             for id in range(40)
         ],
+        "response_deliveries": make.deliveries(range(670, 1100)),
+        "call_deliveries": make.deliveries(range(410)),
+        "user_lookups": make.redelivered([make.lookup(id) for id in range(120)]),
     }
     for table in tables.INPUT_TABLES:
         write_rows(folder / f"{table.name}.parquet", table, rows[table.name])

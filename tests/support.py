@@ -138,7 +138,7 @@ def assert_meets_spec(result: DataFrame, name: str, data_dir: Path) -> None:
 def published_lines(spark: SparkSession, output: Path) -> list[str]:
     """The lines of the current edition, in the order of its files."""
     edition = Path(current_edition(spark, str(output)).removeprefix("file:"))
-    text = "".join(path.read_text(encoding="utf-8") for path in sorted(edition.glob("part-*")))
+    text = "".join(path.read_text(encoding="utf-8") for path in sorted(edition.rglob("part-*")))
     return text.split("\n")[:-1]
 
 

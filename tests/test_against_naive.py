@@ -1,17 +1,20 @@
 """The queries without SQL give the same rows as working one row at a time."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from followtrail.ingest.queries import import_profile_dump, read_responses
+from followtrail.ingest.steps import first_result_user
 from followtrail.network.queries import linked_account_groups
+from followtrail.plans.queries import replay_history
 from followtrail.registry.queries import lookalike_usernames, replay_registry
 from followtrail.sources import tables
 from followtrail.streaming.queries import stream_account_upserts
 from followtrail.trends.queries import smoothed_followers, trend_turning_points
 from tests import naive
-from tests.support import assert_same_rows, read_rows, rows_of, spec_rows
+from tests.support import assert_same_rows, at, read_rows, rows_of, spec_rows
 
 
 def ids(data_dir, table):
@@ -37,10 +40,34 @@ def test_replay_registry(spark, data_dir):
     accounts, originals = read_rows(data_dir, tables.ACCOUNTS), ids(data_dir, tables.ACCOUNTS)
     requests = read_rows(data_dir, tables.DELETE_REQUESTS)
     sizes = Counter(row[1] for row in read_rows(data_dir, tables.PROFILES) if row[1] in originals)
-    left = naive.replay(accounts, spec_rows("valid_entries", data_dir), requests)
+    left, _ = naive.replay(accounts, spec_rows("valid_entries", data_dir), requests)
     assert_same_rows(replay_registry(spark, str(data_dir)), [(*a, sizes[a[0]]) for a in left])
 
 
+def test_replay_history(spark, data_dir):
+    accounts, stored = (read_rows(data_dir, table) for table in (tables.ACCOUNTS, tables.PROFILES))
+    fetched = {
+        id: (name, time or at("04-15"), fields)
+        for id, name, time, outcome, *fields in spec_rows("extract_profiles", data_dir)
+        if outcome == "ok"
+    }
+    new = [(id, *fetched[id][:2]) for id in fetched.keys() - ids(data_dir, tables.PROFILES)]
+    requests = read_rows(data_dir, tables.DELETE_REQUESTS)
+    left, owners = naive.replay(accounts, spec_rows("valid_entries", data_dir), requests, new)
+    alive = {account[0] for account in left}
+    gone = ids(data_dir, tables.ACCOUNTS) - alive
+    added = [(id, owners[id], *fetched[id][2], time) for id, _, time in new if owners[id] in alive]
+    kept = [row for row in stored if row[1] not in gone]
+    assert added and gone
+    assert_same_rows(replay_history(spark, str(data_dir)), kept + added)
+
+
+def test_first_result_user(spark, data_dir):
+    users = {row[0]: json.loads(row[-1]) for row in spec_rows("response_users", data_dir) if row[-1]}
+    found = first_result_user(spark, str(data_dir)).collect()
+    assert len(found) == len(users) and {id: json.loads(text) for id, text in found} == users
+
+
 def test_stream_account_upserts(spark, data_dir):
     originals = ids(data_dir, tables.ACCOUNTS)
     expected = [

@@ -1,6 +1,7 @@
 """The command line, from landed text files to a published leaderboard. All rows are made up."""
 
 import json
+import re
 import shlex
 from pathlib import Path
 
@@ -82,7 +83,7 @@ def test_upkeep_of_attached_history(spark, run, odd_dir, tmp_path, capsys):
     run("compact --store ~/store --days 2024-03-01 undated")
     run("refresh --store ~/store --versions")
     run("obsolete --store ~/store")
-    replaced = [line.rpartition("=")[2] for line in capsys.readouterr().out.splitlines()]
+    replaced = [re.search("day=([^/]+)", line)[1] for line in capsys.readouterr().out.splitlines()]
     assert replaced == ["2024-03-01", "undated"]
     stored = Store(spark, str(tmp_path / "store")).read(PROFILES)
     assert rows_of(stored) == rows_of(read_rows(odd_dir, PROFILES))
@@ -123,6 +124,12 @@ def test_a_missing_option_is_named(capsys):
     assert "--cutoff" in capsys.readouterr().err
 
 
+def test_a_query_assumes_no_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "follower_growth", "--data", "somewhere"])
+    assert "required: --now" in capsys.readouterr().err
+
+
 def test_line_ids_rise_through_files_that_are_read_in_pieces(spark, tmp_path):
     texts = [f"line {number}" for number in range(600)]
     land(tmp_path / "a.txt", *texts[:100])

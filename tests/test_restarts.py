@@ -22,6 +22,8 @@ JOBS = {
     commands.upsert: {"batches": "account_batches"},
     commands.delete: {"requests": "delete_requests"},
     commands.replay: {"batches": "account_batches", "requests": "delete_requests"},
+    commands.replay_all: {**INPUTS, "run_time": at("04-15")},
+    commands.follow_renames: {"lookups": "user_lookups"},
     commands.merge_duplicates: {},
     commands.pause_vanished: {"responses": "responses"},
     commands.load_responses: {"lines": "response_lines"},
@@ -73,6 +75,23 @@ def test_a_cycle_stopped_after_every_step_ends_like_an_unbroken_one(spark, odd_d
     assert published_lines(spark, tmp_path / "broken") == leaderboard
 
 
+def test_retention_stopped_after_every_step_ends_like_an_unbroken_run(spark, odd_dir, tmp_path):
+    def run(store):
+        options = {"requests": "delete_requests", "run_time": at("04-15"), "cutoff": at("04-08")}
+        return commands.retain(spark, store=store.root.uri, **located(options, odd_dir))
+
+    tables = ACCOUNTS, PROFILES, RESPONSES, FETCH_CALLS
+    unbroken, broken = (attach(Store(spark, str(tmp_path / n)), odd_dir, *tables) for n in "ab")
+    assert all(lost > 0 for lost in run(unbroken).values())
+    for _ in ("ingest", "delete", "erase", "thin", "compact"):
+        with stop_at_commit(1, after=True):
+            run(broken)
+    finished = broken.current().folders
+    assert set(run(broken).values()) == {0}
+    assert broken.current().folders == finished
+    assert contents(broken) == contents(unbroken)
+
+
 def test_tasks_that_die_halfway_change_no_result(spark, store, odd_dir, tmp_path):
     def die_once(batches):
         yield from batches

@@ -24,7 +24,7 @@ HISTORY = [
 
 
 def day_folders(store, day):
-    return [folder for folder in store.current().locations(PROFILES) if folder.endswith(day)]
+    return [folder for folder in store.current().locations(PROFILES) if f"={day}/" in folder]
 
 
 def test_a_missing_table_reads_as_empty(store):

@@ -3,13 +3,13 @@
 import json
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from followtrail.history.jobs import LATEST_SNAPSHOTS
 from followtrail.plans import commands
 from followtrail.registry.jobs import pause_vanished
+from followtrail.sources.store import IDS_PER_STRIPE
 from followtrail.sources.tables import (
     ACCOUNT_BATCHES,
     ACCOUNTS,
@@ -19,8 +19,9 @@ from followtrail.sources.tables import (
     RESPONSES,
 )
 from followtrail.streaming.alerts import FOLLOWER_ALERTS
-from followtrail.streaming.bursts import stored_bursts
+from followtrail.streaming.bursts import CALL_SPANS, stored_bursts
 from followtrail.streaming.health import FETCH_HEALTH
+from followtrail.streaming.snapshots import STREAMED_LATEST
 from followtrail.streaming.unanswered import UNANSWERED_CALLS
 from tests.support import (
     assert_meets_spec,
@@ -29,6 +30,7 @@ from tests.support import (
     attach,
     batch_of,
     body_of,
+    fill,
     frame,
     published_lines,
     read_rows,
@@ -104,7 +106,7 @@ def test_leaderboard(spark, store, landing, sample_dir, tmp_path):
 
 def test_latest(store, landing, odd_dir):
     landing(commands.stream_latest, {"profiles": PROFILES}).run_roughly(odd_dir)
-    assert_meets_spec(store.read(LATEST_SNAPSHOTS), "incremental_latest", odd_dir)
+    assert_meets_spec(store.read(STREAMED_LATEST), "incremental_latest", odd_dir)
 
 
 def test_upserts_keep_their_ids(store, landing, odd_dir):
@@ -154,7 +156,7 @@ def test_a_file_counts_however_old_it_is(store, landing, tmp_path):
     stream.deliver(profiles=[snapshot(2, 2, 10, "03-01")])
     os.utime(tmp_path / "profiles/2.parquet", (0, 0))
     stream.start()
-    assert rows_of(store.read(LATEST_SNAPSHOTS), "id") == [(1,), (2,)]
+    assert rows_of(store.read(STREAMED_LATEST), "id") == [(1,), (2,)]
 
 
 def test_a_late_batch_backdates_an_account_but_leaves_its_status(store, landing):
@@ -194,8 +196,53 @@ def test_a_late_response_answers_a_call_of_the_day_before(store, landing):
     assert rows_of(store.read(UNANSWERED_CALLS), "call_id") == [(0,)]
 
 
-def test_a_limit_on_delay_drops_only_what_comes_later(store, landing):
-    stream = landing(commands.stream_health, {"responses": RESPONSES}, max_delay_hours=48)
-    for id, day in enumerate(["04-10", "04-09", "04-01"]):
-        stream.deliver(responses=[(id, "ann", 500, None, at(f"{day} 12:00"))]).start()
-    assert {row.window_start.day for row in store.read(FETCH_HEALTH).collect()} == {9, 10}
+def test_a_response_counts_however_late_it_is(store, landing):
+    stream = landing(commands.stream_health, {"responses": RESPONSES}, files_per_batch=1)
+    for id, day in enumerate(["04-10", "04-09", "01-01"]):
+        stream.deliver(responses=[(id, "ann", 500, None, at(f"{day} 12:00"))])
+    stream.start()
+    assert store.current().last_batches == {"health": 2}
+    assert {row.window_start.day for row in store.read(FETCH_HEALTH).collect()} == {1, 9, 10}
+
+
+def test_readings_at_the_ends_of_the_calendar_do_not_stop_the_alerts(store, landing):
+    days = [datetime(1, 1, 1), datetime(9999, 12, 30), datetime(9999, 12, 31)]
+    readings = [(id, 1, 1000 * id, "", "", "", day) for id, day in enumerate(days)]
+    landing(commands.stream_alerts, {"profiles": PROFILES}).deliver(profiles=readings).start()
+    assert rows_of(store.read(FOLLOWER_ALERTS), "snapshot_id") == [(2,)]
+
+
+def test_a_refresh_leaves_the_streamed_latest_snapshots_alone(spark, store, landing):
+    stream = landing(commands.stream_latest, {"profiles": PROFILES})
+    stream.deliver(profiles=[snapshot(1, 1, 10, "03-01")]).start()
+    commands.refresh(spark, store=store.root.uri)
+    assert rows_of(store.read(STREAMED_LATEST), "id") == [(1,)]
+
+
+def replaced_folders(store, table, stream):
+    before = set(store.current().locations(table))
+    stream.start()
+    return len(before - set(store.current().locations(table))), len(before)
+
+
+def test_one_snapshot_rewrites_one_bucket(store, landing):
+    stream = landing(commands.stream_latest, {"profiles": PROFILES})
+    stream.deliver(profiles=[snapshot(n, n * IDS_PER_STRIPE, 10, "03-01") for n in range(4)]).start()
+    stream.deliver(profiles=[snapshot(9, IDS_PER_STRIPE, 10, "03-02")])
+    assert replaced_folders(store, STREAMED_LATEST, stream) == (1, 4)
+    assert rows_of(store.read(STREAMED_LATEST), "id") == [(0,), (2,), (3,), (9,)]
+
+
+def test_one_entry_rewrites_one_bucket(store, landing):
+    fill(store, ACCOUNTS, [(n * IDS_PER_STRIPE, f"user{n}", "paused", None) for n in range(4)])
+    stream = landing(commands.stream_upserts, {"batches": ACCOUNT_BATCHES})
+    stream.deliver(batches=[(1, at("04-01"), batch_of("user2"))])
+    assert replaced_folders(store, ACCOUNTS, stream) == (1, 4)
+    assert rows_of(store.read(ACCOUNTS).where("status = 'active'"), "username") == [("user2",)]
+
+
+def test_a_late_call_rewrites_only_the_day_that_it_reaches(store, landing):
+    stream = landing(commands.stream_bursts, {"calls": FETCH_CALLS})
+    stream.deliver(calls=[(day, None, "ann", at(f"04-0{day} 12:00")) for day in range(1, 6)]).start()
+    stream.deliver(calls=[(9, None, "ann", at("04-02 12:05"))])
+    assert replaced_folders(store, CALL_SPANS, stream) == (1, 5)
