@@ -2,19 +2,22 @@
 
 import json
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from followtrail.ingest.queries import import_profile_dump, read_responses
 from followtrail.ingest.steps import first_result_user
 from followtrail.network.queries import linked_account_groups
 from followtrail.plans.queries import replay_history
+from followtrail.registry import lookalikes
 from followtrail.registry.queries import lookalike_usernames, replay_registry
 from followtrail.sources import tables
 from followtrail.streaming.queries import stream_account_upserts
 from followtrail.trends.queries import smoothed_followers, trend_turning_points
 from tests import naive
-from tests.support import assert_same_rows, at, read_rows, rows_of, spec_rows
+from tests.support import assert_same_rows, at, frame, read_rows, rows_of, spec_rows
 
 
 def ids(data_dir, table):
@@ -82,6 +85,17 @@ def test_lookalike_usernames(spark, data_dir):
     assert_same_rows(lookalike_usernames(spark, str(data_dir)), naive.lookalikes(names))
 
 
+def test_thousands_of_spellings_of_one_name_are_paired_by_many_tasks(spark):
+    spellings = ["".join(letters) for letters in product(*zip("abcdefghijk", "ABCDEFGHIJK"))]
+    typos = [f"name{chr(0x4E00 + n)}" for n in range(500)]
+    accounts = [(id, name, None, None) for id, name in enumerate([*spellings, *typos, "abcdefghij"])]
+    pairs = lookalikes.lookalike_usernames(frame(spark, tables.ACCOUNTS, accounts))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("distance")).collect()
+    _, sizes, edits = zip(*tasks)
+    assert sum(edits) == 2048 + 500 * 499 // 2 and sum(sizes) - sum(edits) == 2048 * 2047 // 2
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("half_life_days", [7.0, 1 / 64])
 def test_smoothed_followers(spark, data_dir, half_life_days):
     result = rows_of(smoothed_followers(spark, str(data_dir), half_life_days=half_life_days))
