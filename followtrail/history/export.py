@@ -48,12 +48,15 @@ def _export(rows: DataFrame, table: Table, broken_key: Column, output: str) -> D
 def export_tables(accounts: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
     """Write a new edition of each table's lines and of its quarantine. Returns every row's outcome.
 
-    Of accounts with one name the lowest sound id is exported, and snapshots only with their account.
+    Of accounts with one name the lowest sound id is exported, and snapshots only with their
+    account.
     """
-    firsts = accounts.where(~_has_bad_value(ACCOUNTS)).groupBy("username").agg(F.min("id").alias("id"))
-    ids = materialize(firsts.select("id", F.lit(True).alias("is_exported")))
-    is_left_out = F.col("is_exported").isNull()
-    owned = salted_join(profiles, ids.toDF("account_id", "is_exported"), ["account_id"], "left", spread_by="id")
+    sound = accounts.where(~_has_bad_value(ACCOUNTS))
+    ids = materialize(sound.groupBy("username").agg(F.min("id").alias("id")).select("id"))
+    marks, is_left_out = ids.withColumn("mark", F.lit(True)), F.col("mark").isNull()
+    accounts = accounts.join(marks, "id", "left")
+    marks = marks.withColumnRenamed("id", "account_id")
+    profiles = salted_join(profiles, marks, ["account_id"], "left", spread_by="id")
     is_orphan = F.col("account_id").isNotNull() & is_left_out
-    registry = _export(accounts.join(ids, "id", "left"), ACCOUNTS, F.when(is_left_out, "duplicate"), output)
-    return registry.union(_export(owned, PROFILES, F.when(is_orphan, "unknown_account"), output))
+    registry = _export(accounts, ACCOUNTS, F.when(is_left_out, "duplicate"), output)
+    return registry.union(_export(profiles, PROFILES, F.when(is_orphan, "unknown_account"), output))

@@ -21,9 +21,9 @@ def can_be_thinned(cutoff: datetime) -> Column:
 def days_to_thin(profiles: DataFrame, cutoff: datetime) -> set[str]:
     """All days of the weeks in which some account has more than one snapshot to thin."""
     old = profiles.where(can_be_thinned(cutoff))
-    crowded = old.groupBy("account_id", week_of("checked_at").alias("week")).count().where("count > 1")
+    weeks = old.groupBy("account_id", week_of("checked_at").alias("week")).count()
     days = F.explode(F.array(*(F.date_add("week", n) for n in range(7))))
-    return stored_days(crowded.select(days.alias("day")), "day")
+    return stored_days(weeks.where("count > 1").select(days.alias("day")), "day")
 
 
 def thin_history(profiles: DataFrame, cutoff: datetime) -> DataFrame:

@@ -34,9 +34,11 @@ def tracked_fetches(accounts: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def account_outcomes(accounts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every active account with each response for its name, or with the outcome that it has none."""
+    """Every active account with each response for its name, or the outcome of having none."""
     active, outcomes = active_accounts(accounts), response_outcomes(responses).drop("fetched_at")
-    paired = salted_join(outcomes, active, ["username"], spread_by="response_id", sized_like=responses)
+    paired = salted_join(
+        outcomes, active, ["username"], spread_by="response_id", sized_like=responses
+    )
     answered = responses.select("username").distinct()
     silent = salted_join(active, answered, ["username"], "left_anti", spread_by="account_id")
     silent = silent.withColumn("outcome", F.lit(NO_RESPONSE))

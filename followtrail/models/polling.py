@@ -61,7 +61,8 @@ def observed_change(profiles: DataFrame) -> DataFrame:
 def _priorities(
     accounts: DataFrame, profiles: DataFrame, responses: DataFrame, now: datetime
 ) -> DataFrame:
-    tallies, so_far = failure_tallies(responses, now), profiles.where(F.col("checked_at") <= instant(now))
+    tallies = failure_tallies(responses, now)
+    so_far = profiles.where(F.col("checked_at") <= instant(now))
     chances = with_failure_chance(tallies).select(
         "username", (1 - F.col("failure_chance")).alias("success_chance")
     )

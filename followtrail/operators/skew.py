@@ -140,8 +140,9 @@ def pairing_join(
 
     def dealt(rows: DataFrame, lane: Column) -> DataFrame:
         sized = salted_join(rows, crowded, keys, "left", spread_by=F.struct(*rows.columns))
+        laned = sized.withColumn("_lane", lane).drop("_lanes")
         # A stated number of partitions is not merged again for being small before the join.
-        return sized.withColumn("_lane", lane).drop("_lanes").repartition(partitions, *keys, "_lane")
+        return laned.repartition(partitions, *keys, "_lane")
 
     one, every = F.pmod(F.xxhash64(spread_by), count), F.explode(F.sequence(F.lit(0), count - 1))
     return dealt(left, one).join(dealt(right, every), [*keys, "_lane"]).drop("_lane")

@@ -92,7 +92,7 @@ def upsert(
 
 
 def delete(spark: SparkSession, *, store: str, requests: str, replies: str | None = None) -> Tally:
-    """Delete the requested accounts with their history, and optionally write the replies as JSON."""
+    """Delete the requested accounts with their history, and optionally write JSON replies."""
     target, asked = Store(spark, store), DELETE_REQUESTS.read(spark, requests)
     outcomes = registry.apply_deletes(target, asked)
     if replies:

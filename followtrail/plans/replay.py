@@ -39,12 +39,16 @@ def replay_history(
         draft.append(REPLAYED_RESPONSES, fetches)
 
         time = F.coalesce("fetched_at", instant(run_time)).alias("time")
-        timed = asof_join(fetches.select("response_id", "username", time), owners, ["username"], "time", "at")
+        timed = asof_join(
+            fetches.select("response_id", "username", time), owners, ["username"], "time", "at"
+        )
         owned = materialize(timed.select("response_id", "match.account_id").dropna())
         tracked = fetches.join(owned, "response_id")
         quarantine_failures(draft, tracked)
 
         survivors = draft.read(ACCOUNTS).select(F.col("id").alias("account_id"))
-        lasting = salted_join(owned, survivors, ["account_id"], "left_semi", spread_by="response_id")
+        lasting = salted_join(
+            owned, survivors, ["account_id"], "left_semi", spread_by="response_id"
+        )
         snapshots = as_snapshots(fetches.join(lasting, "response_id"), run_time)
         draft.append(PROFILES, not_yet_stored(snapshots, stored, "id"))

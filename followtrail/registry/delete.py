@@ -12,7 +12,7 @@ from followtrail.sources.scratch import materialize
 DELETED = "deleted"
 NOT_FOUND = "not_found"
 
-# The HTTP status, key and wording of the reply to a request that finds an account, and to any other.
+# The HTTP status, key and wording of the reply when a request finds an account, and when not.
 _DELETED_REPLY = 200, "message", "Account '%s' and all associated profile data deleted successfully"
 _NOT_FOUND_REPLY = 404, "detail", "Account '%s' not found"
 

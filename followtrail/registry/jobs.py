@@ -191,7 +191,9 @@ def follow_renames(store: Store, lookups: DataFrame) -> DataFrame:
         found = materialize(renames.renamed_accounts(draft.read(ACCOUNTS), lookups))
         stays = F.col("account_id") == F.col("kept_id")
         names = found.where(stays).select(F.col("account_id").alias("id"), "new_username")
-        draft.rewrite(ACCOUNTS, names.select("id"), lambda rows: renames.with_new_names(rows, names))
+        draft.rewrite(
+            ACCOUNTS, names.select("id"), lambda rows: renames.with_new_names(rows, names)
+        )
         merges = found.where(~stays).select("account_id", F.col("kept_id").alias("survivor_id"))
         _fold_accounts(draft, merges)
     return found

@@ -121,7 +121,7 @@ def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts whose user has changed name, and the account that now holds the joined history."""
+    """The accounts whose user has changed name, and the account that holds the joined history."""
     store = trial_store(spark, data_dir, ACCOUNTS, PROFILES)
     renames = jobs.follow_renames(store, load(spark, data_dir, USER_LOOKUPS))
     kept = renames.select(F.col("kept_id").alias("id")).distinct()

@@ -16,19 +16,18 @@ def successors(lookups: DataFrame) -> DataFrame:
     user, the one that was looked up last counts.
     """
     lookup = F.struct("looked_up_at", "lookup_id", "platform_id")
+    last_found = F.max(F.when(F.col("platform_id").isNotNull(), lookup))
     names = materialize(
         lookups.where((F.col("http_status") == 200) & F.col("looked_up_at").isNotNull())
         .groupBy("username")
-        .agg(
-            F.max(lookup).alias("last"),
-            F.max(F.when(F.col("platform_id").isNotNull(), lookup))["platform_id"].alias("platform_id"),
-        )
+        .agg(F.max(lookup).alias("last"), last_found["platform_id"].alias("platform_id"))
         .dropna(subset="platform_id")
     )
     lives = F.col("last.platform_id").isNotNull()
     living = names.where(lives).groupBy("platform_id")
     current = living.agg(F.max_by("username", "last").alias("new_username"))
-    return salted_join(names.where(~lives).drop("last"), current, ["platform_id"], spread_by="username")
+    vanished = names.where(~lives).drop("last")
+    return salted_join(vanished, current, ["platform_id"], spread_by="username")
 
 
 def renamed_accounts(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -51,5 +50,5 @@ def renamed_accounts(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def with_new_names(accounts: DataFrame, names: DataFrame) -> DataFrame:
     """The accounts, with the `new_username` for each `id` in `names`."""
-    renamed = accounts.join(names, "id", "left")
-    return renamed.withColumn("username", F.coalesce("new_username", "username")).drop("new_username")
+    name = F.coalesce("new_username", "username")
+    return accounts.join(names, "id", "left").withColumn("username", name).drop("new_username")

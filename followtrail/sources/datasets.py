@@ -36,7 +36,9 @@ def load_period(
 ) -> DataFrame:
     """At least a table's dated rows within the days. Of a store, no other day is opened."""
     stored = Store(spark, data_dir).current()
-    return stored.read_period(table, first, last) if stored.has(table) else load(spark, data_dir, table)
+    if stored.has(table):
+        return stored.read_period(table, first, last)
+    return load(spark, data_dir, table)
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

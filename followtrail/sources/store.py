@@ -21,6 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from typing import TypedDict
 from uuid import uuid4
 
@@ -156,7 +157,9 @@ class Version:
     def _locate(self, folders: Sequence[str]) -> list[str]:
         return [name if _is_attached(name) else f"{self.root.uri}/{name}" for name in folders]
 
-    def _folders_with(self, table: Table, days: Collection[str]) -> list[str]:
+    def _folders_with(self, table: Table, days: Collection[str] | None) -> list[str]:
+        if days is None:
+            return self.folders.get(table.name, [])
         if table.by_day_of is None:
             raise ValueError(f"{table.name} is not stored by day")
         wanted = {None, *days}
@@ -204,8 +207,10 @@ class Draft(Version):
 
     def compact(self, table: Table, days: Collection[str] | None = None) -> None:
         """Write the table's folders, or those that hold some days, anew into few files."""
-        old = self.folders.get(table.name, []) if days is None else self._folders_with(table, days)
-        self._renew(table, old, list(self.seen), lambda part: self._write(table, self._read(table, part)))
+        old = self._folders_with(table, days)
+        self._renew(
+            table, old, list(self.seen), lambda part: self._write(table, self._read(table, part))
+        )
 
     def rewrite(
         self,
@@ -222,7 +227,7 @@ class Draft(Version):
         files to the new ones without a shuffle.
         """
         if isinstance(touching, Column):
-            among = self.folders.get(table.name, []) if days is None else self._folders_with(table, days)
+            among = self._folders_with(table, days)
             hits = self._with_file(table, among).where(touching)
             self._revise(table, self._folders_of(hits, among), revise, in_place=False)
         else:
@@ -324,7 +329,9 @@ class Draft(Version):
 
         self._renew(table, old, [name for name in self.seen if name not in self.folders], write)
 
-    def _write_like(self, table: Table, old: list[str], rows: DataFrame, in_place: bool) -> list[str]:
+    def _write_like(
+        self, table: Table, old: list[str], rows: DataFrame, in_place: bool
+    ) -> list[str]:
         """Write in the layout of `old` folders. Rows that stayed `in_place` need no regrouping."""
         laid_out = [bool(_day_of_folder(name) or _label(name, _BUCKET_COLUMN)) for name in old]
         flat = bool(table.by_day_of and old) and not any(laid_out)
@@ -390,11 +397,8 @@ class Store:
         """
         used = {name for names in self.current().folders.values() for name in names}
         writes = [name for name in self.root.names("*/*") if re.search(f"/{_WRITE_ID}$", name)]
-        written = [
-            name
-            for write in writes
-            for name in _leaf_folders(self.root, write, 2) or _leaf_folders(self.root, write, 1) or [write]
-        ]
+        leaves = partial(_leaf_folders, self.root)
+        written = [name for top in writes for name in leaves(top, 2) or leaves(top, 1) or [top]]
         return [f"{self.root.uri}/{name}" for name in written if name not in used]
 
     def _last_commit(self) -> tuple[int, Commit]:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name and column types.
 
-    `by_day_of` names the time column by whose day a store lays the rows out, if any.
-    `by_bucket_of` names the account id by which it keeps rows apart, within each day if it has days.
+    `by_day_of` names the time column by whose day a store lays the rows out, if any. `by_bucket_of`
+    names the account id by which it keeps rows apart, within each day if it has days.
     """
 
     name: str

@@ -56,7 +56,8 @@ def sharp_changes(closing: DataFrame) -> DataFrame:
 
 def _merge_readings(draft: Draft, arrived: DataFrame) -> None:
     arrived = materialize(arrived, draft.spark)
-    around = arrived.select(*(stored_day(F.date_add("day", n)) for n in (-1, 0, 1))).distinct().collect()
+    neighbours = [stored_day(F.date_add("day", n)) for n in (-1, 0, 1)]
+    around = arrived.select(neighbours).distinct().collect()
     before, days, after = ({labels[n] for labels in around} for n in range(3))
     candidates = draft.read(CLOSING_READINGS, days).unionByName(arrived)
     closing = last_per_group(candidates, ["account_id", "day"], READING_ORDER)

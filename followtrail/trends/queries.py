@@ -99,7 +99,9 @@ def peer_growth_percentile(
     spark: SparkSession, data_dir: str, *, month: date = defaults.PEER_MONTH
 ) -> DataFrame:
     """Each active account's growth in a month against accounts of similar size."""
-    profiles = load_period(spark, data_dir, PROFILES, last=month.replace(day=1) + timedelta(days=30))
+    profiles = load_period(
+        spark, data_dir, PROFILES, last=month.replace(day=1) + timedelta(days=30)
+    )
     return standings.peer_growth(load(spark, data_dir, ACCOUNTS), profiles, month)
 
 

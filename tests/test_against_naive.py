@@ -66,7 +66,9 @@ def test_replay_history(spark, data_dir):
 
 
 def test_first_result_user(spark, data_dir):
-    users = {row[0]: json.loads(row[-1]) for row in spec_rows("response_users", data_dir) if row[-1]}
+    users = {
+        row[0]: json.loads(row[-1]) for row in spec_rows("response_users", data_dir) if row[-1]
+    }
     found = first_result_user(spark, str(data_dir)).collect()
     assert len(found) == len(users) and {id: json.loads(text) for id, text in found} == users
 
@@ -88,7 +90,9 @@ def test_lookalike_usernames(spark, data_dir):
 def test_thousands_of_spellings_of_one_name_are_paired_by_many_tasks(spark):
     spellings = ["".join(letters) for letters in product(*zip("abcdefghijk", "ABCDEFGHIJK"))]
     typos = [f"name{chr(0x4E00 + n)}" for n in range(500)]
-    accounts = [(id, name, None, None) for id, name in enumerate([*spellings, *typos, "abcdefghij"])]
+    accounts = [
+        (id, name, None, None) for id, name in enumerate([*spellings, *typos, "abcdefghij"])
+    ]
     pairs = lookalikes.lookalike_usernames(frame(spark, tables.ACCOUNTS, accounts))
     tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("distance")).collect()
     _, sizes, edits = zip(*tasks)

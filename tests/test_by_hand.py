@@ -80,7 +80,9 @@ CASES = {
     ),
     "fetch_latency": (
         {
-            "fetch_calls": calls(*[(1, "ann", f"04-01 00:00:{s}") for s in ("09.999999", 10, 40, 41)]),
+            "fetch_calls": calls(
+                *[(1, "ann", f"04-01 00:00:{s}") for s in ("09.999999", 10, 40, 41)]
+            ),
             "responses": answers(("ann", 500, "04-01 00:00:40")),
         },
         [(day("04-01"), 4, 2, 0, 30_000_000, 30_000_000)],
@@ -100,7 +102,9 @@ CASES = {
         {
             "accounts": [ANN],
             "account_batches": [(1, at("04-02"), PAUSE_ANN)],
-            "fetch_calls": calls((1, "ann", "04-01 23:59"), (1, "ann", "04-02"), (1, "Ann", "04-01")),
+            "fetch_calls": calls(
+                (1, "ann", "04-01 23:59"), (1, "ann", "04-02"), (1, "Ann", "04-01")
+            ),
         },
         [(2, "ann", at("04-02"), "not_active"), (3, "Ann", at("04-01"), "unregistered")],
     ),
@@ -117,7 +121,9 @@ CASES = {
     "run_report": (
         {
             "scrape_runs": [(1, at("04-02"), None), (2, at("04-02"), None)],
-            "responses": answers(("ann", 500, "04-02"), ("ann", 200, "04-03"), ("bo", 500, "04-02")),
+            "responses": answers(
+                ("ann", 500, "04-02"), ("ann", 200, "04-03"), ("bo", 500, "04-02")
+            ),
             "profiles": counts((1, 1, "04-01 23:59"), (1, 1, "04-05"), (1, 1, None)),
         },
         [(1, at("04-02"), 0, 0, 0, 0, None), (2, at("04-02"), 1, 3, 1, 1, at("04-05"))],
@@ -125,7 +131,9 @@ CASES = {
     "snapshot_coverage": (
         {
             "accounts": [(1, "ann", "active", at("03-02"))],
-            "scrape_runs": [*((n, at(f"03-0{n}"), None) for n in range(1, 6)), (9, at("04-01"), None)],
+            "scrape_runs": [
+                *((n, at(f"03-0{n}"), None) for n in range(1, 6)), (9, at("04-01"), None)
+            ],
             "profiles": counts((1, 1, "03-01"), (1, None, "03-03"), (1, 1, "04-01")),
         },
         [(1, 4, 1, 2)],
@@ -156,7 +164,9 @@ CASES = {
     "follower_growth": (
         {
             "accounts": [ANN],
-            "profiles": counts((1, 0, "03-02"), (1, 4, "03-25 00:01"), (1, 9, "04-01"), (1, 99, "04-02")),
+            "profiles": counts(
+                (1, 0, "03-02"), (1, 4, "03-25 00:01"), (1, 9, "04-01"), (1, 99, "04-02")
+            ),
         },
         [(1, "ann", 9, 5, 9, 9, None)],
     ),
@@ -169,17 +179,27 @@ CASES = {
         ],
     ),
     "follower_milestones": (
-        {"profiles": counts(*((1, n, f"03-0{d}") for d, n in enumerate([1000, 10**5, 9, 10**5], 1)))},
+        {
+            "profiles": counts(
+                *((1, n, f"03-0{d}") for d, n in enumerate([1000, 10**5, 9, 10**5], 1))
+            )
+        },
         [(1, 10**4, 2, at("03-02"), 1), (1, 10**5, 2, at("03-02"), 1)],
     ),
     "follower_drawdown": (
-        {"profiles": counts(*((1, n, f"03-0{d}") for d, n in enumerate([9, 9, 4, 8, 9, 20, 15], 1)))},
+        {
+            "profiles": counts(
+                *((1, n, f"03-0{d}") for d, n in enumerate([9, 9, 4, 8, 9, 20, 15], 1))
+            )
+        },
         [(1, 9, at("03-01"), 5, at("03-03"), at("03-05"))],
     ),
     "rank_history": (
         {
             "accounts": [ANN, BO],
-            "profiles": counts((1, 5, "03-10 23:59"), (2, 4, "03-04"), (2, 5, "03-11"), (2, 6, "03-25")),
+            "profiles": counts(
+                (1, 5, "03-10 23:59"), (2, 4, "03-04"), (2, 5, "03-11"), (2, 6, "03-25")
+            ),
         },
         [
             *[(day("03-04"), 1, 5, 1, None), (day("03-04"), 2, 4, 2, None)],
@@ -204,7 +224,9 @@ CASES = {
     "cohort_growth": (
         {
             "accounts": [(1, "ann", None, at("02-01")), (2, "bo", "", at("02-29")), CY],
-            "profiles": counts((1, 10, "01-31"), (1, 15, "03-01"), (2, 0, "02-02"), (2, 7, "03-02")),
+            "profiles": counts(
+                (1, 10, "01-31"), (1, 15, "03-01"), (2, 0, "02-02"), (2, 7, "03-02")
+            ),
         },
         [(day("02-01"), 0, 2, 1, None), (day("02-01"), 1, 2, 2, 0.5)],
     ),
@@ -215,7 +237,9 @@ CASES = {
     "profile_changes": (
         {
             "profiles": texts(
-                (1, "a?1", "Ann", None, "03-01"), (1, "a?2", "", "b", "03-02"), (1, "?3", "ann", "b", "03-02")
+                (1, "a?1", "Ann", None, "03-01"),
+                (1, "a?2", "", "b", "03-02"),
+                (1, "?3", "ann", "b", "03-02"),
             )
         },
         [(3, "full_name", 1, at("03-02"), "Ann", "ann")],
@@ -223,19 +247,27 @@ CASES = {
     "profile_change_impact": (
         {
             "profiles": texts(
-                (10, "", "A", "", "03-01"), (25, "", "B", "", "03-10"), (90, "", "B", "", "03-14 23:59")
+                (10, "", "A", "", "03-01"),
+                (25, "", "B", "", "03-10"),
+                (90, "", "B", "", "03-14 23:59"),
             )
         },
         [(2, "full_name", 1, at("03-10"), 15, None)],
     ),
     "biography_hashtags": (
-        {"profiles": texts((5, "", "", "#old", "03-04"), (-2, "", "", "a#Ü_1#ü_1 # #b-c", "03-10"))},
+        {
+            "profiles": texts(
+                (5, "", "", "#old", "03-04"), (-2, "", "", "a#Ü_1#ü_1 # #b-c", "03-10")
+            )
+        },
         [(date(2024, 3, 4), "ü_1", 1, 0), (date(2024, 3, 4), "b", 1, 0)],
     ),
     "retry_yield": (
         {
             "responses": answers(
-                ("ann", 500, "04-01"), ("ann", 500, "04-01 00:01"), ("ann", 200, "04-01 00:02:00.000001")
+                ("ann", 500, "04-01"),
+                ("ann", 500, "04-01 00:01"),
+                ("ann", 200, "04-01 00:02:00.000001"),
             )
         },
         [("http_error", "up_to_minute", 1, 0, 0.0), ("http_error", "up_to_hour", 1, 1, 1.0)],
@@ -247,7 +279,9 @@ CASES = {
     "delivery_delays": (
         {
             "fetch_calls": calls((1, "ann", "04-01 01:00"), (1, "ann", "04-01 00:00")),
-            "call_deliveries": [(1, 1, at("04-01 00:59:59")), (2, 2, at("04-01 01:00")), (3, 2, None)],
+            "call_deliveries": [
+                (1, 1, at("04-01 00:59:59")), (2, 2, at("04-01 01:00")), (3, 2, None)
+            ],
         },
         [("fetch_calls", "first", day("04-01"), 2, -(10**6), *[3600 * 10**6] * 3, 0, 0)],
     ),

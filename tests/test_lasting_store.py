@@ -59,7 +59,9 @@ def tracked(store):
 def days_opened(table, work):
     with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
         work()
-    opened = [folder for call in read.mock_calls if call.args[0] is table for folder in call.args[2:]]
+    opened = [
+        folder for call in read.mock_calls if call.args[0] is table for folder in call.args[2:]
+    ]
     return {folder.partition("stored_day=2024-")[2][:5] for folder in opened}
 
 
@@ -104,7 +106,9 @@ def test_a_second_thinning_writes_nothing(tracked):
 def test_reports_open_only_their_days(spark, tracked):
     fill(tracked, tables.SCRAPE_RUNS, [(1, at("04-03"), "cron")])
     folder, moment = tracked.root.uri, at("04-01 12:00")
-    assert days_opened(PROFILES, lambda: leaderboard_as_of(spark, folder, moment=moment)) == {"04-01"}
+    assert days_opened(
+        PROFILES, lambda: leaderboard_as_of(spark, folder, moment=moment)
+    ) == {"04-01"}
     assert days_opened(RESPONSES, lambda: resume_stopped_run(spark, folder)) == {"04-03"}
 
 
@@ -114,7 +118,9 @@ def test_a_refreshed_store_publishes_without_its_old_history(spark, tracked, tmp
     history.thin(tracked, NOW)
     fill(tracked, PROFILES, [snapshot(9, 1, 99, "04-09")])
     options = {"data": tracked.root.uri, "output": str(tmp_path / "out")}
-    assert days_opened(PROFILES, lambda: commands.publish_leaderboard(spark, **options)) == {"04-09"}
+    assert days_opened(
+        PROFILES, lambda: commands.publish_leaderboard(spark, **options)
+    ) == {"04-09"}
     lines = published_lines(spark, tmp_path / "out")
     assert [json.loads(line)["follower_count"] for line in lines] == [99, 5]
 
@@ -178,7 +184,9 @@ def test_an_export_imports_back_and_sets_the_rest_aside(spark, store, tmp_path):
         command(spark, store=copy.root.uri, lines=edition, text=True)
     assert (rows_of(copy.read(ACCOUNTS)), rows_of(copy.read(PROFILES))) == sound
     [orphan] = map(json.loads, published_lines(spark, tmp_path / "dump/quarantined_profiles"))
-    assert (orphan["outcome"], orphan["checked_at"]) == ("unknown_account", "2024-01-01T00:00:00.000001")
+    assert (orphan["outcome"], orphan["checked_at"]) == (
+        "unknown_account", "2024-01-01T00:00:00.000001"
+    )
     assert len(published_lines(spark, tmp_path / "dump/quarantined_accounts")) == 2
 
 

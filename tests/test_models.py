@@ -202,7 +202,9 @@ def test_poll_budget_goes_to_accounts_that_move_and_answer(spark):
 def test_a_schedule_knows_nothing_of_the_future_or_of_unfetched_names(spark):
     accounts = frame(spark, ACCOUNTS, [(1, "ann", "active", None), (2, "bo", "active", None)])
     answers = [(1, "ann", 200, body_with_count(1), at("03-01")), (2, "ann", 500, None, at("03-01"))]
-    past, responses = march(1, [1000] * 9) + march(2, range(1000, 1009)), frame(spark, RESPONSES, answers)
+    past, responses = march(1, [1000] * 9) + march(2, range(1000, 1009)), frame(
+        spark, RESPONSES, answers
+    )
     schedules = [
         poll_schedule(accounts, frame(spark, PROFILES, profiles), responses, at("03-10"))
         for profiles in (past, [*past, snapshot(10**6, 1, 9000, "03-20")])
@@ -217,5 +219,7 @@ def test_four_vocabularies_make_four_niches_at_any_size(spark, size):
     texts = [" ".join(f"#v{id % 4}t{tag}" for tag in own) for id, own in enumerate(tags)]
     accounts = frame(spark, ACCOUNTS, [(id, f"u{id}", "active", None) for id in range(size)])
     profiles = frame(spark, PROFILES, [(id, id, 1, "", "", t, None) for id, t in enumerate(texts)])
-    niches = biography_niches(accounts, profiles).select(F.col("account_id") % 4, "niche").distinct()
+    niches = biography_niches(accounts, profiles).select(
+        F.col("account_id") % 4, "niche"
+    ).distinct()
     assert sorted(row[0] for row in niches.collect()) == [0, 1, 2, 3]

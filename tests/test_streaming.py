@@ -227,7 +227,9 @@ def replaced_folders(store, table, stream):
 
 def test_one_snapshot_rewrites_one_bucket(store, landing):
     stream = landing(commands.stream_latest, {"profiles": PROFILES})
-    stream.deliver(profiles=[snapshot(n, n * IDS_PER_STRIPE, 10, "03-01") for n in range(4)]).start()
+    stream.deliver(
+        profiles=[snapshot(n, n * IDS_PER_STRIPE, 10, "03-01") for n in range(4)]
+    ).start()
     stream.deliver(profiles=[snapshot(9, IDS_PER_STRIPE, 10, "03-02")])
     assert replaced_folders(store, STREAMED_LATEST, stream) == (1, 4)
     assert rows_of(store.read(STREAMED_LATEST), "id") == [(0,), (2,), (3,), (9,)]
@@ -243,6 +245,8 @@ def test_one_entry_rewrites_one_bucket(store, landing):
 
 def test_a_late_call_rewrites_only_the_day_that_it_reaches(store, landing):
     stream = landing(commands.stream_bursts, {"calls": FETCH_CALLS})
-    stream.deliver(calls=[(day, None, "ann", at(f"04-0{day} 12:00")) for day in range(1, 6)]).start()
+    stream.deliver(
+        calls=[(day, None, "ann", at(f"04-0{day} 12:00")) for day in range(1, 6)]
+    ).start()
     stream.deliver(calls=[(9, None, "ann", at("04-02 12:05"))])
     assert replaced_folders(store, CALL_SPANS, stream) == (1, 5)
