@@ -14,7 +14,7 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Where the words of several texts lie among their bytes, and each text's `offsets` in words."""
+    """Where the words of some texts lie among their bytes, and the texts' `offsets` in words."""
 
     starts: np.ndarray
     stops: np.ndarray

@@ -1,13 +1,13 @@
 """An exact Jaccard self-join of shingle sets, through prefix trees.
 
 Two similar sets must share a token among the rarest few of either. So the tree's first level is
-spread over the cluster: the sets that have a token in such a prefix meet in one *block*, named after
-the first of them. Tokens with the same first set share the block, so each set travels only a few
-times. Blocks are cut into *tiles* of bounded size, and a prefix tree joins each tile.
+spread over the cluster: the sets that have a token in such a prefix meet in one *block*, named
+after the first of them. Tokens with the same first set share the block, so each set travels only a
+few times. Blocks are cut into *tiles* of bounded size, and a prefix tree joins each tile.
 
-A crowd of near copies has quadratically many links, but its component needs only a few. So each tile
-is first joined with itself. Only sets that are then outside their block's largest component probe
-the other tiles: any link that is skipped lies within a component already.
+A crowd of near copies has quadratically many links, but its component needs only a few. So each
+tile is first joined with itself. Only sets that are then outside their block's largest component
+probe the other tiles: any link that is skipped lies within a component already.
 """
 
 from __future__ import annotations
@@ -77,7 +77,8 @@ class JaccardJoin:
     is empty and links with nothing. Rows that share an id count once, with their greatest text;
     rows without an id take no part. Other columns are ignored, and an empty table has no links.
 
-    `tile_sets` and `bucket_shingles` bound what a task holds at once. They do not change the result.
+    `tile_sets` and `bucket_shingles` bound what a task holds at once. They do not change the
+    result.
     """
 
     def __init__(
@@ -165,7 +166,7 @@ class JaccardJoin:
         )
 
     def _in_lanes(self, members: DataFrame) -> DataFrame:
-        """Add to how many `lanes` it takes to bound the block's tiles, and its first set as `pilot`."""
+        """Add how many `lanes` keep the block's tiles small, and its first set as `pilot`."""
         members = members.select("block", "doc_id", "shared")
         load = F.sum(F.greatest(F.col("shared") / _TOKENS_PER_SET, F.lit(1.0)))
         lanes = F.least(F.ceil(load / self._tile_sets), F.count("*"))
@@ -216,7 +217,9 @@ class JaccardJoin:
         return map_buckets(filled.withColumn("bucket", F.pmod("tile", buckets)), kernel, _LINKS)
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 75, words_per_shingle: int = 5
+) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id in each component of links.
 
     Documents without words or without an id all stay. Of rows that share an id, at most one does.

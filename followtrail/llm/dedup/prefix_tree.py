@@ -2,8 +2,8 @@
 
 Sets that begin alike share a path, so a probe's overlap with that path is counted once for all of
 them. Below any point, the overlap can grow by no more than the tokens that the probe has left, nor
-than the longest set below has left. Where that cannot reach the threshold, the probe skips the whole
-subtree.
+than the longest set below has left. Where that cannot reach the threshold, the probe skips the
+whole subtree.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 
 from followtrail.llm.common.arrays import offsets_of, owners_of
 
-# Long unbranched paths are walked in stretches of at least this many tokens, with a test after each.
+# Unbranched paths are walked in stretches of at least this many tokens, with a test after each.
 _SHORTEST_STRETCH = 96
 # Probes go through the tree in groups whose table of held tokens has at most this many cells.
 _MOST_CELLS = 1 << 25
@@ -41,7 +41,7 @@ class PrefixTree:
         self._shared = [_common_length(a, b) for a, b in pairwise(self._paths)]
 
     def join(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-        """Whether each stored set and each probe have a Jaccard similarity of at least `percent`."""
+        """Whether each stored set and each probe reach a Jaccard similarity of `percent`."""
         linked = np.zeros((len(self._order), len(probes)), bool)
         step = max(_MOST_CELLS // len(self._vocabulary), 1)
         for first in range(0, len(probes), step):
@@ -72,7 +72,9 @@ class PrefixTree:
             while depth < fork and len(active):
                 stop = min(fork, depth + max(_SHORTEST_STRETCH, longest // 3 + 1))
                 overlap = overlap + holds[path[depth:stop]][:, active].sum(axis=0, dtype=np.int32)
-                ahead = ends[active] - np.searchsorted(held, active * width + path[stop - 1], "right")
+                ahead = ends[active] - np.searchsorted(
+                    held, active * width + path[stop - 1], "right"
+                )
                 best = overlap + np.minimum(ahead, longest - stop)
                 hopeful = (100 + percent) * best >= percent * (sizes[active] + smallest)
                 depth, active, overlap = stop, active[hopeful], overlap[hopeful]

@@ -1,9 +1,10 @@
 """Each document's set of word shingles, in one global order from rare to frequent.
 
-Every shingle of the corpus is counted. That is far too many for a row each, so they travel in packed
-parcels: to a bucket chosen by the shingle, which counts them, and then back to a bucket chosen by
-the document. A shingle that occurs once can overlap with nothing and is not sent back. The others
-return as *tokens*: numbers that are unique to the shingle and begin with its frequency class.
+Every shingle of the corpus is counted. That is far too many for a row each, so they travel in
+packed parcels: to a bucket chosen by the shingle, which counts them, and then back to a bucket
+chosen by the document. A shingle that occurs once can overlap with nothing and is not sent back.
+The others return as *tokens*: numbers that are unique to the shingle and begin with its frequency
+class.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Blockwise suffix sorting with a difference cover (Kärkkäinen, 2007).
 
 A difference cover is a set of residues such that any two positions, moved on by the same short
-distance, both land in it. So once the suffixes that start in the cover are ranked, two suffixes that
-agree for one period are ordered by a single comparison of ranks, however long they go on agreeing.
-The suffix array is then made one bucket at a time and is never held whole.
+distance, both land in it. So once the suffixes that start in the cover are ranked, two suffixes
+that agree for one period are ordered by a single comparison of ranks, however long they go on
+agreeing. The suffix array is then made one bucket at a time and is never held whole.
 """
 
 from __future__ import annotations

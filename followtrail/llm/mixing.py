@@ -207,7 +207,7 @@ def plan_mixture(
 
 
 def mix_sources(docs: DataFrame, weigh: Weighing, size: Column, **options) -> DataFrame:
-    """The mixed corpus: each document, with its own columns, as often as `plan_mixture` takes it."""
+    """The mixed corpus: each document, unchanged, as often as `plan_mixture` takes it."""
     row = unused_name(docs, "row")
     planned = plan_mixture(docs.withColumn(row, F.struct("*")), weigh, size, **options)
     return planned.select(F.inline(F.array_repeat(row, "copies")))

@@ -39,7 +39,7 @@ def pack_pieces(
     positive holds nothing and is left out; one longer than `capacity` is an error. Existing columns
     with the result's names are replaced. An empty table stays empty.
     """
-    pieces = pieces.where(F.col("length") > 0)
+    spark, pieces = pieces.sparkSession, pieces.where(F.col("length") > 0)
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
@@ -49,7 +49,7 @@ def pack_pieces(
     place_name, run_name = unused_name(pieces, "place"), unused_name(pieces, "run")
     place, run, length = F.col(place_name), F.col(run_name), F.col("length")
     # The plan has a few runs for each possible length, however large the corpus.
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(runs).select(F.struct("*").alias(run_name)))
+    plan = F.broadcast(spark.createDataFrame(runs).select(F.struct("*").alias(run_name)))
     in_run = (length == run["length"]) & (place >= run["first_place"]) & (place < run["stop_place"])
     nth = place - run["first_place"]
     seat = {
@@ -66,7 +66,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     `packed` is the result of `token_pieces` after `pack_pieces`. A sequence bounds its own size.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+    gathered = packed.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("length")
+    )
     return gathered.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

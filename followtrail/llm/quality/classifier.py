@@ -1,8 +1,8 @@
 """Score documents by labelling each of their lines good or bad.
 
 A line is judged by its own features and its two neighbours', and the field's transitions let a
-doubtful line lean on its surroundings. A document's score is the mean of its lines' probabilities of
-being good, weighted by their lengths: the expected share of good text.
+doubtful line lean on its surroundings. A document's score is the mean of its lines' probabilities
+of being good, weighted by their lengths: the expected share of good text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followtrail.llm.common.arrays import offsets_of, owners_of
-from followtrail.llm.common.batches import Columns, cut_down, map_batches, pack_binary, unpack_binary
+from followtrail.llm.common.batches import (
+    Columns,
+    cut_down,
+    map_batches,
+    pack_binary,
+    unpack_binary,
+)
 from followtrail.llm.common.rows import unused_name
 from followtrail.llm.quality.crf import Chains, minimize
 from followtrail.llm.quality.features import FEATURES, Lines, describe_lines
@@ -32,7 +38,7 @@ _LEAST_SPREAD = 0.05
 
 
 def _inputs(features: np.ndarray, chains: Chains, center: list, spread: list) -> np.ndarray:
-    """For each line: its own standardised features, the previous and next line's, and a constant."""
+    """For each line: its standardised features, the previous and next line's, and a constant."""
     words = np.exp(features[:, [FEATURES.index("line_length")]])
     own = (features - np.float32(center)) / np.float32(spread)
     own *= words / (words + _HALF_TRUSTED_WORDS)
@@ -105,7 +111,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines:
     verdicts = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = verdicts.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    labelled = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
+    labelled = docs.select("doc_id", F.col("text").cast("string")).join(
+        F.broadcast(drawn), "doc_id"
+    )
     labelled = labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "quality", "text")
     schema = "lot bigint, quality int, lines int, features binary"
     examples = materialize(map_batches(labelled, _example_rows, schema).dropDuplicates(["lot"]))

@@ -35,7 +35,7 @@ def _utf8(column: str) -> Column:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = sequence_pieces(load(spark, data_dir, DOCUMENTS), tokenizer_dir)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(materialize(summed), SEQUENCE_LENGTH)
@@ -64,7 +64,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether training left it out."""
     score = quality_model(spark, data_dir).score("text").alias("score")
-    scored = load(spark, data_dir, DOCUMENTS).select("doc_id", is_held_out().alias("held_out"), score)
+    docs = load(spark, data_dir, DOCUMENTS)
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

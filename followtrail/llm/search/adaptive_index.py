@@ -75,7 +75,7 @@ def _block_row(members: pa.Table, geometry: _Geometry) -> Iterator[Columns]:
 def _visit_rows(
     batch: pa.RecordBatch, geometry: _Geometry, sizes: np.ndarray, k: int, probes: int | None
 ) -> Iterator[Columns]:
-    """Send queries to the nearest lists that hold over k vectors, or else to the further `probes`."""
+    """Send queries to the nearest lists that hold over k vectors, or to the other `probes`."""
     ids, bars = batch["id"].to_numpy(), batch["bar"].to_numpy()
     queries = geometry.sphere.matrix(batch["vector"])
     order = geometry.list_order(queries)
@@ -85,7 +85,9 @@ def _visit_rows(
     lists, query, rows = order[query, place][by_list], query[by_list], []
     for start, stop in pairwise(run_offsets(lists)):
         for some in np.array_split(query[start:stop], -((start - stop) // _QUERIES_PER_VISIT)):
-            rows.append((lists[start], len(some), *(x[some].tobytes() for x in (ids, queries, bars))))
+            rows.append(
+                (lists[start], len(some), *(x[some].tobytes() for x in (ids, queries, bars)))
+            )
     if rows:
         yield list(zip(*rows))
 
@@ -149,7 +151,7 @@ class AdaptiveIndex:
         sample_size: int = 50_000,
         block_rows: int = 2048,
     ) -> AdaptiveIndex:
-        """Index all rows. Only the centres of the lists are fitted on a sample, of `sample_size`."""
+        """Index all rows. Only the lists' centres are fitted on a sample, of `sample_size`."""
         vectors = _nonzero_vectors(data)
         sphere = Sphere.around(vectors)
         lists = min(lists or math.isqrt(sphere.count) // 2 + 1, MOST_LISTS)
@@ -190,12 +192,17 @@ class AdaptiveIndex:
         further = self._visit(queries.join(bars, "id"), k, probes, scan)
         return merge_tops(further.unionByName(first.drop("rank")), k)
 
-    def measure_recall(self, queries: DataFrame, found: DataFrame, k: int, trials: int = 1000) -> float:
-        """The share of true neighbours, by brute force, that `found` has for some of the queries."""
+    def measure_recall(
+        self, queries: DataFrame, found: DataFrame, k: int, trials: int = 1000
+    ) -> float:
+        """The share of true neighbours, by brute force, that `found` has for some queries."""
         sample = _nonzero_vectors(queries).orderBy(F.xxhash64("id", F.lit(1))).limit(trials)
         truth = self._true_neighbours(sample.toArrow(), k)
-        hits = truth.join(found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left")
-        return hits.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+        hits = truth.join(
+            found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left"
+        )
+        recalled, total = hits.agg(F.count("rank"), F.count("*")).first()
+        return recalled / total if total else 1.0
 
     def _true_neighbours(self, trials: pa.Table, k: int) -> DataFrame:
         """A few queries' neighbours among all vectors, with the `list` that each is in."""

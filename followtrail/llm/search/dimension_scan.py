@@ -1,9 +1,10 @@
 """Scan a list of vectors a few dimensions at a time, giving up on candidates early.
 
 After a random rotation, the first d of D dimensions hold a share of a squared distance that is
-Beta(d/2, (D-d)/2) distributed, whatever the vectors were. So a partial distance tests the hypothesis
-that a candidate is within the query's current k-th distance (Gao and Long, 2023). Vectors are stored
-dimension by dimension, which lets each step read only the columns it needs (Kuffo et al., 2025).
+Beta(d/2, (D-d)/2) distributed, whatever the vectors were. So a partial distance tests the
+hypothesis that a candidate is within the query's current k-th distance (Gao and Long, 2023).
+Vectors are stored dimension by dimension, which lets each step read only the columns it needs
+(Kuffo et al., 2025).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""What exact and approximate search share: clean vectors, a metric for inner products, top lists."""
+"""What both searches share: clean vectors, a metric for inner products, and top lists."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ class Sphere(NamedTuple):
         return cls(sizes[0] or 1, sizes[1] or 1.0, sizes[2])
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The vectors as rows. Missing components are 0, and those that no data have are dropped."""
+        """The vectors as rows. Missing components are 0; those that no data have are dropped."""
         vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
         lengths = vectors.value_lengths().to_numpy()
         rows = np.zeros((len(vectors), lengths.max(initial=self.dimensions)))

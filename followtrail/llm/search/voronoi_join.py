@@ -1,8 +1,8 @@
 """Exact top-k search as a kNN join over Voronoi cells (Lu et al., 2012).
 
 Queries and data go to their nearest pivot. Small summaries of the cells bound, for each group of
-queries, how far its k-th neighbours can be, and so how far from its own pivot a data vector must lie
-to matter to that group. Only those vectors are sent to the group, where blocks are multiplied.
+queries, how far its k-th neighbours can be, and so how far from its own pivot a data vector must
+lie to matter to that group. Only those vectors are sent to the group, where blocks are multiplied.
 
 On clustered data most vectors stay with one group. On data without structure the bounds exclude
 little, and the join becomes a tiled product of all queries with all data.
@@ -138,7 +138,8 @@ def exact_top_k(
     sphere = Sphere.around(data)
     pivots = min(pivots or math.isqrt(queries.count()) // 4 + 1, MOST_PIVOTS)
     centers = sphere.centers(data, pivots, sample_size)
-    queries, data = _in_cells(queries, sphere, centers, True), _in_cells(data, sphere, centers, False)
+    queries = _in_cells(queries, sphere, centers, queries=True)
+    data = _in_cells(data, sphere, centers, queries=False)
 
     routes = F.broadcast(_routes(queries, data, centers, k))
     routed = data.join(routes, "cell").where("distance >= least_distance")

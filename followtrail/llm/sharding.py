@@ -42,7 +42,7 @@ def jump_hash(key: Column, shards: int) -> Column:
 
 
 def shard_of(key: Column | str, shards: int) -> Column:
-    """The shard of a key of any type. Keys that read the same as text share a shard, as do nulls."""
+    """The shard of a key of any type. Keys that are equal as text share one, as do nulls."""
     key = F.col(key) if isinstance(key, str) else key
     return jump_hash(F.xxhash64(key.cast("string")), shards)
 

@@ -38,6 +38,15 @@ def _record_id(page_id: str, content: str, captured_at: datetime) -> Column:
     return F.regexp_replace(F.sha1(name), parts, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
+def _revisits(pages: DataFrame) -> DataFrame:
+    """Each `page_id` whose payload a larger one has too, with the largest such as `owner`."""
+    digest = F.unhex(F.sha2("payload", 256)).alias("hash")
+    contents = materialize(pages.select("page_id", digest).dropna())
+    owners = contents.groupBy("hash").agg(F.max("page_id").alias("owner"), F.count("*").alias("n"))
+    owned = salted_join(contents, materialize(owners.where("n > 1")), ["hash"], spread_by="page_id")
+    return materialize(owned.where("page_id < owner").select("page_id", "owner"))
+
+
 def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0) -> DataFrame:
     """A record for each page, whose payload is its `html` in UTF-8.
 
@@ -45,18 +54,17 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     `page_id` is a response, and the others revisit it without a payload.
 
     A null html is empty and a null `url` is left out. Rows that share an id count once, with their
-    greatest html; rows without an id are responses that nothing revisits. Other columns are ignored.
+    greatest html; rows without an id are responses that nothing revisits. Other columns are
+    ignored.
     """
     page_id, payload = F.col("page_id").cast("bigint"), F.coalesce("html", F.lit("")).cast("binary")
-    pages = one_row_per_id(pages.select(page_id, "url", payload.alias("payload")), "page_id", "payload")
-    contents = pages.where(page_id.isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    contents = materialize(contents.select("page_id", F.unhex(F.sha2("payload", 256)).alias("hash")))
-    owners = contents.groupBy("hash").agg(F.max("page_id").alias("owner"), F.count("*").alias("n"))
-    revisits = salted_join(contents, materialize(owners.where("n > 1")), ["hash"], spread_by="page_id")
-    revisits = materialize(revisits.where("page_id < owner").select("page_id", "owner"))
-
+    pages = pages.select(page_id, "url", payload.alias("payload"))
+    pages = one_row_per_id(pages, "page_id", "payload")
+    revisits = _revisits(pages.where(F.length("payload") >= min_revisit_bytes))
     revisit = F.col("owner").isNotNull()
-    fields = {PAGE_ID_FIELD: page_id.cast("string"), "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD)}
+    fields = {
+        PAGE_ID_FIELD: page_id.cast("string"), "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD)
+    }
     own_name = F.coalesce(page_id.cast("string"), F.expr("uuid()"))
     return (
         pages.join(revisits, "page_id", "left")
@@ -97,15 +105,20 @@ def restore_pages(
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, location, "record_type", "target_uri", "headers", *columns, **options)
+        found = read_warc(
+            spark, location, "record_type", "target_uri", "headers", *columns, **options
+        )
         page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("bigint").alias("page_id")
         return found.where(F.col("record_type") == kind).select(
             page_id, F.col("target_uri").alias("url"), "record_type", *columns
         )
 
-    responses = records("response", "record_id", "payload")
-    responses = materialize(responses.withColumn("content", extract(F.col("payload"))).drop("payload"))
-    revisits = materialize(records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id"))
+    content = extract(F.col("payload")).alias("content")
+    responses = records("response", "record_id", "payload").select("*", content).drop("payload")
+    revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")
+    responses, revisits = materialize(responses), materialize(revisits)
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "content")
-    resolved = salted_join(revisits, originals, ["record_id"], "left", spread_by=F.struct("page_id", "url"))
+    resolved = salted_join(
+        revisits, originals, ["record_id"], "left", spread_by=F.struct("page_id", "url")
+    )
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")

@@ -30,7 +30,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with further columns that the operators must not confuse with their own."""
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("mine") for name in CLASHING_NAMES if name not in rows.columns}
+    )
 
 
 def documents(spark: SparkSession, texts: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -24,7 +24,9 @@ def by_counting_every_window(texts, length):
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 gone[start : start + length] = True
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
+        ]
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         yield id, [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -78,7 +80,9 @@ def test_crowded_anchors_are_split_without_loss(spark, split_groups):
 
 
 def test_odd_ids_and_empty_table(spark):
-    docs = documents(spark, [(1, "only once here"), (1, "only once here"), (None, "only once here")])
+    docs = documents(
+        spark, [(1, "only once here"), (1, "only once here"), (None, "only once here")]
+    )
     cleaned = remove_repeated_bytes(docs, 8)
     assert results(cleaned) == [(None, [], b"only once here"), (1, [], b"only once here")]
     assert cleaned.columns == [*docs.columns, "spans", "kept"]

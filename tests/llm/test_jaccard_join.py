@@ -28,7 +28,9 @@ def by_comparing_all_pairs(texts):
     for a, b in links:
         low, high = sorted([component[a], component[b]])
         component = {id: low if own == high else own for id, own in component.items()}
-    first = {id: min(o for o in sets if o == id or sets[o] == own and own) for id, own in sets.items()}
+    first = {
+        id: min(o for o in sets if o == id or sets[o] == own and own) for id, own in sets.items()
+    }
     rows = [(id, len(sets[id]), component[id], first[id]) for id in sets]
     return rows_of(rows), [(a, b) for a, b in links if (first[a], first[b]) == (a, b)]
 
@@ -57,7 +59,9 @@ def test_tree_finds_exactly_the_similar_sets(percent):
     assert linked.tolist() == [[is_similar(a, b, percent) for b in full[50:]] for a in full[:50]]
 
 
-@pytest.mark.parametrize("bounds", [{}, {"tile_sets": 4, "bucket_shingles": 80}], ids=["roomy", "cramped"])
+@pytest.mark.parametrize(
+    "bounds", [{}, {"tile_sets": 4, "bucket_shingles": 80}], ids=["roomy", "cramped"]
+)
 def test_links_and_components_match_brute_force(spark, bounds):
     texts = [(id, text) for id, text in tangled_texts() if not bounds or len(text or "") < 10**4]
     components, links = by_comparing_all_pairs(texts)

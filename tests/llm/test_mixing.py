@@ -64,7 +64,9 @@ def test_odd_sources_come_within_half_a_document_of_their_targets(spark, either_
 def test_inclusion_follows_the_preference_up_to_certainty(spark):
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"))
     preference = F.lit([1.0, 4.0, 64.0])[(F.col("doc_id") % 3).cast("int")]
-    planned = plan_mixture(docs, named_weights({"web": 1}), F.lit(10), scale=0.5, preference=preference)
+    planned = plan_mixture(
+        docs, named_weights({"web": 1}), F.lit(10), scale=0.5, preference=preference
+    )
     taken = Counter(row.doc_id % 3 for row in planned.where("copies = 1").collect())
     assert taken.total() == 6000 and taken[2] == 4000
     assert taken[0] == pytest.approx(400, rel=0.15)

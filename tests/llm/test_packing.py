@@ -108,14 +108,18 @@ def test_patterns_do_nearly_all_the_packing_of_a_huge_histogram():
 )
 def test_hard_and_lopsided_histograms(spark, histogram, fewest):
     rows = [(7, 0, length) for length in Counter(histogram).elements()]
-    packed = pack_pieces(table(spark, "doc_id bigint, piece int, length bigint", rows), 101).collect()
+    packed = pack_pieces(
+        table(spark, "doc_id bigint, piece int, length bigint", rows), 101
+    ).collect()
     assert len(packed) == len(rows) and count_sequences(packed, 101) == fewest
 
 
 def test_empty_and_unusable_pieces(spark):
     nothing = token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 8, 1)
     assert pack_pieces(nothing, 8).count() == 0
-    pieces = table(spark, "doc_id bigint, piece int, length bigint", [(1, 0, None), (2, 0, 0), (3, 0, 9)])
+    pieces = table(
+        spark, "doc_id bigint, piece int, length bigint", [(1, 0, None), (2, 0, 0), (3, 0, 9)]
+    )
     assert rows_of(pack_pieces(pieces, 9)) == [(3, 0, 9, 0, 0)]
     with pytest.raises(ValueError, match="longer than 8"):
         pack_pieces(pieces, 8)

@@ -7,7 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from followtrail.llm.quality.classifier import QualityModel, keep_good_documents, train_quality_model
+from followtrail.llm.quality.classifier import (
+    QualityModel,
+    keep_good_documents,
+    train_quality_model,
+)
 from followtrail.llm.quality.crf import Chains
 from followtrail.llm.quality.features import FEATURES, describe_lines
 from followtrail.llm.queries import quality_scores
@@ -71,7 +75,9 @@ def test_score_is_the_length_weighted_share_of_good_lines(spark, model):
 
 
 def test_filter_keeps_good_rows_as_they_are(spark, model):
-    good = [(1, good_text(500)), (1, good_text(500)), (None, good_text(501)), (2, good_text(7, 5000))]
+    good = [
+        (1, good_text(500)), (1, good_text(500)), (None, good_text(501)), (2, good_text(7, 5000))
+    ]
     docs = documents(spark, [*good, (3, junk_text(502)), (4, None), (5, ""), (6, " \n")])
     kept = keep_good_documents(docs, QualityModel.from_json(model.to_json()))
     assert kept.dtypes == docs.dtypes
@@ -83,7 +89,9 @@ def test_without_examples_the_model_is_undecided(spark):
     docs = documents(spark, [(1, "Two\nlines"), (2, None)])
     for labels, max_lines in ([], 100), ([(1, 0)], 1):
         blank = train_quality_model(docs, table(spark, LABELS.schema, labels), max_lines=max_lines)
-        assert rows_of(docs.select("doc_id", blank.score("text").alias("s"))) == [(1, 0.5), (2, 0.0)]
+        assert rows_of(
+            docs.select("doc_id", blank.score("text").alias("s"))
+        ) == [(1, 0.5), (2, 0.0)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
@@ -93,5 +101,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     labels = {row[0]: row[1] for row in read_rows(data_dir, LABELS)}
     for label in (0, 1):
-        verdicts = [r.predicted == label for r in rows if r.held_out and labels.get(r.doc_id) == label]
-        assert np.mean(verdicts) > (0.97 if label else 0.75)
+        verdicts = [
+            r.predicted == label for r in rows if r.held_out and labels.get(r.doc_id) == label
+        ]
+        assert np.mean(verdicts) > 0.98

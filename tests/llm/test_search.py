@@ -70,14 +70,18 @@ def test_bounds_keep_clustered_data_at_home(spark, monkeypatch):
 def test_exact_search_on_odd_rows(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, []), (None, [9.0, 9.0]), *UNUSABLE]
     data = vectors(spark, rows)
-    assert rows_of(exact_top_k(data.where("vec_id < 2"), data, 5)) == [(1, 1, 2, 3.0), (1, 2, 3, 0.0)]
+    assert rows_of(exact_top_k(data.where("vec_id < 2"), data, 5)) == [
+        (1, 1, 2, 3.0), (1, 2, 3, 0.0)
+    ]
     assert exact_top_k(data, vectors(spark, []), 5).count() == 0
     assert exact_top_k(vectors(spark, []), data, 5).count() == 0
 
 
 def test_large_integer_scores_stay_exact(spark):
     large = 2**30 + 1
-    data = vectors(spark, [(0, [large, 1]), (1, [large, 0]), (2, [large, 1]), (3, [2**50, 0])], "bigint")
+    data = vectors(
+        spark, [(0, [large, 1]), (1, [large, 0]), (2, [large, 1]), (3, [2**50, 0])], "bigint"
+    )
     expected = [(0, 1, 3, 2**63 - 1), (0, 2, 2, large**2 + 1), (0, 3, 1, large**2)]
     assert rows_of(exact_top_k(data.where("vec_id = 0"), data, 5)) == expected
 
@@ -97,15 +101,21 @@ def test_index_with_unequal_lengths_and_a_crowd_of_copies(spark):
     matrix = clusters(30, 50, 40, 0.1) * np.random.default_rng(1).lognormal(0, 0.5, (1500, 1))
     matrix[::3] = matrix[0]
     data = vectors(spark, enumerate(matrix.tolist()))
-    index, queries = AdaptiveIndex.build(data, sample_size=400, block_rows=64), data.where("vec_id % 10 = 0")
+    index, queries = AdaptiveIndex.build(data, sample_size=400, block_rows=64), data.where(
+        "vec_id % 10 = 0"
+    )
     found = index.search(queries, 10).cache()
-    assert index.sizes.sum() == 1500 and index.blocks.agg(F.max(F.length("ids"))).first()[0] < 8 * 100
+    assert index.sizes.sum() == 1500 and index.blocks.agg(F.max(F.length("ids"))).first()[
+        0
+    ] < 8 * 100
     recall = assert_good_recall(rows_of(found), matrix, 10, 10)
     assert index.measure_recall(queries, found, 10) == pytest.approx(recall, abs=0.01)
 
 
 def test_index_on_odd_rows(spark):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, -0.0]), (4, [-1.0, 0.0]), (5, [])]
+    rows = [
+        (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, -0.0]), (4, [-1.0, 0.0]), (5, [])
+    ]
     data = vectors(spark, [*rows, (None, [9.0, 9.0]), *UNUSABLE])
     found = AdaptiveIndex.build(data, lists=3).search(data.where("vec_id != 2"), 20, probes=1)
     assert rows_of(found) == [(1, 1, 2, 3.0), (1, 2, 4, -1.0), (4, 1, 1, -1.0), (4, 2, 2, -3.0)]

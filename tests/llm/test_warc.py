@@ -25,7 +25,8 @@ FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n",
     b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.example/\r\n"
     b"WARC-Date: 2024-05-01T12:00:00Z\r\nNote: one\r\n two\r\nNote: three\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.1 404 No\r\n\r\ngone\r\n\r\n",
+    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
+    b"HTTP/1.1 404 No\r\n\r\ngone\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: request\r\nWARC-Target-URI: http://b.example/\r\n"
     b"Content-Length: 90000\r\n\r\n" + Random(0).randbytes(90000) + b"\r\n\r\n",
 ]
@@ -49,7 +50,9 @@ def foreign(tmp_path):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, compression):
     nested, long = FOREIGN_RECORDS[1].decode(), Random(0).randbytes(10**6).hex()
-    pages = [(1, None, None), (2, "u", ""), (3, "ü", "é\x00\r\n\r\n"), (4, "u", nested), (5, "u", long)]
+    pages = [
+        (1, None, None), (2, "u", ""), (3, "ü", "é\x00\r\n\r\n"), (4, "u", nested), (5, "u", long)
+    ]
     pages += [(None, "u", "same"), *((id, f"u{id}", "same") for id in range(6, 40))]
     given = with_clashes(table(spark, PAGES.schema, [*pages, pages[2], (40, "a\r\nb: c", "x")]))
     location = str(tmp_path / "with space")
@@ -72,7 +75,9 @@ def test_reads_and_rewrites_other_writers_archives(spark, foreign, tmp_path_fact
     write_warc(responses.withColumn("record_id", F.lit("<urn:example:1>")), copy)
     for records in (responses, read_warc(spark, copy)):
         found = records.select("http_status", "payload", "headers.note", F.unix_seconds("date"))
-        assert rows_of(found.collect()) == [(404, b"gone", "one two, three", CAPTURED.timestamp())] * 2
+        assert rows_of(found.collect()) == [
+            (404, b"gone", "one two, three", CAPTURED.timestamp())
+        ] * 2
 
 
 @pytest.mark.parametrize(
@@ -106,7 +111,9 @@ def test_cut_files_fail_unless_tolerated(spark, tmp_path, pack):
     (tmp_path / "a.warc").write_bytes(b"".join(map(pack, FOREIGN_RECORDS))[:-500])
     with pytest.raises(DamagedArchive, match="cut short"):
         read_directly(tmp_path, "payload binary")
-    assert read_directly(tmp_path, "payload binary", ignoreCorruptFiles="true") == [(b"a: b",), (b"gone",)]
+    assert read_directly(
+        tmp_path, "payload binary", ignoreCorruptFiles="true"
+    ) == [(b"a: b",), (b"gone",)]
 
 
 def test_empty_table(spark, tmp_path):
