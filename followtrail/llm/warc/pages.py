@@ -105,13 +105,10 @@ def restore_pages(
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(
-            spark, location, "record_type", "target_uri", "headers", *columns, **options
-        )
+        needed, where = ["record_type", "target_uri", "headers"], F.col("record_type") == kind
+        found = read_warc(spark, location, *needed, *columns, where=where, **options)
         page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("bigint").alias("page_id")
-        return found.where(F.col("record_type") == kind).select(
-            page_id, F.col("target_uri").alias("url"), "record_type", *columns
-        )
+        return found.select(page_id, F.col("target_uri").alias("url"), "record_type", *columns)
 
     content = extract(F.col("payload")).alias("content")
     responses = records("response", "record_id", "payload").select("*", content).drop("payload")

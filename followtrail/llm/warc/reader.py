@@ -80,13 +80,14 @@ class WarcReader(ds.DataSourceReader):
         self._location = options["path"]
         self._partition_bytes = int(options.get("maxPartitionBytes", _PARTITION_BYTES))
         self._tolerant = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self._takes_filters = options.get("pushDownPredicate", "false").lower() == "true"
         self._schema = to_arrow_schema(schema)
         self._tests: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
         """Take over the filters that a header decides, and leave the others to Spark."""
-        self._tests = [test for test in filters if _is_on_header(test)]
-        return [test for test in filters if not _is_on_header(test)]
+        self._tests = [test for test in filters if self._takes_filters and _is_on_header(test)]
+        return [test for test in filters if test not in self._tests]
 
     def _stretches(self) -> Iterator[tuple[str, int, int]]:
         system, root = locate(self._location)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
 
@@ -14,9 +15,11 @@ from followtrail.llm.warc.writer import WarcWriter
 class WarcDataSource(DataSource):
     """A row for each record of the `.warc` and `.warc.gz` files at a path.
 
-    Read options: `maxPartitionBytes`, and `ignoreCorruptFiles` to read a damaged file only up to
-    the damage instead of failing. Write options: `compression` (gzip or none), `compressionLevel`,
-    `maxFileBytes`, and `splitBytes`, the distance between the offsets at which readers can split.
+    Read options: `maxPartitionBytes`; `ignoreCorruptFiles`, to read a damaged file up to the damage
+    instead of failing; and `pushDownPredicate`, which `read_warc` sets and makes safe.
+
+    Write options: `compression` (gzip or none), `compressionLevel`, `maxFileBytes`, and
+    `splitBytes`, the distance between the offsets at which readers can split an archive.
     """
 
     @classmethod
@@ -45,20 +48,23 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, location: str, *columns: str, **options) -> DataFrame:
-    """The records at a location, with the named columns or else all.
-
-    Filters on the header columns reach the reader, which skips the blocks of records that fail
-    them. Spark prunes no columns of a Python source, so name those you need: without `payload` and
-    the HTTP columns, no block is decoded at all. A missing field is null, and a folder without
-    archives is an empty table.
+def read_warc(
+    spark: SparkSession, location: str, *columns: str, where: Column | str = "true", **options
+) -> DataFrame:
+    """The records at a location that meet a condition, with the named columns or else all.
 
-    Spark 4.1 keeps pushed filters with the loaded source, so call this anew for each filter.
+    What `where` asks of the header columns is pushed down to the reader, which skips the blocks of
+    the records that fail it. Spark prunes no columns of a Python source, so name those you need:
+    without `payload` and the HTTP columns, no block is decoded at all. A missing field is null, and
+    a folder without archives is an empty table.
     """
     register_warc(spark)
     known = StructType.fromDDL(SCHEMA)
     schema = StructType([known[name] for name in columns]) if columns else known
-    return spark.read.format("warc").schema(schema).options(**options).load(location)
+    records = spark.read.load(location, "warc", schema, pushDownPredicate=True, **options)
+    # Spark 4.1 keeps the filters last pushed into a Python source and applies them to every other
+    # use of it. Later filters cannot pass a generator, so this source only ever gets these.
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, location: str, **options) -> None:

@@ -33,7 +33,9 @@ FOREIGN_RECORDS = [
 
 
 def read_directly(location, columns, filters=(), **options):
-    reader = WarcReader({"path": str(location), **options}, StructType.fromDDL(columns))
+    reader = WarcReader(
+        {"path": str(location), "pushDownPredicate": "true", **options}, StructType.fromDDL(columns)
+    )
     assert reader.pushFilters(list(filters)) == []
     batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -70,7 +72,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compression):
 
 
 def test_reads_and_rewrites_other_writers_archives(spark, foreign, tmp_path_factory):
-    responses = read_warc(spark, foreign).where("record_type = 'response'")
+    responses = read_warc(spark, foreign, where="record_type = 'response'")
     copy = str(tmp_path_factory.mktemp("copy"))
     write_warc(responses.withColumn("record_id", F.lit("<urn:example:1>")), copy)
     for records in (responses, read_warc(spark, copy)):
@@ -89,11 +91,17 @@ def test_reads_and_rewrites_other_writers_archives(spark, foreign, tmp_path_fact
     ],
 )
 def test_pushed_filters_follow_sql(spark, foreign, condition, kinds):
-    found = read_warc(spark, foreign).where(condition).select("record_type")
+    found = read_warc(spark, foreign, where=condition).select("record_type")
     assert "PushedFilters: []" not in found._jdf.queryExecution().executedPlan().toString()
     assert rows_of(found) == rows_of(zip(kinds * 2))
 
 
+def test_a_filter_does_not_leak_into_other_uses_of_the_records(spark, foreign):
+    records = read_warc(spark, foreign)
+    requests, others = (records.where(f"record_type {test} 'request'") for test in ("=", "!="))
+    assert (requests.count(), records.count(), requests.union(others).count()) == (2, 6, 6)
+
+
 def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
     spoiled = bytearray(encode_record([("WARC-Type", "resource")], Random(0).randbytes(9000), 3))
     spoiled[5000] ^= 0xFF
