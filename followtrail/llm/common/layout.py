@@ -1,7 +1,8 @@
-"""Running totals and many-to-many joins for groups that no single task could hold."""
+"""Sample, number and pair the rows of groups that no single task could hold."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,16 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
 
 
+def fixed_sample(rows: DataFrame, key: str, size: int, total: int, seed: int = 0) -> DataFrame:
+    """Up to `size` of the `total` rows, drawn by their unique key, in the order of the draw.
+
+    Nearly all other rows are dropped where they lie, so that not every task sends a full sample.
+    """
+    draw = uniform(key, F.lit(seed))
+    likely = rows.where(draw * total < size + 6 * math.sqrt(size) + 20)
+    return likely.orderBy(draw, key).limit(size)
+
+
 def with_shuffled_place(
     rows: DataFrame, group: str, identity: Sequence[str], name: str, seed: int = 0
 ) -> DataFrame:
@@ -40,17 +51,17 @@ def with_shuffled_place(
     return celled.join(earlier, [group, cell]).select(*kept, place)
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join blocks of queries to the blocks of data with the same key, on a grid of tasks.
+def grid_buckets(queries: DataFrame, data: DataFrame, key: str) -> DataFrame:
+    """Both sides together, with a `bucket` for each pair of their lanes that have the same key.
 
-    Each side has a `lane`, from 0, and says in `other_lanes` how many the other side has for that
-    key. A task gets one lane of either side, however many blocks share the key.
+    Each row has a `lane`, from 0, and says in `other_lanes` how many the other side has for its
+    key. So every query meets all data of its key exactly once, and no bucket holds over two lanes.
     """
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        lanes = F.explode(F.sequence(F.lit(0), F.col("other_lanes").cast("bigint") - 1))
-        placed = side.withColumn(own, F.col("lane").cast("bigint")).withColumn(other, lanes)
-        return placed.drop("lane", "other_lanes")
+    def spread(side: DataFrame, *lanes: str) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1))
+        met = side.where("other_lanes > 0").withColumn("other", others)
+        return met.withColumn("bucket", F.array(key, *lanes)).drop("other_lanes", *lanes)
 
-    square = ["left_lane", "right_lane"]
-    return spread(left, *square).join(spread(right, *square[::-1]), [key, *square]).drop(*square)
+    sides = spread(queries, "lane", "other"), spread(data, "other", "lane")
+    return DataFrame.unionByName(*sides, allowMissingColumns=True)

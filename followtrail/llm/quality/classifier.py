@@ -24,6 +24,7 @@ from followtrail.llm.common.batches import (
     pack_binary,
     unpack_binary,
 )
+from followtrail.llm.common.layout import fixed_sample
 from followtrail.llm.common.rows import unused_name
 from followtrail.llm.quality.crf import Chains, minimize
 from followtrail.llm.quality.features import FEATURES, Lines, describe_lines
@@ -110,7 +111,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines:
     """Whole labelled documents as features, in a random but fixed order, up to both bounds."""
     verdicts = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = verdicts.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    drawn = fixed_sample(verdicts, "doc_id", max_documents, verdicts.count())
     labelled = docs.select("doc_id", F.col("text").cast("string")).join(
         F.broadcast(drawn), "doc_id"
     )

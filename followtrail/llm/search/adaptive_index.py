@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.llm.common.arrays import run_offsets
-from followtrail.llm.common.batches import Columns, map_batches, map_buckets
-from followtrail.llm.common.layout import grid_join
+from followtrail.llm.common.arrays import run_offsets, scramble
+from followtrail.llm.common.batches import (
+    BATCH_BYTES,
+    Columns,
+    map_batches,
+    map_buckets,
+    pack_binary,
+    unpack_binary,
+)
+from followtrail.llm.common.layout import fixed_sample, grid_buckets
 from followtrail.llm.search.dimension_scan import Scan
 from followtrail.llm.search.space import (
     Sphere,
@@ -36,11 +42,12 @@ from followtrail.sources.scratch import materialize
 MOST_LISTS = 4096
 
 _BLOCKS = "list int, lane bigint, ids binary, originals binary, columns binary"
-_VISITS = "list int, visitors int, query_ids binary, queries binary, bars binary"
+_VISITS = "list int, lane bigint, other_lanes bigint, query_ids binary, queries binary, bars binary"
 _PAIRS = "query_id bigint, vec_id bigint, score double"
-_QUERIES_PER_VISIT = 256
-_QUERIES_PER_LANE = 1 << 16
+_QUERIES_PER_LANE = 1 << 14
+_QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
+_VISIT_BYTES = 32 << 20
 
 
 class _Geometry(NamedTuple):
@@ -72,24 +79,39 @@ def _block_row(members: pa.Table, geometry: _Geometry) -> Iterator[Columns]:
     yield members["list"].to_numpy()[:1], members["lane"].to_numpy()[:1], *packed
 
 
-def _visit_rows(
-    batch: pa.RecordBatch, geometry: _Geometry, sizes: np.ndarray, k: int, probes: int | None
-) -> Iterator[Columns]:
-    """Send queries to the nearest lists that hold over k vectors, or to the other `probes`."""
-    ids, bars = batch["id"].to_numpy(), batch["bar"].to_numpy()
-    queries = geometry.sphere.matrix(batch["vector"])
-    order = geometry.list_order(queries)
-    first = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
-    query, place = np.nonzero(first if probes is None else ~first[:, :probes])
-    by_list = np.argsort(order[query, place], kind="stable")
-    lists, query, rows = order[query, place][by_list], query[by_list], []
-    for start, stop in pairwise(run_offsets(lists)):
-        for some in np.array_split(query[start:stop], -((start - stop) // _QUERIES_PER_VISIT)):
-            rows.append(
-                (lists[start], len(some), *(x[some].tobytes() for x in (ids, queries, bars)))
-            )
-    if rows:
-        yield list(zip(*rows))
+class _Route(NamedTuple):
+    """Leads queries to the nearest lists that hold over k vectors, or to their other `probes`."""
+
+    geometry: _Geometry
+    sizes: np.ndarray
+    k: int
+    probes: int | None
+
+    def _visits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = self.geometry.list_order(queries)
+        first = np.cumsum(self.sizes[order], axis=1) - self.sizes[order] <= self.k
+        query, place = np.nonzero(first if self.probes is None else ~first[:, : self.probes])
+        return query, order[query, place]
+
+    def count_rows(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """How many of the queries visit each list."""
+        _, lists = self._visits(self.geometry.sphere.matrix(batch["vector"]))
+        yield np.unique(lists, return_counts=True)
+
+    def visit_rows(
+        self, batch: pa.RecordBatch, query_lanes: np.ndarray, block_lanes: np.ndarray
+    ) -> Iterator[Columns]:
+        """The queries, packed together for each lane of each list that they visit."""
+        ids, queries = batch["id"].to_numpy(), self.geometry.sphere.matrix(batch["vector"])
+        query, lists = self._visits(queries)
+        lanes = scramble(ids.view(np.uint64)).view(np.int64)[query] % query_lanes[lists]
+        order = np.lexsort((lanes, lists))
+        runs = run_offsets(lists[order], lanes[order])
+        packed = (
+            pack_binary(x[query[order]], runs) for x in (ids, queries, batch["bar"].to_numpy())
+        )
+        heads = order[runs[:-1]]
+        yield lists[heads], lanes[heads], block_lanes[lists[heads]], *packed
 
 
 def _best_pairs(
@@ -106,15 +128,20 @@ def _best_pairs(
     return local_top(query_ids[query], ids[vector], scores, k)
 
 
-def _scan_rows(batch: pa.RecordBatch, geometry: _Geometry, scan: Scan, k: int) -> Iterator[Columns]:
-    for visit in batch.to_pylist():
-        query_ids = np.frombuffer(visit["query_ids"], np.int64)
-        queries = np.frombuffer(visit["queries"]).reshape(len(query_ids), -1)
-        points = (geometry.sphere.query_points(queries) @ geometry.rotation).astype(np.float32)
-        scale = np.linalg.norm(queries, axis=1).clip(min=1e-150) * geometry.sphere.radius
-        limits = 2 - 2 * np.frombuffer(visit["bars"]) / scale
-        columns = np.frombuffer(visit["columns"], np.float32).reshape(points.shape[1], -1)
-        yield _best_pairs(query_ids, queries, visit, scan.within(points, limits, columns, k + 1), k)
+def _scan_rows(bucket: pa.Table, geometry: _Geometry, scan: Scan, k: int) -> Iterator[Columns]:
+    """Scan the bucket's one block for all its visitors. A `bar` is the score to reach."""
+    [block] = bucket.filter(bucket["ids"].is_valid()).to_pylist()
+    visits, sphere = bucket.filter(bucket["ids"].is_null()), geometry.sphere
+    query_ids = unpack_binary(visits["query_ids"], np.int64)
+    queries = unpack_binary(visits["queries"], np.float64).reshape(-1, sphere.dimensions)
+    points = (sphere.query_points(queries) @ geometry.rotation).astype(np.float32)
+    scale = np.linalg.norm(queries, axis=1).clip(min=1e-150) * sphere.radius
+    limits = 2 - 2 * unpack_binary(visits["bars"], np.float64) / scale
+    columns = np.frombuffer(block["columns"], np.float32).reshape(points.shape[1], -1)
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        pairs = scan.within(points[some], limits[some], columns, k + 1)
+        yield _best_pairs(query_ids[some], queries[some], block, pairs, k)
 
 
 def _exhaustive_rows(
@@ -140,6 +167,7 @@ class AdaptiveIndex:
 
     geometry: _Geometry
     sizes: np.ndarray
+    block_rows: int
     blocks: DataFrame
 
     @classmethod
@@ -167,7 +195,7 @@ class AdaptiveIndex:
         lane = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / block_rows))
         laned = listed.withColumn("lane", lane).withColumn("bucket", lane * lists + F.col("list"))
         blocks = map_buckets(laned, partial(_block_row, geometry=geometry), _BLOCKS)
-        return cls(geometry, sizes, materialize(blocks))
+        return cls(geometry, sizes, block_rows, materialize(blocks))
 
     def search(
         self,
@@ -196,7 +224,8 @@ class AdaptiveIndex:
         self, queries: DataFrame, found: DataFrame, k: int, trials: int = 1000
     ) -> float:
         """The share of true neighbours, by brute force, that `found` has for some queries."""
-        sample = _nonzero_vectors(queries).orderBy(F.xxhash64("id", F.lit(1))).limit(trials)
+        queries = _nonzero_vectors(queries)
+        sample = fixed_sample(queries, "id", trials, queries.count(), seed=2)
         truth = self._true_neighbours(sample.toArrow(), k)
         hits = truth.join(
             found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left"
@@ -212,7 +241,7 @@ class AdaptiveIndex:
         return merge_tops(pairs, k).drop("rank")
 
     def _probes_for(self, queries: DataFrame, k: int, recall: float, trials: int = 200) -> int:
-        sample = queries.orderBy(F.xxhash64("id")).limit(trials).toArrow().sort_by("id")
+        sample = fixed_sample(queries, "id", trials, queries.count(), 1).toArrow().sort_by("id")
         truth = self._true_neighbours(sample, k).toArrow()
         order = self.geometry.list_order(self.geometry.sphere.matrix(sample["vector"]))
         query = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
@@ -221,17 +250,17 @@ class AdaptiveIndex:
 
     def _visit(self, queries: DataFrame, k: int, probes: int | None, scan: Scan) -> DataFrame:
         """Scan the lists that the queries visit. A crowded list is shared out on both sides."""
-        route = partial(_visit_rows, geometry=self.geometry, sizes=self.sizes, k=k, probes=probes)
-        visits = map_batches(queries, route, _VISITS)
-        query_lanes = F.ceil(F.sum("visitors") / _QUERIES_PER_LANE).alias("query_lanes")
-        block_lanes = self.blocks.groupBy("list").agg((F.max("lane") + 1).alias("block_lanes"))
+        route = _Route(self.geometry, self.sizes, k, probes)
+        counts = map_batches(queries, route.count_rows, "list int, visitors bigint")
+        counts = counts.groupBy("list").agg(F.ceil(F.sum("visitors") / _QUERIES_PER_LANE))
         # One row for each list.
-        lanes = materialize(visits.groupBy("list").agg(query_lanes).join(block_lanes, "list"))
-
-        def side(rows: DataFrame, other_lanes: str) -> DataFrame:
-            return rows.withColumn("other_lanes", F.col(other_lanes)).drop(*lanes.columns[1:])
-
-        visits, blocks = (rows.join(F.broadcast(lanes), "list") for rows in (visits, self.blocks))
-        visits = visits.withColumn("lane", F.pmod(F.xxhash64("query_ids"), F.col("query_lanes")))
-        met = grid_join(side(visits, "block_lanes"), side(blocks, "query_lanes"), "list")
-        return map_batches(met, partial(_scan_rows, geometry=self.geometry, scan=scan, k=k), _PAIRS)
+        lanes = counts.toDF("list", "other_lanes").toArrow()
+        query_lanes = np.bincount(*lanes.columns, len(self.sizes)).astype(np.int64)
+        block_lanes = -(-self.sizes // self.block_rows)
+        pack = partial(route.visit_rows, query_lanes=query_lanes, block_lanes=block_lanes)
+        visits = map_batches(
+            queries, pack, _VISITS, min(_VISIT_BYTES // (probes or 1), BATCH_BYTES)
+        )
+        blocks = self.blocks.join(F.broadcast(queries.sparkSession.createDataFrame(lanes)), "list")
+        kernel = partial(_scan_rows, geometry=self.geometry, scan=scan, k=k)
+        return map_buckets(grid_buckets(visits, blocks, "list"), kernel, _PAIRS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followtrail.llm.common.arrays import ranges, run_offsets
+from followtrail.llm.common.layout import fixed_sample
 from followtrail.llm.common.rows import one_row_per_id
 
 _CLUSTERING_ROUNDS = 8
@@ -67,7 +68,7 @@ class Sphere(NamedTuple):
 
     def centers(self, vectors: DataFrame, count: int, sample_size: int) -> np.ndarray:
         """Up to `count` k-means centres of a random sample, which is all that the driver sees."""
-        drawn = vectors.orderBy(F.xxhash64("id")).limit(sample_size).select("vector").toArrow()
+        drawn = fixed_sample(vectors, "id", sample_size, self.count).toArrow()
         points = self.data_points(self.matrix(drawn["vector"]))
         if not len(points):
             return np.zeros((1, self.dimensions + 1))

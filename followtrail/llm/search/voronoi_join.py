@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followtrail.llm.common.batches import Columns, map_batches, map_buckets
+from followtrail.llm.common.layout import grid_buckets
 from followtrail.llm.search.space import Sphere, local_top, merge_tops, nearest, usable_vectors
 from followtrail.sources.scratch import materialize
 
@@ -95,20 +96,21 @@ def _solve_tile(tile: pa.Table, sphere: Sphere, k: int, whole: bool) -> Iterator
 
 
 def _tiles(queries: DataFrame, routed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each group's queries and data into lanes, and pair all lanes as one `bucket` each."""
-    sides = queries.withColumn("asks", F.lit(True)), routed.withColumn("asks", F.lit(False))
-    both = DataFrame.unionByName(*(side.select("group", "asks", "id", "vector") for side in sides))
-    asks = F.col("asks")
-    lanes = both.groupBy("group").agg(
-        F.ceil(F.count_if(asks) / tile_rows).alias("rows"),
-        F.ceil(F.count_if(~asks) / tile_rows).alias("columns"),
-    )
-    lanes = F.broadcast(materialize(lanes.where("columns > 0")))
-    own = F.pmod(F.xxhash64("id"), F.when(asks, F.col("rows")).otherwise(F.col("columns")))
-    others = F.sequence(F.lit(0), F.when(asks, F.col("columns")).otherwise(F.col("rows")) - 1)
-    paired = both.join(lanes, "group").withColumn("other", F.explode(others))
-    square = F.when(asks, F.array(own, "other")).otherwise(F.array("other", own))
-    return paired.select(F.xxhash64("group", square).alias("bucket"), "asks", "id", "vector")
+    """Cut each group's queries and data into lanes, and pair those. There is a count per pivot."""
+    counts = [
+        F.broadcast(
+            materialize(side.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias(name)))
+        )
+        for side, name in ((queries, "query_lanes"), (routed, "data_lanes"))
+    ]
+
+    def in_lanes(side: DataFrame, own: str, other: str) -> DataFrame:
+        lanes = F.pmod(F.xxhash64("id"), own).alias("lane"), F.col(other).alias("other_lanes")
+        counted = side.join(counts[0], "group").join(counts[1], "group")
+        return counted.select("group", "id", "vector", F.lit(side is queries).alias("asks"), *lanes)
+
+    asking = in_lanes(queries, "query_lanes", "data_lanes")
+    return grid_buckets(asking, in_lanes(routed, "data_lanes", "query_lanes"), "group")
 
 
 def exact_top_k(

@@ -97,7 +97,8 @@ def test_scan_abandons_remote_vectors_unread_and_keeps_near_ones():
     assert (shares[:, 15] / shares[:, -1] > Scan().plausible_share(16, 64)).mean() < 0.01
 
 
-def test_index_with_unequal_lengths_and_a_crowd_of_copies(spark):
+def test_index_with_unequal_lengths_and_a_crowd_of_copies(spark, monkeypatch):
+    monkeypatch.setattr("followtrail.llm.search.adaptive_index._QUERIES_PER_LANE", 40)
     matrix = clusters(30, 50, 40, 0.1) * np.random.default_rng(1).lognormal(0, 0.5, (1500, 1))
     matrix[::3] = matrix[0]
     data = vectors(spark, enumerate(matrix.tolist()))
