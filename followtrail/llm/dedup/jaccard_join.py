@@ -26,7 +26,7 @@ from followtrail.llm.common.batches import Columns, bucket_count, map_buckets
 from followtrail.llm.common.rows import one_row_per_id, own_column
 from followtrail.llm.dedup.prefix_tree import PrefixTree
 from followtrail.llm.dedup.shingles import ordered_sets
-from followtrail.operators.graph import connected_components
+from followtrail.operators.graph import connected_components, undirected
 from followtrail.operators.skew import salted_join
 from followtrail.sources.scratch import materialize, materialize_alone
 
@@ -113,6 +113,17 @@ class JaccardJoin:
         found = self._join(self._across_tiles(members, members), spanning=False)
         return found.where("source < target").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Each `doc_id` with `n_links`: how many documents it links with, copies included."""
+        classes = materialize(self.classes())
+        sizes = materialize(classes.groupBy("class_id").agg(F.count("*").alias("n")))
+        ends = undirected(self.links())
+        linked = salted_join(ends, sizes.toDF("target", "n"), ["target"], spread_by="source")
+        reached = sizes.union(linked.select("source", "n")).groupBy("class_id")
+        totals = materialize(reached.agg((F.sum("n") - 1).alias("n_links")))
+        counted = salted_join(classes, totals, ["class_id"], spread_by="doc_id")
+        return counted.select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """`classes` with the `component_id`: the lowest id that links lead to, its own included."""
         members = self._in_lanes(self._members)

@@ -32,7 +32,8 @@ def by_comparing_all_pairs(texts):
         id: min(o for o in sets if o == id or sets[o] == own and own) for id, own in sets.items()
     }
     rows = [(id, len(sets[id]), component[id], first[id]) for id in sets]
-    return rows_of(rows), [(a, b) for a, b in links if (first[a], first[b]) == (a, b)]
+    counts = rows_of((id, sum(id in link for link in links)) for id in sets)
+    return rows_of(rows), counts, [(a, b) for a, b in links if (first[a], first[b]) == (a, b)]
 
 
 def tangled_texts():
@@ -64,10 +65,11 @@ def test_tree_finds_exactly_the_similar_sets(percent):
 )
 def test_links_and_components_match_brute_force(spark, bounds):
     texts = [(id, text) for id, text in tangled_texts() if not bounds or len(text or "") < 10**4]
-    components, links = by_comparing_all_pairs(texts)
+    components, counts, links = by_comparing_all_pairs(texts)
     join = JaccardJoin(documents(spark, texts), **bounds)
     assert rows_of(join.components()) == components
     assert rows_of(join.links()) == links
+    assert rows_of(join.link_counts()) == counts
 
 
 def test_one_row_of_each_group_stays(spark):
