@@ -33,12 +33,15 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def _is_wordwise(definition: str) -> bool:
@@ -46,7 +49,7 @@ def _is_wordwise(definition: str) -> bool:
     parts = json.loads(definition)
     return (
         (parts["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-        and (parts["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORDWISE_SPLIT
+        and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
         and all([token["content"]] == token["content"].split() for token in parts["added_tokens"])
     )
 
