@@ -61,8 +61,12 @@ def thin(store: Store, cutoff: datetime) -> None:
     with store.change() as draft, draft.in_step(LATEST_SNAPSHOTS, source=PROFILES):
         days = retention.days_to_thin(draft.read_period(PROFILES, None, cutoff.date()), cutoff)
         if days:
-            old = retention.can_be_thinned(cutoff)
-            draft.rewrite(PROFILES, old, lambda rows: retention.thin_history(rows, cutoff), days)
+            draft.rewrite(
+                PROFILES,
+                lambda rows: rows.where(retention.can_be_thinned(cutoff)),
+                lambda rows: retention.thin_history(rows, cutoff),
+                days,
+            )
 
 
 def publish_leaderboard(accounts: DataFrame, latest: DataFrame, output: str) -> DataFrame:

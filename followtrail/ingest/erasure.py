@@ -39,6 +39,11 @@ def without_erased(rows: DataFrame, log: Log, limits: DataFrame) -> DataFrame:
     return _with_erased(rows, log, limits, "left").where(~F.col("erased")).select(rows.columns)
 
 
+def erased_rows(rows: DataFrame, log: Log, limits: DataFrame) -> DataFrame:
+    """The rows that go."""
+    return _with_erased(rows, log, limits, "inner").where("erased")
+
+
 def _tallies(rows: DataFrame, log: Log, limits: DataFrame, label: str) -> DataFrame:
     by_name = _with_erased(rows, log, limits, "inner").groupBy("username")
     return by_name.agg(

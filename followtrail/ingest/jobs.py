@@ -81,7 +81,10 @@ def ingest_loaded(store: Store, run_time: datetime, starter_names: Sequence[str]
     """`ingest` for the responses that were loaded into the store since the last such run."""
     bootstrap(store, run_time, starter_names)
     with store.change() as draft:
-        return _store_fetches(draft, draft.take_unseen(RESPONSES, "ingest"), run_time)
+        loaded = draft.take_unseen(RESPONSES, "ingest")
+        if loaded.isEmpty():
+            return PROFILES.read(store.spark)
+        return _store_fetches(draft, loaded, run_time)
 
 
 def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFrame:
@@ -153,6 +156,6 @@ def erase(store: Store, requests: DataFrame) -> DataFrame:
     with store.change() as draft:
         report = erasure.erasure_report(limits, draft.read(RESPONSES), draft.read(FETCH_CALLS))
         for table, log in logs:
-            revise = partial(erasure.without_erased, log=log, limits=limits)
-            draft.rewrite(table, limits.select("username"), revise)
+            erased = partial(erasure.erased_rows, log=log, limits=limits)
+            draft.rewrite(table, erased, partial(erasure.without_erased, log=log, limits=limits))
     return report

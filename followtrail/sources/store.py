@@ -215,24 +215,23 @@ class Draft(Version):
     def rewrite(
         self,
         table: Table,
-        touching: Column | DataFrame,
+        touching: DataFrame | Callable[[DataFrame], DataFrame],
         revise: Callable[[DataFrame], DataFrame],
         days: Collection[str] | None = None,
     ) -> None:
         """Change some rows, at the cost of rewriting only the folders that hold them.
 
-        `touching` names those rows by a table of key values, or by a condition that is looked for
-        in `days` alone if those are given. `revise` is given all rows of their folders and returns
-        the rows to store instead. If the keys are few enough to be broadcast, rows go from the old
-        files to the new ones without a shuffle.
+        `touching` names those rows by a table of key values, or by a function that picks them out,
+        from `days` alone if those are given. `revise` is given all rows of their folders and
+        returns the rows to store instead. If the keys are few enough to be broadcast, rows go from
+        the old files to the new ones without a shuffle.
         """
-        if isinstance(touching, Column):
-            among = self._folders_with(table, days)
-            hits = self._with_file(table, among).where(touching)
-            self._revise(table, self._folders_of(hits, among), revise, in_place=False)
-        else:
+        if isinstance(touching, DataFrame):
             old = self._folders_holding(table, touching)
             self._revise(table, old, revise, in_place=fits_broadcast(touching))
+        elif among := self._folders_with(table, days):
+            hits = touching(self._with_file(table, among))
+            self._revise(table, self._folders_of(hits, among), revise, in_place=False)
 
     def remove(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys, and return each key's `count` of them, if any."""

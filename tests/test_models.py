@@ -189,8 +189,8 @@ def test_poll_budget_goes_to_accounts_that_move_and_answer(spark):
     accounts = [(id, name, "active", None) for id, name in enumerate(names)]
     moving = [1000 + 60 * day for day in range(30)]
     profiles = march(0, moving) + march(1, [1000] * 30) + march(2, moving)
-    bodies = {"lively": body_with_count(1), "still": body_with_count(1), "gone": body_of(None)}
-    responses = [(id, n, 200, bodies[n], at("03-30")) for id, n in enumerate(names[:3] * 20)]
+    bodies = dict.fromkeys(names, body_with_count(1)) | {"gone": body_of(None)}
+    responses = [(id, n, 200, bodies[n], at("03-30")) for id, n in enumerate(names * 20)]
     tables = zip((ACCOUNTS, PROFILES, RESPONSES), (accounts, profiles, responses))
     schedule = poll_schedule(*(frame(spark, *table) for table in tables), now, 3).collect()
     calls = {row.username: row.calls_per_day for row in schedule}

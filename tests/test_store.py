@@ -5,7 +5,6 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from followtrail.sources.datasets import load, trial_store
 from followtrail.sources.listings import current_edition, publish_json
@@ -94,7 +93,9 @@ def test_a_trial_on_a_store_leaves_it_alone(spark, store):
     fill(store, PROFILES, HISTORY)
     trial = trial_store(spark, store.root.uri, PROFILES)
     with trial.change() as draft:
-        draft.rewrite(PROFILES, F.col("id") == 1, lambda rows: rows.where("id != 1"))
+        draft.rewrite(
+            PROFILES, lambda rows: rows.where("id = 1"), lambda rows: rows.where("id != 1")
+        )
     assert rows_of(trial.read(PROFILES)) == HISTORY[1:]
     assert rows_of(load(spark, store.root.uri, PROFILES)) == HISTORY
 
