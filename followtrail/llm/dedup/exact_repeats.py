@@ -52,7 +52,7 @@ _SEGMENTS = "key bigint, copies bigint, doc_id bigint, start int, anchor int, da
 _RUNS = "doc_id bigint, start int, stop int"
 _CUT = "spans array<struct<start: bigint, stop: bigint>>, kept binary"
 
-_SPLITS_PER_ROUND = 4
+_SPLITS_PER_PASS = 4
 _CHUNK_BYTES = BATCH_BYTES // 8
 
 
@@ -172,7 +172,7 @@ def _blocks(segments: DataFrame, length: int, block_segments: int) -> DataFrame:
             break
         sides = partial(salted_join, segments, crowded, ["key"], spread_by="data")
         settled.append(sides("left_anti"))
-        width = -(-width // _SPLITS_PER_ROUND)
+        width = -(-width // _SPLITS_PER_PASS)
         segments = _lengthen_anchors(sides("left_semi"), length, width)
     bucket = F.pmod("key", bucket_count(segments.sparkSession, total, block_segments))
     return reduce(DataFrame.unionByName, settled, segments).withColumn("bucket", bucket)

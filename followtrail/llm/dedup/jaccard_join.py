@@ -77,8 +77,7 @@ class JaccardJoin:
     is empty and links with nothing. Rows that share an id count once, with their greatest text;
     rows without an id take no part. Other columns are ignored, and an empty table has no links.
 
-    `tile_sets` and `bucket_shingles` bound what a task holds at once. They do not change the
-    result.
+    `tile_sets` and `bucket_shingles` bound what a task holds at once, and never change the result.
     """
 
     def __init__(
@@ -128,8 +127,8 @@ class JaccardJoin:
         """`classes` with the `component_id`: the lowest id that links lead to, its own included."""
         members = self._in_lanes(self._members)
         nodes = members.select(F.col("doc_id").alias("node")).distinct()
-        groups = connected_components(nodes, self._join(self._within_tiles(members), spanning=True))
-        groups = materialize(groups.select("node", "group"))
+        found = self._join(self._within_tiles(members), spanning=True)
+        groups = connected_components(nodes, found).select("node", "group")
         strays = materialize(self._strays(members.where("lanes > 1"), groups))
         if not strays.isEmpty():
             more = self._join(self._across_tiles(members, self._in_lanes(strays)), spanning=True)

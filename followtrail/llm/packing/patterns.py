@@ -13,7 +13,7 @@ import numpy as np
 _NOISE = 1e-7
 # The fit ends when no pattern is short of more than this many pieces, which rounding would lose.
 _NEGLIGIBLE_PIECES = 0.25
-_STEPS_PER_ROUND = 64
+_STEPS_PER_PASS = 64
 
 
 def short_patterns(present: np.ndarray, depth: int) -> np.ndarray:
@@ -104,7 +104,7 @@ class _ActiveSet:
 def fit_patterns(counts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns of up to `depth` classes, at least 3, and their fractional repeat counts.
 
-    `counts[c]` pieces are of class c, and the last class fills a sequence. Each round offers the
+    `counts[c]` pieces are of class c, and the last class fills a sequence. Each pass offers the
     fit those short and deeper patterns that best match its residual, until none improves it.
     """
     present = np.append(True, counts[1:] > 0)
@@ -114,7 +114,7 @@ def fit_patterns(counts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         best_short = short[np.argsort(residual[short].sum(axis=1))[-len(counts) :]]
         deeper = promising_patterns(np.where(present, residual, -np.inf), depth)
         candidates, steps = np.vstack([best_short, deeper]), 0
-        while steps < _STEPS_PER_ROUND and fit.improve(candidates):
+        while steps < _STEPS_PER_PASS and fit.improve(candidates):
             steps += 1
         if not steps:
             break

@@ -13,7 +13,7 @@ from followtrail.llm.common.arrays import ranges, run_offsets
 from followtrail.llm.common.layout import fixed_sample
 from followtrail.llm.common.rows import one_row_per_id
 
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_PASSES = 8
 _ROWS_AT_ONCE = 4096
 
 
@@ -67,13 +67,13 @@ class Sphere(NamedTuple):
         return np.pad(rows / np.where(lengths > 0, lengths, 1), ((0, 0), (0, 1)))
 
     def centers(self, vectors: DataFrame, count: int, sample_size: int) -> np.ndarray:
-        """Up to `count` k-means centres of a random sample, which is all that the driver sees."""
+        """Up to `count` k-means centres of a random sample, which is all that is collected."""
         drawn = fixed_sample(vectors, "id", sample_size, self.count).toArrow()
         points = self.data_points(self.matrix(drawn["vector"]))
         if not len(points):
             return np.zeros((1, self.dimensions + 1))
         centers = points[:count]
-        for _ in range(_CLUSTERING_ROUNDS):
+        for _ in range(_CLUSTERING_PASSES):
             cells = nearest(points, centers)
             order = np.argsort(cells, kind="stable")
             runs = run_offsets(cells[order])
