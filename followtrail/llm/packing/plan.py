@@ -38,25 +38,34 @@ class Run(NamedTuple):
 def pattern_layouts(left: Counter[int], capacity: int, classes: int, depth: int) -> list[Layout]:
     """Fill the rounded patterns with pieces, and take those out of the histogram `left`.
 
-    Every count is rounded down first. Then patterns are rounded up, largest remainder first, as
-    long as the pieces that they need are still there.
+    A length belongs to the nearest class, so a pattern's longer pieces make up for its shorter
+    ones. Every count is rounded down first. Then patterns are rounded up, largest remainder first,
+    as long as the pieces that they need are still there.
     """
     members: list[list[int]] = [[] for _ in range(classes + 1)]
-    for length in sorted(left, reverse=True):
-        members[-(-length * classes // capacity)].append(length)
+    for length in left:
+        members[max((length * classes + capacity // 2) // capacity, 1)].append(length)
     counts = np.array([sum(left[length] for length in lengths) for lengths in members])
     patterns, repeats = fit_patterns(counts, depth)
     orders = [*zip(patterns, repeats.astype(np.int64).tolist())]
     orders += [(pattern, 1) for pattern in patterns[np.argsort(-(repeats % 1), kind="stable")]]
 
     def choose(pattern: np.ndarray) -> Counter[int] | None:
-        chosen: Counter[int] = Counter()
-        for kind in pattern[pattern > 0][::-1]:
-            length = next((n for n in members[kind] if left[n] > chosen[n]), None)
-            if length is None:
-                return None
-            chosen[length] += 1
-        return chosen
+        """Take each class's shortest piece, and then trade up as far as the room allows."""
+        kinds, chosen = pattern[pattern > 0][::-1], []
+
+        def spare(kind: int) -> Iterator[int]:
+            return (length for length in members[kind] if left[length] > chosen.count(length))
+
+        for kind in kinds:
+            chosen.append(min(spare(kind), default=0))
+        if not all(chosen) or sum(chosen) > capacity:
+            return None
+        for place, kind in enumerate(kinds):
+            chosen[place] = 0
+            room = capacity - sum(chosen)
+            chosen[place] = max(length for length in spare(kind) if length <= room)
+        return Counter(chosen)
 
     layouts = []
     for pattern, wanted in orders:

@@ -31,7 +31,7 @@ def pack_pieces(
     """The pieces with their `sequence_id`, gapless from 0, and their `offset` in that sequence.
 
     Only `length` and the `identity` columns are looked at. `pieces` is read three times, so store
-    it first if it is costly. Patterns hold up to `depth` pieces and see lengths rounded up to one
+    it first if it is costly. Patterns hold up to `depth` pieces and see lengths rounded to one
     of `classes` steps; what they leave over is placed by best fit at its exact length. Pieces of
     equal length are dealt in an order drawn from their identity and the `seed`.
 

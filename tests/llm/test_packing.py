@@ -92,7 +92,7 @@ def test_patterns_do_nearly_all_the_packing_of_a_huge_histogram():
     by_pattern = pattern_layouts(left, 4096, 512, 8)
     layouts = best_fit(by_pattern, left, 4096)
     total = sum(layout.sequences for layout in layouts)
-    assert total <= 1.005 * lengths.sum() * 10**6 / 4096
+    assert total <= 1.001 * lengths.sum() * 10**6 / 4096
     assert sum(layout.sequences for layout in by_pattern) >= 0.99 * total
     assert len(layouts) < 3 * 4096
 
