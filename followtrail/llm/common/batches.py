@@ -5,7 +5,9 @@ A kernel is a generator. Each thing that it yields is a list of output columns,
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -21,6 +23,25 @@ Columns = Sequence[np.ndarray | pa.Array | Sequence]
 # Small enough that a kernel's temporary arrays stay near the processor.
 BATCH_BYTES = 1 << 19
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 2 << 20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session pass small batches to Python, unless it has a size of its own choosing.
+
+    Batches are built outside the JVM's heap, in memory that executors are slow to give back.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def cut_down(batch: pa.RecordBatch | pa.Array, most_bytes: int = BATCH_BYTES) -> Iterator:
     """The rows in order, in slices that fit the size or hold a single row."""
@@ -31,6 +52,26 @@ def cut_down(batch: pa.RecordBatch | pa.Array, most_bytes: int = BATCH_BYTES) ->
         yield batch
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches that come near the size."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in cut_down(batch, most_bytes):
+            if waiting and size + part.nbytes > most_bytes:
+                yield _drained(waiting)
+                size = 0
+            waiting.append(part)
+            size += part.nbytes
+    if waiting:
+        yield _drained(waiting)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return joined
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -46,12 +87,16 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        for batch in batches:
-            for part in cut_down(batch, batch_bytes):
-                for columns in kernel(part):
-                    yield _record_batch(columns, arrow_schema)
+        for batch in _regrouped(batches, batch_bytes):
+            for columns in kernel(batch):
+                yield from cut_down(_record_batch(columns, arrow_schema), _TRANSFER_BYTES)
+
+    def run_and_release(batches):
+        yield from run(batches)
+        release_memory()
 
-    return rows.mapInArrow(run, schema)
+    limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def map_buckets(
@@ -62,8 +107,10 @@ def map_buckets(
 
     def run(table):
         batches = [_record_batch(columns, arrow_schema) for columns in kernel(table)]
-        return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+        release_memory()
+        return pa.Table.from_batches(_regrouped(batches, _TRANSFER_BYTES), arrow_schema)
 
+    limit_transfers(rows.sparkSession)
     return rows.groupBy("bucket").applyInArrow(run, schema)
 
 

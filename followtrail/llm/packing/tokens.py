@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from followtrail.llm.common.arrays import offsets_of, ranges
-from followtrail.llm.common.batches import Columns, cut_down, map_batches, pack_binary
+from followtrail.llm.common.batches import (
+    Columns,
+    cut_down,
+    map_batches,
+    pack_binary,
+    release_memory,
+)
 from followtrail.sources.files import Folder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -54,46 +61,76 @@ def _is_wordwise(definition: str) -> bool:
     )
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and offsets of one slice of the texts after another."""
-    for part in cut_down(texts, _CALL_BYTES):
-        encoded = tokenizer.encode_batch_fast([*part.to_numpy(False)], add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
-        yield ids, offsets_of([len(each) for each in encoded])
+class _Ids(NamedTuple):
+    """The token `ids` of some texts, end to end."""
 
+    ids: np.ndarray
+    offsets: np.ndarray
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Like `_encode_texts`, but each distinct word is tokenized only once.
+    @classmethod
+    def joined(cls, parts: Iterable[_Ids]) -> _Ids:
+        """The texts of all parts."""
+        ids, offsets = zip(*parts)
+        return cls(np.concatenate(ids), offsets_of(np.concatenate([*map(np.diff, offsets)])))
 
-    Most words are ASCII letters and perhaps closing punctuation. Those two parts go straight to the
-    tokenizer's model; every other word passes through all its steps.
-    """
+    def spelled(self, parts: np.ndarray, offsets: np.ndarray) -> _Ids:
+        """Longer texts, which are sequences of these texts' numbers."""
+        starts = self.offsets[parts]
+        lengths = self.offsets[parts + 1] - starts
+        return _Ids(self.ids[ranges(starts, lengths)], offsets_of(lengths)[offsets])
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Ids]:
+    """One slice of the texts after another."""
+    for some in cut_down(texts, _CALL_BYTES):
+        encoded = tokenizer.encode_batch_fast([*some.to_numpy(False)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
+        yield _Ids(ids, offsets_of([len(each) for each in encoded]))
+
+
+def _encode_by_model(tokenizer: Tokenizer, parts: pa.Array) -> Iterator[_Ids]:
+    """`_encode_texts` for texts that the tokenizer would neither change nor split."""
+    for some in cut_down(parts, _CALL_BYTES):
+        tokens = [*map(tokenizer.model.tokenize, some.to_numpy(False))]
+        ids = np.array([token.id for each in tokens for token in each], np.uint32)
+        yield _Ids(ids, offsets_of([len(each) for each in tokens]))
+
+
+def _encode_vocabulary(tokenizer: Tokenizer, words: pa.Array) -> _Ids:
+    """Most words are ASCII letters and perhaps closing punctuation, two parts that many share."""
+    plain = pc.match_substring_regex(words, f"^[A-Za-z]*[{_CLOSING}]*$")
+    simple, others = pc.if_else(plain, words, ""), pc.if_else(plain, "", words).dictionary_encode()
+    letters = pc.ascii_lower(pc.ascii_rtrim(simple, _CLOSING)).dictionary_encode()
+    closings = pc.ascii_ltrim(simple, string.ascii_letters).dictionary_encode()
+    known = _Ids.joined(
+        chain(
+            _encode_by_model(tokenizer, letters.dictionary),
+            _encode_by_model(tokenizer, closings.dictionary),
+            _encode_texts(tokenizer, others.dictionary),
+        )
+    )
+    firsts = offsets_of([len(letters.dictionary), len(closings.dictionary)])
+    parts = np.column_stack([kind.indices for kind in (letters, closings, others)])
+    return _Ids.joined(
+        known.spelled((some + firsts).ravel(), np.arange(0, some.size + 1, len(firsts)))
+        for some in np.array_split(parts, parts.nbytes // _CALL_BYTES + 1)
+    )
+
+
+def _number_words(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The distinct words, and each text as a list of their numbers."""
     split = pc.ascii_split_whitespace(texts)
     words = split.values.dictionary_encode()
-    distinct = words.dictionary
-    plain = pc.match_substring_regex(distinct, f"^[A-Za-z]*[{_CLOSING}]*$")
-    letters = pc.ascii_lower(pc.ascii_rtrim(distinct, _CLOSING))
-    closing = pc.ascii_ltrim(distinct, string.ascii_letters)
-    parts = pa.concat_arrays([pc.if_else(plain, part, "") for part in (letters, closing)])
-    parts, others = parts.dictionary_encode(), pc.if_else(plain, "", distinct).dictionary_encode()
-
-    ids, counts, tokenize = [], [], tokenizer.model.tokenize
-    for part in parts.dictionary.to_numpy(False):
-        counts.append(len(tokens := tokenize(part)))
-        ids += [token.id for token in tokens]
-    encoded = list(_encode_texts(tokenizer, others.dictionary))
-    ids = np.concatenate([np.array(ids, np.uint32), *(some for some, _ in encoded)])
-    counts = np.concatenate([counts, *(np.diff(offsets) for _, offsets in encoded)])
-
-    entries = parts.indices.to_numpy().reshape(2, -1)
-    entries = np.column_stack([*entries, others.indices.to_numpy() + len(parts.dictionary)]).ravel()
-    ids = ids[ranges(offsets_of(counts)[entries], counts[entries])]
-    counts = counts[entries].reshape(-1, 3).sum(axis=1)
-    starts = offsets_of(counts)
-    for some in cut_down(pa.ListArray.from_arrays(split.offsets, words.indices)):
-        used, bounds = some.flatten().to_numpy(), some.offsets.to_numpy()
-        lengths = counts[used]
-        yield ids[ranges(starts[used], lengths)], offsets_of(lengths)[bounds - bounds[0]]
+    return words.dictionary, pa.ListArray.from_arrays(split.offsets, words.indices)
+
+
+def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Ids]:
+    """Like `_encode_texts`, but each distinct word is tokenized only once."""
+    words, numbered = _number_words(texts)
+    release_memory()
+    vocabulary = _encode_vocabulary(tokenizer, words)
+    for some in cut_down(numbered):
+        yield vocabulary.spelled(some.flatten().to_numpy(), offsets_of(some.value_lengths()))
 
 
 class _Cutter:

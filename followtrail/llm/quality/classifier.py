@@ -20,6 +20,7 @@ from followtrail.llm.common.arrays import offsets_of, owners_of
 from followtrail.llm.common.batches import (
     Columns,
     cut_down,
+    limit_transfers,
     map_batches,
     pack_binary,
     unpack_binary,
@@ -167,6 +168,7 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float =
 
     Each row is judged by its text alone, so null ids, repeats and other columns make no difference.
     """
+    limit_transfers(docs.sparkSession)
     score = unused_name(docs, "score")
     scored = docs.withColumn(score, model.score(F.col("text").cast("string")))
     return scored.where(F.col(score) >= threshold).drop(score)
