@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followtrail.operators.skew import fits_broadcast
+from followtrail.sources.scratch import materialize
+
 
 def own_column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -32,6 +35,29 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return chosen.select("row.*").union(rows.where(F.col(id_column).isNull()))
 
 
+def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """An inner, left or left anti join by `doc_id` with a stored table about a few documents.
+
+    Long after the notes have outgrown a broadcast, a bitmap of their ids still fits one. It picks
+    out the documents that have notes, so that the other texts are not shuffled.
+    """
+    if fits_broadcast(notes):
+        return docs.join(F.broadcast(notes), "doc_id", how)
+    doc_id = F.col("doc_id").cast("bigint")
+    word, bit = F.shiftright(doc_id, 6), doc_id.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    names = unused_name(docs, "word"), unused_name(docs, "bits")
+    bitmap = materialize(notes.groupBy(word).agg(bits).toDF(*names))
+    if not fits_broadcast(bitmap):
+        return docs.join(notes, "doc_id", how)
+    mapped = docs.join(F.broadcast(bitmap), word == F.col(names[0]), "left")
+    has_note = F.getbit(names[1], bit).eqNullSafe(1)
+    noted = mapped.where(has_note).drop(*names).join(notes, "doc_id")
+    others = mapped.where(~has_note).drop(*names)
+    both = noted.unionByName(others, allowMissingColumns=True)
+    return {"inner": noted, "left": both, "left_anti": others}[how]
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with new texts. If they have `n_chars`, it follows where the text changes."""
     changes = {"text": text}

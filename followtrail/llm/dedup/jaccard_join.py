@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from followtrail.llm.common.arrays import run_offsets
 from followtrail.llm.common.batches import Columns, bucket_count, map_buckets
-from followtrail.llm.common.rows import one_row_per_id, own_column
+from followtrail.llm.common.rows import join_notes, one_row_per_id, own_column
 from followtrail.llm.dedup.prefix_tree import PrefixTree
 from followtrail.llm.dedup.shingles import ordered_sets
 from followtrail.operators.graph import connected_components, undirected
@@ -240,5 +240,5 @@ def drop_near_duplicates(
         return components.where("doc_id > component_id").select("doc_id")
 
     surplus = materialize_alone(docs.sparkSession, later_copies)
-    kept = one_row_per_id(docs, "doc_id", "text").join(surplus, "doc_id", "left_anti")
+    kept = join_notes(one_row_per_id(docs, "doc_id", "text"), surplus, "left_anti")
     return kept.select(*map(own_column, docs.columns))
