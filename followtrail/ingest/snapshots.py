@@ -14,6 +14,8 @@ from followtrail.operators.skew import fits_broadcast, measured, salted_join
 from followtrail.registry.accounts import active_accounts
 from followtrail.sources.tables import PROFILE_FIELDS, PROFILES
 
+_SMALL_INPUT_TASKS = 4
+
 
 def distinct_fetches(responses: DataFrame) -> DataFrame:
     """The distinct responses, extracted. Only failed ones keep their body, for the quarantine."""
@@ -24,9 +26,12 @@ def tracked_fetches(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     """The `distinct_fetches` for active names, with the lowest such `account_id`.
 
     Untracked names are dropped before their bodies are parsed, unless that would shuffle bodies.
+    A few megabytes would be one task's work, so their one shuffle comes first and spreads them.
     """
     active = active_accounts(accounts)
     owners = active.groupBy("username").agg(F.min("account_id").alias("account_id"))
+    if fits_broadcast(responses):
+        responses = responses.repartition(_SMALL_INPUT_TASKS, "response_id")
     if fits_broadcast(owners):
         return distinct_fetches(responses.join(F.broadcast(owners), "username"))
     fetches = distinct_fetches(responses)

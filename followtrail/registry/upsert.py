@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrail.operators.ordered import with_position
-from followtrail.operators.skew import salted_join
+from followtrail.operators.skew import fits_broadcast, salted_join
 from followtrail.registry.batches import ENTRY_ORDER, REFUSED, VALID, valid_entries
 
 ADDED = "added"
@@ -29,14 +29,20 @@ def collapse_entries(entries: DataFrame) -> DataFrame:
     return by_name.agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
 
 
+def _names(accounts: DataFrame) -> DataFrame:
+    """The registered names. Repeats only need to go if the names are to be shuffled."""
+    names = accounts.select("username")
+    return F.broadcast(names) if fits_broadcast(names) else names.distinct()
+
+
 def known_names(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The changes to names that are registered."""
-    return changes.join(accounts.select("username").distinct(), "username", "left_semi")
+    return changes.join(_names(accounts), "username", "left_semi")
 
 
 def new_names(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The changes to names that are not registered yet."""
-    return changes.join(accounts.select("username").distinct(), "username", "left_anti")
+    return changes.join(_names(accounts), "username", "left_anti")
 
 
 def inserted_accounts(accounts: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:

@@ -236,13 +236,14 @@ class Draft(Version):
     def remove(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys, and return each key's `count` of them, if any."""
         among, key = self._folders_for(table, keys), keys.columns
-        hits = materialize(self._hits(table, among, keys))
+        total = F.sum("count").alias("count")
+        hits = materialize(self._hits(table, among, keys).groupBy("_file", *key).agg(total))
 
         def without_keys(rows: DataFrame) -> DataFrame:
             return salted_join(rows, keys, key, "left_anti", spread_by=table.columns[0])
 
         self._revise(table, self._folders_of(hits, among), without_keys, fits_broadcast(keys))
-        return hits.groupBy(key).agg(F.sum("count").alias("count"))
+        return hits.groupBy(key).agg(total)
 
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, replacing the stored ones with the same key. `rows` is read several times."""
@@ -281,10 +282,10 @@ class Draft(Version):
         return self._read(table, folders).withColumn("_file", file)
 
     def _hits(self, table: Table, among: Sequence[str], keys: DataFrame) -> DataFrame:
-        """The `count` of each key's rows in each `_file`."""
+        """The keys that are stored, with their `_file`. Each row stands for `count` stored rows."""
         rows, key = self._with_file(table, among), keys.columns
         if fits_broadcast(keys):
-            return rows.join(F.broadcast(keys), key, "left_semi").groupBy("_file", *key).count()
+            return rows.join(F.broadcast(keys), key, "left_semi").withColumn("count", F.lit(1))
         counts = within_id_range(rows, keys, key[0]).groupBy("_file", *key).count()
         return counts.join(keys, key, "left_semi")
 
