@@ -63,7 +63,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     revisits = _revisits(pages.where(F.length("payload") >= min_revisit_bytes))
     revisit = F.col("owner").isNotNull()
     fields = {
-        PAGE_ID_FIELD: page_id.cast("string"), "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD)
+        PAGE_ID_FIELD: page_id.cast("string"),
+        "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD),
     }
     own_name = F.coalesce(page_id.cast("string"), F.expr("uuid()"))
     return (
