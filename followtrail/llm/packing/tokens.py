@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -32,7 +33,12 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The more text a batch holds, the more of its words are repeats that need no tokenizing.
 _BATCH_BYTES = 32 << 20
 _CALL_BYTES = 1 << 16
-_CLOSING = ".,;:!?"
+
+# The letters of Latin-1, each of which is normalized on its own, and the marks that may follow them
+# in a plain word. An apostrophe may start a contraction.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_CLOSING)}]*$"
 
 # The steps of a tokenizer that is known to drop white space and never to look across it.
 _WORDWISE_NORMALIZERS = [
@@ -57,7 +63,7 @@ def _is_wordwise(definition: str) -> bool:
     return (
         (parts["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
-        and all([token["content"]] == token["content"].split() for token in parts["added_tokens"])
+        and not any(re.search(rf"\s|{_PLAIN_WORD}", t["content"]) for t in parts["added_tokens"])
     )
 
 
@@ -89,19 +95,24 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Ids]:
 
 
 def _encode_by_model(tokenizer: Tokenizer, parts: pa.Array) -> Iterator[_Ids]:
-    """`_encode_texts` for texts that the tokenizer would neither change nor split."""
+    """`_encode_texts` for runs of letters or of marks, which the tokenizer would not split."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
     for some in cut_down(parts, _CALL_BYTES):
-        tokens = [*map(tokenizer.model.tokenize, some.to_numpy(False))]
-        ids = np.array([token.id for each in tokens for token in each], np.uint32)
-        yield _Ids(ids, offsets_of([len(each) for each in tokens]))
+        spelled = " ".join(some.to_numpy(False)).translate(spelling).split(" ")
+        ids, offsets = [], [0]
+        for tokens in map(tokenizer.model.tokenize, spelled):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        yield _Ids(np.array(ids, np.uint32), np.array(offsets))
 
 
 def _encode_vocabulary(tokenizer: Tokenizer, words: pa.Array) -> _Ids:
-    """Most words are ASCII letters and perhaps closing punctuation, two parts that many share."""
-    plain = pc.match_substring_regex(words, f"^[A-Za-z]*[{_CLOSING}]*$")
+    """Most words are letters and perhaps closing marks, two parts that many words share."""
+    plain = pc.match_substring_regex(words, _PLAIN_WORD)
     simple, others = pc.if_else(plain, words, ""), pc.if_else(plain, "", words).dictionary_encode()
     letters = pc.ascii_lower(pc.ascii_rtrim(simple, _CLOSING)).dictionary_encode()
-    closings = pc.ascii_ltrim(simple, string.ascii_letters).dictionary_encode()
+    closings = pc.utf8_ltrim(simple, _LETTERS).dictionary_encode()
     known = _Ids.joined(
         chain(
             _encode_by_model(tokenizer, letters.dictionary),

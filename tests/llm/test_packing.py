@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
+from random import Random
 
 import numpy as np
 import pytest
@@ -28,6 +29,7 @@ ODD_TEXTS = [
     (7, "x" * 3000),
     (8, "Twice the same."),
     (8, "Twice the same."),
+    (9, "".join(Random(0).choices([*map(chr, range(0x180)), *"' " * 40], k=20_000))),
     (None, "No id."),
 ]
 
