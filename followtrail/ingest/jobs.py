@@ -92,7 +92,7 @@ def reprocess(store: Store, responses: DataFrame, run_time: datetime) -> DataFra
     with store.change() as draft:
         fetches = tracked_fetches(draft.read(ACCOUNTS), responses)
         rebuilt = materialize(as_snapshots(fetches, run_time))
-        compared = materialize(compare_with_history(rebuilt, draft.read(PROFILES)))
+        compared = compare_with_history(rebuilt, draft.read(PROFILES))
         draft.merge(PROFILES, measured(compared.where(F.col("action") == "corrected")), ["id"])
         draft.append(PROFILES, compared.where(F.col("action") == "inserted"))
     return compared

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from followtrail.functions.time import instant
 from followtrail.ingest.extract import NO_RESPONSE, is_ok, response_outcomes, with_profile
-from followtrail.operators.keyed import within_id_range
+from followtrail.operators.keyed import near_keys, sift, within_id_range
 from followtrail.operators.skew import fits_broadcast, measured, salted_join
 from followtrail.registry.accounts import active_accounts
+from followtrail.sources.scratch import materialize
 from followtrail.sources.tables import PROFILE_FIELDS, PROFILES
 
 _SMALL_INPUT_TASKS = 4
@@ -64,16 +65,24 @@ def as_snapshots(fetches: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def compare_with_history(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the `action` that storing each snapshot amounts to: inserted, unchanged or corrected."""
+    """Add the `action` that storing each snapshot amounts to: inserted, unchanged or corrected.
+
+    The ids are matched alone first, so that few rows but those on both sides are shuffled whole.
+    `snapshots` is read several times, and again whenever the result is.
+    """
     whole_row = F.struct(*PROFILES.columns)
-    stored = within_id_range(profiles, snapshots, "id").select("id", whole_row.alias("stored"))
+    nearby, ids = within_id_range(profiles, snapshots, "id"), snapshots.select("id")
+    taken = materialize(near_keys(nearby.select("id"), ids).join(ids, "id", "left_semi"))
+    stored = near_keys(nearby, taken).select("id", whole_row.alias("stored"))
+    doubtful, new = sift(snapshots.select(PROFILES.columns), taken)
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == whole_row, "unchanged")
         .otherwise("corrected")
     )
-    compared = snapshots.join(measured(stored), "id", "left")
-    return compared.select(*PROFILES.columns, action.alias("action"))
+    compared = doubtful.join(measured(stored), "id", "left")
+    compared = materialize(compared.select(*PROFILES.columns, action.alias("action")))
+    return compared.unionByName(new.withColumn("action", F.lit("inserted")))
 
 
 def ingest_summary(accounts: DataFrame, responses: DataFrame) -> DataFrame:

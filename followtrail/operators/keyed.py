@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followtrail.operators.skew import measured, salted_join
+from followtrail.operators.skew import fits_broadcast, measured, salted_join
+from followtrail.sources.scratch import materialize
+
+# The sieve has at most this many 64-bit words, however many keys it stands for.
+_SIEVE_WORDS = 1 << 20
+_KEYS_PER_WORD = 2
 
 
 def last_per_group(
@@ -31,6 +36,39 @@ def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without a shuffle, into those that may have one of the keys and the rest.
+
+    A Bloom filter of bounded size is broadcast, so only the first part needs an exact join.
+    `keys` is read twice.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _SIEVE_WORDS)
+    lot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    word, one = F.pmod(F.shiftright(lot, 12), words), F.lit(1).cast("bigint")
+    first, second = (F.shiftright(lot, n).bitwiseAND(63).cast("int") for n in (0, 6))
+    bits = F.call_function("shiftleft", one, first)
+    bits = bits.bitwiseOR(F.call_function("shiftleft", one, second))
+    sieve = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return sifted.where(passes).select(rows.columns), sifted.where(~passes).select(rows.columns)
+
+
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of the keys and few others, picked without a shuffle of the rows."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return sift(rows, keys)[0]
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have none of the keys. Few of them are shuffled to find that out."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    doubtful, clear = sift(rows, keys)
+    return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose id is not in `stored`. `rows` is read twice and must not repeat an id."""
     taken = measured(within_id_range(stored, rows, key).select(key))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrail.functions.time import day_of
-from followtrail.operators.keyed import within_id_range
+from followtrail.operators.keyed import near_keys, within_id_range, without_keys
 from followtrail.operators.skew import fits_broadcast, salted_join
 from followtrail.sources.files import Folder
 from followtrail.sources.scratch import materialize
@@ -239,17 +239,17 @@ class Draft(Version):
         total = F.sum("count").alias("count")
         hits = materialize(self._hits(table, among, keys).groupBy("_file", *key).agg(total))
 
-        def without_keys(rows: DataFrame) -> DataFrame:
+        def remaining(rows: DataFrame) -> DataFrame:
             return salted_join(rows, keys, key, "left_anti", spread_by=table.columns[0])
 
-        self._revise(table, self._folders_of(hits, among), without_keys, fits_broadcast(keys))
+        self._revise(table, self._folders_of(hits, among), remaining, fits_broadcast(keys))
         return hits.groupBy(key).agg(total)
 
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, replacing the stored ones with the same key. `rows` is read several times."""
         keys = rows.select(*key)
         old = self._folders_holding(table, keys)
-        others = self._read(table, old).join(keys, list(key), "left_anti")
+        others = without_keys(self._read(table, old), keys)
         merged = others.unionByName(rows.select(table.columns))
         self._swap(table, old, self._write_like(table, old, merged, fits_broadcast(keys)))
 
@@ -286,8 +286,8 @@ class Draft(Version):
         rows, key = self._with_file(table, among), keys.columns
         if fits_broadcast(keys):
             return rows.join(F.broadcast(keys), key, "left_semi").withColumn("count", F.lit(1))
-        counts = within_id_range(rows, keys, key[0]).groupBy("_file", *key).count()
-        return counts.join(keys, key, "left_semi")
+        near = near_keys(within_id_range(rows, keys, key[0]), keys)
+        return near.groupBy("_file", *key).count().join(keys, key, "left_semi")
 
     def _folders_of(self, hits: DataFrame, among: Sequence[str]) -> list[str]:
         if not among:
