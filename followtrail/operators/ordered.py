@@ -4,20 +4,28 @@ A window sends each group through one task, which a hot account or a whole table
 Such groups are range-partitioned into slices instead. Every slice is windowed on its own and then
 corrected by what it carries over from the other slices of its group, so the results are exactly
 those of the plain window.
+
+Spark sizes tasks by their compressed bytes, but sorts their rows uncompressed, and a history's
+repeated texts compress very well. So large tables are dealt to tasks by their number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from followtrail.operators.skew import hot_groups
+from followtrail.operators.skew import group_sizes
+from followtrail.session import shuffle_partitions
 from followtrail.sources.scratch import materialize
 
+TASK_ROWS_SETTING = "spark.followtrail.windowTaskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -135,13 +143,16 @@ def in_order(
     `sized_like` a cheaper table with the same spread of the keys, or of the leading ones.
     """
     sized = rows if sized_like is None else sized_like
-    hot = hot_groups(sized, [key for key in keys if key in sized.columns])
+    total, hot, hot_rows = group_sizes(sized, [key for key in keys if key in sized.columns])
+    tasks, hot_tasks = (_task_count(rows.sparkSession, n) for n in (total - hot_rows, hot_rows))
     window = Window.partitionBy(*keys).orderBy(*order)
     windowed = {name: measure.within(window) for name, measure in measures.items()}
+    usual = rows if hot is None else rows.where(~hot.includes)
+    usual = (usual.repartition(tasks, *keys) if tasks else usual).withColumns(windowed)
     if hot is None:
-        return rows.withColumns(windowed)
-    stitched = _stitch(_slices(rows.where(hot.includes), [*keys, *order]), keys, measures)
-    return rows.where(~hot.includes).withColumns(windowed).unionByName(stitched)
+        return usual
+    sliced = _slices(rows.where(hot.includes), [*keys, *order], hot_tasks)
+    return usual.unionByName(_stitch(sliced, keys, measures, hot_tasks))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -155,18 +166,28 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return sliced.select(position.alias(name), *rows.columns)
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _task_count(spark: SparkSession, rows: float) -> int | None:
+    """Enough tasks for each to sort a bounded share of the rows; None if one could sort all."""
+    tasks = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    busy = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(tasks, busy) if tasks > 1 else None
+
+
+def _slices(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
     """Sorted rows with their `_slice` and a `_serial` number that counts up within the slice.
 
-    There are no more slices than shuffle partitions. Range bounds differ each time they are drawn,
-    so the rows are written out: every reader, and every retried task, sees the same slices.
+    There are at most `count` slices, or else shuffle partitions. Range bounds differ each time they
+    are drawn, so the rows are written out: every reader and retried task sees the same slices.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     labels = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return materialize(ranged.withColumns(labels))
 
 
-def _stitch(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _stitch(
+    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], tasks: int | None
+) -> DataFrame:
     part = F.struct("_slice", *keys).alias("_part")
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
@@ -176,9 +197,10 @@ def _stitch(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
         .select("_part", F.struct(*measures).alias("_carried"))
     )
     within = Window.partitionBy("_slice", *keys).orderBy("_serial")
-    # One row per slice plus one per hot group: at most three per shuffle partition.
+    dealt = sliced.repartitionById(tasks, F.col("_slice")) if tasks else sliced
+    # What is broadcast has one row per slice plus one per hot group.
     return (
-        sliced.withColumns({name: measure.within(within) for name, measure in measures.items()})
+        dealt.withColumns({name: measure.within(within) for name, measure in measures.items()})
         .select("*", part)
         .join(F.broadcast(carried), "_part")
         .withColumns(

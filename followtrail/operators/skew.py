@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,18 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotGroups | None:
-    """The groups that exceed the session's limit, or None if there are none.
+class GroupSizes(NamedTuple):
+    """What a look at a table's keys shows."""
+
+    rows: float
+    """About how many rows it has, or 0 if they are too few to matter."""
+    hot: HotGroups | None
+    hot_rows: float = 0
+    """About how many of the rows lie in hot groups."""
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> GroupSizes:
+    """The size of the table, and the groups that exceed the session's limit.
 
     Sizes are estimated in one pass over the key columns. They only decide how work is laid out, so
     an error in them cannot change a result. At most two groups per shuffle partition are singled
@@ -63,7 +74,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None)
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     if counts is None and _estimated_bytes(rows) <= limit * _SMALL_BYTES_PER_ROW:
-        return None
+        return GroupSizes(0, None)
     group, partitions = F.xxhash64(*keys), shuffle_partitions(spark)
     if counts is None:
         fraction = min(1.0, _DRAWS_AT_LIMIT / limit)
@@ -77,10 +88,16 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None)
     sizes = dict(reversed(largest))
     total = sizes.pop(None, 0)
     if not sizes:
-        return None
+        return GroupSizes(total, None)
     salts = [math.ceil(_SALTS_PER_PARTITION * partitions * size / total) for size in sizes.values()]
     is_hot, salts_of = group.isin(list(sizes)), F.map_from_arrays(F.lit(list(sizes)), F.lit(salts))
-    return HotGroups(is_hot, F.when(is_hot, salts_of[group]).otherwise(1).cast("bigint"))
+    hot = HotGroups(is_hot, F.when(is_hot, salts_of[group]).otherwise(1).cast("bigint"))
+    return GroupSizes(total, hot, sum(sizes.values()))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotGroups | None:
+    """The groups that `group_sizes` finds to exceed the limit, or None if there are none."""
+    return group_sizes(rows, keys, counts).hot
 
 
 def salted_join(
