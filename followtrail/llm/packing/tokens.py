@@ -30,8 +30,9 @@ from followtrail.sources.files import Folder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# The more text a batch holds, the more of its words are repeats that need no tokenizing.
-_BATCH_BYTES = 32 << 20
+# The more text a batch holds, the more of its words are repeats that need no tokenizing. But a
+# worker takes several times a batch's size in memory, and every core has a worker.
+_BATCH_BYTES = 8 << 20
 _CALL_BYTES = 1 << 16
 
 # The letters of Latin-1, each of which is normalized on its own, and the marks that may follow them
