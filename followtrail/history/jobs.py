retention_cycle: stop rescanning tables to find folders and count rows

Symptom: Retention read the history seven times, and scanned each log in full before erasing from it.
Evidence: On 0.15 GB it read 21,764,590 rows in 55 scans and 89 stages. Thinning spent 30 of the 111 task CPU seconds matching every row's file path to a folder, and the loss report took eight counts over 4.4 million rows.
Fix: Thinning takes day folders by their label and skips files without exempt rows, erasure searches a lone folder only up to its first hit, and losses come from the Parquet footers of the folders that changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1622 s, shuffle 6.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 5.67 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8692 -> 5957 s, shuffle 42.04 -> 41.99 GB, spill 0.00 -> 0.00 GB, read 43.45 -> 31.97 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1795 -> 1266 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 5.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -61,10 +61,11 @@ def thin(store: Store, cutoff: datetime) -> None:
     with store.change() as draft, draft.in_step(LATEST_SNAPSHOTS, source=PROFILES):
         days = retention.days_to_thin(draft.read_period(PROFILES, None, cutoff.date()), cutoff)
         if days:
+            all_old = draft.is_by_day(PROFILES) and cutoff.date().isoformat() not in days
             draft.rewrite(
                 PROFILES,
                 lambda rows: rows.where(retention.can_be_thinned(cutoff)),
-                lambda rows: retention.thin_history(rows, cutoff),
+                lambda rows: retention.thin_history(rows, cutoff, all_old=all_old),
                 days,
             )
 

@@ -19,18 +19,24 @@ def can_be_thinned(cutoff: datetime) -> Column:
 
 
 def days_to_thin(profiles: DataFrame, cutoff: datetime) -> set[str]:
-    """All days of the weeks in which some account has more than one snapshot to thin."""
+    """The days, up to the cut-off, of the weeks in which an account has snapshots to spare."""
     old = profiles.where(can_be_thinned(cutoff))
     weeks = old.groupBy("account_id", week_of("checked_at").alias("week")).count()
     days = F.explode(F.array(*(F.date_add("week", n) for n in range(7))))
-    return stored_days(weeks.where("count > 1").select(days.alias("day")), "day")
+    crowded = weeks.where("count > 1").select(days.alias("day"))
+    return stored_days(crowded.where(F.col("day").cast("timestamp_ntz") < instant(cutoff)), "day")
 
 
-def thin_history(profiles: DataFrame, cutoff: datetime) -> DataFrame:
-    """The history with only each account's last snapshot per week before the cut-off."""
+def thin_history(profiles: DataFrame, cutoff: datetime, *, all_old: bool = False) -> DataFrame:
+    """The history with only each account's last snapshot per week before the cut-off.
+
+    If the snapshots are known to be `all_old`, only those without an account are exempt. Spark can
+    skip the files that have none, which it cannot do by a time without a zone.
+    """
     old = profiles.where(can_be_thinned(cutoff)).withColumn("week", week_of("checked_at"))
     weekly = last_per_group(old, ["account_id", "week"], ["checked_at", "id"]).drop("week")
-    return profiles.where(~can_be_thinned(cutoff)).unionByName(weekly)
+    exempt = F.col("account_id").isNull() if all_old else ~can_be_thinned(cutoff)
+    return profiles.where(exempt).unionByName(weekly)
 
 
 def day_summary(profiles: DataFrame) -> DataFrame:

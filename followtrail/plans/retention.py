@@ -32,7 +32,4 @@ def enforce_retention(
         for table in (RESPONSES, PROFILES):
             after.compact(table, after.scattered_days(table))
     ingest_loaded(store, run_time)
-    return {
-        table.name: before.read(table).count() - after.read(table).count()
-        for table in (ACCOUNTS, PROFILES, RESPONSES, FETCH_CALLS)
-    }
+    return after.rows_lost_since(before, [ACCOUNTS, PROFILES, RESPONSES, FETCH_CALLS])

@@ -21,7 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import TypedDict
 from uuid import uuid4
 
@@ -32,6 +32,7 @@ from followtrail.functions.time import day_of
 from followtrail.operators.keyed import near_keys, within_id_range, without_keys
 from followtrail.operators.skew import fits_broadcast, salted_join
 from followtrail.sources.files import Folder
+from followtrail.sources.footers import from_footers
 from followtrail.sources.scratch import materialize
 from followtrail.sources.tables import Table
 
@@ -151,6 +152,24 @@ class Version:
         writes = Counter((_day_of_folder(name), _label(name, _BUCKET_COLUMN)) for name in names)
         return {day for (day, _), count in writes.items() if day and count > 1}
 
+    def is_by_day(self, table: Table) -> bool:
+        """Whether all of the table's rows lie in the folders of their days."""
+        return not self._folders_with(table, [])
+
+    def rows_lost_since(self, earlier: Version, tables: Sequence[Table]) -> dict[str, int]:
+        """How many rows fewer each table has now. Folders of both versions stay unopened."""
+        lost, counts = {table.name: 0 for table in tables}, []
+        with from_footers(self.spark):
+            for table in tables:
+                was, now = (set(version.locations(table)) for version in (earlier, self))
+                for sign, locations in ((1, was - now), (-1, now - was)):
+                    if locations:
+                        rows = table.read(self.spark, *sorted(locations))
+                        counts.append(rows.agg(F.lit(table.name), sign * F.count("*")))
+            for name, count in reduce(DataFrame.union, counts).collect() if counts else []:
+                lost[name] += count
+        return lost
+
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return table.read(self.spark, *self._locate(folders))
 
@@ -221,17 +240,19 @@ class Draft(Version):
     ) -> None:
         """Change some rows, at the cost of rewriting only the folders that hold them.
 
-        `touching` names those rows by a table of key values, or by a function that picks them out,
-        from `days` alone if those are given. `revise` is given all rows of their folders and
-        returns the rows to store instead. If the keys are few enough to be broadcast, rows go from
-        the old files to the new ones without a shuffle.
+        `touching` names those rows by a table of key values, or by a function that picks them out.
+        If their `days` are given, those days are rewritten and the function searches only folders
+        without a day. `revise` is given all rows of the folders and returns the rows to store
+        instead. If the keys are few enough to be broadcast, rows go from the old files to the new
+        ones without a shuffle.
         """
         if isinstance(touching, DataFrame):
             old = self._folders_holding(table, touching)
             self._revise(table, old, revise, in_place=fits_broadcast(touching))
         elif among := self._folders_with(table, days):
-            hits = touching(self._with_file(table, among))
-            self._revise(table, self._folders_of(hits, among), revise, in_place=False)
+            unsure = among if days is None else self._folders_with(table, [])
+            old = _swapped(among, unsure, self._folders_picked(table, unsure, touching))
+            self._revise(table, old, revise, in_place=False)
 
     def remove(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys, and return each key's `count` of them, if any."""
@@ -297,6 +318,14 @@ class Draft(Version):
         outside = not found.issubset(among)
         return [name for name in among if name in found or (outside and _is_attached(name))]
 
+    def _folders_picked(
+        self, table: Table, among: list[str], pick: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """The folders that hold a picked row. A lone folder is read only up to the first one."""
+        if len(among) == 1:
+            return [] if pick(self._read(table, among)).isEmpty() else among
+        return among and self._folders_of(pick(self._with_file(table, among)), among)
+
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         among = self._folders_for(table, keys)
         return among and self._folders_of(self._hits(table, among, keys), among)
