@@ -45,9 +45,16 @@ def new_names(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return changes.join(_names(accounts), "username", "left_anti")
 
 
-def inserted_accounts(accounts: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+def numbered_arrivals(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `new_names` with their place of `arrival`. Pass them as `arrivals` to find them once."""
+    return with_position(new_names(changes, accounts), ["first"], "arrival")
+
+
+def inserted_accounts(
+    accounts: DataFrame, changes: DataFrame, last_id: int, arrivals: DataFrame | None = None
+) -> DataFrame:
     """An account for each new name, with ids that follow `last_id` in order of arrival."""
-    numbered = with_position(new_names(changes, accounts), ["first"], "arrival")
+    numbered = numbered_arrivals(changes, accounts) if arrivals is None else arrivals
     return numbered.select(
         (F.col("arrival") + last_id).alias("id"),
         "username",
@@ -67,17 +74,20 @@ def update_status(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return with_changes(accounts, changes).withColumn("status", status).select(accounts.columns)
 
 
-def upsert_accounts(accounts: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+def upsert_accounts(
+    accounts: DataFrame, changes: DataFrame, last_id: int, arrivals: DataFrame | None = None
+) -> DataFrame:
     """The whole registry after the changes."""
-    inserted = inserted_accounts(accounts, changes, last_id)
+    inserted = inserted_accounts(accounts, changes, last_id, arrivals)
     return update_status(accounts, changes).unionByName(inserted)
 
 
-def entry_outcomes(entries: DataFrame, changes: DataFrame, accounts: DataFrame) -> DataFrame:
+def entry_outcomes(
+    entries: DataFrame, changes: DataFrame, accounts: DataFrame, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Whether each entry added an account, updated one or was rejected, and the reason."""
-    inserts = new_names(changes, accounts).select(
-        "first.batch_id", "first.entry_index", F.lit(True).alias("inserts")
-    )
+    new = new_names(changes, accounts) if arrivals is None else arrivals
+    inserts = new.select("first.batch_id", "first.entry_index", F.lit(True).alias("inserts"))
     rejected, updates = F.col("verdict") != VALID, F.col("inserts").isNull()
     return (
         entries.where(F.col("verdict") != REFUSED)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from followtrail.functions.time import day_of
 from followtrail.operators.keyed import near_keys, within_id_range, without_keys
 from followtrail.operators.skew import fits_broadcast, salted_join
+from followtrail.session import settings
 from followtrail.sources.files import Folder
 from followtrail.sources.footers import from_footers
 from followtrail.sources.scratch import materialize
@@ -44,8 +45,11 @@ IDS_PER_STRIPE = 1 << 14
 
 _DAY_COLUMN = "stored_day"
 _BUCKET_COLUMN = "stored_bucket"
+_REMOVED_COLUMN = "stored_removed"
 _WRITE_ID = "[0-9a-f]{32}"
 _FOLDER_OF_FILE = rf"([^/]+/{_WRITE_ID}(/stored_[a-z]+=[^/]+)*)/[^/]+$"
+# A task that may hold more files open than it has folders to fill does not sort its rows.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def stored_day(time: Column | str) -> Column:
@@ -257,6 +261,8 @@ class Draft(Version):
     def remove(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys, and return each key's `count` of them, if any."""
         among, key = self._folders_for(table, keys), keys.columns
+        if table.by_day_of and len(among) == 1 and not self.is_by_day(table):
+            return self._remove_from_flat(table, among, keys).groupBy(key).count()
         total = F.sum("count").alias("count")
         hits = materialize(self._hits(table, among, keys).groupBy("_file", *key).agg(total))
 
@@ -356,7 +362,32 @@ class Draft(Version):
         def write(part: list[str]) -> list[str]:
             return self._write_like(table, part, revise(self._read(table, part)), in_place)
 
-        self._renew(table, old, [name for name in self.seen if name not in self.folders], write)
+        self._renew(table, old, self._plain_readers(), write)
+
+    def _plain_readers(self) -> list[str]:
+        """The incremental readers that are not derived tables."""
+        return [name for name in self.seen if name not in self.folders]
+
+    def _remove_from_flat(self, table: Table, old: list[str], keys: DataFrame) -> DataFrame:
+        """`remove` for one folder without days. Returns the removed rows, blank but for their keys.
+
+        A search could not narrow such a folder down, so the pass that writes the remaining rows
+        also sets the others aside, in a folder that is obsolete from the start.
+        """
+        if not self._folders_picked(table, old, partial(near_keys, keys=keys)):
+            return self._read(table, [])
+        rows, key = self._read(table, old), keys.columns
+        marks = keys.distinct().withColumn("_mark", F.lit(True))
+        marked = salted_join(rows, marks, key, "left", spread_by=table.columns[0])
+        is_removed, name = F.col("_mark").isNotNull(), f"{table.name}/{uuid4().hex}"
+        values = [c if c in key else F.when(~is_removed, F.col(c)).alias(c) for c in table.columns]
+        parted = marked.select(*values, is_removed.alias(_REMOVED_COLUMN))
+        with settings(rows.sparkSession, _TWO_FOLDERS_UNSORTED):
+            parted.write.partitionBy(_REMOVED_COLUMN).parquet(f"{self.root.uri}/{name}")
+        written = _leaf_folders(self.root, name, 1)
+        aside = [folder for folder in written if _label(folder, _REMOVED_COLUMN) == "true"]
+        self._renew(table, old, self._plain_readers(), lambda _: _swapped(written, aside, []))
+        return self._read(table, aside)
 
     def _write_like(
         self, table: Table, old: list[str], rows: DataFrame, in_place: bool

@@ -25,13 +25,13 @@ DECIDING_ENTRIES = Table(
 )
 
 
-def _touched_accounts(draft: Draft, changes: DataFrame) -> DataFrame:
+def _touched_accounts(draft: Draft, changes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The accounts that the changes insert or meet, with their deciding entries.
 
     A late entry does not override a newer one, but it can backdate an inserted account.
     """
     accounts = draft.read(ACCOUNTS)
-    inserted = upsert.inserted_accounts(accounts, changes, jobs.last_issued_id(draft))
+    inserted = upsert.inserted_accounts(accounts, changes, jobs.last_issued_id(draft), arrivals)
     everyone = accounts.join(draft.read(DECIDING_ENTRIES), "id", "left").unionByName(
         inserted.withColumn("inserted", F.lit(True)), allowMissingColumns=True
     )
@@ -48,8 +48,8 @@ def _touched_accounts(draft: Draft, changes: DataFrame) -> DataFrame:
 
 
 def _merge_batches(draft: Draft, batches: DataFrame) -> None:
-    changes, _ = jobs.answer_batches(draft, jobs.unapplied_batches(draft, batches))
-    touched = materialize(_touched_accounts(draft, changes))
+    changes, arrivals, _ = jobs.answer_batches(draft, jobs.unapplied_batches(draft, batches))
+    touched = materialize(_touched_accounts(draft, changes, arrivals))
     draft.merge(ACCOUNTS, touched, ["id"])
     draft.merge(DECIDING_ENTRIES, touched, ["id"])
 

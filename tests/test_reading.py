@@ -1,13 +1,33 @@
 """Jobs read their tables no more often than they must. All rows are made up for the tests."""
 
+from unittest import mock
 from uuid import uuid4
 
 import pytest
 
 from followtrail.history import jobs as history
 from followtrail.plans.retention import enforce_retention
-from followtrail.sources.tables import ACCOUNTS, DELETE_REQUESTS, FETCH_CALLS, PROFILES, RESPONSES
-from tests.support import at, attach, body_with_count, fill, frame, rows_of, snapshot, write_rows
+from followtrail.registry import jobs as registry
+from followtrail.registry import upsert
+from followtrail.sources.tables import (
+    ACCOUNT_BATCHES,
+    ACCOUNTS,
+    DELETE_REQUESTS,
+    FETCH_CALLS,
+    PROFILES,
+    RESPONSES,
+)
+from tests.support import (
+    at,
+    attach,
+    batch_of,
+    body_with_count,
+    fill,
+    frame,
+    rows_of,
+    snapshot,
+    write_rows,
+)
 
 NOW = at("04-15")
 MANY = 1000
@@ -60,3 +80,42 @@ def test_lost_rows_are_counted_without_a_scan(spark, store):
     assert enforce_retention(store, requests, NOW, NOW) == dict.fromkeys(lost, 0)
     assert store.current().locations(FETCH_CALLS) == before.locations(FETCH_CALLS)
     assert rows_read(spark, lambda: store.current().rows_lost_since(before, [PROFILES])) < 10
+
+
+def remove_accounts(store, *ids):
+    keys = frame(store.spark, registry.RETIRED_IDS, [(id,) for id in ids])
+    with store.change() as draft:
+        return rows_of(draft.remove(PROFILES, keys))
+
+
+def test_a_delete_reads_attached_history_once(spark, store, tmp_path):
+    rows = [snapshot(id, id % 100, id, "04-01") for id in range(50 * MANY)]
+    write_rows(tmp_path / "profiles.parquet", PROFILES, rows)
+    attach(store, tmp_path, PROFILES)
+    assert rows_read(spark, lambda: remove_accounts(store, 7)) < 1.2 * len(rows)
+
+
+@pytest.mark.usefixtures("either_layout")
+def test_a_delete_from_attached_history_handles_nulls_and_copies(spark, store, tmp_path):
+    kept = [snapshot(1, None, 1, None), (2, 2, None, None, None, None, NOW)] * 2
+    write_rows(tmp_path / "profiles.parquet", PROFILES, kept + [snapshot(3, 1, 5, "04-01")] * 2)
+    attached = attach(store, tmp_path, PROFILES).current().folders
+    assert remove_accounts(store) == remove_accounts(store, 9) == []
+    assert store.current().folders == attached
+    assert remove_accounts(store, 1, 1, None, 9) == [(1, 2)]
+    assert rows_of(store.read(PROFILES)) == rows_of(kept)
+    assert rows_of(PROFILES.read(spark, *store.obsolete_folders())) == [(None, 1, *[None] * 5)] * 2
+    fill(store, PROFILES, [snapshot(4, 2, 0, "04-02")])
+    assert remove_accounts(store, 2) == [(2, 3)]
+    assert rows_of(store.read(PROFILES), "id") == [(1,), (1,)]
+
+
+def test_batches_look_for_new_names_once(spark, store):
+    fill(store, ACCOUNTS, [(1, "ann", None, None), (2, None, None, None)])
+    batches = [(1, NOW, batch_of("bo", "ann", "bo", "x" * 256)), (2, NOW, None)] * 2
+    with mock.patch.object(upsert, "new_names", side_effect=upsert.new_names) as search:
+        replies = registry.apply_batches(store, frame(spark, ACCOUNT_BATCHES, batches))
+    assert search.call_count == 1
+    answers = rows_of(replies, "batch_id", "refused", "n_added", "n_skipped")
+    assert answers == [(1, False, 1, 3), (2, True, None, None)]
+    assert rows_of(store.read(ACCOUNTS), "id", "username") == [(1, "ann"), (2, None), (3, "bo")]
