@@ -14,6 +14,7 @@ from followtrail.operators.asof import asof_join
 from followtrail.operators.keyed import not_yet_stored
 from followtrail.operators.skew import salted_join
 from followtrail.registry.jobs import replay_in
+from followtrail.sources.footers import from_footers
 from followtrail.sources.scratch import materialize, scratch_scope
 from followtrail.sources.store import Store
 from followtrail.sources.tables import ACCOUNTS, PROFILES, Table
@@ -32,23 +33,26 @@ def replay_history(
     commit that also logs its input, so a rerun changes nothing.
     """
     with store.change() as draft:
-        stored = draft.read(PROFILES)
+        stored = draft.read(PROFILES).select(F.col("id").alias("response_id"))
         owners = materialize(replay_in(draft, batches, requests).owners())
         fetches = materialize(distinct_fetches(responses))
-        fetches = not_yet_stored(fetches, draft.read(REPLAYED_RESPONSES), "response_id")
+        if draft.locations(REPLAYED_RESPONSES):
+            replayed = draft.read(REPLAYED_RESPONSES)
+            fetches = materialize(not_yet_stored(fetches, replayed, "response_id"))
         draft.append(REPLAYED_RESPONSES, fetches)
 
         time = F.coalesce("fetched_at", instant(run_time)).alias("time")
         timed = asof_join(
             fetches.select("response_id", "username", time), owners, ["username"], "time", "at"
         )
-        owned = materialize(timed.select("response_id", "match.account_id").dropna())
+        with from_footers(draft.spark):
+            owned = materialize(timed.select("response_id", "match.account_id").dropna())
+            new = not_yet_stored(owned, stored, "response_id")
         tracked = fetches.join(owned, "response_id")
         quarantine_failures(draft, tracked)
 
         survivors = draft.read(ACCOUNTS).select(F.col("id").alias("account_id"))
         lasting = salted_join(
-            owned, survivors, ["account_id"], "left_semi", spread_by="response_id"
+            new, survivors, ["account_id"], "left_semi", spread_by="response_id", sized_like=owned
         )
-        snapshots = as_snapshots(fetches.join(lasting, "response_id"), run_time)
-        draft.append(PROFILES, not_yet_stored(snapshots, stored, "id"))
+        draft.append(PROFILES, as_snapshots(fetches.join(lasting, "response_id"), run_time))

@@ -16,5 +16,8 @@ _PUSH_AGGREGATES = {
 
 
 def from_footers(spark: SparkSession) -> AbstractContextManager[None]:
-    """Tables that are both opened and counted in the block are counted without a scan."""
+    """Within the block, a table that is opened in it is counted without a scan.
+
+    The same goes for the least and greatest value of an integer column, which must have no nulls.
+    """
     return settings(spark, _PUSH_AGGREGATES)

@@ -6,6 +6,8 @@ from uuid import uuid4
 import pytest
 
 from followtrail.history import jobs as history
+from followtrail.ingest.jobs import QUARANTINED_RESPONSES
+from followtrail.plans.replay import replay_history
 from followtrail.plans.retention import enforce_retention
 from followtrail.registry import jobs as registry
 from followtrail.registry import upsert
@@ -119,3 +121,27 @@ def test_batches_look_for_new_names_once(spark, store):
     answers = rows_of(replies, "batch_id", "refused", "n_added", "n_skipped")
     assert answers == [(1, False, 1, 3), (2, True, None, None)]
     assert rows_of(store.read(ACCOUNTS), "id", "username") == [(1, "ann"), (2, None), (3, "bo")]
+
+
+def replay_responses(store, responses):
+    changes = (table.read(store.spark) for table in (ACCOUNT_BATCHES, DELETE_REQUESTS))
+    replay_history(store, *changes, frame(store.spark, RESPONSES, responses), NOW)
+
+
+def test_a_replay_scans_no_responses_for_their_id_range(spark, store):
+    fill(store, ACCOUNTS, [(1, "ann", "active", None)])
+    responses = [(id, "ann", 200, body_with_count(id), NOW) for id in range(MANY)]
+    assert rows_read(spark, lambda: replay_responses(store, responses)) < 6.5 * MANY
+    assert store.read(PROFILES).count() == MANY
+
+
+def test_replays_skip_copies_nulls_and_what_is_stored(store):
+    fill(store, ACCOUNTS, [(1, "ann", "active", None)])
+    fill(store, PROFILES, [snapshot(1, None, 0, None), snapshot(3, 1, 0, None)])
+    names = {1: "ann", 2: "ann", 4: None, None: "ann", 5: "ann"}
+    responses = [(3, "ann", 200, None, NOW)]
+    responses += [(id, name, 200, body_with_count(7), None) for id, name in names.items()]
+    for arrived in (responses[:-1] * 2, responses):
+        replay_responses(store, arrived)
+    assert rows_of(store.read(PROFILES), "id", "follower_count") == [(1, 0), (2, 7), (3, 0), (5, 7)]
+    assert rows_of(store.read(QUARANTINED_RESPONSES), "response_id") == [(3,)]
